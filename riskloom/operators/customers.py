@@ -138,6 +138,6 @@ def time_habits(transactions: DataFrame) -> DataFrame:
             F.expr("size(collect_set(hour DIV 24))").cast("bigint").alias("active_days"),
             F.expr("size(collect_set(trunc(date(first_time), 'month')))").cast("bigint").alias("active_months"),
             F.expr("int(max_by(hour % 24, rows_at_hour * 24 - hour % 24)) AS usual_hour"),
-            F.expr("max(gap) AS longest_gap_seconds"),
+            F.expr("if(min(first_time) < max(last_time), coalesce(max(gap), 0), NULL) AS longest_gap_seconds"),
         )
     )

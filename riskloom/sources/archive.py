@@ -49,12 +49,11 @@ def restore_exports(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> s
 
 
 class Replay:
-    """Archived input that lands in the folder ``inbox`` wave by wave."""
+    """Archived input that lands in the folder ``inbox``, one wave per step of iterating over this."""
 
     def __init__(self, spark: SparkSession):
         root = scratch_folder(spark, "replay")
         self._folder = Folder(spark, root)
-        self._folder.make("inbox")
         self._pending = f"{root}/pending"
         self.inbox = f"{root}/inbox"
 
@@ -63,9 +62,12 @@ class Replay:
         """Parquet files in consecutive, equally long spans of the ``arrival`` time."""
         replay = cls(rows.sparkSession)
         second = period_number(F.col(arrival), 1)
-        ((first, last),) = rows.agg(F.min(second), F.max(second)).fillna(0).collect()
-        wave = F.floor((second - first) * waves / (last - first + 1))
-        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(replay._pending)
+        ((first, last),) = rows.agg(F.min(second), F.max(second)).collect()
+        if first is None:
+            rows.write.parquet(f"{replay._pending}/wave=0")
+        else:
+            wave = F.floor((second - first) * waves / (last - first + 1))
+            rows.withColumn("wave", wave).write.partitionBy("wave").parquet(replay._pending)
         return replay
 
     @classmethod
@@ -73,13 +75,14 @@ class Replay:
         """The CSV files of ``restore_exports``, each export whole in one wave."""
         replay = cls(lines.sparkSession)
         _write_exports(lines, replay._pending, waves, lines_per_part)
+        if not replay._waves():
+            lines.select("line_text").write.text(f"{replay._pending}/wave=0")
         return replay
 
     def __iter__(self) -> Iterator[int]:
-        """Land the next wave at each step. An empty archive gives one step with an empty inbox."""
-        waves = sorted(int(path.rpartition("=")[2]) for path in self._folder.glob("pending/wave=*"))
-        for wave in waves:
+        for wave in self._waves():
             self._folder.rename(f"pending/wave={wave}", f"inbox/wave-{wave}")
             yield wave
-        if not waves:
-            yield 0
+
+    def _waves(self) -> list[int]:
+        return sorted(int(path.rpartition("=")[2]) for path in self._folder.glob("pending/wave=*"))

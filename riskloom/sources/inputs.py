@@ -1,10 +1,18 @@
-"""The input tables of a data folder, one Parquet file or directory each."""
+"""Opening input tables by name or by path."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.sources.tables import Table
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet`` as it is stored."""
+    """The file or directory ``<folder>/<name>.parquet`` as it is stored."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def read_input(spark: SparkSession, path: str) -> DataFrame:
+    """The table that a job published at this path, or else the plain Parquet files there."""
+    table = Table(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)

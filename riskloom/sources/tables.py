@@ -23,6 +23,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._versions = Versions(spark, path)
+        self.path = self._versions.path
 
     def exists(self) -> bool:
         return bool(self._versions.committed())
@@ -61,7 +62,7 @@ class Table:
     def _live(self) -> list[Version]:
         committed = self._versions.committed()
         if not committed:
-            raise FileNotFoundError(f"no table has been published at {self._versions.path}")
+            raise FileNotFoundError(f"no table has been published at {self.path}")
         last_full = max((i for i, version in enumerate(committed) if version.label == _FULL), default=0)
         return committed[last_full:]
 
