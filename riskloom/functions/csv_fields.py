@@ -21,24 +21,30 @@ _INTEGER = r"\A *+[+-]?\d++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a well-quoted line, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+def _fields_in_quotes(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
 
-def field_count(line: Column) -> Column:
-    """The number of fields: 0 for a blank line, null if a quote is unclosed or followed by text."""
-    well_quoted = ~line.contains('"') | line.rlike(_WELL_QUOTED)
-    return F.when(F.trim(line) == "", 0).when(well_quoted, F.size(raw_fields(line)))
-
-
-def unquote(field: Column) -> Column:
-    """The text of a raw field, with doubled inner quotes made single."""
+def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def fields(line: Column) -> Column:
+    """The unquoted fields of a well-quoted line."""
+    return F.when(line.contains('"'), F.transform(_fields_in_quotes(line), _unquote)).otherwise(F.split(line, ","))
+
+
+def field_count(line: Column) -> Column:
+    """The number of fields: 0 for a blank line, null if a quote is unclosed or followed by text."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return (
+        F.when(F.trim(line) == "", 0)
+        .when(~line.contains('"'), commas + 1)
+        .when(line.rlike(_WELL_QUOTED), F.size(_fields_in_quotes(line)))
+    )
+
+
 def present_text(text: Column) -> Column:
     """The text unchanged, or null if it stands for a missing value."""
     return F.when(~text.isin(*MISSING_TOKENS), text)
@@ -51,8 +57,8 @@ def integer_value(text: Column) -> Column:
 
 def decimal_value(text: Column) -> Column:
     """A finite decimal number, exponent allowed, outer spaces aside; else null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
+    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(is_finite(number), number)
 
 
 def typed_value(text: Column, kind: str) -> Column:

@@ -26,16 +26,16 @@ def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def varies(value: Column | str) -> Column:
+def varies_sql(value: str) -> str:
     """Aggregate: whether the values differ. A computed deviation can miss zero by rounding."""
-    return F.min(value) < F.max(value)
+    return f"min({value}) < max({value})"
 
 
-def population_deviation(value: Column | str) -> Column:
+def population_deviation_sql(value: str) -> str:
     """Aggregate: the standard deviation with divisor n, exactly 0 for a constant column."""
-    return F.when(varies(value), F.stddev_pop(value)).otherwise(0.0)
+    return f"if({varies_sql(value)}, stddev_pop({value}), 0D)"
 
 
-def z_score(value: Column, mean: Column, deviation: Column) -> Column:
+def z_score_sql(value: str, mean: str, deviation: str) -> str:
     """Deviations from the mean; 0 where nothing deviates, and null for a null value."""
-    return F.when(deviation > 0, (value - mean) / deviation).when(value.isNotNull(), 0.0)
+    return f"CASE WHEN {deviation} > 0 THEN ({value} - {mean}) / {deviation} WHEN {value} IS NOT NULL THEN 0D END"

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
-_DATE_AND_CLOCK = r"(?!0000)\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
-_OFFSET = r"[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
-_READABLE = rf"\A *{_DATE_AND_CLOCK}(?:Z|({_OFFSET}))? *\z"
+# Only the shape of a time; the cast rejects impossible dates, clocks and offsets.
+_READABLE = r"\A *+(?!0000)\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|([+-]\d\d:\d\d))? *+\z"
 
 
 def moment(value: datetime) -> Column:
@@ -36,9 +35,14 @@ def wall_clock(text: Column) -> Column:
 
 def utc_clock(text: Column) -> Column:
     """The UTC date and clock of the instant named: ``10:00:00+03:00`` gives 07:00."""
-    written = F.nullif(F.regexp_extract(text, _READABLE, 1), F.lit(""))
-    offset = F.coalesce(written.cast("interval hour to minute"), F.expr("INTERVAL '0:00' HOUR TO MINUTE"))
-    return wall_clock(text) - offset
+    written = F.regexp_extract(text, _READABLE, 1)
+    offset = F.when(~text.endswith("Z") & (written != ""), written).try_cast("interval hour to minute")
+    return wall_clock(text) - F.coalesce(offset, F.expr("INTERVAL '0:00' HOUR TO MINUTE"))
+
+
+def computed_once(parsed: Column) -> Column:
+    """The same value, for a column that is filtered on: a pushed-down filter would parse it again."""
+    return F.explode(F.array(parsed))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import sigmoid
 from riskloom.models.encoding import Encoding
+from riskloom.operators.reshape import small_table
 from riskloom.sources.versions import load_document, save_document
 from riskloom.sources.workspace import checkpoint
 
@@ -63,7 +64,7 @@ class LogisticModel:
             rows.append((*astuple(level), woe, coefficient, woe * coefficient))
         for name in encoding.inputs.linear:
             rows.append((name, "linear", encoding.bads, encoding.goods, *nothing, self.coefficients[name], None))
-        return spark.createDataFrame(rows, _TERM_COLUMNS)
+        return small_table(spark, rows, _TERM_COLUMNS)
 
     def save(self, spark: SparkSession, path: str) -> None:
         content = {"encoding": self.encoding.to_json(), "intercept": self.intercept, "coefficients": self.coefficients}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import nan_as_null
-from riskloom.functions.times import utc_clock, wall_clock
+from riskloom.functions.times import computed_once, utc_clock, wall_clock
 from riskloom.schema import AMOUNT, TIME, VALUE, require_columns
 
 # Integer columns that name a category rather than a quantity.
@@ -32,8 +32,7 @@ def clean_transactions(transactions: DataFrame) -> DataFrame:
 def timed_transactions(transactions: DataFrame) -> DataFrame:
     """The raw or clean transactions that have a readable time, cleaned."""
     require_columns(transactions, [TIME, AMOUNT])
-    # A filter on a plain expression is pushed below it and parses every time twice.
-    parsed = transactions.withColumn(TIME, F.explode(F.array(_time_of(transactions))))
+    parsed = transactions.withColumn(TIME, computed_once(_time_of(transactions)))
     return parsed.where(f"{TIME} IS NOT NULL").withColumn(AMOUNT, nan_as_null(AMOUNT)).drop(VALUE)
 
 
@@ -56,13 +55,13 @@ def type_strictly(raw: DataFrame, codes: Sequence[str] = CODE_COLUMNS) -> tuple[
     missing rather than unreadable, so its row is kept.
     """
     require_columns(raw, [TIME, AMOUNT, *codes])
-    parsed = raw.withColumn("_instant", F.explode(F.array(utc_clock(F.col(TIME)))))
-    unreadable = F.expr(f"_instant IS NULL AND coalesce({TIME}, '') != ''")
-    typed = parsed.where(~unreadable).withColumns(
+    missing = F.expr(f"coalesce({TIME}, '') = ''")
+    parsed = raw.withColumn("_instant", computed_once(utc_clock(F.col(TIME))))
+    typed = parsed.where(missing | F.isnotnull("_instant")).withColumns(
         {
             TIME: F.col("_instant"),
             AMOUNT: nan_as_null(AMOUNT),
             **{name: F.col(name).cast("string") for name in codes},
         }
     )
-    return typed.drop(VALUE, "_instant"), parsed.where(unreadable).drop("_instant")
+    return typed.drop(VALUE, "_instant"), raw.where(~missing & F.isnull(wall_clock(F.col(TIME))))

@@ -68,14 +68,39 @@ def latest_transactions(clean: DataFrame) -> DataFrame:
     return latest.select(CUSTOMER, *(f"latest.{name}" for name in (TRANSACTION, TIME, *ATTRIBUTES)))
 
 
+def _unpack_latest(totals: DataFrame) -> DataFrame:
+    return totals.select("*", "latest.*").drop("latest", TIME)
+
+
 def customer_totals(clean: DataFrame) -> DataFrame:
     """All that is known of a customer independently of a snapshot, in one scan and one shuffle.
 
-    This is the form to store: moving the snapshot does not change any of its rows.
+    This is the form to store: moving the snapshot does not change any of its rows. Its
+    TransactionId and attributes are those of the latest payment.
     """
     require_columns(clean, FEATURE_INPUTS)
-    totals = _by_customer(clean).agg(*map(F.expr, (*_SPENDING, *_ACTIVITY, _LATEST)))
-    return totals.select("*", *(f"latest.{name}" for name in ATTRIBUTES)).drop("latest")
+    aggregates = (*_SPENDING, "count(Amount) AS amount_count", *_ACTIVITY, _LATEST)
+    return _unpack_latest(_by_customer(clean).agg(*map(F.expr, aggregates)))
+
+
+def combine_totals(some: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``customer_totals`` of two disjoint sets of payments, from those of each set."""
+    # The pairwise update of Chan, Golub and LeVeque (1979), which subtracts no large squares.
+    within = "sum(pow(std_amount, 2) * (amount_count - 1))"
+    between = "pow(max(avg_amount) - min(avg_amount), 2) * min(amount_count) * max(amount_count) / sum(amount_count)"
+    aggregates = (
+        "sum(total_amount) AS total_amount",
+        "try_divide(sum(total_amount), sum(amount_count)) AS avg_amount",
+        f"if(sum(amount_count) > 1, sqrt(({within} + {between}) / (sum(amount_count) - 1)), 0D) AS std_amount",
+        "sum(transaction_count) AS transaction_count",
+        "sum(amount_count) AS amount_count",
+        f"max({TIME}) AS LastTransactionDate",
+        "sum(Frequency) AS Frequency",
+        "sum(Monetary) AS Monetary",
+        _LATEST,
+    )
+    both = some.unionByName(others).withColumnRenamed("LastTransactionDate", TIME)
+    return _unpack_latest(both.groupBy(CUSTOMER).agg(*map(F.expr, aggregates)))
 
 
 def features_at(totals: DataFrame, snapshot: datetime = SNAPSHOT) -> DataFrame:

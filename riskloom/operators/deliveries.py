@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import nan_as_null
 from riskloom.functions.times import moment, period_number
+from riskloom.operators.joins import Lookup
 from riskloom.schema import AMOUNT, ARRIVAL, TRANSACTION, VALUE
 
 
@@ -18,12 +19,19 @@ def without_nan(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: nan_as_null(name) for name in (AMOUNT, VALUE)})
 
 
-def last_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The delivery that arrived last for each non-null TransactionId."""
-    others = [name for name in deliveries.columns if name not in (*ARRIVAL, TRANSACTION)]
-    identified = deliveries.where(f"{TRANSACTION} IS NOT NULL").groupBy(TRANSACTION)
-    last = identified.agg(F.max(F.struct(*ARRIVAL, *others)).alias("last"))
-    return last.select(TRANSACTION, "last.*").select(*deliveries.columns)
+def last_deliveries(deliveries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The delivery that arrived last for each non-null TransactionId and value of the ``per`` columns."""
+    keys = (TRANSACTION, *per)
+    fields = (*ARRIVAL, *(name for name in deliveries.columns if name not in (*ARRIVAL, *keys)))
+    identified = deliveries.where(f"{TRANSACTION} IS NOT NULL").groupBy(*keys)
+    last = identified.agg(F.expr(f"max(struct({', '.join(fields)})) AS last"))
+    return last.select(*(name if name in keys else f"last.{name}" for name in deliveries.columns))
+
+
+def apply_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The stored rows after an upsert: an id's last delivery replaces all rows with that id, or is added."""
+    kept = Lookup(deliveries.select(TRANSACTION).distinct(), [TRANSACTION]).join(stored, "left_anti")
+    return last_deliveries(deliveries).select(*stored.columns).unionByName(kept)
 
 
 def arrival_batches(feed: DataFrame, span: timedelta) -> Iterator[tuple[str, DataFrame]]:

@@ -8,10 +8,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import nan_as_null, population_deviation, signed_log, varies, z_score
+from riskloom.functions.numbers import nan_as_null, population_deviation_sql, signed_log, varies_sql, z_score_sql
 from riskloom.operators.joins import Lookup
 from riskloom.operators.ranking import Ordered
-from riskloom.operators.reshape import stack_numbers
+from riskloom.operators.reshape import listing, small_table, stack_numbers
 
 SUMMARY_COLUMNS = ("n", "mean", "std", "minimum", "q1", "median", "q3", "maximum")
 BOX_COLUMNS = (
@@ -108,7 +108,7 @@ class Distribution:
 def summarize_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One summary row per ``feature``, also for a column without any value."""
     statistics = Distribution(stack_numbers(rows, columns), "value", by="feature").statistics()
-    features = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(columns))).alias("feature"))
+    features = listing(rows.sparkSession, "feature", columns)
     return features.join(statistics, "feature", "left").fillna(0, ["n"]).select("feature", *SUMMARY_COLUMNS)
 
 
@@ -144,8 +144,9 @@ def histogram(rows: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataF
 def add_log_standardized(rows: DataFrame, column: str, log_name: str, z_name: str) -> DataFrame:
     """Append the column's sign-keeping logarithm and that logarithm's z-score."""
     logged = rows.withColumn(log_name, signed_log(nan_as_null(column)))
-    ((mean, deviation),) = logged.agg(F.avg(log_name), population_deviation(log_name)).collect()
-    return logged.withColumn(z_name, z_score(F.col(log_name), F.lit(mean), F.lit(deviation)))
+    value = f"`{log_name}`"
+    ((mean, deviation),) = logged.selectExpr(f"coalesce(avg({value}), 0D)", population_deviation_sql(value)).collect()
+    return logged.withColumn(z_name, F.expr(z_score_sql(value, f"{mean!r}D", f"{deviation!r}D")))
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -156,12 +157,12 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = [f"'{a}' AS feature_a, '{b}' AS feature_b" for a, b in combinations(columns, 2)]
     values = [f"double(`{a}`) AS a, double(`{b}`) AS b" for a, b in combinations(columns, 2)]
     filled = ", ".join(f"struct({pair}, {value})" for pair, value in zip(pairs, values))
-    named = ", ".join(f"struct({pair})" for pair in pairs)
     complete = rows.selectExpr(f"inline(array({filled}))").where("a IS NOT NULL AND b IS NOT NULL")
-    every_pair = rows.sparkSession.range(0, 1, 1, 1).selectExpr(f"inline(array({named}))")
-    pearson = F.expr("greatest(-1D, least(1D, try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))))")
+    every_pair = small_table(rows.sparkSession, combinations(columns, 2), "feature_a string, feature_b string")
+    pearson = "greatest(-1D, least(1D, try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))))"
+    correlation = f"if({varies_sql('a')} AND {varies_sql('b')}, {pearson}, NULL) AS correlation"
     return (
         complete.unionByName(every_pair, allowMissingColumns=True)
         .groupBy("feature_a", "feature_b")
-        .agg(F.count("a").alias("n"), F.when(varies("a") & varies("b"), pearson).alias("correlation"))
+        .agg(F.expr("count(a) AS n"), F.expr(correlation))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.evidence import class_counts
 from riskloom.operators.ranking import Ordered
-from riskloom.operators.reshape import stack_numbers
+from riskloom.operators.reshape import listing, stack_numbers
 
 # Keeps the log loss of a prediction that is certain and wrong finite.
 _SMALLEST_PROBABILITY = 1e-15
@@ -42,7 +42,7 @@ def discrimination(rows: DataFrame, scores: Sequence[str], label: str) -> DataFr
 
     Ties count a half. The three measures are null unless both classes have a score.
     """
-    every_score = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(scores))).alias("feature"))
+    every_score = listing(rows.sparkSession, "feature", scores)
     counts = _running_counts(rows, scores, label).unionByName(every_score, allowMissingColumns=True)
     return counts.groupBy("feature").agg(*_separation())
 
@@ -75,6 +75,27 @@ def cutoff_errors(rows: DataFrame, score: str, label: str) -> DataFrame:
     )
 
 
+def calibration(rows: DataFrame, probability: str, label: str, bands: int = 10) -> DataFrame:
+    """Predicted against observed bad rate in bands of about equal size; equal probabilities share one.
+
+    ``z_score`` is the excess of bads in standard errors, taking customers as independent.
+    """
+    n = "(bads + goods)"
+    band = f"int({bands} * (bads_before + goods_before) DIV (bads_total + goods_total)) AS band"
+    return (
+        _running_counts(rows, [probability], label)
+        .groupBy(F.expr(band))
+        .agg(
+            F.expr("min(value) AS min_probability"),
+            F.expr("max(value) AS max_probability"),
+            F.expr(f"sum({n}) AS customers"),
+            F.expr(f"sum({n} * value) / sum({n}) AS predicted_bad_rate"),
+            F.expr(f"sum(bads) / sum({n}) AS observed_bad_rate"),
+            F.expr(f"try_divide(sum(bads - {n} * value), sqrt(sum({n} * value * (1 - value)))) AS z_score"),
+        )
+    )
+
+
 def precision_and_recall(rows: DataFrame, score: str, label: str, thresholds: Sequence[float]) -> DataFrame:
     """What flagging every row whose score reaches the threshold would catch, per threshold."""
     flagged, caught = f"count_if({score} >= threshold)", f"count_if({score} >= threshold AND {label} = 1)"

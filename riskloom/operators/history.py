@@ -13,8 +13,8 @@ from riskloom.operators.cleaning import timed_transactions
 from riskloom.operators.customers import round_monetary
 from riskloom.operators.joins import Lookup
 from riskloom.operators.ranking import Ordered
-from riskloom.operators.reshape import stack_numbers
-from riskloom.schema import CUSTOMER, RFM, TIME
+from riskloom.operators.reshape import listing, stack_numbers
+from riskloom.schema import AMOUNT, CUSTOMER, RFM, TIME, TRANSACTION
 from riskloom.sources.workspace import checkpoint
 
 
@@ -58,6 +58,25 @@ def _earlier_activity(partition: Sequence[str], order: str) -> Column:
     )
 
 
+def _payments_before_requests(requests: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The payments that some request may see, each ``at`` a moment that requests see it alike from.
+
+    A payment on a day without a request of its customer moves to the eve of the next such day.
+    Most of a customer's payments then share a few moments and are added up before the shuffle.
+    """
+    request_days = requests.groupBy(CUSTOMER).agg(F.expr("collect_set(date(requested_at)) AS request_days"))
+    own = Lookup(request_days, [CUSTOMER]).join(transactions.select(CUSTOMER, TRANSACTION, TIME, AMOUNT))
+    next_request_day = f"CAST(array_min(filter(request_days, day -> day > date({TIME}))) AS timestamp_ntz)"
+    in_time = timed_transactions(own).where(f"date({TIME}) <= array_max(request_days)")
+    return in_time.selectExpr(
+        CUSTOMER,
+        f"if(array_contains(request_days, date({TIME})), {TIME}, {next_request_day} - INTERVAL 1 SECOND) AS at",
+        f"{TIME} AS last_paid",
+        f"if({TRANSACTION} IS NULL, 0, 1) AS payments",
+        f"abs({AMOUNT}) AS money",
+    )
+
+
 def rfm_at_requests(requests: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each distinct request with its customer's RFM at ``requested_at``.
 
@@ -66,14 +85,7 @@ def rfm_at_requests(requests: DataFrame, transactions: DataFrame) -> DataFrame:
     customer is thus spread over as many groups as there are hours.
     """
     asked = requests.select("request_id", CUSTOMER, "requested_at").distinct()
-    payments = timed_transactions(transactions).selectExpr(
-        CUSTOMER,
-        f"{TIME} AS at",
-        f"{TIME} AS last_paid",
-        "if(TransactionId IS NULL, 0, 1) AS payments",
-        "abs(Amount) AS money",
-        "false AS asked",
-    )
+    payments = _payments_before_requests(requests, transactions)
     questions = requests.selectExpr(CUSTOMER, "requested_at AS at", "true AS asked")
     moments = (
         payments.unionByName(questions, allowMissingColumns=True)
@@ -119,8 +131,8 @@ def population_drift(snapshots: DataFrame, base: date, current: date, bins: int
         .where("base_total > 0")
         .selectExpr("feature", f"int(least({bins} * base_before DIV base_total, {bins - 1})) AS bin", "base", "current")
     )
-    empty_bins = snapshots.sparkSession.range(0, bins, 1, 1).select(
-        F.explode(F.lit(list(RFM))), F.col("id").cast("int"), F.lit(0), F.lit(0)
+    empty_bins = listing(snapshots.sparkSession, "feature", RFM).selectExpr(
+        "feature", f"explode(sequence(0, {bins - 1})) AS bin", "0 AS base", "0 AS current"
     )
     share = f"({{0}} + 0.5D) / (sum({{0}}) OVER (PARTITION BY feature) + {bins / 2}D)"
     return (

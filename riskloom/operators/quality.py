@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import nan_as_null
-from riskloom.functions.times import moment, wall_clock
+from riskloom.functions.times import computed_once, moment, wall_clock
 from riskloom.operators.joins import Lookup
+from riskloom.operators.reshape import listing, small_table
 from riskloom.schema import (
     AMOUNT,
     CUSTOMER,
@@ -21,7 +23,7 @@ from riskloom.schema import (
     VALUE,
     require_types,
 )
-from riskloom.sources.workspace import columnar_checkpoint
+from riskloom.sources.workspace import checkpoint
 
 CHECKS = (
     "missing_id",
@@ -38,40 +40,36 @@ CHECKS = (
 VALUE_TOLERANCE = 0.005
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """Position, type, row count, present values and exact distinct values of every column.
+def _cell_counts(rows: DataFrame, kind: str) -> DataFrame:
+    """How often each value occurs in each column of one type, which the values keep."""
+    cells = ", ".join(f"{i}, `{name}`" for i, (name, own) in enumerate(rows.dtypes, start=1) if own == kind)
+    width = sum(own == kind for _, own in rows.dtypes)
+    present = "value IS NOT NULL" + (" AND NOT isnan(value)" if kind in ("float", "double") else "")
+    stacked = rows.selectExpr(f"stack({width}, {cells}) AS (column_position, value)")
+    counts = stacked.groupBy("column_position", "value").agg(F.expr("count(*) AS n"))
+    return counts.selectExpr("column_position", "n", f"{present} AS present")
 
-    NaN counts as missing. Values keep their type while they are counted: each cell becomes a row
-    with one slot per data type.
-    """
-    kinds = list(dict.fromkeys(kind for _, kind in rows.dtypes))
-    slots = [f"slot_{i}" for i in range(len(kinds))]
-    cells, columns = [], []
-    for position, (name, kind) in enumerate(rows.dtypes, start=1):
-        value = f"if(isnan(`{name}`), NULL, `{name}`)" if kind in ("float", "double") else f"`{name}`"
-        filled = (f"{value if other == kind else f'CAST(NULL AS {other})'}" for other in kinds)
-        cells.append(f"{position}, {value} IS NOT NULL, {', '.join(filled)}")
-        columns.append(F.struct(F.lit(name).alias("name"), F.expr(f"{position} AS position"), F.lit(kind).alias("kind")))
+
+def profile_columns(rows: DataFrame) -> DataFrame:
+    """Position, type, row count, present values (not null or NaN) and exact distinct values per column."""
+    kinds = dict.fromkeys(kind for _, kind in rows.dtypes)
     counts = (
-        rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (position, present, {', '.join(slots)})")
-        .groupBy("position", "present", *slots)
-        .agg(F.expr("count(*) AS n"))
-        .groupBy("position")
+        reduce(DataFrame.union, (_cell_counts(rows, kind) for kind in kinds))
+        .groupBy("column_position")
         .agg(
             F.expr("sum(n) AS row_count"),
             F.expr("sum(if(present, n, 0)) AS non_null_count"),
             F.expr("count_if(present) AS distinct_count"),
         )
     )
-    layout = rows.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*columns)))
-    profile = layout.join(F.broadcast(counts), "position", "left").fillna(0)
-    return profile.selectExpr(
-        "name AS column_name", "position AS column_position", "kind AS data_type", *counts.columns[1:]
-    )
+    columns = [(name, position, kind) for position, (name, kind) in enumerate(rows.dtypes, start=1)]
+    layout = small_table(rows.sparkSession, columns, "column_name string, column_position int, data_type string")
+    profile = layout.join(F.broadcast(counts), "column_position", "left").fillna(0)
+    return profile.select(*layout.columns, *counts.columns[1:])
 
 
 def _row_checks(snapshot: datetime) -> dict[str, Column]:
-    time, amount = wall_clock(F.col(TIME)), nan_as_null(AMOUNT)
+    time, amount = F.col("parsed_time"), nan_as_null(AMOUNT)
     return {
         "missing_id": F.isnull(TRANSACTION),
         "missing_customer": F.isnull(CUSTOMER),
@@ -88,43 +86,53 @@ def _versions(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*TRANSACTION_TYPES).agg(F.expr("count(*) AS copies"))
 
 
+def _ids_with_several_rows(raw: DataFrame) -> Lookup:
+    counts = raw.where(f"{TRANSACTION} IS NOT NULL").groupBy(TRANSACTION).count()
+    return Lookup(counts.where("count > 1").select(TRANSACTION), [TRANSACTION])
+
+
+def _mark_repeats(raw: DataFrame) -> DataFrame:
+    """Each distinct row once as itself and once for all its further copies, with both repeat checks."""
+    numbered = {"version": F.monotonically_increasing_id(), "precedence": F.xxhash64(*TRANSACTION_TYPES)}
+    versions = checkpoint(_versions(raw).withColumns(numbered))
+    originals = versions.groupBy(TRANSACTION).agg(F.expr("min_by(version, precedence) AS original"))
+    return (
+        Lookup(originals, [TRANSACTION])
+        .join(versions, "left")
+        .selectExpr("*", "stack(2, 1L, false, copies - 1, true) AS (occurrences, repeated_row)")
+        .where("occurrences > 0")
+        .withColumn("repeated_id", F.expr(f"{TRANSACTION} IS NOT NULL AND (repeated_row OR version != original)"))
+    )
+
+
 def failing_rows(raw: DataFrame, snapshot: datetime = SNAPSHOT) -> DataFrame:
     """The rows that fail any of ``CHECKS``, with the names of those in ``failed_checks``.
 
-    Of several rows with one id, or several equal rows, all but one count as repeats.
-    Equal rows that fail alike are listed once, with their number in ``occurrences``, so that a
-    flood of copies stays one row.
+    Of several rows with one id, or several equal rows, all but one count as repeats. Equal rows
+    that fail alike are listed once, with their number in ``occurrences``, so that a flood of
+    copies stays one row. Only rows with a repeated or null id are compared in full.
     """
     require_types(raw, TRANSACTION_TYPES)
-    numbered = {"version": F.monotonically_increasing_id(), "precedence": F.xxhash64(*TRANSACTION_TYPES)}
-    versions = columnar_checkpoint(_versions(raw).withColumns(numbered))
-    conflicts = (
-        versions.where(f"{TRANSACTION} IS NOT NULL")
-        .groupBy(TRANSACTION)
-        .agg(F.expr("min_by(version, precedence) AS first_version"), F.expr("count(*) AS versions"))
-        .where("versions > 1")
-        .drop("versions")
-    )
-    first_and_copies = "inline(array(struct(1L, false), struct(copies - 1, true))) AS (occurrences, is_copy)"
-    checks = {
-        **_row_checks(snapshot),
-        "repeated_id": F.expr(f"{TRANSACTION} IS NOT NULL AND (is_copy OR version != first_version)"),
-        "repeated_row": F.col("is_copy"),
-    }
+    raw = raw.select(*TRANSACTION_TYPES)
+    checks = {**_row_checks(snapshot), "repeated_id": F.col("repeated_id"), "repeated_row": F.col("repeated_row")}
     failed = F.concat_ws(",", *(F.when(checks[name], name) for name in CHECKS))
-    return (
-        Lookup(conflicts, [TRANSACTION])
-        .join(versions, "left")
-        .selectExpr("*", first_and_copies)
-        .where((F.col("occurrences") > 0) & (failed != ""))
-        .select(*TRANSACTION_TYPES, F.split(failed, ",").alias("failed_checks"), "occurrences")
-    )
+
+    def failing(rows: DataFrame) -> DataFrame:
+        parsed = rows.withColumn("parsed_time", computed_once(wall_clock(F.col(TIME))))
+        named = parsed.where(failed != "").withColumn("failed_checks", F.split(failed, ","))
+        return named.select(*TRANSACTION_TYPES, "failed_checks", "occurrences")
+
+    identified, unidentified = raw.where(f"{TRANSACTION} IS NOT NULL"), raw.where(f"{TRANSACTION} IS NULL")
+    repeated = _ids_with_several_rows(raw)
+    suspects = repeated.join(identified, "left_semi").unionByName(unidentified)
+    as_if_unique = identified.selectExpr("*", "1L AS occurrences", "false AS repeated_id", "false AS repeated_row")
+    return repeated.join(failing(as_if_unique), "left_anti").unionByName(failing(_mark_repeats(suspects)))
 
 
 def check_summary(failing: DataFrame, total_rows: int) -> DataFrame:
     """One row per check, passed ones included, from the result of ``failing_rows``."""
     failures = failing.selectExpr("explode(failed_checks) AS check_name", "occurrences")
-    every_check = failing.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(CHECKS))), F.lit(0))
+    every_check = listing(failing.sparkSession, "check_name", CHECKS).selectExpr("*", "0")
     counts = failures.union(every_check).groupBy("check_name").agg(F.expr("sum(occurrences) AS failed_rows"))
     return counts.withColumn("failed_share", F.col("failed_rows") / max(total_rows, 1))
 
@@ -134,9 +142,7 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
 
     Repeats are found on the id column alone, so only their rows are compared in full.
     """
-    identified = raw.where(f"{TRANSACTION} IS NOT NULL")
-    repeated = identified.groupBy(TRANSACTION).count().where("count > 1").select(TRANSACTION)
-    versions = _versions(Lookup(repeated, [TRANSACTION]).join(identified, "left_semi"))
+    versions = _versions(_ids_with_several_rows(raw).join(raw, "left_semi"))
     return (
         versions.withColumn("money", F.abs(nan_as_null(AMOUNT)))
         .groupBy(TRANSACTION)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,3 +28,15 @@ def unstack(rows: DataFrame, keys: Sequence[str], value: str, names: Mapping[str
     """One row per key, with the ``value`` of each feature in the column that ``names`` gives it."""
     feature, picked = F.col("feature"), F.col(value)
     return rows.groupBy(*keys).agg(*(F.max(F.when(feature == key, picked)).alias(name) for key, name in names.items()))
+
+
+def listing(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
+    """One row per name, so that a result lists a feature or check even if no input row has it."""
+    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(names))).alias(column))
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A few rows of plain columns. Handed over as Arrow, they need no Python workers to be read."""
+    names = [column.split()[0].strip("`") for column in columns.split(",")]
+    values = list(zip(*rows)) or [[] for _ in names]
+    return spark.createDataFrame(pa.table(list(map(list, values)), names=names), columns)

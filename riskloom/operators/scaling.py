@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import population_deviation, z_score
+from riskloom.functions.numbers import population_deviation_sql, z_score_sql
 from riskloom.operators.joins import Lookup
 from riskloom.schema import RFM, require_columns
 
@@ -19,54 +19,54 @@ USABLE = """coalesce(abs(Recency) < double('inf')
     AND Frequency >= 0 AND Frequency < double('inf')
     AND Monetary >= 0 AND Monetary < double('inf'), false)"""
 
-_RECENCY, _LOG_FREQUENCY, _LOG_MONETARY = _UNSCALED = tuple(
-    f"if({USABLE}, {value}, NULL)" for value in ("double(Recency)", "log1p(Frequency)", "log1p(Monetary)")
-)
+_FEATURES = ("double(Recency)", "log1p(Frequency)", "log1p(Monetary)")
 
 
 def add_log_features(rfm: DataFrame) -> DataFrame:
     """Append ``ln(1 + x)`` of Frequency and Monetary; both are null for unusable customers."""
-    return rfm.selectExpr("*", f"{_LOG_FREQUENCY} AS LogFrequency", f"{_LOG_MONETARY} AS LogMonetary")
+    return rfm.selectExpr("*", *(f"if({USABLE}, log1p({name}), NULL) AS Log{name}" for name in RFM[1:]))
 
 
-def _unscaled(rfm: DataFrame) -> DataFrame:
-    require_columns(rfm, RFM)
-    return rfm.withColumns(dict(zip(AXES, map(F.expr, _UNSCALED))))
+def _with_axes(rfm: DataFrame, values: Sequence[str]) -> DataFrame:
+    # As a generator's output, the axes are computed once even if a caller filters on a label:
+    # a pushed-down filter would repeat them in every distance, in a method too long for the JIT.
+    point = ", ".join(f"{value} AS {axis}" for value, axis in zip(values, AXES))
+    return rfm.selectExpr("*", f"inline_outer(if({USABLE}, array(struct({point})), NULL))")
 
 
 def _moments() -> list[Column]:
     return [
-        F.array(*map(F.avg, AXES)).alias("means"),
-        F.array(*map(population_deviation, AXES)).alias("deviations"),
+        F.expr(f"array({', '.join(f'coalesce(avg({axis}), 0D)' for axis in AXES)}) AS means"),
+        F.expr(f"array({', '.join(map(population_deviation_sql, AXES))}) AS deviations"),
     ]
 
 
-def _scaled(unscaled: DataFrame, means: Sequence[Column], deviations: Sequence[Column]) -> DataFrame:
-    return unscaled.withColumns({axis: z_score(F.col(axis), means[i], deviations[i]) for i, axis in enumerate(AXES)})
-
-
 @dataclass(frozen=True)
 class Scaling:
     """Means and population deviations of the three features over the ``usable`` customers."""
 
-    means: list[float | None]
+    means: list[float]
     deviations: list[float]
     usable: int
     unusable: int
 
     @classmethod
     def fit(cls, rfm: DataFrame) -> Scaling:
+        require_columns(rfm, RFM)
         counts = (F.expr(f"count({AXES[0]}) AS usable"), F.expr(f"count(*) - count({AXES[0]}) AS unusable"))
-        (moments,) = _unscaled(rfm).agg(*_moments(), *counts).collect()
+        (moments,) = _with_axes(rfm, _FEATURES).agg(*_moments(), *counts).collect()
         return cls(**moments.asDict())
 
     def apply(self, rfm: DataFrame) -> DataFrame:
         """Append the ``AXES``: 0 for a constant feature, null for unusable customers."""
-        return _scaled(_unscaled(rfm), list(map(F.lit, self.means)), list(map(F.lit, self.deviations)))
+        moments = zip(_FEATURES, self.means, self.deviations)
+        return _with_axes(rfm, [z_score_sql(value, f"{mean!r}D", f"{spread!r}D") for value, mean, spread in moments])
 
 
 def scale_within(rfm: DataFrame, by: str) -> DataFrame:
     """The usable customers of each non-null group, with ``AXES`` on that group's own scale."""
-    unscaled = _unscaled(rfm.where(USABLE).where(F.col(by).isNotNull()))
-    with_moments = Lookup(unscaled.groupBy(by).agg(*_moments()), [by]).join(unscaled)
-    return _scaled(with_moments, F.col("means"), F.col("deviations")).drop("means", "deviations")
+    require_columns(rfm, [by, *RFM])
+    members = rfm.where(f"{USABLE} AND `{by}` IS NOT NULL")
+    moments = Lookup(_with_axes(members, _FEATURES).groupBy(by).agg(*_moments()), [by])
+    scaled = [z_score_sql(value, f"means[{i}]", f"deviations[{i}]") for i, value in enumerate(_FEATURES)]
+    return _with_axes(moments.join(members), scaled).drop("means", "deviations")

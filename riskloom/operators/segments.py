@@ -18,6 +18,7 @@ from riskloom.operators.centres import Centres
 from riskloom.operators.grouped_kmeans import cluster_groups
 from riskloom.operators.joins import Lookup
 from riskloom.operators.kmeans import Iteration, KMeans, centres_sql, distances_sql, nearest_sql
+from riskloom.operators.reshape import small_table
 from riskloom.operators.risk_ranks import Rule, score_clusters
 from riskloom.operators.scaling import AXES, USABLE, Scaling, scale_within
 from riskloom.schema import CUSTOMER, RFM, InputError
@@ -171,7 +172,7 @@ def compare_cluster_counts(rfm: DataFrame, counts: Sequence[int] = range(2, 9),
         if len(fit.sizes) == setting.k
     ]
     columns = "k int, customers long, cost double, explained_share double, smallest_cluster long, largest_cluster long"
-    return rfm.sparkSession.createDataFrame(rows, columns)
+    return small_table(rfm.sparkSession, rows, columns)
 
 
 def label_under_seeds(rfm: DataFrame, seeds: Sequence[int] = range(42, 47), settings: KMeans = KMeans()) -> DataFrame:

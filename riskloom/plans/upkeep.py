@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import concurrently
+from riskloom.operators.backlog import Backlog
 from riskloom.operators.cleaning import clean_transactions
 from riskloom.operators.customers import customer_totals, features_at
-from riskloom.operators.deliveries import arrival_batches, last_deliveries, without_nan
-from riskloom.operators.joins import Lookup
-from riskloom.schema import CUSTOMER, FEED_TYPES, TRANSACTION, TRANSACTION_TYPES, require_types
+from riskloom.operators.deliveries import apply_deliveries, arrival_batches, last_deliveries, without_nan
+from riskloom.operators.reshape import small_table
+from riskloom.schema import CUSTOMER, FEED_TYPES, TRANSACTION, TRANSACTION_TYPES, ddl, require_types
 from riskloom.sources.tables import KeyedTable, Table
 
 BATCH_SPAN = timedelta(days=10)
@@ -49,25 +50,17 @@ class PaymentStore:
             lambda: self._deliveries.append(last_deliveries(without_nan(deliveries)), batch),
         )
 
-    def read(self, customers: Lookup | None = None) -> DataFrame:
-        """The current payments, raw: all of them, or those of some customers."""
+    def history(self) -> DataFrame:
+        """The payments as first stored."""
+        return self._history.read()
 
-        def wanted(payments: DataFrame) -> DataFrame:
-            return (customers.join(payments, "left_semi") if customers else payments).select(*TRANSACTION_TYPES)
+    def deliveries(self) -> DataFrame:
+        """The applied deliveries, superseded ones included."""
+        return self._deliveries.read() if self._deliveries.exists() else small_table(self._spark, [], ddl(FEED_TYPES))
 
-        stored = wanted(self._history.read())
-        if not self._deliveries.exists():
-            return stored
-        delivered = self._deliveries.read()
-        kept = Lookup(delivered.select(TRANSACTION).distinct(), [TRANSACTION]).join(stored, "left_anti")
-        return wanted(last_deliveries(delivered)).unionByName(kept)
-
-    def owners(self, deliveries: DataFrame) -> DataFrame:
-        """The distinct customers who hold or ever held a payment of these applied deliveries."""
-        ids = Lookup(deliveries.select(TRANSACTION).distinct(), [TRANSACTION])
-        held = self._history.read().select(TRANSACTION, CUSTOMER)
-        held = held.union(self._deliveries.read().select(TRANSACTION, CUSTOMER)).dropna()
-        return ids.join(held, "left_semi").select(CUSTOMER).distinct()
+    def read(self) -> DataFrame:
+        """The current payments, raw."""
+        return apply_deliveries(self.history(), self.deliveries()) if self._deliveries.exists() else self.history()
 
     def quarantined(self) -> DataFrame:
         """The deliveries that could not be applied, each once, with the reason."""
@@ -96,9 +89,8 @@ def refresh_features(
 ) -> DataFrame:
     """Like ``merge_feed``, also keeping ``customers`` current; returns their features at the snapshot.
 
-    A correction can take away a customer's latest payment, which no running total can undo. So a
-    batch recomputes the customers it touches from their current payments, and writes only them.
-    Recency is derived on reading, so a new snapshot rewrites nobody.
+    A batch writes only the customers it touches. Recency is derived on reading, so a new snapshot
+    rewrites nobody.
     """
     spark = history.sparkSession
     payments = PaymentStore(spark, f"{output}/payments")
@@ -106,9 +98,10 @@ def refresh_features(
     payments.initialize(history)
     if not customers.exists():
         customers.replace(customer_totals(clean_transactions(payments.read())))
-    for batch, deliveries in arrival_batches(feed, span):
-        if not customers.has_batch(batch):
+    pending = {batch: rows for batch, rows in arrival_batches(feed, span) if not customers.has_batch(batch)}
+    if pending:
+        backlog = Backlog(payments.history(), payments.deliveries(), customers.read(), list(pending.values()))
+        for number, (batch, deliveries) in enumerate(pending.items()):
             payments.upsert(deliveries, batch)
-            touched = Lookup(payments.owners(deliveries), [CUSTOMER])
-            customers.upsert(customer_totals(clean_transactions(payments.read(touched))), batch, cleared=touched.table)
+            customers.upsert(backlog.totals_after(number), batch, cleared=backlog.touched(number))
     return features_at(customers.read(), snapshot)

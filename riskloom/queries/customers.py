@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import customers
 from riskloom.operators.distributions import correlations, summarize_columns
 from riskloom.operators.risk_ranks import disengagement_scores, score_segments
-from riskloom.plans.feature_table import build_feature_table, exports_to_feature_table
+from riskloom.plans.feature_table import PREVIEW_ROWS, build_feature_table, exports_to_feature_table
 from riskloom.queries.common import (
     ATTRIBUTE_LIST,
     CLEAN,
@@ -22,7 +22,7 @@ from riskloom.queries.common import (
     read_transactions,
 )
 from riskloom.queries.ingest import archived_exports
-from riskloom.schema import AMOUNT_STATISTICS, RFM
+from riskloom.schema import AMOUNT_STATISTICS, CUSTOMER, RFM
 from riskloom.sources.workspace import checkpoint, scratch_folder
 
 _SUMMARIZED = (*RFM, *AMOUNT_STATISTICS)
@@ -39,6 +39,14 @@ def csv_to_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exports_to_feature_table(spark, archived_exports(spark, sf_dir), scratch_folder(spark, "features"))
 
 
+def customer_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The features of the five lowest CustomerIds, for a look at the table before it is published."""
+    return read_customers(spark, sf_dir).orderBy(CUSTOMER).limit(PREVIEW_ROWS)
+
+
+CUSTOMER_PREVIEW_SQL = f"WITH {CUSTOMERS} SELECT * FROM customers ORDER BY CustomerId LIMIT 5"
+
+
 def customer_aggregates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Signed total, mean, deviation and number of transactions."""
     return customers.spending_statistics(read_clean(spark, sf_dir))

@@ -1,4 +1,4 @@
-"""What each feature says about the reviewed label: weights of evidence, information value, separation."""
+"""What each feature says about risk: weights of evidence, information value, separation."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from riskloom.operators import evidence
 from riskloom.operators.customers import round_monetary
 from riskloom.operators.evaluation import discrimination
 from riskloom.operators.labels import LABEL, with_labels
+from riskloom.operators.segments import add_risk_label
 from riskloom.plans.scoring import publish_encoded_customers
 from riskloom.queries.common import LABELLED, read_customers
 from riskloom.schema import ATTRIBUTES, RFM
@@ -52,6 +53,12 @@ def category_woe(spark: SparkSession, sf_dir: str) -> DataFrame:
 CATEGORY_WOE_SQL = f"WITH {_WEIGHTS} SELECT * FROM category_weights"
 
 
+def proxy_category_woe(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same weights against the proxy label, for a lender who has no reviewed customers yet."""
+    customers = add_risk_label(checkpoint(read_customers(spark, sf_dir).select(*RFM, *ATTRIBUTES)))
+    return evidence.category_weights(customers.where("is_high_risk IS NOT NULL"), ATTRIBUTES, "is_high_risk")
+
+
 def rfm_woe_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recency, Frequency and Monetary in ten bins of about equal size, with each bin's weight."""
     return evidence.bin_weights(_read_labelled(spark, sf_dir), RFM, LABEL)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import scorecard
-from riskloom.operators.evaluation import cutoff_errors
+from riskloom.operators.evaluation import calibration, cutoff_errors
 from riskloom.operators.labels import LABEL, with_labels
 from riskloom.plans import training
 from riskloom.plans.scoring import publish_scores
@@ -27,6 +27,7 @@ scores AS (
     SELECT CustomerId, coalesce(sum(points), 0)::BIGINT AS total_points,
         1 / (1 + exp(-total_points / 100)) AS risk_probability
     FROM customers LEFT JOIN matches USING (CustomerId) GROUP BY CustomerId)"""
+_JUDGED = f"{SCORES}, judged AS (SELECT * FROM scores JOIN risk_labels USING (CustomerId) WHERE risk_label IN (0, 1))"
 
 
 def _read_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,6 +38,11 @@ def _read_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "risk_labels")
 
 
+def _read_judged_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    scores = scorecard.scores(read_customers(spark, sf_dir), _read_terms(spark, sf_dir))
+    return with_labels(scores, _read_labels(spark, sf_dir))
+
+
 def scorecard_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every customer's points under the stored scorecard, and their published risk probability."""
     return publish_scores(read_customers(spark, sf_dir), _read_terms(spark, sf_dir), scratch_folder(spark, "scores"))
@@ -59,13 +65,12 @@ FROM matches JOIN scores USING (CustomerId) WHERE points > 0 AND feature <> 'bas
 
 def scorecard_cutoff_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every possible cut-off, the good customers declined and the bad ones approved."""
-    scores = scorecard.scores(read_customers(spark, sf_dir), _read_terms(spark, sf_dir))
-    errors = cutoff_errors(with_labels(scores, _read_labels(spark, sf_dir)), "total_points", LABEL)
+    errors = cutoff_errors(_read_judged_scores(spark, sf_dir), "total_points", LABEL)
     return errors.withColumnRenamed("cutoff", "cutoff_points")
 
 
 SCORECARD_CUTOFF_ERRORS_SQL = f"""
-WITH {SCORES}, judged AS (SELECT * FROM scores JOIN risk_labels USING (CustomerId) WHERE risk_label IN (0, 1))
+WITH {_JUDGED}
 SELECT *, (bads_approved + goods_approved) / (SELECT count(*) FROM judged) AS approval_rate,
     bads_approved / nullif(bads_approved + goods_approved, 0) AS approved_bad_rate
 FROM (
@@ -77,6 +82,21 @@ FROM (
     FROM (SELECT DISTINCT total_points AS cutoff_points FROM judged))"""
 
 
+def scorecard_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A back-test of the published probabilities: predicted against reviewed bad rate in ten bands."""
+    return calibration(_read_judged_scores(spark, sf_dir), "risk_probability", LABEL)
+
+
+SCORECARD_CALIBRATION_SQL = f"""
+WITH {_JUDGED}, banded AS (
+    SELECT risk_probability AS p, risk_label, 10 * (rank() OVER (ORDER BY p) - 1) // count(*) OVER () AS band
+    FROM judged)
+SELECT band::INT AS band, min(p) AS min_probability, max(p) AS max_probability, count(*) AS customers,
+    avg(p) AS predicted_bad_rate, avg(risk_label) AS observed_bad_rate,
+    (sum(risk_label) - sum(p)) / nullif(sqrt(sum(p * (1 - p))), 0) AS z_score
+FROM banded GROUP BY band"""
+
+
 def proxy_risk_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A risk probability with no outside label: derive the proxy label, train on it, score everyone."""
     return training.train_on_proxy(read_customers(spark, sf_dir), scratch_folder(spark, "proxy_model"))

@@ -28,8 +28,9 @@ class CsvExports:
     a record. Short records are padded with nulls. Results name a line's ``file`` by its URI.
     """
 
-    def __init__(self, text: DataFrame):
+    def __init__(self, text: DataFrame, types: Mapping[str, str] = TRANSACTION_TYPES):
         """``text`` comes straight from Spark's text source, with its ``_metadata`` column."""
+        self._types = types
         lines = text.select(
             F.expr("_metadata.file_path AS file"),
             F.expr("_metadata.file_block_start AS block"),
@@ -40,10 +41,11 @@ class CsvExports:
         # Line ids rise within a block but differ from scan to scan; staging pins them.
         lines = columnar_checkpoint(lines)
         first_lines = lines.where("block = 0").groupBy("file").agg(F.expr("min(struct(line_id, line_text)) AS first"))
-        headers = first_lines.select(
+        headers = first_lines.withColumn("names", csv_fields.fields(F.col("first.line_text"))).selectExpr(
             "file",
-            F.expr("first.line_id AS header_id"),
-            F.transform(csv_fields.raw_fields(F.col("first.line_text")), csv_fields.unquote).alias("names"),
+            "first.line_id AS header_id",
+            "names",
+            *(f"int(array_position(names, '{name}')) - 1 AS `at_{name}`" for name in types),
         )
         self._headers = Lookup(headers, ["file"])
         self._body = self._headers.join(lines).where("line_id != header_id")
@@ -57,20 +59,18 @@ class CsvExports:
         """Every ``file`` with the column ``names`` of its header."""
         return self._headers.table.select("file", "names")
 
-    def records(self, types: Mapping[str, str], first: int | None = None) -> DataFrame:
+    def records(self, first: int | None = None) -> DataFrame:
         """``file`` and the declared columns, found by header name. What does not fit its type is null.
 
         For a preview, ``first`` keeps only that many records, in the order of files and lines.
         """
-        fields = self._split(first).selectExpr(
-            "file", *(f"get(fields, int(array_position(names, '{name}')) - 1) AS `{name}`" for name in types)
-        )
-        texts = fields.withColumns({name: csv_fields.unquote(F.col(name)) for name in types})
-        return texts.withColumns({name: csv_fields.typed_value(F.col(name), kind) for name, kind in types.items()})
+        texts = self._split(first).selectExpr("file", *(f"get(fields, `at_{name}`) AS `{name}`" for name in self._types))
+        typed = {name: csv_fields.typed_value(F.col(name), kind) for name, kind in self._types.items()}
+        return texts.withColumns(typed)
 
     def transactions(self, first: int | None = None) -> DataFrame:
         """The ``records`` as clean transactions."""
-        return clean_transactions(self.records(TRANSACTION_TYPES, first))
+        return clean_transactions(self.records(first))
 
     def malformed(self) -> DataFrame:
         """``file``, ``line_text`` and ``reason`` of the lines that cannot be read as a record."""
@@ -89,7 +89,7 @@ class CsvExports:
         of one export.
         """
         export = (F.col("file") if export is None else export).alias("export")
-        cells = self._split().select(export, F.posexplode("fields").alias("position", "field"))
+        cells = self._split().select(export, F.posexplode("fields").alias("position", "text"))
         text = F.col("text")
         width = (
             F.when(csv_fields.present_text(text).isNull(), 0)
@@ -98,8 +98,7 @@ class CsvExports:
             .otherwise(3)
         )
         seen = (
-            cells.withColumn("text", csv_fields.unquote(F.col("field")))
-            .withColumn("width", width)
+            cells.withColumn("width", width)
             .groupBy("export", "position")
             .agg(F.expr("count(*) AS cells"), F.expr("count_if(width > 0) AS present"), F.expr("max(width) AS width"))
         )
@@ -122,4 +121,4 @@ class CsvExports:
         records = self._body.where("field_count BETWEEN 1 AND size(names)")
         if first is not None:
             records = records.orderBy("file", "block", "line_id").limit(first)
-        return records.select("file", "names", csv_fields.raw_fields(F.col("line_text")).alias("fields"))
+        return records.withColumn("fields", csv_fields.fields(F.col("line_text")))

@@ -53,6 +53,12 @@ def test_the_single_aggregate_equals_its_parts_joined(clean):
     assert_same_rows(features, joined.select(*features.columns))
 
 
+@pytest.mark.parametrize("cut", ["TransactionId < 3", "Amount > 0", "TransactionId = 9", "true"])
+def test_totals_of_two_parts_combine_to_those_of_the_whole(clean, cut):
+    parts = (customers.customer_totals(clean.where(f"({cut}) IS {side} TRUE")) for side in ("", "NOT"))
+    assert_same_rows(customers.combine_totals(*parts), customers.customer_totals(clean))
+
+
 def test_the_latest_row_survives_repeats_and_reordering(clean):
     shuffled = clean.union(clean).repartition(5)
     assert_same_rows(customers.latest_transactions(shuffled), customers.latest_transactions(clean))

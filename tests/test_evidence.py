@@ -12,6 +12,7 @@ from riskloom.operators.evidence import monotonic_weights
 from riskloom.plans.scoring import encode_with_saved_weights, publish_encoded_customers
 from riskloom.queries import evidence
 from riskloom.queries.common import read_customers
+from riskloom.queries.customers import customer_feature_table
 from tests.support import area_under_curve, assert_same_rows, to_pandas, tuples
 
 BIN_COLUMNS = "feature string, bin int, min_value double, max_value double, bads long, goods long"
@@ -51,6 +52,16 @@ def test_merged_rfm_bins_are_weighed_anew(spark, awkward_tables):
         np.testing.assert_allclose(own.woe, np.log(bads / bads.sum() / (goods / goods.sum())), atol=1e-12)
 
 
+def test_weights_against_the_proxy_label(spark, awkward_tables):
+    table = to_pandas(customer_feature_table(spark, awkward_tables))
+    counts = pd.crosstab(table.ProductCategory.fillna("(missing)"), table.is_high_risk)
+    shares = (counts + 0.5) / (counts + 0.5).sum()
+    found = to_pandas(evidence.proxy_category_woe(spark, awkward_tables)).query("feature == 'ProductCategory'")
+    found = found.set_index("category").sort_index()
+    np.testing.assert_array_equal(found[["goods", "bads"]], counts)
+    np.testing.assert_allclose(found.woe, np.log(shares[1] / shares[0]))
+
+
 def test_saved_weights_encode_other_customers(spark, small_tables, awkward_tables, output):
     customers = read_customers(spark, small_tables)
     published = publish_encoded_customers(customers, spark.read.parquet(f"{small_tables}/risk_labels.parquet"), output)

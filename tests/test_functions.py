@@ -31,6 +31,7 @@ def test_unreadable_times_are_null(spark):
     # Made-up corrupt times, several of which a plain cast would accept.
     junk = [None, "", "now", "2019", "2019-01-01", "2019-1-1 1:2:3", "2019-02-29T00:00:00", "0000-01-01 00:00:00"]
     junk += ["2019-01-01T10:00", "2019-01-01T10:00:00+18:30", "2019-01-01T10:00:00 UTC", "\t2019-01-01T10:00:00"]
+    junk += ["2019-01-01T24:00:00", "2019-01-01T10:60:00", "2019-01-01T10:00:60", "2019-01-01T10:00:00+05:60"]
     assert evaluate(spark, wall_clock, junk) == evaluate(spark, utc_clock, junk) == dict.fromkeys(junk)
 
 
@@ -56,7 +57,7 @@ def test_an_hour_that_daylight_saving_skips_still_exists(spark):
 
 
 def _split(line):
-    return F.when(csv_fields.field_count(line) > 0, F.transform(csv_fields.raw_fields(line), csv_fields.unquote))
+    return F.when(csv_fields.field_count(line) > 0, csv_fields.fields(line))
 
 
 def test_every_short_line_splits_like_a_strict_csv_parser(spark):

@@ -13,9 +13,11 @@ from riskloom.plans.profile import profile_exports
 from riskloom.plans.reports import load_report
 from riskloom.queries import customers as queries
 from riskloom.queries.common import CUSTOMERS, customers_sql
+from riskloom.queries.history import REFRESH_CUSTOMER_FEATURES_SQL
 from riskloom.queries.ingest import CSV_RECORDS
 from riskloom.queries.segments import risk_share
 from riskloom.schema import InputError
+from riskloom.sources.inputs import read_table
 from riskloom.sources.tables import Table
 from tests.support import assert_same_rows, delivery, frame, payment, run_sql, stop_before_writing, tuples
 
@@ -167,6 +169,13 @@ def test_a_batch_that_has_grown_is_picked_up_again(history, feed, output):
     assert merged(history, feed, output) == MERGED
 
 
+def test_a_refresh_in_several_runs_equals_a_full_rebuild(spark, awkward_tables, output):
+    history, feed = (read_table(spark, awkward_tables, name) for name in ("transactions", "transaction_feed"))
+    upkeep.refresh_features(history, feed.where("day(received_at) BETWEEN 11 AND 20"), output, NEW_SNAPSHOT)
+    refreshed = upkeep.refresh_features(history, feed, output, NEW_SNAPSHOT)
+    assert_same_rows(refreshed, run_sql(awkward_tables, REFRESH_CUSTOMER_FEATURES_SQL))
+
+
 def test_a_stopped_refresh_ends_like_a_full_rebuild(history, feed, output):
     with stop_before_writing("/customers/", skip=2):
         upkeep.refresh_features(history, feed, output, NEW_SNAPSHOT)
