@@ -13,8 +13,8 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from riskloom.sources.workspace import checkpoint
 
-# A key is hot from this fraction of the rows on, so no more keys than this can be hot.
-MAX_HOT_KEYS = 50_000
+# A key is hot if it holds about one in this many rows, and a hundred at least.
+MAX_HOT_KEYS = 20_000
 MIN_HOT_ROWS = 100
 
 
@@ -62,7 +62,8 @@ class Lookup:
         return in_place.unionByName(shuffled)
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        least = max(rows.count() / MAX_HOT_KEYS, MIN_HOT_ROWS)
-        counts = rows.groupBy(*self._on).agg(F.count("*").alias("_rows"))
-        hot = counts.where(F.col("_rows") >= least)
+        """An estimate suffices: it only routes rows, and both routes give the same result."""
+        fraction = min(1.0, MAX_HOT_KEYS * MIN_HOT_ROWS / max(rows.count(), 1))
+        counts = rows.select(*self._on).sample(fraction, seed=0).groupBy(*self._on).agg(F.expr("count(*) AS _rows"))
+        hot = counts.where(f"_rows >= {MIN_HOT_ROWS}").limit(MAX_HOT_KEYS)
         return checkpoint(hot.select(*(F.col(key).alias(f"_hot_{key}") for key in self._on)))

@@ -36,7 +36,7 @@ class SegmentModel:
 
     scaling: Scaling
     centres: Centres
-    high_risk_cluster: int
+    high_risk_cluster: int | None
     clusters: list[dict]
 
     def assign(self, rfm: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ class SegmentModel:
             "squared_distance": F.expr(f"array_min({distances_sql(AXES, centres, k)})"),
         }
         assigned = self.scaling.apply(rfm).withColumns(nearest).drop(*AXES)
-        return assigned.withColumn("is_high_risk", F.expr(f"bigint(Cluster = {self.high_risk_cluster})"))
+        return assigned.withColumn("is_high_risk", (F.col("Cluster") == self.high_risk_cluster).cast("bigint"))
 
     def label(self, rfm: DataFrame) -> DataFrame:
         """Append only ``is_high_risk``."""
@@ -73,7 +73,7 @@ class SegmentModel:
         return cls(**{**content, "scaling": Scaling(**content["scaling"])})
 
 
-def checked_scaling(rfm: DataFrame, k: int, strict: bool = False) -> Scaling:
+def checked_scaling(rfm: DataFrame, at_least: int, strict: bool = False) -> Scaling:
     """Fit the scaling; report unusable customers, or fail on them if ``strict``; fail on too few."""
     scaling = Scaling.fit(rfm)
     if scaling.unusable:
@@ -81,8 +81,8 @@ def checked_scaling(rfm: DataFrame, k: int, strict: bool = False) -> Scaling:
         if strict:
             raise InputError(problem)
         log.warning("%s and get no label", problem)
-    if scaling.usable < k:
-        raise InputError(f"{k} clusters need at least {k} usable customers, but there are {scaling.usable}")
+    if scaling.usable < at_least:
+        raise InputError(f"clustering needs at least {at_least} usable customers, but there are {scaling.usable}")
     return scaling
 
 
@@ -103,14 +103,14 @@ def _models(rfm: DataFrame, scaling: Scaling, fits: Sequence[Centres], rule: Rul
     models = []
     for number, centres in enumerate(fits):
         clusters = [{k: v for k, v in row.asDict().items() if k != "fit"} for row in profiles if row["fit"] == number]
-        (chosen,) = (cluster["Cluster"] for cluster in clusters if cluster[Rule(rule).flag])
+        chosen = next((cluster["Cluster"] for cluster in clusters if cluster[Rule(rule).flag]), None)
         for cluster in clusters:
             log.info(
                 "cluster %(Cluster)d: %(customers)d customers, mean Recency %(mean_recency).1f, "
                 "Frequency %(mean_frequency).1f, Monetary %(mean_monetary).2f",
                 cluster,
             )
-        log.info("the %s rule makes cluster %d the high-risk one", Rule(rule).value, chosen)
+        log.info("the %s rule makes cluster %s the high-risk one", Rule(rule).value, chosen)
         models.append(SegmentModel(scaling, centres, chosen, clusters))
     return models
 
@@ -137,8 +137,11 @@ def add_risk_label(
 def fit_stated_segments(
     rfm: DataFrame, start: Iteration = STATED_START, record: Callable[[Iteration], None] | None = None
 ) -> tuple[SegmentModel, Iteration]:
-    """A fit without any randomness, which an auditor can repeat; also returns its last iteration."""
-    scaling = checked_scaling(rfm, len(start.centres))
+    """A fit without any randomness, which an auditor can repeat; also returns its last iteration.
+
+    Stated centres need no minimum of customers. Without any, the model labels nobody.
+    """
+    scaling = checked_scaling(rfm, at_least=0)
     last = kmeans.iterate_from(_points(rfm, scaling), AXES, start, record=record)
     return _models(rfm, scaling, [last.centres], Rule.STANDARD)[0], last
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import concurrently
+from riskloom.functions.times import moment
 from riskloom.operators.backlog import Backlog
 from riskloom.operators.cleaning import clean_transactions
 from riskloom.operators.customers import customer_totals, features_at
@@ -66,9 +67,14 @@ class PaymentStore:
         """The deliveries that could not be applied, each once, with the reason."""
         return self._quarantine.read().distinct()
 
-    def compact(self) -> None:
-        """Fold the applied batches into one, keeping only each id's last delivery."""
-        self._deliveries.replace(last_deliveries(self._deliveries.read()))
+    def compact(self, keep_since: datetime) -> None:
+        """Rewrite the history with all deliveries folded in, so that reads stay cheap.
+
+        Deliveries received before ``keep_since`` are forgotten and can no longer outrank a stale
+        one, so choose a time from before the oldest delivery that the feed could bring again.
+        """
+        self._history.replace(self.read())
+        self._deliveries.replace(last_deliveries(self.deliveries().where(F.col("received_at") >= moment(keep_since))))
 
 
 def merge_feed(history: DataFrame, feed: DataFrame, output: str, span: timedelta = BATCH_SPAN) -> DataFrame:

@@ -24,7 +24,8 @@ _BAD_SHARE, _GOOD_SHARE = _SHARE.format("bads"), _SHARE.format("goods")
 _WOE = f"ln({_BAD_SHARE} / {_GOOD_SHARE}) AS woe"
 _COUNTS = "count(*) FILTER (risk_label = 1) AS bads, count(*) FILTER (risk_label = 0) AS goods"
 _CATEGORY_COUNTS = " UNION ALL ".join(
-    f"SELECT '{name}' AS feature, coalesce({name}::VARCHAR, '(missing)') AS category, {_COUNTS} FROM labelled GROUP BY 2"
+    f"""SELECT '{name}' AS feature, coalesce({name}::VARCHAR, '(missing)') AS category, {_COUNTS}
+    FROM labelled GROUP BY category"""
     for name in ATTRIBUTES
 )
 _RFM_VALUES = " UNION ALL ".join(

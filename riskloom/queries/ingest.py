@@ -35,8 +35,11 @@ cells AS (
         CASE WHEN regexp_full_match(field, ' *[+-]?\d+ *') THEN TRY_CAST(field AS BIGINT) END AS as_bigint,
         CASE WHEN regexp_full_match(field, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
             AND isfinite(TRY_CAST(field AS DOUBLE)) THEN TRY_CAST(field AS DOUBLE) END AS as_double
-    FROM (SELECT file_id, line_id, unnest(header) AS name, unnest(fields) AS field FROM body WHERE status = 'record'))"""
-_TYPED_CELLS = ", ".join(f"max(as_{kind}) FILTER (name = '{name}') AS {name}" for name, kind in TRANSACTION_TYPES.items())
+    FROM (SELECT file_id, line_id, unnest(header) AS name, unnest(fields) AS field
+        FROM body WHERE status = 'record'))"""
+_TYPED_CELLS = ", ".join(
+    f"max(as_{kind}) FILTER (name = '{name}') AS {name}" for name, kind in TRANSACTION_TYPES.items()
+)
 CSV_RECORDS = f"""{CSV_CELLS},
 records AS (
     SELECT * EXCLUDE (Value) REPLACE ({wall_clock_sql("TransactionStartTime")} AS TransactionStartTime)

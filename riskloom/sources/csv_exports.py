@@ -64,9 +64,9 @@ class CsvExports:
 
         For a preview, ``first`` keeps only that many records, in the order of files and lines.
         """
-        texts = self._split(first).selectExpr("file", *(f"get(fields, `at_{name}`) AS `{name}`" for name in self._types))
+        texts = (f"get(fields, `at_{name}`) AS `{name}`" for name in self._types)
         typed = {name: csv_fields.typed_value(F.col(name), kind) for name, kind in self._types.items()}
-        return texts.withColumns(typed)
+        return self._split(first).selectExpr("file", *texts).withColumns(typed)
 
     def transactions(self, first: int | None = None) -> DataFrame:
         """The ``records`` as clean transactions."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.tables import Table
+from riskloom.sources.tables import Table, open_table
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,5 +14,4 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_input(spark: SparkSession, path: str) -> DataFrame:
     """The table that a job published at this path, or else the plain Parquet files there."""
-    table = Table(spark, path)
-    return table.read() if table.exists() else spark.read.parquet(path)
+    return open_table(spark, path).read() if Table(spark, path).exists() else spark.read.parquet(path)

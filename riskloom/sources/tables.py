@@ -20,6 +20,8 @@ _FULL = "full"
 class Table:
     """A table that is replaced whole or grows by batches."""
 
+    _key: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._versions = Versions(spark, path)
@@ -32,6 +34,7 @@ class Table:
         return any(version.label == f"batch_{batch}" for version in self._versions.committed())
 
     def read(self) -> DataFrame:
+        """The rows as of the last commit."""
         return self._scan(self._live())
 
     def read_batch(self, batch: int | str) -> DataFrame:
@@ -53,11 +56,11 @@ class Table:
         self.replace(self.read())
 
     def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now, for other readers and for clean-up."""
+        """The Parquet folders that make up the table now, and so must not be cleaned up."""
         return [version.path for version in self._live()]
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        self._versions.publish(label, {"schema": rows.schema.jsonValue()}, rows.write.parquet)
+        self._versions.publish(label, {"schema": rows.schema.jsonValue(), "key": self._key}, rows.write.parquet)
 
     def _live(self) -> list[Version]:
         committed = self._versions.committed()
@@ -115,3 +118,10 @@ class KeyedTable(Table):
         stored = self._scan(live[:1])
         untouched = stored.join(changes.select(*self._key), self._key, "left_anti")
         return untouched.unionByName(newest).select(*stored.columns)
+
+
+def open_table(spark: SparkSession, path: str) -> Table:
+    """A published table of either kind, for readers who do not know how it was written."""
+    versions = Versions(spark, path)
+    key = versions.details(versions.latest())["key"]
+    return KeyedTable(spark, path, key) if key else Table(spark, path)

@@ -150,7 +150,8 @@ def merged(history, feed, output, **options):
 def test_merging_again_in_other_batches_changes_nothing(spark, history, feed, output):
     store = upkeep.PaymentStore(spark, f"{output}/payments")
     assert merged(history, feed, output, span=timedelta(days=1)) == MERGED
-    store.compact()
+    store.compact(keep_since=datetime(2019, 2, 11))
+    assert tuples(store.history(), "TransactionId", "CustomerId", "Amount") == MERGED
     assert merged(history, feed.where("delivery_id = 3"), output) == MERGED
     assert merged(history, feed, output, span=timedelta(days=1000)) == MERGED
     assert tuples(store.quarantined(), "delivery_id", "reason") == [(4, "missing_transaction_id")]

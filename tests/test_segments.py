@@ -14,7 +14,7 @@ from riskloom.plans.segmentation import fit_on_record, load_segments
 from riskloom.queries import segments as queries
 from riskloom.queries.common import read_rfm, read_transactions
 from riskloom.schema import InputError
-from tests.support import assert_same_rows, frame, stop_before_writing, to_pandas, tuples
+from tests.support import assert_same_rows, frame, payment, stop_before_writing, to_pandas, tuples, write_tables
 
 RFM = ["Recency", "Frequency", "Monetary"]
 SEPARATED = [
@@ -222,6 +222,15 @@ def test_migration_between_two_snapshots(spark, tables):
     assert tuples(queries.risk_label_migration(spark, tables)) == expected
 
 
+def test_audits_of_very_few_customers(spark, tmp_path):
+    newcomer = write_tables(tmp_path, transactions=[payment(1, 1, "2019-01-20T00:00:00Z")])
+    assert tuples(queries.auditable_segments(spark, newcomer)) == [(1, 1, 1, 1)]
+    assert tuples(queries.risk_label_migration(spark, newcomer)) == [("new", "high", 1, 1)]
+    assert [row[1:] for row in tuples(queries.proxy_misalignment(spark, newcomer))] == [(0, None, 0)] * 4
+    assert queries.risk_target_per_portfolio(spark, newcomer).isEmpty()
+    assert queries.cluster_count_sweep(spark, newcomer).isEmpty()
+
+
 def test_misalignment_with_reviewed_labels(spark, tables):
     reviewed = pd.read_parquet(f"{tables}/risk_labels.parquet").query("risk_label in (0, 1)")
     compared = stated_fit(to_pandas(read_rfm(spark, tables)))[0].merge(reviewed)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.sources.archive import export_id, restore_exports
 from riskloom.sources.csv_exports import CsvExports
-from riskloom.sources.tables import KeyedTable, Table
+from riskloom.sources.tables import KeyedTable, Table, open_table
 from riskloom.sources.workspace import shared_folder
 from tests.support import assert_same_rows, session_settings, stop_before_writing, tuples
 
@@ -54,7 +54,7 @@ def test_upserts_insert_replace_and_delete(spark, output, compact_after):
     table.upsert(pairs(spark, (2, "g"), (2, "h")), 1, cleared=pairs(spark, (4, None)))
     table.upsert(pairs(spark, (1, "replayed")), 0)
     table.upsert(pairs(spark), 2)
-    assert tuples(table.read()) == [(1, "e"), (2, "g"), (2, "h"), (5, "untouched")]
+    assert tuples(open_table(spark, output).read()) == [(1, "e"), (2, "g"), (2, "h"), (5, "untouched")]
 
 
 def test_a_cluster_must_name_its_shared_folder():
