@@ -31,7 +31,7 @@ def _with_axes(rfm: DataFrame, values: Sequence[str]) -> DataFrame:
     # As a generator's output, the axes are computed once even if a caller filters on a label:
     # a pushed-down filter would repeat them in every distance, in a method too long for the JIT.
     point = ", ".join(f"{value} AS {axis}" for value, axis in zip(values, AXES))
-    return rfm.selectExpr("*", f"inline_outer(if({USABLE}, array(struct({point})), NULL))")
+    return rfm.drop(*AXES).selectExpr("*", f"inline_outer(if({USABLE}, array(struct({point})), NULL))")
 
 
 def _moments() -> list[Column]:

@@ -41,17 +41,21 @@ class SegmentModel:
 
     def assign(self, rfm: DataFrame) -> DataFrame:
         """Append ``Cluster``, ``squared_distance`` to its centre and ``is_high_risk``; null if unusable."""
-        centres, k = centres_sql(self.centres), len(self.centres)
-        nearest = {
-            "Cluster": F.expr(nearest_sql(AXES, centres, k)),
-            "squared_distance": F.expr(f"array_min({distances_sql(AXES, centres, k)})"),
-        }
-        assigned = self.scaling.apply(rfm).withColumns(nearest).drop(*AXES)
-        return assigned.withColumn("is_high_risk", (F.col("Cluster") == self.high_risk_cluster).cast("bigint"))
+        return self._append(rfm, "Cluster", "squared_distance", "is_high_risk")
 
     def label(self, rfm: DataFrame) -> DataFrame:
         """Append only ``is_high_risk``."""
-        return self.assign(rfm).drop("Cluster", "squared_distance")
+        return self._append(rfm, "is_high_risk")
+
+    def _append(self, rfm: DataFrame, *names: str) -> DataFrame:
+        centres, k = centres_sql(self.centres), len(self.centres)
+        cluster = F.expr(nearest_sql(AXES, centres, k))
+        columns = {
+            "Cluster": cluster,
+            "squared_distance": F.expr(f"array_min({distances_sql(AXES, centres, k)})"),
+            "is_high_risk": (cluster == self.high_risk_cluster).cast("bigint"),
+        }
+        return self.scaling.apply(rfm).withColumns({name: columns[name] for name in names}).drop(*AXES)
 
     def findings(self) -> dict:
         """The fit's figures for a run report."""

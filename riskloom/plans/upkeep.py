@@ -52,7 +52,7 @@ class PaymentStore:
         )
 
     def history(self) -> DataFrame:
-        """The payments as first stored."""
+        """The payments as first stored or last compacted."""
         return self._history.read()
 
     def deliveries(self) -> DataFrame:
@@ -71,7 +71,8 @@ class PaymentStore:
         """Rewrite the history with all deliveries folded in, so that reads stay cheap.
 
         Deliveries received before ``keep_since`` are forgotten and can no longer outrank a stale
-        one, so choose a time from before the oldest delivery that the feed could bring again.
+        one, so choose a time from before the oldest delivery that the feed could bring again. Let a
+        stopped ``refresh_features`` finish first: it needs the rows that its last batch replaced.
         """
         self._history.replace(self.read())
         self._deliveries.replace(last_deliveries(self.deliveries().where(F.col("received_at") >= moment(keep_since))))

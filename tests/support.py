@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.schema import FEED_TYPES, REQUEST_TYPES, TRANSACTION_TYPES, ddl
 from riskloom.sources.files import Folder
 
+# Plans as for large data: no table is small enough to broadcast, and partitions stay apart.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 TABLE_TYPES = {
     "transactions": TRANSACTION_TYPES,
     "transaction_feed": FEED_TYPES,
@@ -109,7 +112,7 @@ def to_pandas(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ by rounding."""
     left, right = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert [(field.name, field.type) for field in left.schema] == [(field.name, field.type) for field in right.schema]

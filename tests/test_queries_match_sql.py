@@ -2,11 +2,12 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from riskloom import queries
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, write_tables
 
 
 def _stated_queries():
@@ -18,17 +19,35 @@ def _stated_queries():
                 yield pytest.param(query, sql, id=query.__name__)
 
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
+@pytest.fixture(scope="module")
+def cases(small_tables, awkward_tables, tmp_path_factory):
+    """Each case's tables and session settings."""
+    return {
+        "typical": (small_tables, {}),
+        "awkward_as_if_large": (awkward_tables, AS_IF_LARGE),
+        "empty": (write_tables(tmp_path_factory.mktemp("empty")), {}),
+    }
 
 
-def test_on_typical_tables(spark, small_tables, query, sql):
-    assert_same_rows(query(spark, small_tables), run_sql(small_tables, sql))
+@pytest.fixture(scope="module")
+def results(spark, cases, request):
+    """The selected tests' queries, run side by side: one at a time they leave most cores idle."""
 
+    def run(query, case):
+        folder, settings = cases[case]
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        return query(session, folder).toArrow()
 
-def test_on_awkward_tables_planned_as_if_large(spark, awkward_tables, as_if_large, query, sql):
-    assert_same_rows(query(spark, awkward_tables), run_sql(awkward_tables, sql))
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(test["query"], test["case"]): pool.submit(run, test["query"], test["case"]) for test in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, tmp_path, query, sql):
-    empty = write_tables(tmp_path)
-    assert_same_rows(query(spark, empty), run_sql(empty, sql))
+@pytest.mark.parametrize("case", ["typical", "awkward_as_if_large", "empty"])
+@pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
+def test_query_matches_its_sql(cases, results, query, sql, case):
+    folder, _ = cases[case]
+    assert_same_rows(results[query, case].result(), run_sql(folder, sql))

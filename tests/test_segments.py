@@ -83,7 +83,9 @@ def own_distances(clustered):
 
 
 def test_the_lapsed_segment_is_high_risk(spark):
-    labelled = segments.add_risk_label(frame(spark, "external_rfm", SEPARATED))
+    rfm = frame(spark, "external_rfm", SEPARATED).selectExpr("*", "'their own' AS Cluster")
+    labelled = segments.add_risk_label(rfm)
+    assert_same_rows(labelled.drop("is_high_risk"), rfm)
     assert tuples(labelled, "CustomerId", "is_high_risk") == [(i, int(i <= 3)) for i in range(1, 10)]
 
 
