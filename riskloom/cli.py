@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.cleaning import clean_transactions
-from riskloom.operators.customers import customer_features
+from riskloom.operators.customers import customer_features, features_at
 from riskloom.operators.kmeans import KMeans
 from riskloom.operators.risk_ranks import Rule
 from riskloom.plans import feature_table, ingest, profile, scoring, segmentation, training, upkeep
@@ -35,6 +35,7 @@ _TABLES = {
     "transactions": "transactions",
     "feed": "deliveries of the payment feed",
     "customers": "customer features, as the features job publishes them",
+    "totals": "the customers table of refresh-features or watch-customers",
     "rfm": "any table with CustomerId, Recency, Frequency and Monetary",
     "labels": "CustomerId and risk_label from credit review",
     "terms": "the terms of a scorecard",
@@ -52,6 +53,7 @@ _OPTIONS = {
     "clusters": {"type": int, "default": KMeans.k},
     "seed": {"type": int, "default": KMeans.seed},
     "rule": {"choices": [rule.value for rule in Rule], "default": Rule.STANDARD.value},
+    "fail-fast": {"action": "store_true", "help": "fail on any unreadable time"},
     "strict": {"action": "store_true", "help": "fail on customers who cannot be labelled"},
 }
 _JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
@@ -66,7 +68,8 @@ def _job(name: str, *options: str) -> Callable[[Job], Job]:
 
 
 def _feature_settings(args: Namespace) -> feature_table.FeatureSettings:
-    return feature_table.FeatureSettings(args.snapshot, KMeans(args.clusters, args.seed), Rule(args.rule), args.strict)
+    snapshot = getattr(args, "snapshot", SNAPSHOT)
+    return feature_table.FeatureSettings(snapshot, KMeans(args.clusters, args.seed), Rule(args.rule), args.strict)
 
 
 def _customers(args: Namespace) -> DataFrame:
@@ -92,6 +95,13 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
     profile.profile_exports(spark, args.exports, args.output)
 
 
+@_job("type-strictly", "transactions", "fail-fast")
+def _type_strictly(spark: SparkSession, args: Namespace) -> None:
+    """Type raw transactions with true UTC times, rejecting unreadable ones."""
+    typed = ingest.load_strictly(args.transactions, args.output, args.fail_fast)
+    Table(spark, f"{args.output}/transactions").replace(typed)
+
+
 @_job("check", "transactions", "snapshot")
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Find the raw transactions that break the customer job's assumptions."""
@@ -110,16 +120,28 @@ def _features_from_csv(spark: SparkSession, args: Namespace) -> None:
     feature_table.exports_to_feature_table(spark, args.exports, args.output, _feature_settings(args))
 
 
+@_job("risk-target", "rfm", "clusters", "seed", "rule", "strict")
+def _risk_target(spark: SparkSession, args: Namespace) -> None:
+    """Add the proxy risk label to any RFM table."""
+    feature_table.publish_risk_labels(args.rfm, args.output, _feature_settings(args))
+
+
 @_job("merge-feed", "transactions", "feed")
 def _merge_feed(spark: SparkSession, args: Namespace) -> None:
     """Upsert the feed into the stored payments."""
     upkeep.merge_feed(args.transactions, args.feed, args.output)
 
 
-@_job("refresh-features", "transactions", "feed", "snapshot")
+@_job("refresh-features", "transactions", "feed")
 def _refresh_features(spark: SparkSession, args: Namespace) -> None:
     """Upsert the feed and update the customers it touches."""
-    upkeep.refresh_features(args.transactions, args.feed, args.output, args.snapshot)
+    upkeep.refresh_features(args.transactions, args.feed, args.output, SNAPSHOT)
+
+
+@_job("snapshot-features", "totals", "snapshot")
+def _snapshot_features(spark: SparkSession, args: Namespace) -> None:
+    """Publish the features of continuously kept customers as of a snapshot."""
+    Table(spark, f"{args.output}/features").replace(features_at(args.totals, args.snapshot))
 
 
 @_job("fit-segments", "rfm")
@@ -248,5 +270,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     run, _ = _JOBS[args.job]
     try:
         run(spark, args)
-    except InputError as error:
+    except (InputError, FileNotFoundError) as error:
         raise SystemExit(f"riskloom {args.job}: {error}") from error

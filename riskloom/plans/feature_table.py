@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.concurrency import concurrently
 from riskloom.operators.cleaning import add_time_features, clean_transactions
 from riskloom.operators.customers import FEATURE_INPUTS, customer_features
 from riskloom.operators.kmeans import KMeans
 from riskloom.operators.risk_ranks import Rule
+from riskloom.operators.scaling import USABLE
 from riskloom.operators.segments import fit_segments
 from riskloom.plans.ingest import load_exports, quarantine_counts
 from riskloom.plans.reports import as_records, save_report
@@ -34,32 +37,46 @@ class FeatureSettings:
     strict: bool = False
 
 
-def build_feature_table(
-    transactions: DataFrame, output: str, settings: FeatureSettings = FeatureSettings(), **findings: Any
+def publish_risk_labels(
+    rfm: DataFrame,
+    output: str,
+    settings: FeatureSettings = FeatureSettings(),
+    columns: Sequence[str] = ("*",),
+    **findings: Any,
 ) -> DataFrame:
-    """Publish the customer table of raw or clean transactions, and return it as read back.
+    """Add the proxy label to any stored or checkpointed RFM table, and return it as read back.
 
-    Writes the table ``customers``, the segment ``model`` and a ``report``, to which ``findings``
-    are added, under ``output``. The transactions are scanned and shuffled once.
+    Writes under ``output`` the table ``customers``, the RFM values of ``unlabelled_customers``,
+    the segment ``model`` and a ``report``: cluster means, the chosen cluster, label shares, the
+    first customers and any further ``findings``.
     """
-    spark = transactions.sparkSession
-    require_columns(transactions, FEATURE_INPUTS)
-    clean = add_time_features(clean_transactions(transactions))
-    customers = checkpoint(customer_features(clean, settings.snapshot))
-    model = fit_segments(customers, settings.clustering, settings.rule, settings.strict)
-    published = Table(spark, f"{output}/customers").replace(model.label(customers).select(*FEATURE_TABLE_COLUMNS))
-    save_document(spark, f"{output}/model", model.to_json())
-    save_report(
+    spark = rfm.sparkSession
+    require_columns(rfm, (CUSTOMER, *RFM))
+    model = fit_segments(rfm, settings.clustering, settings.rule, settings.strict)
+    labelled = model.label(rfm).select(*columns)
+    unlabelled = rfm.where(f"NOT {USABLE}").select(CUSTOMER, *RFM)
+    published, preview, *_ = concurrently(
         spark,
-        output,
-        **findings,
-        snapshot=settings.snapshot,
-        **model.findings(),
-        preview=as_records(published.orderBy(CUSTOMER).limit(PREVIEW_ROWS)),
+        lambda: Table(spark, f"{output}/customers").replace(labelled),
+        lambda: as_records(labelled.orderBy(CUSTOMER).limit(PREVIEW_ROWS)),
+        lambda: Table(spark, f"{output}/unlabelled_customers").replace(unlabelled),
+        lambda: save_document(spark, f"{output}/model", model.to_json()),
     )
+    save_report(spark, output, **findings, **model.findings(), preview=preview)
     return published
 
 
+def build_feature_table(
+    transactions: DataFrame, output: str, settings: FeatureSettings = FeatureSettings(), **findings: Any
+) -> DataFrame:
+    """``publish_risk_labels`` for the customers of raw or clean transactions, scanned and shuffled once."""
+    require_columns(transactions, FEATURE_INPUTS)
+    clean = add_time_features(clean_transactions(transactions))
+    customers = checkpoint(customer_features(clean, settings.snapshot))
+    findings = {"snapshot": settings.snapshot, **findings}
+    return publish_risk_labels(customers, output, settings, FEATURE_TABLE_COLUMNS, **findings)
+
+
 def exports_to_feature_table(
     spark: SparkSession, exports: str, output: str, settings: FeatureSettings = FeatureSettings()
 ) -> DataFrame:

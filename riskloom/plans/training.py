@@ -133,7 +133,8 @@ def cross_validate(
         encoding = Encoding.fit(train, LABEL, inputs)
         models = LogisticModel.fit(train, LABEL, encoding), BoostedModel.fit(train, LABEL, encoding, settings)
         for model, probability in zip(models, probabilities):
-            held_out = model.score(held_out, probability)
+            # Both models' expressions in one stage would be too long a method for the JIT.
+            held_out = checkpoint(model.score(held_out, probability))
         return held_out.select(CUSTOMER, LABEL, "fold", *probabilities)
 
     per_fold = concurrently(spark, *(partial(predict, fold) for fold in range(folds)))

@@ -8,6 +8,7 @@ from riskloom.operators import segments
 from riskloom.operators.categories import value_shares
 from riskloom.operators.labels import misalignment, with_labels
 from riskloom.operators.scaling import AXES, Scaling, add_log_features
+from riskloom.plans.feature_table import publish_risk_labels
 from riskloom.plans.segmentation import fit_on_record, label_migration, load_segments
 from riskloom.queries.common import read_rfm, read_transactions
 from riskloom.queries.history import LAST_TWO_SNAPSHOTS
@@ -39,7 +40,7 @@ SELECT * FROM (SELECT CustomerId FROM external_rfm) LEFT JOIN (
 
 def risk_target(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Other lenders' RFM table with the proxy high-risk label."""
-    return segments.add_risk_label(_read_external(spark, sf_dir))
+    return publish_risk_labels(_read_external(spark, sf_dir), scratch_folder(spark, "risk_labels"))
 
 
 def risk_share(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ FROM headers"""
 def stream_drop_redeliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each delivered payment once: redeliveries are dropped and corrections let through."""
     replay = _replay_feed(spark, sf_dir)
-    job = DropRedeliveries(spark, replay.inbox, scratch_folder(spark, "redeliveries"))
+    job = DropRedeliveries(spark, replay.inbox, scratch_folder(spark, "redeliveries"), partitions=replay.partitions)
     _play(replay, job)
     return job.result().select("delivery_id", "received_at", "TransactionId", "CustomerId", "Amount")
 
@@ -86,7 +86,7 @@ QUALIFY row_number() OVER (PARTITION BY {RAW_COLUMN_LIST} ORDER BY received_at,
 def stream_customer_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every customer's spending statistics, RFM and latest attributes, kept up to date from the feed."""
     replay = _replay_feed(spark, sf_dir)
-    job = CustomerFeatures(spark, replay.inbox, scratch_folder(spark, "customer_features"))
+    job = CustomerFeatures(spark, replay.inbox, scratch_folder(spark, "live_features"), partitions=replay.partitions)
     _play(replay, job)
     return job.features(FEED_SNAPSHOT).drop("transaction_count")
 
@@ -156,7 +156,7 @@ def stream_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     output = scratch_folder(spark, "score_requests")
     publish_scores(read_customers(spark, sf_dir), read_table(spark, sf_dir, "scorecard_terms"), output)
     replay = Replay.of_rows(read_table(spark, sf_dir, "score_requests"), "requested_at")
-    job = ScoreRequests(spark, replay.inbox, output, scores=Table(spark, f"{output}/scores"))
+    job = ScoreRequests(spark, replay.inbox, output, Table(spark, f"{output}/scores"), partitions=replay.partitions)
     _play(replay, job)
     return job.result()
 

@@ -14,6 +14,7 @@ from riskloom.sources.workspace import scratch_folder
 
 LINES_PER_PART = 500_000
 WAVES = 3
+ROWS_PER_STATE_PARTITION = 20_000
 
 
 def export_id(file: Column) -> Column:
@@ -49,20 +50,26 @@ def restore_exports(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> s
 
 
 class Replay:
-    """Archived input that lands in the folder ``inbox``, one wave per step of iterating over this."""
+    """Archived input that lands in the folder ``inbox``, one wave per step of iterating over this.
+
+    ``partitions`` suits a job that keeps state about these rows alone: the session's number of
+    shuffle partitions, or fewer for a small archive.
+    """
 
     def __init__(self, spark: SparkSession):
         root = scratch_folder(spark, "replay")
         self._folder = Folder(spark, root)
         self._pending = f"{root}/pending"
         self.inbox = f"{root}/inbox"
+        self.partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     @classmethod
     def of_rows(cls, rows: DataFrame, arrival: str, waves: int = WAVES) -> Replay:
         """Parquet files in consecutive, equally long spans of the ``arrival`` time."""
         replay = cls(rows.sparkSession)
         second = period_number(F.col(arrival), 1)
-        ((first, last),) = rows.agg(F.min(second), F.max(second)).collect()
+        ((first, last, count),) = rows.agg(F.min(second), F.max(second), F.count("*")).collect()
+        replay.partitions = min(replay.partitions, count // ROWS_PER_STATE_PARTITION + 2)
         if first is None:
             rows.write.parquet(f"{replay._pending}/wave=0")
         else:

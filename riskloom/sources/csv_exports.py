@@ -89,7 +89,8 @@ class CsvExports:
         of one export.
         """
         export = (F.col("file") if export is None else export).alias("export")
-        cells = self._split().select(export, "fields").select("export", F.posexplode("fields").alias("position", "text"))
+        records = self._split().select(export, "fields")
+        cells = records.select("export", F.posexplode("fields").alias("position", "text"))
         text = F.col("text")
         width = (
             F.when(csv_fields.present_text(text).isNull(), 0)

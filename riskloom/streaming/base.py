@@ -22,16 +22,22 @@ _STATE_DEFAULTS = {
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, for the moment in which a query copies them."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Adjust the session for the moment in which a starting query copies its settings."""
+    settings = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class StreamJob(ABC):
@@ -39,13 +45,24 @@ class StreamJob(ABC):
 
     After a stop, Spark hands an unfinished batch over again under the same number. Tables ignore
     a number that they have committed, so no row is lost or doubled.
+
+    ``partitions`` overrides the session's number of shuffle partitions. It also sizes a job's
+    state, which adaptive execution cannot merge and which keeps its first size for good.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str, max_bytes_per_batch: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        output: str,
+        max_bytes_per_batch: int | None = None,
+        partitions: int | None = None,
+    ):
         self.spark = spark
         self.inbox = inbox
         self.output = output
         self._max_bytes_per_batch = max_bytes_per_batch
+        self._partitions = partitions
 
     @property
     @abstractmethod
@@ -67,7 +84,7 @@ class StreamJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job with a trigger such as ``processingTime="1 minute"``."""
         writer = self.stream().writeStream.outputMode("update").foreachBatch(self._store_once).trigger(**trigger)
-        with _state_defaults(self.spark):
+        with _stream_settings(self.spark, self._partitions):
             return writer.start(checkpointLocation=f"{self.output}/checkpoint")
 
     def catch_up(self) -> None:

@@ -79,6 +79,7 @@ def test_from_exports_to_the_feature_table_on_the_command_line(spark, exports, o
     assert (report["customers"], report["unlabelled_customers"], report["label_shares"]["1"]) == (4, 1, 1 / 3)
     assert report["clusters"][report["high_risk_cluster"]]["mean_recency"] == 127
     assert [row["CustomerId"] for row in report["preview"]] == [1, 2, 3, 4]
+    assert tuples(Table(spark, f"{output}/unlabelled_customers").read()) == [(4, None, 0, 0)]
 
     main(["label", "--rfm", f"{output}/customers", "--model", output, "--output", output])
     relabelled = Table(spark, f"{output}/labels").read()

@@ -37,7 +37,7 @@ def largest_share(rows):
     [
         (ingest.time_features, 0),
         (profiling.amount_outliers, 0),
-        (segments.risk_target, 0),
+        (segments.label_with_saved_segments, 0),
         (customers.customer_aggregates, 1),
         (customers.customer_rfm, 1),
         (customers.latest_transaction, 1),

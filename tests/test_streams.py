@@ -87,6 +87,16 @@ def test_redeliveries_are_dropped_however_late(spark, inbox, output):
     assert len(job.result().columns) == 15
 
 
+def test_state_settings_reach_the_stream_and_leave_the_session_alone(spark, inbox, output):
+    before = spark.conf.getAll
+    inbox.land(delivery(1, "2019-02-11", payment(1, 1)))
+    running = DropRedeliveries(spark, inbox.path, output, partitions=3).start(availableNow=True)
+    running.awaitTermination()
+    (state,) = running.lastProgress["stateOperators"]
+    assert state["numShufflePartitions"] == 3 and "rocksdbGetCount" in state["customMetrics"]
+    assert spark.conf.getAll == before
+
+
 def test_only_changed_customers_are_written_and_old_payments_keep_the_attributes(spark, inbox, output):
     job = CustomerFeatures(spark, inbox.path, output)
     inbox.land(delivery(1, "2019-02-11", payment(1, 1, ChannelId="new")), delivery(2, "2019-02-11", payment(2, 2)))
