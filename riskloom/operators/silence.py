@@ -29,20 +29,29 @@ def activity_spans(transactions: DataFrame, days: int = SILENT_DAYS) -> DataFram
     )
 
 
-def gaps(spans: DataFrame, days: int = SILENT_DAYS) -> DataFrame:
-    """The long enough pauses between spans, which may overlap, and each customer's open one."""
+def active_stretches(spans: DataFrame, days: int = SILENT_DAYS) -> DataFrame:
+    """Spans, which may overlap, joined up wherever less than that many days lie between them.
+
+    A spell follows each stretch, up to ``returned_at``, which is null for a customer's last one.
+    Stretches are spans themselves, so they are all the state that later payments need.
+    """
     in_order = Window.partitionBy(CUSTOMER).orderBy("first_time")
-    pauses = spans.select(
+    running = spans.select(
         CUSTOMER,
-        F.max("last_time").over(in_order).alias("last_seen"),
+        F.min("first_time").over(in_order).alias("first_time"),
+        F.max("last_time").over(in_order).alias("last_time"),
         F.lead("first_time").over(in_order).alias("returned_at"),
     )
-    return pauses.where(F.isnull("returned_at") | (days_between(F.col("last_seen"), F.col("returned_at")) >= days))
+    ends = running.where(F.isnull("returned_at") | (days_between(F.col("last_time"), F.col("returned_at")) >= days))
+    previous_return = F.lag("returned_at").over(Window.partitionBy(CUSTOMER).orderBy("last_time"))
+    return ends.withColumn("first_time", F.coalesce(previous_return, "first_time"))
 
 
-def spells_at(stored_gaps: DataFrame, now: datetime, days: int = SILENT_DAYS) -> DataFrame:
+def spells_at(stretches: DataFrame, now: datetime, days: int = SILENT_DAYS) -> DataFrame:
     """The spells as seen at ``now``, ignoring payments from then on; open ones have no ``returned_at``."""
-    end = moment(now)
-    seen = stored_gaps.withColumn("returned_at", F.when(F.col("returned_at") < end, F.col("returned_at")))
-    length = days_between(F.col("last_seen"), F.coalesce("returned_at", end))
+    end, returned = moment(now), F.col("returned_at")
+    seen = stretches.select(
+        CUSTOMER, F.col("last_time").alias("last_seen"), F.when(returned < end, returned).alias("returned_at")
+    )
+    length = days_between(F.col("last_seen"), F.coalesce(returned, end))
     return seen.withColumn("silent_days", length).where(F.col("silent_days") >= days)

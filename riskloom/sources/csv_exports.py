@@ -90,7 +90,8 @@ class CsvExports:
         """
         export = (F.col("file") if export is None else export).alias("export")
         records = self._split().select(export, "fields")
-        cells = records.select("export", F.posexplode("fields").alias("position", "text"))
+        # The outer form keeps Spark from splitting each line twice more to filter out empty arrays.
+        cells = records.select("export", F.posexplode_outer("fields").alias("position", "text"))
         text = F.col("text")
         width = (
             F.when(csv_fields.present_text(text).isNull(), 0)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.cleaning import clean_transactions
 from riskloom.operators.customers import customer_totals, features_at
-from riskloom.operators.silence import SILENT_DAYS, activity_spans, gaps, spells_at
+from riskloom.operators.silence import SILENT_DAYS, active_stretches, activity_spans, spells_at
 from riskloom.schema import CUSTOMER, FEED_TYPES
-from riskloom.sources.tables import KeyedTable, Table
+from riskloom.sources.tables import KeyedTable
+from riskloom.sources.workspace import checkpoint
 from riskloom.streaming.base import StreamJob
 
 
@@ -33,34 +34,33 @@ class CustomerFeatures(StreamJob):
 
 
 class SilentSpells(StreamJob):
-    """Keeps every customer's long pauses, and the time since their last payment, in ``gaps``.
+    """Keeps in ``stretches`` every customer's stretches of activity, each with the spell after it.
 
-    A late payment can close, shorten, split or disprove a spell. So a batch adds its payments to
-    the compact ``activity`` table and replaces all gaps of the customers it touches.
+    A late payment can close, shorten, split or disprove a spell. So a batch merges its payments
+    into the stretches of the customers it touches, and replaces all their rows.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, days: int = SILENT_DAYS, **options):
         super().__init__(spark, inbox, output, **options)
         self._days = days
-        self._activity = Table(spark, f"{output}/activity")
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/gaps", [CUSTOMER])
+        return KeyedTable(self.spark, f"{self.output}/stretches", [CUSTOMER])
 
     def initialize(self, history: DataFrame) -> None:
-        """Start from the stored payments, unless an earlier run did."""
+        """Store the history's stretches, unless an earlier run did. Call this before starting."""
         if not self.table.exists():
-            self.table.replace(gaps(self._activity.replace(activity_spans(history, self._days)), self._days))
+            self.table.replace(active_stretches(activity_spans(history, self._days), self._days))
 
     def stream(self) -> DataFrame:
         return self.read_rows(FEED_TYPES)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._activity.append(activity_spans(rows, self._days), batch)
-        touched = self._activity.read_batch(batch).select(CUSTOMER)
-        activity = self._activity.read().join(touched, CUSTOMER, "left_semi")
-        self.table.upsert(gaps(activity, self._days), batch, cleared=touched)
+        stretches = self.table
+        new = checkpoint(activity_spans(rows, self._days))
+        known = stretches.read().join(new, CUSTOMER, "left_semi").drop("returned_at")
+        stretches.upsert(active_stretches(known.unionByName(new), self._days), batch)
 
     def spells(self, now: datetime) -> DataFrame:
         """The spells of silence as they stand at ``now``."""

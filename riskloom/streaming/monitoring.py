@@ -83,7 +83,7 @@ class AmountOutliers(StreamJob):
         return Table(self.spark, f"{self.output}/fences")
 
     def initialize(self, history: DataFrame) -> None:
-        """Compute the fences in one scan of the history, unless an earlier run did."""
+        """Compute the fences in one scan of the history, unless an earlier run did. Call this before starting."""
         if self.fences.exists():
             return
         # Categories get a prefix, so that none can be mistaken for the scope of all amounts.
