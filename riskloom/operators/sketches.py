@@ -82,5 +82,6 @@ def dominant_values(rows: DataFrame, features: Sequence[str], min_share: float =
         .groupBy("feature", F.col("candidate").alias("category"))
         .agg(F.expr("count(*) AS estimated_rows"))
     )
+    # All other values fall into one row with a null category, so a feature has few rows here.
     with_totals = counts.selectExpr("*", "sum(estimated_rows) OVER (PARTITION BY feature) AS total_rows")
     return with_totals.where(f"category IS NOT NULL AND estimated_rows / total_rows >= {min_share}D")
