@@ -45,14 +45,10 @@ def computed_once(parsed: Column) -> Column:
     return F.explode(F.array(parsed))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Elapsed seconds, rounded down."""
-    return F.floor((end - start).cast("decimal(18,6)")).cast("bigint")
-
-
 def days_between(start: Column, end: Column) -> Column:
     """Elapsed 24-hour days, rounded down: one hour gives 0 and minus one hour gives -1."""
-    return F.floor(seconds_between(start, end) / DAY_SECONDS)
+    seconds = F.floor((end - start).cast("decimal(18,6)")).cast("bigint")
+    return F.floor(seconds / DAY_SECONDS)
 
 
 def period_number(time: Column, seconds: int) -> Column:

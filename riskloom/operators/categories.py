@@ -64,12 +64,34 @@ def fraud_rates(transactions: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def calendar_activity(transactions: DataFrame) -> DataFrame:
-    """Rows, distinct customers, frauds and money flow by hour, day of the month, month and year."""
-    units = [F.expr(f"{unit}({TIME}) AS {unit}") for unit in ("hour", "day", "month", "year")]
-    by_unit = timed_transactions(transactions).unpivot([CUSTOMER, AMOUNT, FRAUD], units, "unit", "unit_value")
-    return by_unit.groupBy("unit", "unit_value").agg(
+    """Rows, distinct customers, frauds and money flow by hour, day of the month, month and year.
+
+    One scan gives two small tables: the additive figures per clock hour, and per customer and year
+    the hours, days and months of activity as bit sets, from which the distinct counts follow.
+    """
+    cyclic = ("hour", "day", "month")
+    timed = timed_transactions(transactions).selectExpr(
+        CUSTOMER, AMOUNT, FRAUD, *(f"{unit}({TIME}) AS {unit}" for unit in (*cyclic, "year"))
+    )
+    totals = timed.groupingSets([(CUSTOMER, "year"), (*cyclic, "year")], CUSTOMER, *cyclic, "year").agg(
         F.expr("count(*) AS row_count"),
-        F.expr(f"count(DISTINCT {CUSTOMER}) AS customers"),
         F.expr(f"count_if({FRAUD} = 1) AS fraud_rows"),
-        F.expr(f"coalesce(sum(abs({AMOUNT})), 0D) AS monetary"),
+        F.expr(f"sum(abs({AMOUNT})) AS monetary"),
+        *(F.expr(f"bit_or(shiftleft(1L, {unit})) AS {unit}s") for unit in cyclic),
+    )
+    totals = checkpoint(totals)
+    figures = ["row_count", "fraud_rows", "monetary"]
+    additive = totals.where("hour IS NOT NULL").unpivot(figures, [*cyclic, "year"], "unit", "unit_value")
+    customer_years = totals.where(f"{CUSTOMER} IS NOT NULL")
+    in_years = customer_years.selectExpr("'year' AS unit", "year AS unit_value")
+    in_cycles = (
+        customer_years.groupBy(CUSTOMER)
+        .agg(*(F.expr(f"bit_or({unit}s) AS {unit}") for unit in cyclic))
+        .unpivot([], list(cyclic), "unit", "bits")
+        .selectExpr("*", "explode(sequence(0, 31)) AS unit_value")
+        .where("getbit(bits, unit_value) = 1")
+        .drop("bits")
     )
+    active = in_years.union(in_cycles).selectExpr("*", "1 AS customers")
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("row_count", "customers", *figures[1:]))
+    return additive.unionByName(active, allowMissingColumns=True).groupBy("unit", "unit_value").agg(*sums)

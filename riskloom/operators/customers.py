@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.times import HOUR_SECONDS, days_between, moment, period_number, seconds_between
+from riskloom.functions.times import HOUR_SECONDS, days_between, moment, period_number
 from riskloom.operators.cleaning import timed_transactions
 from riskloom.schema import (
     AMOUNT,
@@ -130,9 +130,8 @@ def debits_and_credits(clean: DataFrame) -> DataFrame:
     return flows.selectExpr("*", "try_divide(credit_total, debit_total + credit_total) AS credit_share")
 
 
-def _gap_before(*partition: str) -> Column:
-    previous = F.lag("last_time").over(Window.partitionBy(*partition).orderBy("first_time"))
-    return seconds_between(previous, F.col("first_time"))
+def _with_previous_time(spans: DataFrame, *partition: str) -> DataFrame:
+    return spans.withColumn("previous", F.lag("last_time").over(Window.partitionBy(*partition).orderBy("first_time")))
 
 
 def time_habits(transactions: DataFrame) -> DataFrame:
@@ -149,20 +148,22 @@ def time_habits(transactions: DataFrame) -> DataFrame:
         .agg(F.min(TIME).alias("first_time"), F.max(TIME).alias("last_time"), F.count("*").alias("n"))
     )
     hours = (
-        seconds.withColumn("hour", F.expr(f"second DIV {HOUR_SECONDS}"))
-        .withColumn("gap", _gap_before(CUSTOMER, "hour"))
+        _with_previous_time(seconds.withColumn("hour", F.expr(f"second DIV {HOUR_SECONDS}")), CUSTOMER, "hour")
         .groupBy(CUSTOMER, "hour")
-        .agg(*span, F.expr("sum(n) AS n"), F.expr("max(gap) AS inner_gap"))
+        .agg(*span, F.expr("sum(n) AS n"), F.expr("max(first_time - previous) AS inner_gap"))
     )
+    # Pauses within one second are not seen, but they round down to 0 anyway.
+    longest_gap = "coalesce(bigint(max(greatest(inner_gap, first_time - previous))), 0)"
+    month_of = "trunc(date({}), 'month')"
     return (
-        hours.withColumn("gap", F.greatest("inner_gap", _gap_before(CUSTOMER)))
+        _with_previous_time(hours, CUSTOMER)
         .withColumn("rows_at_hour", F.expr(f"sum(n) OVER (PARTITION BY {CUSTOMER}, hour % 24)"))
         .groupBy(CUSTOMER)
         .agg(
             *span,
-            F.expr("size(collect_set(hour DIV 24))").cast("bigint").alias("active_days"),
-            F.expr("size(collect_set(trunc(date(first_time), 'month')))").cast("bigint").alias("active_months"),
+            F.expr("1 + count_if(date(first_time) > date(previous)) AS active_days"),
+            F.expr(f"1 + count_if({month_of.format('first_time')} > {month_of.format('previous')}) AS active_months"),
             F.expr("int(max_by(hour % 24, rows_at_hour * 24 - hour % 24)) AS usual_hour"),
-            F.expr("if(min(first_time) < max(last_time), coalesce(max(gap), 0), NULL) AS longest_gap_seconds"),
+            F.expr(f"if(min(first_time) < max(last_time), {longest_gap}, NULL) AS longest_gap_seconds"),
         )
     )

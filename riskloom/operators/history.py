@@ -64,6 +64,7 @@ def _payments_before_requests(requests: DataFrame, transactions: DataFrame) -> D
     A payment on a day without a request of its customer moves to the eve of the next such day.
     Most of a customer's payments then share a few moments and are added up before the shuffle.
     """
+    # One entry per calendar day at most, however many requests a customer makes.
     request_days = requests.groupBy(CUSTOMER).agg(F.expr("collect_set(date(requested_at)) AS request_days"))
     own = Lookup(request_days, [CUSTOMER]).join(transactions.select(CUSTOMER, TRANSACTION, TIME, AMOUNT))
     next_request_day = f"CAST(array_min(filter(request_days, day -> day > date({TIME}))) AS timestamp_ntz)"
