@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import stage
+from riskloom.llm.jaccard_join import JaccardJoin
 from riskloom.llm.line_dedup import apply_keep_bitmaps, line_keep_bitmaps
 from riskloom.llm.mixing import plan_mix
 from riskloom.llm.packing import pack_documents
+from riskloom.llm.substring_dedup import remove_repeated_spans
 from riskloom.sources.inputs import read_table
 
 _WORDS_SQL = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
@@ -34,6 +36,54 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its words, how many lie in 13-word windows of earlier documents, and a digest of the rest."""
+    kept = remove_repeated_spans(read_table(spark, sf_dir, "documents"), k=13)
+    return kept.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+
+
+DEDUPLICATED_PASSAGES_SQL = f"""
+WITH split AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS sequence, count(*) OVER ahead = 13 AS whole FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+),
+repeats AS (SELECT *, whole AND doc_id > min(doc_id) OVER (PARTITION BY sequence) AS repeated FROM windows),
+judged AS (SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS gone FROM repeats)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its distinct five-word shingles, and its class under a Jaccard similarity of 0.75."""
+    return JaccardJoin(read_table(spark, sf_dir, "documents"), threshold=0.75, shingle_words=5).classes()
+
+
+NEAR_DUPLICATE_CLASSES_SQL = f"""
+WITH RECURSIVE split AS (SELECT doc_id, {_WORDS_SQL} AS words FROM {_LOWERED_SQL}),
+words AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(n - 5, 0)
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other_id FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))
+),
+reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION SELECT reach.doc_id, other_id FROM reach JOIN links ON links.doc_id = reached
+)
+SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(reached) AS component_id
+FROM reach LEFT JOIN (SELECT DISTINCT doc_id, n FROM sized) USING (doc_id) GROUP BY doc_id
+"""
+
+
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its lines, how many are dropped as shared by three or more, and a digest of the rest."""
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
