@@ -9,17 +9,25 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import stage
+from riskloom.llm.embedding_dedup import find_near_duplicates
 from riskloom.llm.jaccard_join import JaccardJoin
+from riskloom.llm.labelled import fold_of
 from riskloom.llm.line_dedup import apply_keep_bitmaps, line_keep_bitmaps
+from riskloom.llm.lm_scoring import LanguageModel
 from riskloom.llm.mixing import plan_mix
 from riskloom.llm.packing import pack_documents
+from riskloom.llm.quality import fit_quality
 from riskloom.llm.substring_dedup import remove_repeated_spans
+from riskloom.llm.toxicity import fit_toxicity
 from riskloom.sources.inputs import read_table
 
+MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.5
+
 _WORDS_SQL = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _LOWERED_SQL = """(
     SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents
@@ -36,6 +44,45 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _is_held_out() -> Column:
+    return fold_of(F.col("doc_id"), 5) == 0
+
+
+def training_labels(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """``doc_id`` and the named ``label``, without the fifth of the documents that is held out."""
+    return read_table(spark, sf_dir, "labels").where(~_is_held_out()).select("doc_id", F.col(name).alias("label"))
+
+
+def _with_verdict(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the chance that it is of good quality, and whether that reaches 0.3."""
+    documents = read_table(spark, sf_dir, "documents")
+    return _with_verdict(fit_quality(documents, training_labels(spark, sf_dir, "quality")).score(documents), MIN_QUALITY)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its toxicity from 0 to 1, and whether that reaches 0.5."""
+    documents = read_table(spark, sf_dir, "documents")
+    return _with_verdict(fit_toxicity(documents, training_labels(spark, sf_dir, "toxic")).score(documents), MIN_TOXICITY)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its log10 probability by unigrams and by a recurrent network; a seventh is held out."""
+    held_out = fold_of(F.col("doc_id"), 7) == 2
+    scores = LanguageModel(read_table(spark, sf_dir, "documents"), train_where=~held_out).score()
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def embedding_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per vector: its links of cosine 0.98 or more within its label, its class, and the audited recall."""
+    found = find_near_duplicates(read_table(spark, sf_dir, "embeddings"), min_cosine=0.98, within="label")
+    return found.classes.withColumn("audited_recall", F.lit(found.recall))
+
+
 def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its words, how many lie in 13-word windows of earlier documents, and a digest of the rest."""
     kept = remove_repeated_spans(read_table(spark, sf_dir, "documents"), k=13)

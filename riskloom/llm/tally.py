@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -146,13 +145,18 @@ def _at_home(entries: Columns) -> tuple[Columns, Columns]:
 def _relayed(parcels: DataFrame, fields: dict[str, str], spans: list[int]) -> DataFrame:
     """Parcels addressed to runs of groups, repacked hop by hop until each is for a single group."""
     for span, next_span in zip(spans, spans[1:]):
-        lanes = parcels.withColumn("lane", F.pmod(F.xxhash64("payload"), F.lit(span)))
-        parcels = lanes.groupBy("address", "lane").applyInArrow(partial(_repack, fields, next_span), _PARCELS)
+        parcels = _hop(parcels, fields, span, next_span)
     return parcels
 
 
-def _repack(fields: dict[str, str], span: int, parcels: pa.Table) -> pa.Table:
-    return _pack(_unpack(parcels, fields), fields, span)
+def _hop(parcels: DataFrame, fields: dict[str, str], span: int, next_span: int) -> DataFrame:
+    """An address holds the entries of ``span`` groups, so that many lanes share its repacking."""
+
+    def repack(lane: pa.Table) -> pa.Table:
+        return _pack(_unpack(lane, fields), fields, next_span)
+
+    lanes = parcels.withColumn("lane", F.pmod(F.xxhash64("payload"), F.lit(span)))
+    return lanes.groupBy("address", "lane").applyInArrow(repack, _PARCELS)
 
 
 def _pack(entries: Columns, fields: dict[str, str], span: int) -> pa.Table:
@@ -175,6 +179,8 @@ def _pack(entries: Columns, fields: dict[str, str], span: int) -> pa.Table:
 
 
 def _unpack(parcels: pa.Table, fields: dict[str, str]) -> Columns:
+    # Parcels arrive in any order; sorted, they give a repeated task the same result.
+    parcels = parcels.sort_by("payload")
     lengths = parcels["entries"].to_numpy()
     bounds, width = bounds_of(lengths), sum(np.dtype(kind).itemsize for kind in fields.values())
     codec, planes = pa.Codec("zstd"), np.empty((width, bounds[-1]), np.uint8)

@@ -61,6 +61,12 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``utf8``, in code points."""
+    points = np.frombuffer(utf8(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    return points, bounds_of(pc.utf8_length(texts).to_numpy())
+
+
 def strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The reverse of ``utf8``."""
     return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
