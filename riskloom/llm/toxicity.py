@@ -18,14 +18,15 @@ from pyspark.sql import DataFrame
 
 from riskloom.llm.labelled import labelled_sample, scored
 from riskloom.llm.subsequence_kernel import SYMBOLS, WINDOW, NystromMap, SubsequenceKernel, fit_svm
-from riskloom.llm.words import Words, bounds_of, code_points, members, mix, slices, strings
+from riskloom.llm.words import Words, bounds_of, code_points, lists, members, mix, slices, strings
 
 _SENTENCE_END = r"[.!?]+\s+|\n"
 # A margin of 1 is a score of 0.98, and a text without words scores as one at margin -2.
 _LOG_ODDS_PER_MARGIN = 4.0
 _LOWEST_MARGIN = -2.0
-# Evidence counts once fewer runs of characters than this would have as much by luck.
-_LUCKY_RUNS = 0.1
+# Evidence counts once fewer traits of words than this would have as much by luck.
+_LUCKY_TRAITS = 0.1
+_EXPLAINING_ROUNDS = 4
 _MINING_ROUNDS = 4
 _CLEAN_WORDS_PER_ROUND = 1000
 _DISGUISED_WORDS = 1000
@@ -145,30 +146,51 @@ def _tokens(parts: Sequence[pa.Array]) -> tuple[pa.Array, np.ndarray, np.ndarray
 
 
 def _telling(vocabulary: pa.Array, words: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Which words of toxic texts have more evidence than chance gives, and over half that of their text's best.
+    """Which words of toxic texts account for these texts' labels.
 
-    A word's evidence is that of its best run of four characters: the distinct words of each toxic text
-    that hold the run, over one more than those of clean texts. Inflections of an insult thereby support
-    one another. If labels are too few for any word to beat chance, the best words are taken all the same.
+    A trait's evidence is the toxic texts that have it, over one more than the clean texts that do. A word
+    has the evidence of its best trait, so that inflections of an insult support one another, or only its
+    own if clean texts use it. It is telling if that beats chance and half the best in one of its texts.
+    Texts without a telling word are then counted again by themselves, which brings out rarer insults.
     """
+    traits, trait_bounds = _traits(vocabulary)
+    of_words, itself = lists(trait_bounds, traits), traits[trait_bounds[:-1]]
+    of_texts = [pc.unique(of_words.take(own).flatten()).to_numpy() for own in np.split(words, bounds[1:-1])]
+    lengths = np.diff(bounds)
+
+    def holders(texts: np.ndarray) -> np.ndarray:
+        counts = np.zeros(traits.max(initial=0) + 1, np.int32)
+        for text in np.flatnonzero(texts):
+            counts[of_texts[text]] += 1
+        return counts
+
+    in_clean, telling, unexplained = holders(~toxic), np.zeros(len(vocabulary), bool), toxic
+    for _ in range(_EXPLAINING_ROUNDS):
+        in_toxic = holders(unexplained)
+        by_trait = (in_toxic / (in_clean + 1)).astype(np.float32)
+        evidence = np.where(in_clean[itself], by_trait[itself], _greatest(by_trait[traits], trait_bounds, 0))[words]
+        toxic_share = (lengths[unexplained].sum() + 1) / (lengths[unexplained | ~toxic].sum() + 2)
+        by_holders = np.bincount(in_toxic + in_clean)
+        chance = np.flatnonzero(by_holders * toxic_share ** np.arange(len(by_holders)) >= _LUCKY_TRAITS).max(initial=0)
+        if not telling.any():
+            # With too few labels for any word to beat chance, the best words are taken all the same.
+            chance = min(chance, 0.7 * evidence.max(initial=0))
+        least = np.where(unexplained, np.maximum(_greatest(evidence, bounds, 0) / 2, chance), np.inf)
+        telling[words[evidence > np.repeat(least, lengths)]] = True
+        unexplained = toxic & ~_greatest(telling[words], bounds, False)
+    return telling[words] & np.repeat(toxic, lengths)
+
+
+def _traits(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers for each word's traits, itself and then its runs of four characters, and the words' bounds."""
     points, point_bounds = code_points(pc.binary_join_element_wise("", vocabulary, "", " "))
     n_runs = np.maximum(np.diff(point_bounds) - 3, 0)
     word, place = members(n_runs)
     runs = np.zeros(len(word), np.uint64)
     for step in range(4):
         runs = mix(runs + points[point_bounds[word] + place + step])
-    distinct, runs = np.unique(runs, return_inverse=True)
-
-    holders, run_bounds = np.zeros((2, len(distinct)), np.int64), bounds_of(n_runs)
-    for label, own in zip(toxic.astype(int), map(np.unique, np.split(words, bounds[1:-1]))):
-        word, place = members(n_runs[own])
-        np.add.at(holders[label], runs[run_bounds[own][word] + place], 1)
-    evidence = _greatest((holders[1] / (holders[0] + 1))[runs], run_bounds, 0)[words]
-    toxic_share = (np.diff(bounds)[toxic].sum() + 1) / (len(words) + 2)
-    runs_by_holders = np.bincount(holders.sum(axis=0), minlength=1)
-    chance = np.flatnonzero(runs_by_holders * toxic_share ** np.arange(len(runs_by_holders)) >= _LUCKY_RUNS).max(initial=0)
-    least = np.maximum(_greatest(evidence, bounds, 0) / 2, min(chance, 0.7 * evidence.max(initial=0)))
-    return evidence > np.repeat(np.where(toxic, least, np.inf), np.diff(bounds))
+    numbers = len(vocabulary) + pc.dictionary_encode(runs).indices.to_numpy()
+    return np.insert(numbers, bounds_of(n_runs)[:-1], np.arange(len(vocabulary))), bounds_of(n_runs + 1)
 
 
 def _greatest(values: np.ndarray, bounds: np.ndarray, if_empty: float) -> np.ndarray:
