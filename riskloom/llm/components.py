@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import stage
 from riskloom.llm.skew import with_group_totals
 
+LINKS_PER_PART = 250_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that it reaches, for links given as two id columns.
 
-    Roots and unlinked nodes have no row. The number of rounds grows with the logarithm of the
-    longest chain, the links never multiply, and no step gathers a hub's neighbours in one task.
+    Roots and unlinked nodes have no row. Parts of bounded size are first reduced to stars by themselves.
+    The number of rounds after that grows with the logarithm of the longest chain, the links never
+    multiply, and no step gathers a hub's neighbours in one task.
     """
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-    edges = stage(edges.where("node > root").distinct())
-    while not _are_stars(edges):
+    edges = stage(edges.where("node > root"))
+    n_parts = math.ceil(edges.count() / LINKS_PER_PART)
+    if n_parts:
+        parts = edges.withColumn("part", F.pmod(F.xxhash64("node", "root"), F.lit(n_parts)))
+        edges = stage(parts.groupBy("part").applyInArrow(_as_stars, "node long, root long"))
+    while n_parts > 1 and not _are_stars(edges):
         edges = stage(_small_star(_large_star(edges)))
     return edges
 
@@ -28,6 +39,24 @@ def with_component(rows: DataFrame, components: DataFrame, key: str) -> DataFram
     return joined.withColumn("component_id", F.coalesce("root", key)).drop("root")
 
 
+def least_reached(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 within one task, the least that each reaches, by hooking and pointer jumping."""
+    least = np.arange(n_nodes)
+    while len(left):
+        np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
+        while (least != least[least]).any():
+            least = least[least]
+        apart = least[left] != least[right]
+        left, right = least[left[apart]], least[right[apart]]
+    return least
+
+
+def _as_stars(part: pa.Table) -> pa.Table:
+    ids, ends = np.unique(np.append(part["node"], part["root"]), return_inverse=True)
+    roots = ids[least_reached(len(ids), *ends.reshape(2, -1))]
+    return pa.table({"node": ids, "root": roots}).filter(roots < ids)
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, root, root, node) AS (centre, neighbour)")
 

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.components import connected_components, with_component
+from riskloom.llm.components import connected_components, least_reached, with_component
 from riskloom.llm.corpus import one_per_id, stage
 from riskloom.llm.pruned_graph import build_graph, pair_cosines, range_search
 from riskloom.llm.skew import salted_join, with_group_totals
@@ -140,23 +140,23 @@ def _graph(vectors: DataFrame, min_cosine: float, settings: GraphSettings) -> Da
 
 def _search(graph: DataFrame, min_cosine: float, settings: GraphSettings) -> DataFrame:
     """The findings of every vector's visits to shards; no vector visits a shard twice."""
-    visits = graph.select("shard", "vec_id", "copies", "vector", F.col("vec_id").alias("known"))
-    visited, findings = visits.select("shard", "vec_id"), None
+    visit = partial(_visit, min_cosine, settings.beam)
+
+    def search_own(shard: pa.Table) -> pa.Table:
+        return visit(shard.append_column("known", shard["vec_id"]), shard)
+
+    findings = found = stage(graph.groupBy("shard").applyInArrow(search_own, _FINDINGS))
+    visited = graph.select("shard", "vec_id")
     while True:
-        visits = stage(in_parts(visits, settings.shard_size))
-        copies = graph.join(visits.select("shard", "part").distinct(), "shard")
-        found = stage(
-            visits.groupBy("shard", "part")
-            .cogroup(copies.groupBy("shard", "part"))
-            .applyInArrow(partial(_visit, min_cosine, settings.beam), _FINDINGS)
-        )
-        findings = found if findings is None else findings.union(found)
         onward = found.where("shard IS NOT NULL").groupBy("shard", "vec_id").agg(F.min("known").alias("known"))
         onward = onward.join(visited, ["shard", "vec_id"], "left_anti")
         visits = stage(onward.join(graph.where("home").select("vec_id", "copies", "vector"), "vec_id"))
         if visits.count() == 0:
             return findings
-        visited = visited.union(visits.select("shard", "vec_id"))
+        parts = stage(in_parts(visits, settings.shard_size))
+        copies = graph.join(parts.selectExpr("shard", "part AS copy").distinct(), "shard")
+        found = stage(parts.groupBy("shard", "part").cogroup(copies.groupBy("shard", "copy")).applyInArrow(visit, _FINDINGS))
+        findings, visited = findings.union(found), visited.union(visits.select("shard", "vec_id"))
 
 
 def _visit(min_cosine: float, beam: int, visitors: pa.Table, shard: pa.Table) -> pa.Table:
@@ -175,7 +175,9 @@ def _visit(min_cosine: float, beam: int, visitors: pa.Table, shard: pa.Table) ->
     links[links] = pair_cosines(queries, points, *np.nonzero(links)) >= min_cosine
     ends = np.append(visitor_ids, ids)
     n_links = np.append(links @ shard["copies"].to_numpy(), visitors["copies"].to_numpy() @ links)
-    linked = pa.table({"vec_id": ends, "n_links": n_links, "linked_to": _least_reached(links, ends)}).filter(n_links > 0)
+    visitor, member = np.nonzero(links)
+    linked_to = ends[least_reached(len(ends), visitor, len(visitor_ids) + member)]
+    linked = pa.table({"vec_id": ends, "n_links": n_links, "linked_to": linked_to}).filter(n_links > 0)
 
     findings, holder = [linked], pc.list_parent_indices(shard["shards"]).to_numpy()
     others = pc.list_flatten(shard["shards"]).to_numpy()
@@ -187,16 +189,6 @@ def _visit(min_cosine: float, beam: int, visitors: pa.Table, shard: pa.Table) ->
     return pa.concat_tables(findings, promote_options="default")
 
 
-def _least_reached(links: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The least of ``ends``, the rows' ids and then the columns', that each of them reaches through the links."""
-    row, column = np.nonzero(links)
-    column, least = column + len(links), ends.copy()
-    while (least[row] != least[column]).any():
-        np.minimum.at(least, column, least[row])
-        np.minimum.at(least, row, least[column])
-    return least
-
-
 def _exact_link_counts(vectors: DataFrame, min_cosine: float, audit_size: int) -> DataFrame:
     """``vec_id`` and ``exact`` number of links of those of a sample that have any, against all vectors in blocks."""
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(audit_size).toArrow()

@@ -47,17 +47,17 @@ def overlapping_shards(vectors: DataFrame, shard_size: int, overlap: int, radius
         return _centres(shard_size / (1.5 * overlap), sample)
 
     pending, finished = vectors.withColumn("home", F.lit(True)), []
-    schema = pending.schema
+    columns, schema = pending.columns, pending.schema.simpleString()
     for depth in itertools.count():
         sized = stage(in_parts(pending, shard_size))
-        finished.append(sized.where(F.col("size") <= shard_size).select(*schema.names))
+        finished.append(sized.where(F.col("size") <= shard_size).select(*columns))
         large = sized.where(F.col("size") > shard_size)
         if large.count() == 0:
             return reduce(DataFrame.union, finished)
         sample = large.where(F.pmod(F.xxhash64("vec_id", "shard"), F.col("size")) < CENTRE_SAMPLE)
         centres = sample.groupBy("shard").applyInArrow(fit, "shard long, size long, centres array<double>")
         parts = centres.withColumn("part", F.explode(F.sequence(F.lit(0), F.ceil(F.col("size") / shard_size) - 1)))
-        assign = partial(_assign, schema.names, overlap, radius, depth >= _DEEPEST_SPLIT)
+        assign = partial(_assign, columns, overlap, radius, depth >= _DEEPEST_SPLIT)
         pending = stage(large.groupBy("shard", "part").cogroup(parts.groupBy("shard", "part")).applyInArrow(assign, schema))
 
 
