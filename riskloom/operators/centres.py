@@ -23,11 +23,15 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _draw(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ (Arthur and Vassilvitskii, 2007) on weighted cells."""
-    chosen, chances = [], weights
-    while len(chosen) < k and chances.sum() > 0:
-        chosen.append(cells[random.choice(len(cells), p=chances / chances.sum())])
-        chances = weights * _squared_distances(cells, np.array(chosen)).min(axis=1)
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on weighted cells: each centre is the best of a few draws."""
+    chosen = [cells[random.choice(len(cells), p=weights / weights.sum())]]
+    costs = weights * _squared_distances(cells, np.array(chosen))[:, 0]
+    while len(chosen) < k and costs.sum() > 0:
+        drawn = cells[random.choice(len(cells), 2 + int(np.log(k)), p=costs / costs.sum())]
+        with_each = np.minimum(costs[:, None], weights[:, None] * _squared_distances(cells, drawn))
+        best = with_each.sum(axis=0).argmin()
+        chosen.append(drawn[best])
+        costs = with_each[:, best]
     return np.array(chosen)
 
 

@@ -23,10 +23,10 @@ from riskloom.operators.centres import Centres, has_settled, next_centres, start
 
 MAX_ITERATIONS = 300
 
-# Cells are a quarter of a deviation wide and the outermost ones are open, so three axes give at
-# most 49 ** 3 cells however many points there are; a few thousand are occupied in practice.
-_CELLS_PER_DEVIATION = 4
-_OUTERMOST_CELL = 24
+# Cells are a quarter of a deviation wide near the mean, and far out a twelfth of their distance from it,
+# so outliers stay apart. No z-score of n points exceeds the root of n: an axis has under 330 cells for a
+# trillion points, and a few thousand cells are occupied in practice.
+_CELL = "floor(12 * asinh({axis} / 3) + 0.5D)"
 
 
 @dataclass(frozen=True)
@@ -80,10 +80,7 @@ def nearest_sql(axes: Sequence[str], centres: str, k: int) -> str:
 
 def grid_cells(points: DataFrame, axes: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The number ``n`` and the mean of the points in each occupied grid cell."""
-    cells = [
-        F.expr(f"greatest(-{_OUTERMOST_CELL}, least({_OUTERMOST_CELL}, floor({axis} * {_CELLS_PER_DEVIATION} + 0.5D)))")
-        for axis in axes
-    ]
+    cells = [F.expr(_CELL.format(axis=axis)) for axis in axes]
     means = (F.expr(f"avg({axis}) AS {axis}") for axis in axes)
     return points.groupBy(*keys, *cells).agg(F.expr("count(*) AS n"), *means).select(*keys, "n", *axes)
 

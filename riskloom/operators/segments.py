@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 
 # The stated start of an auditable fit: a lapsed, an average and a busy customer, in z-scores.
 STATED_START = Iteration(0, [[1.0, -1.0, -1.0], [0.0, 0.0, 0.0], [-1.0, 1.0, 1.0]])
+# A cluster with less than this share of the customers holds outliers rather than a segment.
+OUTLIER_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -66,9 +68,14 @@ class SegmentModel:
             "unlabelled_customers": self.scaling.unusable,
             "clusters": self.clusters,
             "high_risk_cluster": self.high_risk_cluster,
+            "outlier_clusters": self.outlier_clusters(),
             "label_shares": {"0": (labelled - high_risk) / labelled, "1": high_risk / labelled},
         }
 
+    def outlier_clusters(self) -> list[int]:
+        """The clusters so small that they probably stem from faulty input, such as placeholder dates."""
+        return [row["Cluster"] for row in self.clusters if row["customers"] < OUTLIER_SHARE * self.scaling.usable]
+
     def to_json(self) -> dict:
         return asdict(self)
 
@@ -116,6 +123,8 @@ def _models(rfm: DataFrame, scaling: Scaling, fits: Sequence[Centres], rule: Rul
             )
         log.info("the %s rule makes cluster %s the high-risk one", Rule(rule).value, chosen)
         models.append(SegmentModel(scaling, centres, chosen, clusters))
+        if outlying := models[-1].outlier_clusters():
+            log.warning("cluster(s) %s hold only a few outliers; check the input before using the label", outlying)
     return models
 
 
@@ -169,7 +178,7 @@ def explain_clusters(rfm: DataFrame, settings: KMeans = KMeans()) -> DataFrame:
 def compare_cluster_counts(rfm: DataFrame, counts: Sequence[int] = range(2, 9), seed: int = KMeans.seed) -> DataFrame:
     """Cost, explained share of the variance and extreme cluster sizes for each attainable k."""
     scaling = Scaling.fit(rfm)
-    settings = [KMeans(k, seed, restarts=4) for k in sorted(counts) if k <= scaling.usable]
+    settings = [KMeans(k, seed) for k in sorted(counts) if k <= scaling.usable]
     fits = kmeans.sweep(_points(rfm, scaling), AXES, settings) if settings else []
     # Each feature that varies has variance 1.
     total = scaling.usable * sum(deviation > 0 for deviation in scaling.deviations)

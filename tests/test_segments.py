@@ -5,9 +5,10 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from riskloom.operators import segments
+from riskloom.operators import kmeans, segments
 from riskloom.operators.history import rfm_at_snapshots
 from riskloom.operators.risk_ranks import Rule, score_clusters
 from riskloom.plans.segmentation import fit_on_record, load_segments
@@ -241,3 +242,36 @@ def test_misalignment_with_reviewed_labels(spark, tables):
     for row, (proxy, label) in zip(found, [(0, 1), (1, 0), (0, 0), (1, 1)]):
         own = compared[(compared.is_high_risk == proxy) & (compared.risk_label == label)]
         assert row[1:] == pytest.approx((len(own), len(own) / len(compared), own.Monetary.sum()))
+
+
+def best_seeded_cost(points, k):
+    """Plain k-means++ on all points, the best of many starts."""
+    random, costs = np.random.default_rng(1), []
+    for _ in range(12):
+        centres = [random.choice(points)]
+        while len(centres) < k:
+            nearest = distances(points, centres).min(axis=1)
+            centres.append(random.choice(points, p=nearest / nearest.sum()))
+        costs.append(distances(points, lloyd(points, centres)[0]).min(axis=1).sum())
+    return min(costs)
+
+
+# The Recency of placeholder dates in the years 1, 1753, 1900 and 1970, and how many customers have each.
+@pytest.mark.parametrize("placeholders", [{43499: 10, 737094: 1}, {17932: 10, 43499: 2}, {97189: 20, 737094: 1}])
+def test_far_outliers_do_not_spoil_the_fit(spark, medium_tables, placeholders):
+    rfm = usable(pd.read_parquet(f"{medium_tables}/external_rfm.parquet"))[RFM]
+    far = pd.DataFrame([(days, 1, 1000.0) for days, count in placeholders.items() for _ in range(count)], columns=RFM)
+    rfm = pd.concat([rfm, far], ignore_index=True).astype({"Recency": int}).rename_axis("CustomerId").reset_index()
+    customers, points = spark.createDataFrame(pa.Table.from_pandas(rfm)), z_scores(rfm)
+
+    costs = dict(tuples(segments.compare_cluster_counts(customers), "k", "cost"))
+    for k in range(2, 9):
+        assert costs[k] <= (1.1 if k == 3 else 1.25) * best_seeded_cost(points, k)
+    members = to_pandas(segments.segment_members(customers.repartition(7)))
+    assert members.squared_distance.sum() == pytest.approx(costs[3])
+    assert segments.fit_segments(customers).findings()["outlier_clusters"]
+
+
+def test_the_grid_keeps_far_points_apart_and_stays_small(spark):
+    line = spark.range(-1_000_000, 1_000_001).selectExpr("double(id) AS z")
+    assert 100 < kmeans.grid_cells(line, ["z"]).count() < 330
