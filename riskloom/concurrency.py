@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,7 +12,7 @@ from pyspark.sql import SparkSession
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """The steps' results, in order. Their jobs keep the caller's job group and scheduler pool."""
+    """The steps' results, in order. They keep the caller's context, job group and scheduler pool."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

@@ -39,3 +39,8 @@ def population_deviation_sql(value: str) -> str:
 def z_score_sql(value: str, mean: str, deviation: str) -> str:
     """Deviations from the mean; 0 where nothing deviates, and null for a null value."""
     return f"CASE WHEN {deviation} > 0 THEN ({value} - {mean}) / {deviation} WHEN {value} IS NOT NULL THEN 0D END"
+
+
+def in_cents(total: Column | str) -> Column:
+    """Sums differ in their last bits from run to run; rounded like this, they always fall in the same bin."""
+    return F.round(F.round(total, 5), 2)

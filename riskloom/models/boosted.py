@@ -37,15 +37,19 @@ def _features(encoding: Encoding) -> Column:
 
 @dataclass(frozen=True)
 class BoostedModel:
+    """Without training rows there are no ``trees``, and everyone scores even odds."""
+
     encoding: Encoding
-    trees: GBTClassificationModel
+    trees: GBTClassificationModel | None
 
     @classmethod
     def fit(cls, train: DataFrame, label: str, encoding: Encoding, settings: Boosting = Boosting()) -> BoostedModel:
         """Learn from one row per customer."""
+        if not encoding.bads + encoding.goods:
+            return cls(encoding, None)
         # MLlib samples per partition, so the layout is made a function of the data alone.
         tasks = math.ceil((encoding.bads + encoding.goods) / _ROWS_PER_TASK)
-        encoded = train.select(CUSTOMER, F.col(label).alias("label"), _features(encoding))
+        encoded = encoding.joined(train).select(CUSTOMER, F.col(label).alias("label"), _features(encoding))
         laid_out = checkpoint(encoded.repartition(tasks, CUSTOMER).sortWithinPartitions(CUSTOMER))
         classifier = GBTClassifier(
             maxIter=settings.trees,
@@ -58,27 +62,40 @@ class BoostedModel:
 
     def score(self, rows: DataFrame, into: str) -> DataFrame:
         """Append the probability of label 1; it is never null."""
-        predicted = self.trees.transform(rows.select("*", _features(self.encoding)))
+        if self.trees is None:
+            return rows.withColumn(into, F.lit(0.5))
+        predicted = self.trees.transform(self.encoding.joined(rows).select("*", _features(self.encoding)))
         return predicted.select(*rows.columns, vector_to_array("probability")[1].alias(into))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the trees' total gain, largest first."""
+        if self.trees is None:
+            return {}
         shares = zip(self.encoding.inputs.features, self.trees.featureImportances.toArray().tolist())
         return dict(sorted(shares, key=lambda pair: -pair[1]))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        Versions(spark, path).publish("model", self.encoding.to_json(), lambda to: self.trees.save(f"{to}/trees"))
+        def write(folder: str) -> None:
+            self.encoding.save_categories(folder)
+            if self.trees is not None:
+                self.trees.save(f"{folder}/trees")
+
+        content = {"encoding": self.encoding.to_json(), "has_trees": self.trees is not None}
+        Versions(spark, path).publish("model", content, write)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedModel:
-        versions = Versions(spark, path)
-        latest = versions.latest()
-        return cls(Encoding.from_json(versions.details(latest)), GBTClassificationModel.load(f"{latest.path}/trees"))
+        saved = Versions(spark, path).latest()
+        trees = GBTClassificationModel.load(f"{saved.path}/trees") if saved.details["has_trees"] else None
+        return cls(Encoding.load(spark, saved.details["encoding"], saved.path), trees)
 
 
 def saved_nodes(spark: SparkSession, path: str) -> list[Row]:
     """The nodes of a saved model's trees, which MLlib exposes to Python only through its files."""
-    nodes = spark.read.parquet(f"{Versions(spark, path).latest().path}/trees/data")
+    saved = Versions(spark, path).latest()
+    if not saved.details["has_trees"]:
+        return []
+    nodes = spark.read.parquet(f"{saved.path}/trees/data")
     return nodes.selectExpr(
         "treeID AS tree",
         "nodeData.id",

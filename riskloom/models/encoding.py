@@ -1,39 +1,42 @@
 """The bins and weights of evidence that a model learns from its training rows.
 
-Unlike the descriptive tables in ``operators.evidence``, these are made to generalize: rare
-categories are pooled, and thin bins are shrunk towards no evidence. Pooling also bounds their
-number, so an encoding is small whatever the data and is applied as expressions, without joins.
+Unlike the descriptive tables in ``operators.evidence``, these are made to generalize: categories with
+too few rows are pooled, and thin bins are shrunk towards no evidence. A numeric feature has a handful
+of bins, which become expressions. Categories may be any number, so they stay in a table and are joined.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import concurrently
 from riskloom.operators.evidence import MISSING_BIN, MISSING_CATEGORY, bin_counts, category_counts, step_sql
-from riskloom.schema import InputError
+from riskloom.operators.joins import Lookup
+from riskloom.sources.workspace import checkpoint
 
-# A category keeps its own weight if it is among this many largest and has this many rows.
-MAX_CATEGORIES = 64
-MIN_CATEGORY_ROWS = 50
 # Every bin is padded with rows at the overall bad rate, this many of them of the rarer class.
 PRIOR_EVENTS = 5
 
+_CATEGORY_COLUMNS = "feature string, category string, bads long, goods long"
+
 
 @dataclass(frozen=True)
 class Inputs:
-    """The columns that a model may use. ``linear`` ones are never null and enter as they are."""
+    """The columns that a model may use. ``linear`` ones are never null and enter as they are.
+
+    A category with fewer than ``min_category_rows`` training rows shares the weight of the unseen ones.
+    """
 
     numeric: Sequence[str]
-    categorical: Sequence[str]
+    categorical: Sequence[str] = ()
     linear: Sequence[str] = ()
     bins: int = 10
+    min_category_rows: int = 50
 
     @property
     def features(self) -> list[str]:
@@ -42,7 +45,7 @@ class Inputs:
 
 @dataclass(frozen=True)
 class Bin:
-    """One level of a feature. Its ``kind`` is range, missing, category or other (rare or unseen)."""
+    """One level of a feature. Its ``kind`` is range, missing or other (a rare or unseen category)."""
 
     feature: str
     kind: str
@@ -50,7 +53,6 @@ class Bin:
     goods: int
     lower_bound: float | None = None
     upper_bound: float | None = None
-    category: str | None = None
 
 
 def _numeric_bins(feature: str, counted: Sequence[Row]) -> Iterator[Bin]:
@@ -62,38 +64,46 @@ def _numeric_bins(feature: str, counted: Sequence[Row]) -> Iterator[Bin]:
     yield from (Bin(feature, "missing", row["bads"], row["goods"]) for row in own if row["bin"] == MISSING_BIN)
 
 
-def _category_bins(feature: str, counted: Sequence[Row], bads: int, goods: int) -> Iterator[Bin]:
-    own = sorted((row for row in counted if row["feature"] == feature), key=lambda row: row["place"])
-    yield from (Bin(feature, "category", row["bads"], row["goods"], category=row["category"]) for row in own)
-    yield Bin(feature, "other", bads - sum(row["bads"] for row in own), goods - sum(row["goods"] for row in own))
+def _category_lookup(counts: DataFrame) -> Lookup:
+    return Lookup(counts.toDF("_feature", "_category", "_bads", "_goods"), ["_feature", "_category"])
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """The bins of every input, and the training set's numbers of ``bads`` and ``goods``."""
+    """The bins and ``categories`` of every input, and the training set's numbers of ``bads`` and ``goods``."""
 
     inputs: Inputs
     bins: list[Bin]
+    categories: Lookup | None
     bads: int
     goods: int
 
     @classmethod
-    def fit(cls, train: DataFrame, label: str, inputs: Inputs) -> Encoding:
-        """Learn from rows labelled 0 or 1; there must be a numeric and a categorical input."""
-        largest = (
-            category_counts(train, inputs.categorical, label)
-            .selectExpr("*", "row_number() OVER (PARTITION BY feature ORDER BY bads + goods DESC, category) AS place")
-            .where(f"place <= {MAX_CATEGORIES} AND bads + goods >= {MIN_CATEGORY_ROWS}")
-        )
-        numeric, categorical = concurrently(
-            train.sparkSession, lambda: bin_counts(train, inputs.numeric, label, inputs.bins).collect(), largest.collect
+    def fit(cls, train: DataFrame, label: str, inputs: Inputs, counts: DataFrame | None = None) -> Encoding:
+        """Learn from rows labelled 0 or 1, of which there may be none. There must be a numeric input.
+
+        ``counts`` are the rows' ``category_counts``, for a caller who has them already.
+        """
+
+        def count_categories() -> tuple[Lookup | None, dict[str, tuple[int, int]]]:
+            if not inputs.categorical:
+                return None, {}
+            counted = category_counts(train, inputs.categorical, label) if counts is None else counts
+            known = _category_lookup(counted.where(f"bads + goods >= {inputs.min_category_rows}"))
+            totals = known.table.groupBy("_feature").sum("_bads", "_goods").collect()
+            return known, {feature: (bads, goods) for feature, bads, goods in totals}
+
+        numeric, (categories, covered) = concurrently(
+            train.sparkSession,
+            lambda: bin_counts(train, inputs.numeric, label, inputs.bins).collect(),
+            count_categories,
         )
         bads, goods = (sum(row[side] for row in numeric) // len(inputs.numeric) for side in ("bads", "goods"))
-        if bads + goods == 0:
-            raise InputError(f"there are no training rows with a {label} of 0 or 1")
         bins = [found for name in inputs.numeric for found in _numeric_bins(name, numeric)]
-        bins += [found for name in inputs.categorical for found in _category_bins(name, categorical, bads, goods)]
-        return cls(inputs, bins, bads, goods)
+        for name in inputs.categorical:
+            known_bads, known_goods = covered.get(name, (0, 0))
+            bins.append(Bin(name, "other", bads - known_bads, goods - known_goods))
+        return cls(inputs, bins, categories, bads, goods)
 
     @property
     def base_log_odds(self) -> float:
@@ -101,9 +111,24 @@ class Encoding:
 
     def woe(self, level: Bin) -> float:
         """The bin's log-odds relative to the training set's; 0 for a bin without rows."""
-        odds = math.exp(self.base_log_odds)
-        prior_goods = PRIOR_EVENTS * max(1.0, 1 / odds)
-        return math.log((level.bads + prior_goods * odds) / (level.goods + prior_goods) / odds)
+        return math.log(self._odds_ratio(level.bads, level.goods))
+
+    def category_weights(self) -> DataFrame:
+        """``feature``, ``category``, ``bads``, ``goods`` and ``woe`` of the categories with a weight of their own."""
+        weighed = self.categories.table.withColumn("woe", self._joined_woe())
+        return weighed.toDF("feature", "category", "bads", "goods", "woe")
+
+    def joined(self, rows: DataFrame) -> DataFrame:
+        """The rows with their categories' weights, on which ``weights`` and ``ordinals`` can be selected."""
+        for feature in self.inputs.categorical:
+            (other,) = self._levels(feature, "other")
+            # A lookup that is too large to broadcast reads its rows several times.
+            rows = rows if self.categories.is_broadcast else checkpoint(rows)
+            category = f"coalesce(string(`{feature}`), '{MISSING_CATEGORY}') AS _category"
+            found = self.categories.join(rows.selectExpr("*", f"'{feature}' AS _feature", category), "left")
+            weight = F.coalesce(self._joined_woe(), F.lit(self.woe(other)))
+            rows = found.withColumn(f"_woe_{feature}", weight).drop(*self.categories.table.columns)
+        return rows
 
     def weights(self) -> list[Column]:
         """Per feature, the weight of evidence of a row's bin: the inputs of a linear model."""
@@ -114,12 +139,28 @@ class Encoding:
         return [*map(self._range_number, self.inputs.numeric), *self._unordered()]
 
     def to_json(self) -> dict:
-        return asdict(self)
+        """All but the categories, which ``save_categories`` writes."""
+        bins = [asdict(level) for level in self.bins]
+        return {"inputs": asdict(self.inputs), "bins": bins, "bads": self.bads, "goods": self.goods}
+
+    def save_categories(self, folder: str) -> None:
+        if self.categories:
+            self.category_weights().write.parquet(f"{folder}/categories")
 
     @classmethod
-    def from_json(cls, content: dict) -> Encoding:
-        bins = [Bin(**level) for level in content["bins"]]
-        return cls(Inputs(**content["inputs"]), bins, content["bads"], content["goods"])
+    def load(cls, spark: SparkSession, content: dict, folder: str) -> Encoding:
+        inputs, bins = Inputs(**content["inputs"]), [Bin(**level) for level in content["bins"]]
+        reader = spark.read.schema(_CATEGORY_COLUMNS)
+        categories = _category_lookup(reader.parquet(f"{folder}/categories")) if inputs.categorical else None
+        return cls(inputs, bins, categories, content["bads"], content["goods"])
+
+    def _odds_ratio(self, bads: int | Column, goods: int | Column) -> float | Column:
+        odds = math.exp(self.base_log_odds)
+        prior_goods = PRIOR_EVENTS * max(1.0, 1 / odds)
+        return (bads + prior_goods * odds) / (goods + prior_goods) / odds
+
+    def _joined_woe(self) -> Column:
+        return F.ln(self._odds_ratio(F.col("_bads"), F.col("_goods")))
 
     def _levels(self, feature: str, kind: str) -> list[Bin]:
         return [level for level in self.bins if (level.feature, level.kind) == (feature, kind)]
@@ -134,11 +175,4 @@ class Encoding:
         return F.expr(step_sql(feature, starts, range(len(starts)), MISSING_BIN))
 
     def _unordered(self) -> list[Column]:
-        return [*map(self._category_weight, self.inputs.categorical), *map(F.col, self.inputs.linear)]
-
-    def _category_weight(self, feature: str) -> Column:
-        known = json.dumps({level.category: self.woe(level) for level in self._levels(feature, "category")})
-        (other,) = self._levels(feature, "other")
-        value = F.expr(f"coalesce(string(`{feature}`), '{MISSING_CATEGORY}')")
-        weight = F.try_element_at(F.from_json(F.lit(known), "map<string, double>"), value)
-        return F.coalesce(weight, F.lit(self.woe(other)))
+        return [*(F.col(f"_woe_{name}") for name in self.inputs.categorical), *map(F.col, self.inputs.linear)]

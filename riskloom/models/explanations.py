@@ -106,14 +106,14 @@ def explain(model: BoostedModel, nodes: Sequence[Row], customers: DataFrame, key
     ``base_log_odds``, the mean over the training rows, plus a customer's contributions gives the
     log-odds of their ``risk_probability``. ``place`` orders them from the most risk-raising.
     """
-    leaves = leaves_of(nodes, model.trees.treeWeights)
+    leaves = leaves_of(nodes, model.trees.treeWeights) if nodes else []
     features = model.encoding.inputs.features
     parts = ", ".join(
         f"struct(-shapley[{i}] AS relief, '{name}' AS feature, string(`{name}`) AS feature_value)"
         for i, name in enumerate(features)
     )
     return (
-        model.score(customers, "risk_probability")
+        model.encoding.joined(model.score(customers, "risk_probability"))
         .withColumn("shapley", contributions(leaves, model.encoding.ordinals()))
         .selectExpr(key, "risk_probability", f"posexplode(sort_array(array({parts}))) AS (position, part)")
         .selectExpr(

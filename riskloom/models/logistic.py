@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import sigmoid
 from riskloom.models.encoding import Encoding
 from riskloom.operators.reshape import small_table
-from riskloom.sources.versions import load_document, save_document
+from riskloom.sources.versions import Versions
 from riskloom.sources.workspace import checkpoint
 
 # The ridge penalty, in rows of the rarer class: it steadies correlated inputs and fades with data.
@@ -38,7 +38,7 @@ class LogisticModel:
         features = encoding.inputs.features
         if not (encoding.bads and encoding.goods):
             return cls(encoding, encoding.base_log_odds, dict.fromkeys(features, 0.0))
-        encoded = train.select(label, *encoding.weights()).toDF("label", *features)
+        encoded = encoding.joined(train).select(label, *encoding.weights()).toDF("label", *features)
         patterns = checkpoint(encoded.groupBy("label", *features).count())
         fitted = LogisticRegression(
             weightCol="count", regParam=_PENALTY_EVENTS / (encoding.bads + encoding.goods), tol=1e-5
@@ -50,7 +50,8 @@ class LogisticModel:
         """Append the probability of label 1; it is never null."""
         weights = zip(self.encoding.inputs.features, self.encoding.weights())
         log_odds = sum((weight * self.coefficients[name] for name, weight in weights), F.lit(self.intercept))
-        return rows.withColumn(into, sigmoid(log_odds))
+        kept = [f"`{name}`" for name in rows.columns if name != into]
+        return self.encoding.joined(rows).select(*kept, sigmoid(log_odds).alias(into))
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """The whole model as a table: a score's log-odds are the sum over the rows that match.
@@ -61,16 +62,23 @@ class LogisticModel:
         rows = [("base", "intercept", encoding.bads, encoding.goods, *nothing, None, self.intercept)]
         for level in encoding.bins:
             woe, coefficient = encoding.woe(level), self.coefficients[level.feature]
-            rows.append((*astuple(level), woe, coefficient, woe * coefficient))
+            rows.append((*astuple(level), None, woe, coefficient, woe * coefficient))
         for name in encoding.inputs.linear:
             rows.append((name, "linear", encoding.bads, encoding.goods, *nothing, self.coefficients[name], None))
-        return small_table(spark, rows, _TERM_COLUMNS)
+        terms = small_table(spark, rows, _TERM_COLUMNS)
+        if not encoding.categories:
+            return terms
+        by_feature = F.create_map(*(F.lit(part) for entry in self.coefficients.items() for part in entry))
+        coefficient = by_feature[F.col("feature")]
+        described = {"kind": F.lit("category"), "coefficient": coefficient, "log_odds": F.col("woe") * coefficient}
+        return terms.unionByName(encoding.category_weights().withColumns(described), allowMissingColumns=True)
 
     def save(self, spark: SparkSession, path: str) -> None:
         content = {"encoding": self.encoding.to_json(), "intercept": self.intercept, "coefficients": self.coefficients}
-        save_document(spark, path, content)
+        Versions(spark, path).publish("model", content, self.encoding.save_categories)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LogisticModel:
-        content = load_document(spark, path)
-        return cls(Encoding.from_json(content["encoding"]), content["intercept"], content["coefficients"])
+        saved = Versions(spark, path).latest()
+        encoding = Encoding.load(spark, saved.details["encoding"], saved.path)
+        return cls(encoding, saved.details["intercept"], saved.details["coefficients"])

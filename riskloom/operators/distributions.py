@@ -66,7 +66,7 @@ class Distribution:
         counts = self._counts.rows.selectExpr("`group`", "value", "n AS copies")
         carried = [name for name in statistics.columns if name not in ("group", "n")]
         box = (
-            Lookup(statistics, ["group"])
+            Lookup(statistics, ["group"], single_row=not self._by)
             .join(counts)
             .groupBy(["group"] if self._by else [])
             .agg(

@@ -41,10 +41,10 @@ def _weigh_bins(bins: DataFrame) -> DataFrame:
     return bins.selectExpr("*", *totals).selectExpr(*bins.columns, f"{_WOE} AS woe")
 
 
-def category_counts(labelled: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Bads and goods per feature and category; null is the category ``(missing)``."""
-    values = stack_categories(labelled, features, keep=[label]).fillna(MISSING_CATEGORY, ["category"])
-    return values.groupBy("feature", "category").agg(*class_counts(label))
+def category_counts(labelled: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()) -> DataFrame:
+    """Bads and goods per feature, category and value of the ``by`` columns; null is the category ``(missing)``."""
+    values = stack_categories(labelled, features, keep=[label, *by]).fillna(MISSING_CATEGORY, ["category"])
+    return values.groupBy("feature", "category", *by).agg(*class_counts(label))
 
 
 def category_weights(labelled: DataFrame, features: Sequence[str], label: str) -> DataFrame:

@@ -25,14 +25,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's measured size is within the limit; nested values count as their text."""
+def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
+    """Whether the table's measured bytes are within the limit, or the session's; nested values count as text."""
     row_bytes = [f"{8 * (len(table.columns) + 1)}L"]
     for field in table.schema:
         if isinstance(field.dataType, (StringType, ArrayType, StructType)):
             row_bytes.append(f"coalesce(octet_length(string(`{field.name}`)), 0)")
     (measured,) = table.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").collect()
-    return measured[0] <= broadcast_limit(table.sparkSession)
+    return measured[0] <= (broadcast_limit(table.sparkSession) if limit is None else limit)
 
 
 class Lookup:
@@ -43,16 +43,19 @@ class Lookup:
     shuffled. So no task receives a hot key whole, in the join or in an aggregate that follows it,
     which adaptive skew handling alone does not ensure. The split reads the rows three times, so
     pass stored or checkpointed rows.
+
+    ``limit`` replaces the session's limit in bytes. A table known to have a ``single_row`` at most is
+    fetched at once instead of being stored and measured.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str]):
-        self.table = checkpoint(table)
+    def __init__(self, table: DataFrame, on: Sequence[str], limit: int | None = None, single_row: bool = False):
+        self.table = table.sparkSession.createDataFrame(table.toArrow()) if single_row else checkpoint(table)
+        self.is_broadcast = single_row or fits_broadcast(self.table, limit)
         self._on = list(on)
-        self._small = fits_broadcast(self.table)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(table, on, how)`` for an inner, left, left_semi or left_anti join."""
-        if self._small:
+        if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self._on, how)
         hot = F.broadcast(self._hot_keys(rows))
         is_hot = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self._on))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import concurrently
+from riskloom.functions.numbers import in_cents
 from riskloom.functions.times import moment
 from riskloom.models.boosted import BoostedModel, Boosting, saved_nodes
 from riskloom.models.encoding import Encoding, Inputs
@@ -18,6 +19,7 @@ from riskloom.models.logistic import LogisticModel
 from riskloom.models.splits import FOLDS, add_folds, add_split
 from riskloom.operators.cleaning import add_time_features, clean_transactions
 from riskloom.operators.evaluation import precision_and_recall, probability_quality
+from riskloom.operators.evidence import category_counts
 from riskloom.operators.labels import LABEL, with_labels
 from riskloom.plans.reports import as_records, save_report
 from riskloom.plans.segmentation import fit_on_record
@@ -36,9 +38,7 @@ FRAUD_THRESHOLDS = (0.01, 0.02, 0.05, 0.1, 0.25, 0.5)
 
 
 def _in_cents(customers: DataFrame) -> DataFrame:
-    """Sums differ in their last bits from run to run; rounded, they always fall in the same bin."""
-    rounded = {name: F.expr(f"round(round({name}, 5), 2)") for name in ("Monetary", *AMOUNT_STATISTICS)}
-    return customers.withColumns(rounded)
+    return customers.withColumns({name: in_cents(name) for name in ("Monetary", *AMOUNT_STATISTICS)})
 
 
 def _split(customers: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
@@ -127,10 +127,12 @@ def cross_validate(
     spark = customers.sparkSession
     labelled = checkpoint(add_folds(_in_cents(with_labels(customers, labels)), LABEL, folds))
     probabilities = ["logistic_probability", "boosted_probability"]
+    by_fold = checkpoint(category_counts(labelled, inputs.categorical, LABEL, by=["fold"]))
 
     def predict(fold: int) -> DataFrame:
         train, held_out = labelled.where(f"fold != {fold}"), labelled.where(f"fold = {fold}")
-        encoding = Encoding.fit(train, LABEL, inputs)
+        counts = by_fold.where(f"fold != {fold}").groupBy("feature", "category").sum("bads", "goods")
+        encoding = Encoding.fit(train, LABEL, inputs, counts.toDF("feature", "category", "bads", "goods"))
         models = LogisticModel.fit(train, LABEL, encoding), BoostedModel.fit(train, LABEL, encoding, settings)
         for model, probability in zip(models, probabilities):
             # Both models' expressions in one stage would be too long a method for the JIT.
@@ -168,8 +170,7 @@ def train_fraud_model(
         F.when(judged & earlier, "train").when(judged & ~earlier, "test").otherwise("unused").alias("split"),
         "TransactionHour",
         F.expr("int(signum(Amount)) AS direction"),
-        # Steps of 10% lose nothing and let far more training rows be counted as equal.
-        F.expr("floor(log1p(coalesce(abs(Amount), 0)) * 10 + 0.5D) / 10D AS log_size"),
+        F.expr("log1p(coalesce(abs(Amount), 0)) AS log_size"),
         *ATTRIBUTES,
     )
     payments = columnar_checkpoint(payments)

@@ -24,9 +24,22 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """Full paths of the entries below this folder that match the pattern, sorted."""
+        return sorted(status.getPath().toString() for status in self._matches(pattern))
+
+    def find(self, name_pattern: str) -> list[str]:
+        """Like ``glob``, for entries of a matching name at any depth."""
+        found, level = [], ""
+        while len(self._matches(f"{level}*")):
+            found += self.glob(level + name_pattern)
+            level += "*/"
+        return found
+
+    def _matches(self, pattern: str):
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        found = self._fs.globStatus(self._hadoop_path(f"{literal}/{pattern}"))
-        return sorted(status.getPath().toString() for status in found or ())
+        return self._fs.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or ()
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
 
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._child(name))
@@ -38,12 +51,16 @@ class Folder:
     def write_json(self, name: str, content: Any) -> None:
         """Create a file that readers see either whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._child(draft), False)
+        self.put_json(draft, content)
+        self.rename(draft, name)
+
+    def put_json(self, name: str, content: Any) -> None:
+        """Write a file in place; a reader may see it half written."""
+        stream = self._fs.create(self._child(name), True)
         try:
             stream.write(json.dumps(content, indent=1, default=str).encode())
         finally:
             stream.close()
-        self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name, possibly in a subfolder, that is not taken yet."""
@@ -60,3 +77,12 @@ class Folder:
         self._fs.mkdirs(self._child(name))
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
+
+    def remove(self) -> None:
+        """Remove this folder with its content. Only for temporary folders that this application made."""
+        self._fs.cancelDeleteOnExit(self._hadoop_path(self.path))
+        self._fs.delete(self._hadoop_path(self.path), True)
+
+    def remove_at_exit(self) -> None:
+        """Like ``remove``, when the application exits."""
+        self._fs.deleteOnExit(self._hadoop_path(self.path))

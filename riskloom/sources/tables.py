@@ -1,7 +1,8 @@
 """Parquet tables that jobs replace, append to or upsert into, safely under reruns.
 
-A table is its last full version plus the batches committed after it. A batch has a name, and
-writing a name again does nothing, which is what makes replays and restarts harmless.
+A table is its last full version plus the batches committed after it. A batch has a name or number,
+and writing it again does nothing, which is what makes replays and restarts harmless. Every commit
+carries all batches applied so far, so they stay known when old folders are retired.
 """
 
 from __future__ import annotations
@@ -12,66 +13,105 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.sources.keys import KeySet
 from riskloom.sources.versions import Version, Versions
 
 _FULL = "full"
 
+Batch = int | str
+
+
+def _with_batch(applied: dict, batch: Batch) -> dict:
+    """Numbers are kept as ranges, so that a stream's batches take one entry however long it runs."""
+    if isinstance(batch, str):
+        return {**applied, "names": [*applied["names"], batch]}
+    first = next((low for low, high in applied["numbers"] if high == batch - 1), batch)
+    return {**applied, "numbers": [*(known for known in applied["numbers"] if known[0] != first), [first, batch]]}
+
 
 class Table:
-    """A table that is replaced whole or grows by batches."""
+    """A table that is replaced whole or grows by batches.
+
+    With ``sorted_by``, full versions are stored in the order of these columns, which lets ``read`` skip
+    the files and pages that hold none of the keys asked for.
+    """
 
     _key: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, sorted_by: Sequence[str] = ()):
         self._spark = spark
         self._versions = Versions(spark, path)
+        self._sorted_by = sorted_by
         self.path = self._versions.path
 
     def exists(self) -> bool:
-        return bool(self._versions.committed())
+        return self._versions.newest() is not None
+
+    def has_batch(self, batch: Batch) -> bool:
+        applied = self._applied()
+        if isinstance(batch, str):
+            return batch in applied["names"]
+        return any(low <= batch <= high for low, high in applied["numbers"])
 
-    def has_batch(self, batch: int | str) -> bool:
-        return any(version.label == f"batch_{batch}" for version in self._versions.committed())
+    def is_compact(self) -> bool:
+        """Whether no batch has come since the last full version."""
+        newest = self._versions.newest()
+        return newest is None or newest.label == _FULL
 
-    def read(self) -> DataFrame:
-        """The rows as of the last commit."""
-        return self._scan(self._live())
+    def read(self, only: KeySet | None = None) -> DataFrame:
+        """The rows as of the last commit, or ``only`` those of some keys."""
+        return self._scan(self._live(), only)
 
-    def read_batch(self, batch: int | str) -> DataFrame:
+    def read_batch(self, batch: Batch) -> DataFrame:
         """Only what one committed batch wrote."""
-        return self._scan([version for version in self._versions.committed() if version.label == f"batch_{batch}"])
+        for version in self._versions.newest_first():
+            if version.label == f"batch_{batch}":
+                return self._scan([version])
+        raise FileNotFoundError(f"there is no batch {batch} at {self.path}")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish the rows as the whole table, and return them as read back from it."""
-        self._write(rows, _FULL)
+        self._write(rows.orderBy(*self._sorted_by) if self._sorted_by else rows)
         return self.read()
 
-    def append(self, rows: DataFrame, batch: int | str) -> None:
-        """Add the rows, unless a batch of this name was added before."""
+    def append(self, rows: DataFrame, batch: Batch) -> None:
+        """Add the rows, unless this batch was added before."""
         if not self.has_batch(batch):
-            self._write(rows, f"batch_{batch}")
+            self._write(rows, batch)
 
     def compact(self) -> None:
-        """Fold all batches into one full version; their names stay known."""
+        """Fold all batches into one full version."""
         self.replace(self.read())
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now, and so must not be cleaned up."""
         return [version.path for version in self._live()]
 
-    def _write(self, rows: DataFrame, label: str) -> None:
-        self._versions.publish(label, {"schema": rows.schema.jsonValue(), "key": self._key}, rows.write.parquet)
+    def _applied(self) -> dict:
+        newest = self._versions.newest()
+        return newest.details["batches"] if newest else {"numbers": [], "names": []}
+
+    def _write(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        applied = self._applied() if batch is None else _with_batch(self._applied(), batch)
+        details = {"schema": rows.schema.jsonValue(), "key": self._key, "batches": applied}
+        self._versions.publish(_FULL if batch is None else f"batch_{batch}", details, rows.write.parquet)
 
     def _live(self) -> list[Version]:
-        committed = self._versions.committed()
-        if not committed:
+        live = []
+        for version in self._versions.newest_first():
+            live.append(version)
+            if version.label == _FULL:
+                break
+        if not live:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        last_full = max((i for i, version in enumerate(committed) if version.label == _FULL), default=0)
-        return committed[last_full:]
+        if live[-1].label != _FULL and live[-1].previous:
+            raise FileNotFoundError(f"the table at {self.path} still needs its folder {live[-1].previous}")
+        return live[::-1]
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        schema = StructType.fromJson(self._versions.details(versions[-1])["schema"])
-        return self._spark.read.schema(schema).parquet(*(version.path for version in versions))
+    def _scan(self, versions: Sequence[Version], only: KeySet | None = None) -> DataFrame:
+        schema = StructType.fromJson(versions[-1].details["schema"])
+        rows = self._spark.read.schema(schema).parquet(*(version.path for version in versions))
+        return only.select(rows) if only else rows
 
 
 class KeyedTable(Table):
@@ -82,15 +122,15 @@ class KeyedTable(Table):
     key has few rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 32):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 32, **options):
+        super().__init__(spark, path, **options)
         self._key = list(key)
         self._compact_after = compact_after
 
-    def append(self, rows: DataFrame, batch: int | str) -> None:
+    def append(self, rows: DataFrame, batch: Batch) -> None:
         self.upsert(rows, batch)
 
-    def upsert(self, rows: DataFrame, batch: int | str, cleared: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: Batch, cleared: DataFrame | None = None) -> None:
         """Store the rows in place of those with their keys, unless this batch was applied before.
 
         Keys in ``cleared`` lose their old rows even if ``rows`` brings no new ones.
@@ -100,28 +140,28 @@ class KeyedTable(Table):
         changes = rows.withColumn("_kept", F.lit(True))
         if cleared is not None:
             changes = changes.unionByName(cleared.select(*self._key), allowMissingColumns=True)
-        sequence = F.lit(self._versions.next_number())
-        self._write(changes.withColumn("_sequence", sequence), f"batch_{batch}")
+        newest = self._versions.newest()
+        self._write(changes.withColumn("_sequence", F.lit(newest.number if newest else 0)), batch)
         if len(self._live()) > self._compact_after:
             self.compact()
 
-    def read(self) -> DataFrame:
+    def read(self, only: KeySet | None = None) -> DataFrame:
         live = self._live()
         batches = [version for version in live if version.label != _FULL]
         if not batches:
-            return self._scan(live)
-        changes = self._scan(batches)
+            return self._scan(live, only)
+        changes = self._scan(batches, only)
         age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_sequence")))
         newest = changes.withColumn("_age", age).where("_age = 1 AND _kept").drop("_age", "_kept", "_sequence")
         if live[0].label != _FULL:
             return newest
-        stored = self._scan(live[:1])
-        untouched = stored.join(changes.select(*self._key), self._key, "left_anti")
-        return untouched.unionByName(newest).select(*stored.columns)
+        stored, changed = self._scan(live[:1], only), changes.select(*self._key)
+        if only and only.is_broadcast and self._key == [only.column]:
+            changed = F.broadcast(changed.distinct())
+        return stored.join(changed, self._key, "left_anti").unionByName(newest).select(*stored.columns)
 
 
 def open_table(spark: SparkSession, path: str) -> Table:
     """A published table of either kind, for readers who do not know how it was written."""
-    versions = Versions(spark, path)
-    key = versions.details(versions.latest())["key"]
+    key = Versions(spark, path).latest().details["key"]
     return KeyedTable(spark, path, key) if key else Table(spark, path)

@@ -9,23 +9,40 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from riskloom.sources.files import Folder
 
 _COMMIT = "_commit.json"
+# Names the version about to be committed and the one before it, so that nobody has to list them all.
+_HINT = "_newest.json"
 _NAME = re.compile(r"(?P<number>\d+)-(?P<label>\w+)-[0-9a-f]+")
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Version:
-    number: int
-    label: str
+    """A committed folder, the name of the one before it, and the ``details`` passed to ``publish``."""
+
     path: str
+    previous: str | None
+    details: Any
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def number(self) -> int:
+        return int(_NAME.fullmatch(self.name)["number"])
+
+    @property
+    def label(self) -> str:
+        return _NAME.fullmatch(self.name)["label"]
 
 
 class Versions:
@@ -36,36 +53,48 @@ class Versions:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
-    def committed(self) -> list[Version]:
-        """All complete versions, oldest first."""
-        found = []
-        for commit in self._folder.glob(f"*/{_COMMIT}"):
-            if name := _NAME.fullmatch(commit.split("/")[-2]):
-                found.append(Version(int(name["number"]), name["label"], f"{self.path}/{name[0]}"))
-        return sorted(found)
+    def newest_first(self) -> Iterator[Version]:
+        """The complete versions, back to the oldest that has not been retired."""
+        version = next(filter(None, map(self._version, self._candidates())), None)
+        while version:
+            yield version
+            version = self._version(version.previous)
 
-    def latest(self) -> Version:
-        committed = self.committed()
-        if not committed:
-            raise FileNotFoundError(f"nothing has been published at {self.path}")
-        return committed[-1]
+    def newest(self) -> Version | None:
+        return next(self.newest_first(), None)
 
-    def next_number(self) -> int:
-        return max((version.number for version in self.committed()), default=0) + 1
-
-    def details(self, version: Version) -> Any:
-        """What was passed to ``publish`` for this version."""
-        return Folder(self._spark, version.path).read_json(_COMMIT)
+    def latest(self) -> Version:
+        """The ``newest`` version, which must exist."""
+        if version := self.newest():
+            return version
+        raise FileNotFoundError(f"nothing has been published at {self.path}")
 
     def publish(self, label: str, details: Any, write: Callable[[str], None] | None = None) -> None:
         """Let ``write`` fill a new folder, then commit it with JSON ``details``."""
-        name = f"{self.next_number():06d}-{label}-{uuid.uuid4().hex[:12]}"
+        last = self.newest()
+        name, previous = f"{last.number + 1 if last else 1:06d}-{label}-{uuid.uuid4().hex[:12]}", last and last.name
         if not _NAME.fullmatch(name):
             raise ValueError(f"a version's label takes letters, digits and underscores, not {label!r}")
         path = f"{self.path}/{name}"
         if write is not None:
             write(path)
-        Folder(self._spark, path).write_json(_COMMIT, details)
+        if previous:
+            self._folder.put_json(_HINT, [name, previous])
+        Folder(self._spark, path).write_json(_COMMIT, {"previous": previous, "details": details})
+
+    def _candidates(self) -> Iterator[str]:
+        """Names of which the first committed one is the newest. The folder is listed only if the hint fails."""
+        try:
+            yield from self._folder.read_json(_HINT) if self._folder.has(_HINT) else ()
+        except (Py4JJavaError, ValueError):
+            pass
+        names = (_NAME.fullmatch(commit.split("/")[-2]) for commit in self._folder.glob(f"*/{_COMMIT}"))
+        yield from (name[0] for name in sorted(filter(None, names), key=lambda name: -int(name["number"])))
+
+    def _version(self, name: str | None) -> Version | None:
+        if name and self._folder.has(f"{name}/{_COMMIT}"):
+            return Version(f"{self.path}/{name}", **self._folder.read_json(f"{name}/{_COMMIT}"))
+        return None
 
 
 def save_document(spark: SparkSession, path: str, content: Any) -> None:
@@ -75,5 +104,4 @@ def save_document(spark: SparkSession, path: str, content: Any) -> None:
 
 def load_document(spark: SparkSession, path: str) -> Any:
     """The document published last."""
-    versions = Versions(spark, path)
-    return versions.details(versions.latest())
+    return Versions(spark, path).latest().details

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from riskloom.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_transient: ContextVar[list[Folder] | None] = ContextVar("transient_checkpoints", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -19,6 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="riskloom-")
+        Folder(spark, folder).remove_at_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -32,12 +38,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage, for results that are read more than once."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _transient.get()) is not None:
+        made.append(Folder(rows.sparkSession, stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()))
+    return stored
 
 
 def columnar_checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, as Parquet: for wide tables whose readers need only some columns."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "stage")
+    if (made := _transient.get()) is not None:
+        made.append(Folder(spark, folder))
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def transient_checkpoints() -> Iterator[None]:
+    """Remove the checkpoints made in this block when it ends, for work that has written its results by then."""
+    made: list[Folder] = []
+    outer = _transient.set(made)
+    try:
+        yield
+    finally:
+        _transient.reset(outer)
+        for folder in made:
+            folder.remove()

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from riskloom.schema import ddl
 from riskloom.sources.tables import Table
+from riskloom.sources.workspace import transient_checkpoints
 
 # State is never dropped, since a repeat may come at any time, so it is kept off the heap.
 _STATE_DEFAULTS = {
@@ -105,4 +106,5 @@ class StreamJob(ABC):
             # Spark commits a batch's state only if its rows are consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            self.store(rows, batch)
+            with transient_checkpoints():
+                self.store(rows, batch)

@@ -10,6 +10,7 @@ from riskloom.operators.cleaning import clean_transactions
 from riskloom.operators.customers import customer_totals, features_at
 from riskloom.operators.silence import SILENT_DAYS, active_stretches, activity_spans, spells_at
 from riskloom.schema import CUSTOMER, FEED_TYPES
+from riskloom.sources.keys import KeySet
 from riskloom.sources.tables import KeyedTable
 from riskloom.sources.workspace import checkpoint
 from riskloom.streaming.base import StreamJob
@@ -46,7 +47,7 @@ class SilentSpells(StreamJob):
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/stretches", [CUSTOMER])
+        return KeyedTable(self.spark, f"{self.output}/stretches", [CUSTOMER], sorted_by=[CUSTOMER])
 
     def initialize(self, history: DataFrame) -> None:
         """Store the history's stretches, unless an earlier run did. Call this before starting."""
@@ -59,7 +60,7 @@ class SilentSpells(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         stretches = self.table
         new = checkpoint(activity_spans(rows, self._days))
-        known = stretches.read().join(new, CUSTOMER, "left_semi").drop("returned_at")
+        known = stretches.read(only=KeySet(new, CUSTOMER)).drop("returned_at")
         stretches.upsert(active_stretches(known.unionByName(new), self._days), batch)
 
     def spells(self, now: datetime) -> DataFrame:

@@ -31,7 +31,8 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str])
 class DropRedeliveries(StreamJob):
     """Appends to ``deliveries`` all but exact repeats of an earlier delivery.
 
-    A changed version of a payment passes, and so does every delivery without a TransactionId.
+    A changed version of a payment passes, and so does every delivery without a TransactionId,
+    which therefore takes no room in the state.
     """
 
     @property
@@ -40,5 +41,5 @@ class DropRedeliveries(StreamJob):
 
     def stream(self) -> DataFrame:
         feed = without_nan(self.read_rows(FEED_TYPES))
-        feed = feed.withColumn("unidentified", F.expr(f"if({TRANSACTION} IS NULL, delivery_id, NULL)"))
-        return first_arrivals(feed, [*TRANSACTION_TYPES, "unidentified"], ARRIVAL).select(*FEED_TYPES)
+        firsts = first_arrivals(feed.where(f"{TRANSACTION} IS NOT NULL"), list(TRANSACTION_TYPES), ARRIVAL)
+        return feed.where(f"{TRANSACTION} IS NULL").unionByName(firsts)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.joins import Lookup
 from riskloom.schema import CUSTOMER, REQUEST_TYPES
+from riskloom.sources.keys import KeySet
 from riskloom.sources.tables import Table
 from riskloom.sources.workspace import checkpoint
 from riskloom.streaming.base import StreamJob
@@ -35,7 +36,6 @@ class ScoreRequests(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         requests = checkpoint(rows)
-        # A batch asks about few of the customers, so the scores are narrowed to them first.
-        asked = self._scores.read().join(requests.select(CUSTOMER).distinct(), CUSTOMER, "left_semi")
+        asked = self._scores.read(only=KeySet(requests, CUSTOMER))
         answers = Lookup(asked, [CUSTOMER]).join(requests, "left")
         self.table.append(answers.select(*REQUEST_TYPES, F.expr(_STATUS), "total_points", "risk_probability"), batch)

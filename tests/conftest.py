@@ -46,6 +46,11 @@ def medium_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
