@@ -1,6 +1,6 @@
 """Customer totals after each pending batch of the feed, with one look at the history for all of them.
 
-Payments are open if their id occurs in a pending batch, and settled otherwise. A customer's
+Payments are open if a pending batch brings other values for them, and settled otherwise. A customer's
 settled totals are simply their stored ones, unless they have held an open payment: no running
 total can give back a latest payment, so the rows of these holders are counted again. Every
 version of an open payment gets the batches ``since`` and ``until`` which it stands. A batch then
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.cleaning import clean_transactions
-from riskloom.operators.customers import combine_totals, customer_totals
-from riskloom.operators.deliveries import last_deliveries
+from riskloom.operators.customers import FEATURE_INPUTS, combine_totals, customer_totals
+from riskloom.operators.deliveries import fresh_deliveries, last_deliveries, without_nan
 from riskloom.operators.joins import Lookup
 from riskloom.schema import ARRIVAL, CUSTOMER, TRANSACTION
 from riskloom.sources.workspace import checkpoint, columnar_checkpoint
@@ -25,6 +25,12 @@ from riskloom.sources.workspace import checkpoint, columnar_checkpoint
 _STORED = -1
 
 
+def _with_content(payments: DataFrame) -> DataFrame:
+    """Id, customer, ``since``, and a hash of all that the totals take from the payment."""
+    content = F.xxhash64(*(part for name in FEATURE_INPUTS for part in (F.isnull(name), name)))
+    return without_nan(payments).select(TRANSACTION, CUSTOMER, "since", content.alias("content"))
+
+
 def _standing_versions(deliveries: DataFrame) -> DataFrame:
     """Each id's last delivery per batch ``since``, ``until`` the batch that brings a later one."""
     in_order = f"OVER (PARTITION BY {TRANSACTION} ORDER BY since)"
@@ -47,17 +53,25 @@ class Backlog:
     def __init__(self, history: DataFrame, applied: DataFrame, totals: DataFrame, pending: Sequence[DataFrame]):
         history, applied = (rows.withColumn("since", F.lit(_STORED)) for rows in (history, applied))
         numbered = (batch.withColumn("since", F.lit(number)) for number, batch in enumerate(pending))
-        arriving = reduce(DataFrame.union, numbered).select(*applied.columns)
-
-        first_batches = Lookup(arriving.groupBy(TRANSACTION).agg(F.expr("min(since) AS batch")), [TRANSACTION])
-        stored = history.select(TRANSACTION, CUSTOMER).union(applied.select(TRANSACTION, CUSTOMER))
-        held = checkpoint(first_batches.join(stored).distinct())
+        arriving = fresh_deliveries(reduce(DataFrame.union, numbered).select(*applied.columns), history)
+
+        # An id is unchanged if its one stored row is in the history and every delivery of it repeats that row.
+        offers = _with_content(arriving).groupBy(TRANSACTION)
+        offer = "if(min(content) = max(content), min(content), NULL) AS offer"
+        offers = offers.agg(F.expr("min(since) AS batch"), F.expr(offer))
+        stored = _with_content(history).union(applied.selectExpr(TRANSACTION, CUSTOMER, "since", "NULL AS content"))
+        matches = Lookup(offers, [TRANSACTION]).join(stored).groupBy(TRANSACTION, CUSTOMER, "batch")
+        matches = checkpoint(matches.agg(F.expr("count(*) = 1 AND count_if(content = offer) = 1 AS repeated")))
+        verdicts = matches.groupBy(TRANSACTION).agg(F.expr("count(*) = 1 AND every(repeated) AS unchanged"))
+        unchanged = Lookup(verdicts.where("unchanged").select(TRANSACTION), [TRANSACTION])
+        arriving, held = unchanged.join(arriving, "left_anti"), unchanged.join(matches, "left_anti")
         holders = Lookup(held.select(CUSTOMER).distinct(), [CUSTOMER])
 
         replacements = held.select(TRANSACTION, "batch").union(applied.select(TRANSACTION, "since"))
         replaced = Lookup(replacements.groupBy(TRANSACTION).agg(F.expr("min(batch) AS until")), [TRANSACTION])
-        recounted = replaced.join(columnar_checkpoint(clean_transactions(holders.join(history, "left_semi"))), "left")
-        delivered = checkpoint(clean_transactions(_standing_versions(applied.union(arriving))))
+        of_holders = clean_transactions(holders.join(history.drop(*ARRIVAL), "left_semi"))
+        recounted = replaced.join(columnar_checkpoint(of_holders), "left")
+        delivered = checkpoint(clean_transactions(_standing_versions(applied.unionByName(arriving))))
         delivered_before = holders.join(delivered.where(f"since = {_STORED}"), "left_semi")
         recounted, arrived = recounted.unionByName(delivered_before), delivered.where(f"since > {_STORED}")
 

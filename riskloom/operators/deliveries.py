@@ -34,6 +34,17 @@ def apply_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     return last_deliveries(deliveries).select(*stored.columns).unionByName(kept)
 
 
+def fresh_deliveries(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The deliveries that arrived after the one, if any, from which their payment's stored row stems."""
+    arrival = F.struct(*ARRIVAL)
+    folded = stored.where("delivery_id IS NOT NULL").select(TRANSACTION, arrival.alias("folded"))
+    if folded.isEmpty():
+        return deliveries
+    rivals = Lookup(folded.join(deliveries.select(TRANSACTION).distinct(), TRANSACTION, "left_semi"), [TRANSACTION])
+    is_fresh = F.isnull("folded") | (arrival > F.col("folded"))
+    return rivals.join(deliveries, "left").where(is_fresh).select(*deliveries.columns)
+
+
 def arrival_batches(feed: DataFrame, span: timedelta) -> Iterator[tuple[str, DataFrame]]:
     """The feed in consecutive spans of arrival time, oldest first, each under a name for its content.
 

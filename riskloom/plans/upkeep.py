@@ -8,24 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import concurrently
-from riskloom.functions.times import moment
 from riskloom.operators.backlog import Backlog
 from riskloom.operators.cleaning import clean_transactions
 from riskloom.operators.customers import customer_totals, features_at
-from riskloom.operators.deliveries import apply_deliveries, arrival_batches, last_deliveries, without_nan
+from riskloom.operators.deliveries import (
+    apply_deliveries,
+    arrival_batches,
+    fresh_deliveries,
+    last_deliveries,
+    without_nan,
+)
 from riskloom.operators.reshape import small_table
-from riskloom.schema import CUSTOMER, FEED_TYPES, TRANSACTION, TRANSACTION_TYPES, ddl, require_types
+from riskloom.schema import ARRIVAL, CUSTOMER, FEED_TYPES, TRANSACTION, TRANSACTION_TYPES, ddl, require_types
 from riskloom.sources.tables import KeyedTable, Table
+from riskloom.sources.workspace import transient_checkpoints
 
 BATCH_SPAN = timedelta(days=10)
 
 
 class PaymentStore:
-    """The transaction table under upserts: the stored ``history`` and the ``deliveries`` applied to it.
+    """The transaction table under upserts: the stored ``history`` and the ``deliveries`` of the current run.
 
     Ids are unrelated to time, so any batch touches all of the history's files. An upsert therefore
-    writes only its own rows, and a reader lets each id's last delivery replace the id's other
-    rows. The outcome depends neither on how the feed is cut nor on how often a part is applied.
+    writes only its own rows, and a run folds them all into the history once, at its end; after that,
+    reading is a plain scan. A folded row keeps its arrival, so the outcome depends neither on how
+    the feed is cut nor on how often a part is applied.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -38,7 +45,8 @@ class PaymentStore:
         """Store the raw history, unless an earlier run did."""
         require_types(history, TRANSACTION_TYPES)
         if not self._history.exists():
-            self._history.replace(without_nan(history.select(*TRANSACTION_TYPES)))
+            never_delivered = (F.lit(None).cast(FEED_TYPES[name]).alias(name) for name in ARRIVAL)
+            self._history.replace(without_nan(history.select(*TRANSACTION_TYPES, *never_delivered)))
 
     def upsert(self, deliveries: DataFrame, batch: str) -> None:
         """Apply one batch of the feed; deliveries without a TransactionId are quarantined."""
@@ -52,42 +60,41 @@ class PaymentStore:
         )
 
     def history(self) -> DataFrame:
-        """The payments as first stored or last compacted."""
+        """The payments as of the last finished run, with the arrival of those that were delivered."""
         return self._history.read()
 
     def deliveries(self) -> DataFrame:
-        """The applied deliveries, superseded ones included."""
-        return self._deliveries.read() if self._deliveries.exists() else small_table(self._spark, [], ddl(FEED_TYPES))
+        """The deliveries that are applied but not folded in yet, superseded ones included."""
+        if self._deliveries.is_compact():
+            return small_table(self._spark, [], ddl(FEED_TYPES))
+        return fresh_deliveries(self._deliveries.read(), self.history())
 
     def read(self) -> DataFrame:
         """The current payments, raw."""
-        return apply_deliveries(self.history(), self.deliveries()) if self._deliveries.exists() else self.history()
+        return self._merged().select(*TRANSACTION_TYPES)
 
     def quarantined(self) -> DataFrame:
         """The deliveries that could not be applied, each once, with the reason."""
         return self._quarantine.read().distinct()
 
-    def compact(self, keep_since: datetime) -> None:
-        """Rewrite the history with all deliveries folded in, so that reads stay cheap.
+    def fold(self) -> None:
+        """Rewrite the history with the deliveries in it. After a stop half way, they are simply no longer fresh."""
+        if not self._deliveries.is_compact():
+            self._history.replace(self._merged())
+            self._deliveries.replace(self._deliveries.read().limit(0))
 
-        Deliveries received before ``keep_since`` are forgotten and can no longer outrank a stale
-        one, so choose a time from before the oldest delivery that the feed could bring again. Let a
-        stopped ``refresh_features`` finish first: it needs the rows that its last batch replaced.
-        """
-        self._history.replace(self.read())
-        self._deliveries.replace(last_deliveries(self.deliveries().where(F.col("received_at") >= moment(keep_since))))
+    def _merged(self) -> DataFrame:
+        return self.history() if self._deliveries.is_compact() else apply_deliveries(self.history(), self.deliveries())
 
 
 def merge_feed(history: DataFrame, feed: DataFrame, output: str, span: timedelta = BATCH_SPAN) -> DataFrame:
     """Upsert the feed into the ``payments`` under ``output`` and return them.
 
     The history is stored on the first run only. A later or restarted run applies the batches that
-    are not in yet.
+    are not in yet. If ``refresh_features`` keeps customers there, they are kept in step.
     """
-    payments = PaymentStore(history.sparkSession, f"{output}/payments")
-    payments.initialize(history)
-    for batch, deliveries in arrival_batches(feed, span):
-        payments.upsert(deliveries, batch)
+    payments, customers = _open(history, output)
+    _apply_feed(payments, customers, feed, span)
     return payments.read()
 
 
@@ -96,19 +103,31 @@ def refresh_features(
 ) -> DataFrame:
     """Like ``merge_feed``, also keeping ``customers`` current; returns their features at the snapshot.
 
-    A batch writes only the customers it touches. Recency is derived on reading, so a new snapshot
+    A batch writes only the customers it changes. Recency is derived on reading, so a new snapshot
     rewrites nobody.
     """
-    spark = history.sparkSession
-    payments = PaymentStore(spark, f"{output}/payments")
-    customers = KeyedTable(spark, f"{output}/customers", [CUSTOMER])
-    payments.initialize(history)
+    payments, customers = _open(history, output)
     if not customers.exists():
         customers.replace(customer_totals(clean_transactions(payments.read())))
+    _apply_feed(payments, customers, feed, span)
+    return features_at(customers.read(), snapshot)
+
+
+def _open(history: DataFrame, output: str) -> tuple[PaymentStore, KeyedTable]:
+    payments = PaymentStore(history.sparkSession, f"{output}/payments")
+    payments.initialize(history)
+    return payments, KeyedTable(history.sparkSession, f"{output}/customers", [CUSTOMER])
+
+
+def _apply_feed(payments: PaymentStore, customers: KeyedTable, feed: DataFrame, span: timedelta) -> None:
+    """The fold comes last: until the customers are up to date, they need the rows that the feed replaces."""
     pending = {batch: rows for batch, rows in arrival_batches(feed, span) if not customers.has_batch(batch)}
-    if pending:
-        backlog = Backlog(payments.history(), payments.deliveries(), customers.read(), list(pending.values()))
+    with transient_checkpoints():
+        backlog = None
+        if pending and customers.exists():
+            backlog = Backlog(payments.history(), payments.deliveries(), customers.read(), list(pending.values()))
         for number, (batch, deliveries) in enumerate(pending.items()):
             payments.upsert(deliveries, batch)
-            customers.upsert(backlog.totals_after(number), batch, cleared=backlog.touched(number))
-    return features_at(customers.read(), snapshot)
+            if backlog:
+                customers.upsert(backlog.totals_after(number), batch, cleared=backlog.touched(number))
+        payments.fold()
