@@ -6,6 +6,8 @@ Exports differ in layout and broken lines must be set aside, so lines are split
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,13 +18,21 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None",
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
-_WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
-def _fields_in_quotes(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+def _if_well_quoted(line: Column, of_fields: Callable[[Column], Column]) -> Column:
+    """A function of the fields, still in their quotes, found in one pass; null if the quoting is broken.
+
+    Each match must start where the last one ended, so an added line break is reached only if all is well.
+    """
+    matches = F.regexp_extract_all(F.concat(line, F.lit(",\n,")), F.lit(rf"\G({_FIELD}),"), 1)
+
+    def checked(found: Column) -> Column:
+        return F.when(F.try_element_at(found, F.lit(-1)) == "\n", of_fields(F.slice(found, 1, F.size(found) - 1)))
+
+    return F.transform(F.array(matches), checked)[0]
 
 
 def _unquote(field: Column) -> Column:
@@ -31,8 +41,9 @@ def _unquote(field: Column) -> Column:
 
 
 def fields(line: Column) -> Column:
-    """The unquoted fields of a well-quoted line."""
-    return F.when(line.contains('"'), F.transform(_fields_in_quotes(line), _unquote)).otherwise(F.split(line, ","))
+    """The unquoted fields of a line; null if a quote is unclosed or followed by text."""
+    unquoted = _if_well_quoted(line, lambda quoted: F.transform(quoted, _unquote))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def field_count(line: Column) -> Column:
@@ -41,7 +52,7 @@ def field_count(line: Column) -> Column:
     return (
         F.when(F.trim(line) == "", 0)
         .when(~line.contains('"'), commas + 1)
-        .when(line.rlike(_WELL_QUOTED), F.size(_fields_in_quotes(line)))
+        .otherwise(_if_well_quoted(line, F.size))
     )
 
 

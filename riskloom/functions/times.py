@@ -6,16 +6,21 @@ through the session's zone, where a daylight-saving gap moves them, so neither i
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.schema import InputError
+
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
 # Only the shape of a time; the cast rejects impossible dates, clocks and offsets.
 _READABLE = r"\A *+(?!0000)\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|([+-]\d\d:\d\d))? *+\z"
+_LAYOUT_PARTS = "YYYY|MM|DD|hh|mm|ss"
 
 
 def moment(value: datetime) -> Column:
@@ -33,6 +38,30 @@ def wall_clock(text: Column) -> Column:
     return F.when(text.rlike(_READABLE), F.substring_index(text, "Z", 1).try_cast("timestamp_ntz"))
 
 
+def in_layout(text: Column, layout: str) -> Column:
+    """The time that the text, outer spaces aside, writes in a layout such as ``DD/MM/YYYY hh:mm``.
+
+    ``YYYY``, ``MM`` and ``DD`` must occur; ``hh``, ``mm`` and ``ss`` may, and are otherwise 0. All are
+    zero-padded, and any other character stands for itself. Other text and impossible times give null.
+    """
+    if not all(part in layout for part in ("YYYY", "MM", "DD")):
+        raise InputError(f"the time layout {layout!r} lacks YYYY, MM or DD")
+    shape = re.sub(_LAYOUT_PARTS, lambda part: rf"\d{{{len(part[0])}}}", re.escape(layout))
+
+    def written(part: str) -> Column:
+        if not re.fullmatch(_LAYOUT_PARTS, part):
+            return F.lit(part)
+        return F.substring(F.ltrim(text), layout.index(part) + 1, len(part)) if part in layout else F.lit("00")
+
+    standard = F.concat(*map(written, re.split(f"({_LAYOUT_PARTS})", "YYYY-MM-DD hh:mm:ss")))
+    return F.when(text.rlike(rf"\A *+{shape} *+\z"), wall_clock(standard))
+
+
+def in_any_layout(text: Column, layouts: Sequence[str]) -> Column:
+    """``wall_clock``, or else the time in the first of the layouts that fits."""
+    return F.coalesce(wall_clock(text), *(in_layout(text, layout) for layout in layouts))
+
+
 def utc_clock(text: Column) -> Column:
     """The UTC date and clock of the instant named: ``10:00:00+03:00`` gives 07:00."""
     written = F.regexp_extract(text, _READABLE, 1)

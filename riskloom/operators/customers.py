@@ -7,6 +7,7 @@ customer to one row before the shuffle, and the same definitions serve streams.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -39,8 +40,11 @@ _ACTIVITY = (
     "count(TransactionId) AS Frequency",
     "coalesce(sum(abs(Amount)), 0D) AS Monetary",
 )
-# Structs compare field by field with null lowest, so every tie has one winner.
-_LATEST = f"max(struct({TIME}, {TRANSACTION}, {', '.join(ATTRIBUTES)})) AS latest"
+
+
+def _latest(attributes: Sequence[str] = ATTRIBUTES) -> str:
+    """Structs compare field by field with null lowest, so every tie has one winner."""
+    return f"max(struct({', '.join(f'`{name}`' for name in (TIME, TRANSACTION, *attributes))})) AS latest"
 
 
 def _by_customer(clean: DataFrame) -> GroupedData:
@@ -64,7 +68,7 @@ def rfm(clean: DataFrame, snapshot: datetime = SNAPSHOT) -> DataFrame:
 
 def latest_transactions(clean: DataFrame) -> DataFrame:
     """Each customer's most recent row; ties go to the greatest id, then the greatest attributes."""
-    latest = _by_customer(clean).agg(F.expr(_LATEST))
+    latest = _by_customer(clean).agg(F.expr(_latest()))
     return latest.select(CUSTOMER, *(f"latest.{name}" for name in (TRANSACTION, TIME, *ATTRIBUTES)))
 
 
@@ -72,14 +76,14 @@ def _unpack_latest(totals: DataFrame) -> DataFrame:
     return totals.select("*", "latest.*").drop("latest", TIME)
 
 
-def customer_totals(clean: DataFrame) -> DataFrame:
+def customer_totals(clean: DataFrame, attributes: Sequence[str] = ATTRIBUTES, further: Sequence[str] = ()) -> DataFrame:
     """All that is known of a customer independently of a snapshot, in one scan and one shuffle.
 
     This is the form to store: moving the snapshot does not change any of its rows. Its
-    TransactionId and attributes are those of the latest payment.
+    TransactionId and ``attributes`` are those of the latest payment; ``further`` aggregates are SQL.
     """
     require_columns(clean, FEATURE_INPUTS)
-    aggregates = (*_SPENDING, "count(Amount) AS amount_count", *_ACTIVITY, _LATEST)
+    aggregates = (*_SPENDING, "count(Amount) AS amount_count", *_ACTIVITY, _latest(attributes), *further)
     return _unpack_latest(_by_customer(clean).agg(*map(F.expr, aggregates)))
 
 
@@ -97,16 +101,16 @@ def combine_totals(some: DataFrame, others: DataFrame) -> DataFrame:
         f"max({TIME}) AS LastTransactionDate",
         "sum(Frequency) AS Frequency",
         "sum(Monetary) AS Monetary",
-        _LATEST,
+        _latest(),
     )
     both = some.unionByName(others).withColumnRenamed("LastTransactionDate", TIME)
     return _unpack_latest(both.groupBy(CUSTOMER).agg(*map(F.expr, aggregates)))
 
 
-def features_at(totals: DataFrame, snapshot: datetime = SNAPSHOT) -> DataFrame:
-    """Spending statistics, RFM at the snapshot and latest attributes, from ``customer_totals``."""
+def features_at(totals: DataFrame, snapshot: datetime = SNAPSHOT, further: Sequence[str] = ()) -> DataFrame:
+    """Spending statistics, RFM at the snapshot, latest attributes and ``further`` columns of ``customer_totals``."""
     features = totals.withColumn("Recency", _recency(snapshot))
-    return features.select(CUSTOMER, *AMOUNT_STATISTICS, "transaction_count", *RFM, *ATTRIBUTES)
+    return features.select(CUSTOMER, *AMOUNT_STATISTICS, "transaction_count", *RFM, *ATTRIBUTES, *further)
 
 
 def customer_features(clean: DataFrame, snapshot: datetime = SNAPSHOT) -> DataFrame:
@@ -114,6 +118,13 @@ def customer_features(clean: DataFrame, snapshot: datetime = SNAPSHOT) -> DataFr
     return features_at(customer_totals(clean), snapshot)
 
 
+def first_customers(clean: DataFrame, n: int) -> DataFrame:
+    """The ``customer_features`` of the ``n`` lowest ids, which are found first and pushed into the scan."""
+    lowest = clean.select(CUSTOMER).dropna().distinct().orderBy(CUSTOMER).limit(n).collect()
+    theirs = clean.where(F.col(CUSTOMER).isin([row[CUSTOMER] for row in lowest]))
+    return customer_features(theirs).orderBy(CUSTOMER).limit(n)
+
+
 def round_monetary(customers: DataFrame) -> DataFrame:
     """Round Monetary to cents, so that equal sums tie whatever order they were added in."""
     return customers.withColumn("Monetary", F.round("Monetary", 2))

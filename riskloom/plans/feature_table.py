@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import concurrently
 from riskloom.operators.cleaning import add_time_features, clean_transactions
-from riskloom.operators.customers import FEATURE_INPUTS, customer_features
+from riskloom.operators.customers import FEATURE_INPUTS, customer_features, customer_totals, features_at
 from riskloom.operators.kmeans import KMeans
 from riskloom.operators.risk_ranks import Rule
 from riskloom.operators.scaling import USABLE
 from riskloom.operators.segments import fit_segments
-from riskloom.plans.ingest import load_exports, quarantine_counts
+from riskloom.plans.ingest import load_findings, publish_exports
 from riskloom.plans.reports import as_records, save_report
-from riskloom.schema import AMOUNT_STATISTICS, ATTRIBUTES, CUSTOMER, RFM, SNAPSHOT, require_columns
+from riskloom.schema import AMOUNT_STATISTICS, ATTRIBUTES, CUSTOMER, RFM, SNAPSHOT, TIME, require_columns
+from riskloom.sources.csv_exports import CsvExports, ExportFormat
 from riskloom.sources.tables import Table
 from riskloom.sources.versions import save_document
 from riskloom.sources.workspace import checkpoint
@@ -81,5 +82,27 @@ def exports_to_feature_table(
     spark: SparkSession, exports: str, output: str, settings: FeatureSettings = FeatureSettings()
 ) -> DataFrame:
     """``load_exports`` and then ``build_feature_table``, both under ``output``."""
-    transactions = load_exports(spark, exports, output)
-    return build_feature_table(transactions, output, settings, quarantined_lines=quarantine_counts(spark, output))
+    lines = CsvExports.read(spark, exports)
+    transactions = publish_exports(spark, lines, output)
+    return build_feature_table(transactions, output, settings, **load_findings(spark, lines, output))
+
+
+def partner_exports_to_feature_table(
+    spark: SparkSession,
+    exports: str,
+    output: str,
+    export_format: ExportFormat,
+    settings: FeatureSettings = FeatureSettings(),
+) -> DataFrame:
+    """``exports_to_feature_table`` for exports with other ids, time layouts or further columns.
+
+    Customers also get the format's ``text_columns`` from their latest payment, where these break the
+    last ties, and ``untimed_rows``, their payments without a time, which exposes a missing layout.
+    """
+    lines = CsvExports.read(spark, exports, export_format)
+    attributes, untimed = (*ATTRIBUTES, *export_format.text_columns), f"count_if({TIME} IS NULL) AS untimed_rows"
+    totals = customer_totals(publish_exports(spark, lines, output), attributes, further=[untimed])
+    added = [*(f"`{name}`" for name in export_format.text_columns), "untimed_rows"]
+    customers = checkpoint(features_at(totals, settings.snapshot, further=added))
+    findings = {"snapshot": settings.snapshot, **load_findings(spark, lines, output)}
+    return publish_risk_labels(customers, output, settings, [*FEATURE_TABLE_COLUMNS, *added], **findings)

@@ -10,32 +10,40 @@ from riskloom.concurrency import concurrently
 from riskloom.operators.cleaning import type_strictly
 from riskloom.operators.quality import check_summary, failing_rows
 from riskloom.schema import SNAPSHOT, TIME, InputError
-from riskloom.sources.csv_exports import CsvExports
+from riskloom.sources.csv_exports import REJECTED, CsvExports, ExportFormat
 from riskloom.sources.tables import Table
 
 
-def load_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
+def load_exports(
+    spark: SparkSession, exports: str, output: str, export_format: ExportFormat = ExportFormat()
+) -> DataFrame:
     """Load a folder of CSV exports and return the clean transactions.
 
     Writes the tables ``transactions`` and ``quarantine`` (malformed lines with their reason) under
     ``output``. A rerun replaces both.
     """
-    return publish_exports(spark, CsvExports.read(spark, exports), output)
+    return publish_exports(spark, CsvExports.read(spark, exports, export_format), output)
 
 
 def publish_exports(spark: SparkSession, lines: CsvExports, output: str) -> DataFrame:
     """``load_exports`` for files that have been read already."""
     clean, _ = concurrently(
         spark,
-        lambda: Table(spark, f"{output}/transactions").replace(lines.transactions().drop("file")),
+        lambda: Table(spark, f"{output}/transactions").replace(lines.transactions()),
         lambda: Table(spark, f"{output}/quarantine").replace(lines.malformed()),
     )
     return clean
 
 
-def quarantine_counts(spark: SparkSession, output: str) -> dict[str, int]:
-    """How many lines ``load_exports`` set aside, by reason."""
-    return dict(sorted(Table(spark, f"{output}/quarantine").read().groupBy("reason").count().collect()))
+def load_findings(spark: SparkSession, lines: CsvExports, output: str) -> dict:
+    """For a run report, what ``publish_exports`` could not load: lines by reason, whole files, and values by column."""
+    quarantine, clean = (Table(spark, f"{output}/{name}").read() for name in ("quarantine", "transactions"))
+    by_reason = dict(sorted(quarantine.groupBy("reason").count().collect()))
+    findings = {"quarantined_lines": by_reason, "skipped_files": lines.skipped}
+    if REJECTED in clean.columns:
+        rejected = clean.selectExpr(f"explode({REJECTED})").groupBy("key").count()
+        findings["values_nulled_by_typing"] = dict(sorted(rejected.collect()))
+    return findings
 
 
 def load_strictly(raw: DataFrame, output: str, fail_fast: bool = False) -> DataFrame:

@@ -13,7 +13,7 @@ from riskloom.operators.categories import top_values, value_shares
 from riskloom.operators.density import density_curve
 from riskloom.operators.distributions import BOX_COLUMNS, SUMMARY_COLUMNS, Distribution, histogram
 from riskloom.plans.feature_table import PREVIEW_ROWS
-from riskloom.plans.ingest import publish_exports, quarantine_counts
+from riskloom.plans.ingest import load_findings, publish_exports
 from riskloom.plans.reports import as_records, save_report
 from riskloom.schema import AMOUNT, FRAUD, TIME
 from riskloom.sources.csv_exports import CsvExports
@@ -65,12 +65,12 @@ def profile_exports(spark: SparkSession, exports: str, output: str) -> DataFrame
     """
     lines = CsvExports.read(spark, exports)
     clean = publish_exports(spark, lines, output)
-    figures, _, first_records, quarantined, untimed = concurrently(
+    figures, _, first_records, unloaded, untimed = concurrently(
         spark,
         lambda: Table(spark, f"{output}/figures").replace(profile_figures(clean)),
         lambda: Table(spark, f"{output}/amount_density").replace(density_curve(clean, AMOUNT)),
-        lambda: as_records(lines.transactions(first=PREVIEW_ROWS).drop("file")),
-        lambda: quarantine_counts(spark, output),
+        lambda: as_records(lines.transactions(first=PREVIEW_ROWS)),
+        lambda: load_findings(spark, lines, output),
         clean.where(f"{TIME} IS NULL").count,
     )
     save_report(
@@ -78,7 +78,7 @@ def profile_exports(spark: SparkSession, exports: str, output: str) -> DataFrame
         output,
         column_types=dict(clean.dtypes),
         first_records=first_records,
-        quarantined_lines=quarantined,
         rows_without_readable_time=untimed,
+        **unloaded,
     )
     return figures

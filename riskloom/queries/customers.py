@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from riskloom.operators import customers
 from riskloom.operators.distributions import correlations, summarize_columns
 from riskloom.operators.risk_ranks import disengagement_scores, score_segments
-from riskloom.plans.feature_table import PREVIEW_ROWS, build_feature_table, exports_to_feature_table
+from riskloom.plans.feature_table import (
+    PREVIEW_ROWS,
+    build_feature_table,
+    exports_to_feature_table,
+    partner_exports_to_feature_table,
+)
 from riskloom.queries.common import (
     ATTRIBUTE_LIST,
     CLEAN,
@@ -23,8 +28,11 @@ from riskloom.queries.common import (
 )
 from riskloom.queries.ingest import archived_exports
 from riskloom.schema import AMOUNT_STATISTICS, CUSTOMER, RFM
+from riskloom.sources.csv_exports import ExportFormat
 from riskloom.sources.workspace import checkpoint, scratch_folder
 
+PARTNER_FORMAT = ExportFormat("string", ("YYYY-MM-DD", "DD/MM/YYYY hh:mm"), text_columns=("Memo",), lossless=True)
+
 _SUMMARIZED = (*RFM, *AMOUNT_STATISTICS)
 _CORRELATED = (*AMOUNT_STATISTICS, "Recency", "LogFrequency", "LogMonetary")
 
@@ -39,9 +47,20 @@ def csv_to_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exports_to_feature_table(spark, archived_exports(spark, sf_dir), scratch_folder(spark, "features"))
 
 
+def partner_csv_to_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same table from a partner's exports, with text ids, two more time layouts and the latest Memo."""
+    output = scratch_folder(spark, "partner_features")
+    return partner_exports_to_feature_table(spark, archived_exports(spark, sf_dir), output, PARTNER_FORMAT)
+
+
+def labelled_customer_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five lowest CustomerIds' rows of the published customer table, label included."""
+    return customer_feature_table(spark, sf_dir).orderBy(CUSTOMER).limit(PREVIEW_ROWS)
+
+
 def customer_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features of the five lowest CustomerIds, for a look at the table before it is published."""
-    return read_customers(spark, sf_dir).orderBy(CUSTOMER).limit(PREVIEW_ROWS)
+    return customers.first_customers(read_clean(spark, sf_dir), PREVIEW_ROWS)
 
 
 CUSTOMER_PREVIEW_SQL = f"WITH {CUSTOMERS} SELECT * FROM customers ORDER BY CustomerId LIMIT 5"

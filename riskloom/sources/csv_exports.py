@@ -1,24 +1,65 @@
 """Reading CSV exports whose files each have their own header.
 
 Files are read as splittable text, so a large one is spread over many tasks. No record may span
-lines. The lines are staged once; records, quarantine and file statistics all derive from that.
+lines. Lines are neither copied nor shuffled: they meet their file's header where they are read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import itertools
+import logging
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import concurrently
 from riskloom.functions import csv_fields
-from riskloom.operators.cleaning import clean_transactions
+from riskloom.functions.times import computed_once, in_any_layout
 from riskloom.operators.joins import Lookup
-from riskloom.schema import TRANSACTION_TYPES
-from riskloom.sources.workspace import columnar_checkpoint
+from riskloom.schema import CUSTOMER, TIME, TRANSACTION, TRANSACTION_TYPES, VALUE, InputError
+from riskloom.sources.files import Folder
+from riskloom.sources.workspace import checkpoint
+
+log = logging.getLogger(__name__)
 
 # From the narrowest to the widest; a column has the widest type among its values.
 INFERRED_TYPES = ("empty", "integer", "float", "text")
+# A carriage return counts as part of a line break only just before this.
+LINE_BREAK = "\n"
+REJECTED = "_rejected_values"
+MAX_EXTRA_COLUMNS = 5_000
+# A file takes 24 bytes, so this is ten million files, more than Spark lists for one read in practice.
+_MAX_BROADCAST_BYTES = 256 << 20
+
+
+@dataclass(frozen=True)
+class ExportFormat:
+    """How exports depart from the usual ones.
+
+    Ids are ``bigint`` or ``string``. ``time_layouts`` such as ``DD/MM/YYYY hh:mm`` are tried on times
+    that are not in the standard form. ``text_columns`` are read like declared ones, so they are null
+    where absent. A ``lossless`` load also keeps all unknown columns as text, and under ``REJECTED``
+    the values that did not fit their type.
+    """
+
+    id_type: str = "bigint"
+    time_layouts: Sequence[str] = ()
+    text_columns: Sequence[str] = ()
+    lossless: bool = False
+
+    @property
+    def types(self) -> dict[str, str]:
+        """The columns to load; ``Value`` only repeats the amount."""
+        usual = {name: kind for name, kind in TRANSACTION_TYPES.items() if name != VALUE}
+        return usual | dict.fromkeys([TRANSACTION, CUSTOMER], self.id_type) | dict.fromkeys(self.text_columns, "string")
+
+    def typed(self, name: str, text: Column) -> Column:
+        """The value that a field of the named column holds, or null."""
+        if name == TIME:
+            return in_any_layout(text, self.time_layouts)
+        return csv_fields.typed_value(text, self.types[name])
 
 
 class CsvExports:
@@ -28,59 +69,82 @@ class CsvExports:
     a record. Short records are padded with nulls. Results name a line's ``file`` by its URI.
     """
 
-    def __init__(self, text: DataFrame, types: Mapping[str, str] = TRANSACTION_TYPES):
-        """``text`` comes straight from Spark's text source, with its ``_metadata`` column."""
-        self._types = types
-        lines = text.select(
-            F.expr("_metadata.file_path AS file"),
-            F.expr("_metadata.file_block_start AS block"),
-            F.expr("monotonically_increasing_id() AS line_id"),
-            F.expr("value AS line_text"),
-            csv_fields.field_count(F.col("value")).alias("field_count"),
+    def __init__(self, text: DataFrame, export_format: ExportFormat = ExportFormat(), skipped: Sequence[str] = ()):
+        """``text`` comes straight from Spark's text source, split at ``LINE_BREAK``, with its ``_metadata``."""
+        self.skipped = list(skipped)
+        self._format = export_format
+        lines = text.selectExpr(
+            "_metadata.file_path AS file",
+            "xxhash64(_metadata.file_path) AS file_key",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS line_id",
+            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
         )
-        # Line ids rise within a block but differ from scan to scan; staging pins them.
-        lines = columnar_checkpoint(lines)
-        first_lines = lines.where("block = 0").groupBy("file").agg(F.expr("min(struct(line_id, line_text)) AS first"))
-        headers = first_lines.withColumn("names", csv_fields.fields(F.col("first.line_text"))).selectExpr(
-            "file",
-            "first.line_id AS header_id",
-            "names",
-            *(f"int(array_position(names, '{name}')) - 1 AS `at_{name}`" for name in types),
+        first_blocks = lines.where("block = 0").groupBy("file_key", "file")
+        first_lines = first_blocks.agg(F.expr("min_by(line_text, line_id) AS header"))
+        described = {"layout": F.xxhash64("header"), "names": F.coalesce(csv_fields.fields(F.col("header")), F.array())}
+        self._files = checkpoint(first_lines.withColumns(described))
+        positions = (f"int(array_position(names, '{name}')) - 1 AS `at_{name}`" for name in export_format.types)
+        layouts = self._files.select("layout", "header", "names").distinct().selectExpr("*", *positions)
+        layout_of_file, layouts = concurrently(
+            text.sparkSession,
+            lambda: Lookup(self._files.select("file_key", "layout"), ["file_key"], _MAX_BROADCAST_BYTES),
+            lambda: Lookup(layouts, ["layout"], _MAX_BROADCAST_BYTES),
         )
-        self._headers = Lookup(headers, ["file"])
-        self._body = self._headers.join(lines).where("line_id != header_id")
+        lines = layouts.join(layout_of_file.join(lines))
+
+        # Line ids differ from scan to scan, so a header is known by its text. Further lines of that text are records.
+        counted = lines.withColumn("field_count", computed_once(csv_fields.field_count(F.col("line_text"))))
+        unusual = counted.where("line_text = header OR NOT coalesce(field_count BETWEEN 1 AND size(names), false)")
+        self._unusual = checkpoint(unusual.select("file", "file_key", "layout", "line_text", "field_count", "header"))
+        repeats = self._unusual.where("line_text = header").groupBy("file", "file_key", "layout").count()
+        repeats = repeats.where("count > 1").selectExpr("*", "0L AS block", "explode(sequence(2L, count)) AS line_id")
+        repeats = layouts.join(repeats.drop("count")).withColumn("line_text", F.col("header"))
+        self._body = lines.where("line_text != header").unionByName(repeats)
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str) -> CsvExports:
-        """One file, or all files in and below a folder."""
-        return cls(spark.read.text(path, recursiveFileLookup=True))
+    def read(cls, spark: SparkSession, path: str, export_format: ExportFormat = ExportFormat()) -> CsvExports:
+        """One file, or all files in and below a folder.
+
+        Spark cannot read a file whose name starts with an underscore. Such CSV files are listed in ``skipped``.
+        """
+        skipped = Folder(spark, path).find("_*.[cC][sS][vV]*")
+        if skipped:
+            log.warning("%d export(s) cannot be read until they are renamed, such as %s", len(skipped), skipped[0])
+        return cls(spark.read.text(path, lineSep=LINE_BREAK, recursiveFileLookup=True), export_format, skipped)
 
     def files(self) -> DataFrame:
         """Every ``file`` with the column ``names`` of its header."""
-        return self._headers.table.select("file", "names")
+        return self._files.select("file", "names")
 
-    def records(self, first: int | None = None) -> DataFrame:
-        """``file`` and the declared columns, found by header name. What does not fit its type is null.
+    def transactions(self, first: int | None = None, with_file: bool = False) -> DataFrame:
+        """The records as clean transactions, found by header name. What does not fit its type is null.
 
         For a preview, ``first`` keeps only that many records, in the order of files and lines.
         """
-        texts = (f"get(fields, `at_{name}`) AS `{name}`" for name in self._types)
-        typed = {name: csv_fields.typed_value(F.col(name), kind) for name, kind in self._types.items()}
-        return self._split(first).selectExpr("file", *texts).withColumns(typed)
-
-    def transactions(self, first: int | None = None) -> DataFrame:
-        """The ``records`` as clean transactions."""
-        return clean_transactions(self.records(first))
+        declared = self._format.types
+        texts = self._split(first).selectExpr("*", *(f"get(fields, `at_{name}`) AS `text_{name}`" for name in declared))
+        written = {name: F.col(f"`text_{name}`") for name in declared}
+        columns = {"file": F.col("file")} if with_file else {}
+        columns |= {name: self._format.typed(name, text) for name, text in written.items()}
+        if self._format.lossless:
+            lost = [F.when(columns[name].isNull(), csv_fields.present_text(text)) for name, text in written.items()]
+            by_name = F.map_from_arrays(F.lit(list(written)), F.array(*lost))
+            columns[REJECTED] = F.map_filter(by_name, lambda _, text: text.isNotNull())
+            for name in self._extra_names():
+                position = F.array_position("names", name).cast("int") - 1
+                columns[_free_name(name, columns)] = F.get("fields", position)
+        return texts.select(*(column.alias(name) for name, column in columns.items()))
 
     def malformed(self) -> DataFrame:
         """``file``, ``line_text`` and ``reason`` of the lines that cannot be read as a record."""
-        return self._body.where("field_count IS NULL OR field_count > size(names)").selectExpr(
+        return self._unusual.where("line_text != header AND NOT field_count <=> 0").selectExpr(
             "file", "line_text", "if(field_count IS NULL, 'broken_quoting', 'extra_fields') AS reason"
         )
 
     def blank(self) -> DataFrame:
         """The ``file`` of each line that is empty or only spaces."""
-        return self._body.where("field_count = 0").select("file")
+        return self._unusual.where("line_text != header AND field_count = 0").select("file")
 
     def infer_types(self, export: Column | None = None) -> DataFrame:
         """Type and completeness of every header column, judged on all records.
@@ -120,7 +184,22 @@ class CsvExports:
         )
 
     def _split(self, first: int | None = None) -> DataFrame:
-        records = self._body.where("field_count BETWEEN 1 AND size(names)")
-        if first is not None:
-            records = records.orderBy("file", "block", "line_id").limit(first)
-        return records.withColumn("fields", csv_fields.fields(F.col("line_text")))
+        fields = computed_once(csv_fields.fields(F.col("line_text")))
+        split = self._body.where("trim(line_text) != ''").withColumn("fields", fields)
+        records = split.where("fields IS NOT NULL AND size(fields) <= size(names)")
+        return records if first is None else records.orderBy("file", "block", "line_id").limit(first)
+
+    def _extra_names(self) -> list[str]:
+        unknown = ~F.col("name").isin(*self._format.types, VALUE)
+        names = self._files.select(F.explode("names").alias("name")).where(unknown)
+        found = sorted(name for (name,) in names.distinct().limit(MAX_EXTRA_COLUMNS + 1).collect())
+        if len(found) > MAX_EXTRA_COLUMNS:
+            raise InputError(f"the exports name over {MAX_EXTRA_COLUMNS} unknown columns; do some lack their header?")
+        return found
+
+
+def _free_name(name: str, taken: Iterable[str]) -> str:
+    """The name, numbered if need be: a table cannot hold two columns that differ only in case."""
+    name, lowered = name or "unnamed", {other.lower() for other in taken}
+    numbered = itertools.chain([name], (f"{name}_{number}" for number in itertools.count(2)))
+    return next(free for free in numbered if free.lower() not in lowered)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import concurrently
 from riskloom.operators.cleaning import add_time_features
 from riskloom.schema import AMOUNT, TIME
-from riskloom.sources.csv_exports import CsvExports
+from riskloom.sources.csv_exports import LINE_BREAK, CsvExports
 from riskloom.sources.tables import Table
 from riskloom.streaming.base import StreamJob
 
@@ -38,13 +38,13 @@ class CsvIngest(StreamJob):
         return Table(self.spark, f"{self.output}/quarantine")
 
     def stream(self) -> DataFrame:
-        return self.reader().text(self.inbox).select("value", "_metadata")
+        return self.reader().text(self.inbox, lineSep=LINE_BREAK).select("value", "_metadata")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         exports = CsvExports(rows)
         concurrently(
             self.spark,
-            lambda: self.transactions.append(add_time_features(exports.transactions()), batch),
+            lambda: self.transactions.append(add_time_features(exports.transactions(with_file=True)), batch),
             lambda: self.quarantine.append(exports.malformed(), batch),
         )
         # The ledger counts what was committed, not what was meant to be.

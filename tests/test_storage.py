@@ -1,5 +1,7 @@
 """Stored tables, the shared workspace and playing archives back."""
 
+import re
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,11 +9,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import concurrently
 from riskloom.sources.archive import export_id, restore_exports
 from riskloom.sources.csv_exports import CsvExports
+from riskloom.sources.files import Folder
+from riskloom.sources.keys import KeySet
 from riskloom.sources.tables import KeyedTable, Table, open_table
-from riskloom.sources.workspace import shared_folder
-from tests.support import assert_same_rows, session_settings, stop_before_writing, tuples
+from riskloom.sources.workspace import checkpoint, columnar_checkpoint, shared_folder, transient_checkpoints
+from tests.support import assert_same_rows, session_settings, shuffled_columns, stop_before_writing, tuples
 
 
 def pairs(spark, *rows):
@@ -81,5 +86,77 @@ def test_records_do_not_depend_on_how_files_are_cut(spark, awkward_tables):
     in_parts = restore_exports(lines, lines_per_part=70)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         cut = CsvExports.read(spark, in_parts)
-    assert_same_rows(cut.transactions().drop("file"), whole.transactions().drop("file"))
-    assert_same_rows(cut.infer_types(export_id(F.col("file"))), whole.infer_types(export_id(F.col("file"))))
+        records, types = cut.transactions().toArrow(), cut.infer_types(export_id(F.col("file"))).toArrow()
+    assert_same_rows(records, whole.transactions())
+    assert_same_rows(types, whole.infer_types(export_id(F.col("file"))))
+
+
+def test_lines_are_never_shuffled_however_many_files_there_are(spark, awkward_tables, as_if_large):
+    exports = CsvExports.read(spark, restore_exports(spark.read.parquet(f"{awkward_tables}/transaction_lines.parquet")))
+    for result in (exports.transactions(), exports.malformed(), exports.infer_types()):
+        assert not any({"line_text", "fields"} & columns for columns in shuffled_columns(result))
+
+
+def test_repeated_headers_and_bare_carriage_returns_are_data_and_hidden_files_are_reported(spark, tmp_path):
+    # Made-up exports: the first repeats its header twice and has a carriage return inside a field.
+    header = "TransactionId,CustomerId,ProductId,Amount\r\n"
+    (tmp_path / "a.csv").write_bytes(f'{header}1,1,"a\rb",5\r\n{header}{header}'.encode())
+    (tmp_path / "late").mkdir()
+    (tmp_path / "late" / "_x.csv").write_text(f"{header}2,2,c,6")
+    exports = CsvExports.read(spark, str(tmp_path))
+    records = tuples(exports.transactions(), "CustomerId", "ProductId", "Amount")
+    assert records == [(None, "ProductId", None)] * 2 + [(1, "a\rb", 5)]
+    assert exports.malformed().count() == 0
+    assert [path.rpartition("/")[2] for path in exports.skipped] == ["_x.csv"]
+
+
+def test_batches_stay_known_when_only_the_live_folders_are_kept(spark, output, tmp_path):
+    table = Table(spark, output)
+    for batch in (7, "day_1", 8, 3):
+        table.append(pairs(spark, (1, str(batch))), batch)
+    table.compact()
+    for folder in table.folders():
+        shutil.copytree(folder, tmp_path / "kept" / Path(folder).name)
+    retired = Table(spark, str(tmp_path / "kept"))
+    for batch in (7, "day_1", 8, 3, 5):
+        retired.append(pairs(spark, (2, str(batch))), batch)
+    assert tuples(retired.read()) == [(1, "3"), (1, "7"), (1, "8"), (1, "day_1"), (2, "5")]
+
+
+def test_a_batch_lists_no_past_commits_and_a_broken_hint_does_no_harm(spark, output, monkeypatch):
+    table = Table(spark, output)
+    for batch in range(2):
+        table.append(pairs(spark, (batch, "a")), batch)
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "glob")
+        table.append(pairs(spark, (2, "a")), 2)
+        assert table.has_batch(0) and not table.has_batch(3)
+    Path(output, "_newest.json").write_text('["0000')
+    assert table.has_batch(2) and table.read().count() == 3
+
+
+def test_transient_checkpoints_go_and_earlier_ones_stay(spark):
+    def stored():
+        return set(Path(shared_folder(spark).removeprefix("file:")).rglob("part-*"))
+
+    lasting, before = checkpoint(spark.range(3)), stored()
+    with transient_checkpoints():
+        concurrently(spark, lambda: checkpoint(lasting), lambda: columnar_checkpoint(lasting))
+        assert stored() > before
+    assert stored() == before and lasting.count() == 3
+
+
+@pytest.mark.parametrize(("pushed", "pushed_filter"), [(100, r"In\(key"), (1, r"LessThanOrEqual\(key,9\)")])
+def test_a_few_keys_are_read_from_a_large_table_by_a_pruned_scan(
+    spark, output, as_if_large, monkeypatch, capsys, pushed, pushed_filter
+):
+    monkeypatch.setattr("riskloom.sources.keys.MAX_PUSHED_KEYS", pushed)
+    table = KeyedTable(spark, output, ["key"], sorted_by=["key"])
+    table.replace(spark.range(100_000).selectExpr("int(id * 7919 % 100000) AS key", "'stored' AS value"))
+    table.upsert(pairs(spark, (5, "new"), (70_000, "new")), 0)
+    found = table.read(only=KeySet(pairs(spark, (5, None), (9, None), (9, None), (None, None)), "key"))
+    found.explain("formatted")
+    assert all(re.search(pushed_filter, line) for line in re.findall("PushedFilters.*", capsys.readouterr().out))
+    assert not any("value" in columns and "_sequence" not in columns for columns in shuffled_columns(found))
+    assert tuples(found) == [(5, "new"), (9, "stored")]
+    assert sum(pd.read_parquet(file).key.min() <= 9 for file in Path(table.folders()[0]).glob("part-*")) == 1
