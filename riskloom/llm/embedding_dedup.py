@@ -75,7 +75,8 @@ def find_near_duplicates(
     for _ in range(_ATTEMPTS):
         findings = _search(_graph(vectors, min_cosine, settings), min_cosine, settings)
         counts = stage(findings.where("n_links > 0").groupBy("vec_id").agg(F.sum("n_links").alias("n_links")))
-        recall = audited.join(counts, "vec_id", "left").selectExpr("coalesce(avg(coalesce(n_links, 0) / exact), 1)").first()[0]
+        compared = audited.join(counts, "vec_id", "left")
+        (recall,) = compared.selectExpr("coalesce(avg(coalesce(n_links, 0) / exact), 1)").first()
         if recall >= min_recall:
             break
         settings = replace(settings, overlap=settings.overlap + 1, degree=2 * settings.degree, beam=2 * settings.beam)
@@ -85,7 +86,9 @@ def find_near_duplicates(
     components = connected_components(findings.where("linked_to IS NOT NULL").select("vec_id", "linked_to"))
     per_vector = with_component(counts, components, "vec_id").withColumnRenamed("vec_id", "representative")
     classes = salted_join(members, per_vector, "representative", "vec_id", "left").selectExpr(
-        "vec_id", "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(component_id, representative) AS component_id"
+        "vec_id",
+        "coalesce(n_links, 0) + copies - 1 AS n_links",
+        "coalesce(component_id, representative) AS component_id",
     )
     return NearDuplicates(classes.withColumn("kept", F.col("vec_id") == F.col("component_id")), recall)
 
@@ -93,8 +96,8 @@ def find_near_duplicates(
 def _distinct_vectors(embeddings: DataFrame, within: str | None) -> tuple[DataFrame, DataFrame]:
     """Each id's ``representative`` among its ``copies``, and the usable representatives as unit vectors."""
     group = F.lit(0) if within is None else F.col(within)
-    chosen = embeddings.select(F.col("vec_id").cast("long"), group.alias("group"), F.col("embedding").cast("array<double>"))
-    rows = one_per_id(chosen, "vec_id")
+    chosen = F.col("vec_id").cast("long"), group.alias("group"), F.col("embedding").cast("array<double>")
+    rows = one_per_id(embeddings.select(*chosen), "vec_id")
     # NaN sorts above infinity, so the largest magnitude tells of all three faults.
     rows = rows.withColumn("largest", F.expr("array_max(transform(embedding, x -> coalesce(abs(x), double('nan'))))"))
     usable = F.expr("coalesce(group IS NOT NULL AND largest > 0 AND largest < double('inf'), false)")
@@ -155,7 +158,8 @@ def _search(graph: DataFrame, min_cosine: float, settings: GraphSettings) -> Dat
             return findings
         parts = stage(in_parts(visits, settings.shard_size))
         copies = graph.join(parts.selectExpr("shard", "part AS copy").distinct(), "shard")
-        found = stage(parts.groupBy("shard", "part").cogroup(copies.groupBy("shard", "copy")).applyInArrow(visit, _FINDINGS))
+        meetings = parts.groupBy("shard", "part").cogroup(copies.groupBy("shard", "copy"))
+        found = stage(meetings.applyInArrow(visit, _FINDINGS))
         findings, visited = findings.union(found), visited.union(visits.select("shard", "vec_id"))
 
 
@@ -200,7 +204,8 @@ def _exact_link_counts(vectors: DataFrame, min_cosine: float, audit_size: int) -
             for shard, ids, queries in probes:
                 alike = batch.filter(pc.equal(batch["shard"], shard))
                 for block in (alike.slice(start, 2048) for start in range(0, len(alike), 2048)):
-                    links = (queries @ matrix(block["vector"]).T >= min_cosine) & (ids[:, None] != block["vec_id"].to_numpy())
+                    links = queries @ matrix(block["vector"]).T >= min_cosine
+                    links &= ids[:, None] != block["vec_id"].to_numpy()
                     yield pa.record_batch({"vec_id": ids, "exact": links @ block["copies"].to_numpy()})
 
     counts = vectors.mapInArrow(count, "vec_id long, exact long").where("exact > 0")

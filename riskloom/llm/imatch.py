@@ -21,6 +21,13 @@ MAX_BROADCAST_TERMS = 2_000_000
 # The largest subset is e to this power times the smallest.
 _SUBSET_SPREAD = 4
 
+# Where each subset's run of the sorted terms ends, and from that the signatures of the whole and of the runs.
+_RUN_ENDS = "array_compact(transform(subsets, (subset, i) -> if(subset = get(subsets, i + 1), NULL, i + 1)))"
+_RUN = "slice(terms, coalesce(get(ends, i - 1), 0) + 1, last - coalesce(get(ends, i - 1), 0))"
+_SIGNATURES = f"""array_prepend(
+    transform(ends, (last, i) -> shiftleft(bigint(subsets[last - 1]), 32) + shiftrightunsigned(xxhash64({_RUN}), 32)),
+    if(size(terms) > 0, xxhash64(terms), all_terms))"""
+
 
 def _terms() -> Column:
     """Distinct lower-cased runs of letters and digits."""
@@ -66,15 +73,8 @@ class Lexicon:
         subset = f"int({-n_subsets / _SUBSET_SPREAD}D * ln(1 - {(1 - smallest) / 2**63:e} * term))"
         return (
             sorted_terms.withColumn("subsets", F.expr(f"transform(terms, term -> {subset})"))
-            .withColumn("ends", F.expr("array_compact(transform(subsets, (s, i) -> if(s = get(subsets, i + 1), NULL, i + 1)))"))
-            .selectExpr(
-                "doc_id",
-                "bigint(size(terms)) AS n_terms",
-                """array_prepend(
-                    transform(ends, (last, i) -> shiftleft(bigint(subsets[last - 1]), 32) + shiftrightunsigned(
-                        xxhash64(slice(terms, coalesce(get(ends, i - 1), 0) + 1, last - coalesce(get(ends, i - 1), 0))), 32)),
-                    if(size(terms) > 0, xxhash64(terms), all_terms)) AS signatures""",
-            )
+            .withColumn("ends", F.expr(_RUN_ENDS))
+            .select("doc_id", F.size("terms").cast("long").alias("n_terms"), F.expr(_SIGNATURES).alias("signatures"))
         )
 
     def _hashed(self, term: str) -> Column:

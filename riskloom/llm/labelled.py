@@ -35,7 +35,9 @@ def fold_of(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string")) % folds
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_characters: int, seed: int) -> Sample:
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, max_documents: int, max_characters: int, seed: int
+) -> Sample:
     """A seeded draw of at most ``max_documents`` and ``max_characters``, half of each for either class.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 and labels without a document are

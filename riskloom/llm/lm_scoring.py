@@ -79,7 +79,8 @@ class LanguageModel:
         self._corpus = self._encoded(texts)
         self.network = GruModel(self._prior, hidden, seed)
         for number in range(rounds):
-            share = self._corpus.where(F.col("train") & (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(rounds)) == number))
+            its_turn = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(rounds)) == number
+            share = self._corpus.where(F.col("train") & its_turn)
             self._train_round(share, learning_rate * (rounds - number) / rounds, window)
 
     def score(self, documents: DataFrame | None = None) -> DataFrame:
@@ -90,7 +91,9 @@ class LanguageModel:
         A null or empty text is its end alone. Without training documents both scores are 0. Rows
         without an id are left out, rows that share an id count once, and no rows give no rows.
         """
-        encoded = self._corpus if documents is None else self._encoded(texts_of(documents).withColumn("train", F.lit(False)))
+        encoded = self._corpus
+        if documents is not None:
+            encoded = self._encoded(texts_of(documents).withColumn("train", F.lit(False)))
         infrequent = (
             encoded.select("doc_id", F.explode("infrequent").alias("word"))
             .join(self.counts, "word")
@@ -176,7 +179,8 @@ def _train(
         trainer.train(tokens)
         seen += len(tokens)
     if seen:
-        yield pa.record_batch({"weights": lists(np.array([0, len(network.flat)]), network.flat), "tokens": [float(seen)]})
+        weights = lists(np.array([0, len(network.flat)]), network.flat)
+        yield pa.record_batch({"weights": weights, "tokens": [float(seen)]})
 
 
 def _gains(network: GruModel, log_prior: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -148,7 +148,8 @@ def apply_mix(documents: DataFrame, plan: DataFrame, cut: bool = False) -> DataF
     whole, and a source's partial copies are rounded up or down so that their words add up as planned,
     to within half a document. Documents without words are never taken.
     """
-    counts = plan.where("taken > 0").selectExpr("doc_id", "source", "size", "taken DIV size AS copies", "taken % size AS rest")
+    taken = plan.where("taken > 0")
+    counts = taken.selectExpr("doc_id", "source", "size", "taken DIV size AS copies", "taken % size AS rest")
     if not cut:
         source = Window.partitionBy("source")
         middle = F.sum("size").over(source.orderBy(F.desc(F.col("rest") / F.col("size")), "doc_id")) - F.col("size") / 2

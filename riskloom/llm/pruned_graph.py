@@ -82,7 +82,7 @@ def robust_prune(points: np.ndarray, distances: np.ndarray, degree: int, alpha:
 
 
 def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float, seed: int) -> np.ndarray:
-    """The adjacency matrix. Points join in batches: each searches for itself, prunes what it met, and is linked back."""
+    """The adjacency matrix. In batches, each point searches for itself, prunes what it met, and is linked back."""
     random, n = np.random.default_rng(seed), len(points)
     edges = np.zeros((n, n), bool)
     edges[np.arange(n)[:, None], random.integers(0, n, (n, degree // 2))] = True

@@ -80,7 +80,9 @@ def fit_quality(
     return _train(sample, dimensions, epochs, learning_rate, np.random.default_rng(seed))
 
 
-def _train(sample: Sample, dimensions: int, epochs: int, learning_rate: float, random: np.random.Generator) -> QualityModel:
+def _train(
+    sample: Sample, dimensions: int, epochs: int, learning_rate: float, random: np.random.Generator
+) -> QualityModel:
     vectors = np.zeros((_NOTHING + 1, dimensions), np.float32)
     output = random.normal(0, dimensions**-0.5, (2, dimensions)).astype(np.float32)
     if not sample.has_both_classes:

@@ -61,13 +61,15 @@ def _with_verdict(scores: DataFrame, threshold: float) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: the chance that it is of good quality, and whether that reaches 0.3."""
     documents = read_table(spark, sf_dir, "documents")
-    return _with_verdict(fit_quality(documents, training_labels(spark, sf_dir, "quality")).score(documents), MIN_QUALITY)
+    model = fit_quality(documents, training_labels(spark, sf_dir, "quality"))
+    return _with_verdict(model.score(documents), MIN_QUALITY)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its toxicity from 0 to 1, and whether that reaches 0.5."""
     documents = read_table(spark, sf_dir, "documents")
-    return _with_verdict(fit_toxicity(documents, training_labels(spark, sf_dir, "toxic")).score(documents), MIN_TOXICITY)
+    model = fit_toxicity(documents, training_labels(spark, sf_dir, "toxic"))
+    return _with_verdict(model.score(documents), MIN_TOXICITY)
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -95,7 +95,8 @@ def _compacted(walks: DataFrame, k: int) -> DataFrame:
     passed = salted_join(walks, junctions, "stretch", spread_by="doc_id").selectExpr(
         "doc_id", "transform(filter(junctions, j -> j BETWEEN enters AND leaves), j -> start + j - enters) AS cuts"
     )
-    paths = f"transform(slice(cuts, 2, size(cuts)), (c, i) -> struct(cuts[i] AS start, c - cuts[i] + {k - 1} AS length))"
+    path = f"struct(cuts[i] AS start, cut - cuts[i] + {k - 1} AS length)"
+    paths = f"transform(slice(cuts, 2, size(cuts)), (cut, i) -> {path})"
     return passed.groupBy("doc_id").agg(F.flatten(F.collect_list(F.expr(paths))).alias("passages"))
 
 

@@ -58,7 +58,8 @@ def overlapping_shards(vectors: DataFrame, shard_size: int, overlap: int, radius
         centres = sample.groupBy("shard").applyInArrow(fit, "shard long, size long, centres array<double>")
         parts = centres.withColumn("part", F.explode(F.sequence(F.lit(0), F.ceil(F.col("size") / shard_size) - 1)))
         assign = partial(_assign, columns, overlap, radius, depth >= _DEEPEST_SPLIT)
-        pending = stage(large.groupBy("shard", "part").cogroup(parts.groupBy("shard", "part")).applyInArrow(assign, schema))
+        with_centres = large.groupBy("shard", "part").cogroup(parts.groupBy("shard", "part"))
+        pending = stage(with_centres.applyInArrow(assign, schema))
 
 
 def _closeness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -83,7 +84,8 @@ def _assign(columns: list[str], overlap: int, radius: float, by_id: bool, rows:
     centres = matrix(fitted["centres"]).reshape(-1, points.shape[1])
     closeness = _closeness(points, centres)
     if by_id:
-        draws = mix(mix(shard ^ rows["vec_id"].to_numpy().view(np.uint64))[:, None] + np.arange(len(centres), dtype=np.uint64))
+        seeds = mix(shard ^ rows["vec_id"].to_numpy().view(np.uint64))
+        draws = mix(seeds[:, None] + np.arange(len(centres), dtype=np.uint64))
         children = np.argsort(draws, axis=1)[:, :overlap]
     else:
         children = np.argsort(-closeness, axis=1, kind="stable")[:, :overlap]

@@ -44,8 +44,10 @@ def test_components_of_a_shuffled_chain_a_hub_and_a_clique(spark, monkeypatch, l
     monkeypatch.setattr("riskloom.llm.components.LINKS_PER_PART", links_per_part)
     chain = random.Random(6).sample(range(100, 140), 40)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (1, 2), (2, 3), (3, 1), (2, 1), (7, 7)]
-    expected = [(2, 1), (3, 1), *((node, 100) for node in range(101, 140)), *((node, 500) for node in [*range(501, 600), 999])]
-    assert tuples(connected_components(spark.createDataFrame(pa.table(list(np.array(links).T), ["a", "b"])))) == expected
+    members = {1: [2, 3], 100: range(101, 140), 500: [*range(501, 600), 999]}
+    expected = [(node, root) for root, nodes in members.items() for node in nodes]
+    edges = spark.createDataFrame(pa.table(list(np.array(links).T), ["a", "b"]))
+    assert tuples(connected_components(edges)) == expected
 
 
 @pytest.mark.parametrize("how", ["totals", "join"])

@@ -25,11 +25,12 @@ INSULTS = ["blockhead", "nincompoop", "dunderpate"]
 
 def sentences(n: int, seed: int) -> str:
     draw, syllables = random.Random(seed), "ba de ri lo ck he in co mp un er pa te".split()
-    return " ".join(" ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(8)) + "." for _ in range(n))
+    words = ["".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(8 * n)]
+    return " ".join(" ".join(words[start : start + 8]) + "." for start in range(0, len(words), 8))
 
 
 def labels_of(spark, labels):
-    return spark.createDataFrame(pa.table({"doc_id": pa.array(range(len(labels)), "int64"), "label": pa.array(labels, "int32")}))
+    return spark.createDataFrame(pa.table({"doc_id": np.arange(len(labels)), "label": pa.array(labels, "int32")}))
 
 
 def scores_of(model, documents) -> list[float]:
@@ -48,7 +49,8 @@ def quality(spark):
     good = [sentences(5, seed) for seed in range(90)]
     shouted = ["!! ".join(text.upper().split()) for text in good[:15]]
     stuttered = [" ".join(word for word in text.split() for _ in range(6)) for text in good[15:30]]
-    return fit_quality(untidy(corpus(spark, [None, *shouted, *stuttered, *good[30:]])), labels_of(spark, [0] * 31 + [1] * 60))
+    documents = untidy(corpus(spark, [None, *shouted, *stuttered, *good[30:]]))
+    return fit_quality(documents, labels_of(spark, [0] * 31 + [1] * 60))
 
 
 def test_the_kernel_equals_counting_every_subsequence():
@@ -83,7 +85,8 @@ def test_the_machine_ends_where_its_loss_is_flat():
 
 def test_only_the_insulting_sentences_of_toxic_texts_are_labelled_toxic():
     texts = [f"{sentences(2, seed)} You blockhead! {sentences(1, -seed)}" for seed in range(1, 21)]
-    found, toxic = label_sentences(pa.array(texts + [sentences(4, seed) for seed in range(50, 150)]), np.arange(120) < 20)
+    clean = [sentences(4, seed) for seed in range(50, 150)]
+    found, toxic = label_sentences(pa.array(texts + clean), np.arange(120) < 20)
     assert found.filter(toxic).to_pylist() == ["You blockhead"] * 20 and (~toxic).sum() == 400
 
 
@@ -95,7 +98,8 @@ def test_disguised_insults_are_found_anywhere_in_a_long_text(spark, toxicity):
 
 
 def test_junk_of_unseen_words_is_rejected_with_all_columns_kept(spark, quality):
-    documents = untidy(corpus(spark, [sentences(4, 500), "ZIG!! ZAG!! ZOOM!! ZEST!!", "zig " * 30, sentences(900, 501)]))
+    texts = [sentences(4, 500), "ZIG!! ZAG!! ZOOM!! ZEST!!", "zig " * 30, sentences(900, 501)]
+    documents = untidy(corpus(spark, texts))
     kept = quality.keep(documents, min_score=0.3)
     assert kept.dtypes == documents.dtypes and tuples(kept, "doc_id") == [(0,), (3,)]
 
@@ -128,7 +132,9 @@ def test_held_out_labels_are_never_read(spark, tmp_path):
     assert tuples(queries.training_labels(spark, folder, "quality")) == expected
 
 
-@pytest.mark.parametrize("query, label, least", [(queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.94)])
+@pytest.mark.parametrize(
+    "query, label, least", [(queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.94)]
+)
 def test_held_out_accuracy_on_the_sample_corpus(spark, medium_tables, query, label, least):
     judged = to_pandas(query(spark, medium_tables)).merge(pd.read_parquet(f"{medium_tables}/labels.parquet"))
     assert (judged.predicted == judged[label])[judged.held_out].mean() >= least

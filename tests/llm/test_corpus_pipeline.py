@@ -12,7 +12,7 @@ from tests.support import to_pandas
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, medium_tables):
-    sample = pd.read_parquet(f"{medium_tables}/documents.parquet").merge(pd.read_parquet(f"{medium_tables}/labels.parquet"))
+    sample = pd.merge(*(pd.read_parquet(f"{medium_tables}/{name}.parquet") for name in ("documents", "labels")))
     # A text on one line and a near copy of it, which only the join can tell from each other.
     original = " ".join(sample[(sample.quality == 1) & (sample.n_chars > 3000)].text.iloc[0].split()[::-1])
     planted = [(5000, original, "src1"), (5001, f"{original} the end", "src1")]
@@ -27,7 +27,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, medium_tables):
 
     assert (sample.doc_id.isin(good.doc_id) == (sample.quality == 1)).mean() > 0.99
     assert sorted(trimmed.doc_id) == sorted(good.doc_id) and trimmed.n_chars.sum() < good.n_chars.sum()
-    holders = Counter(line for text in trimmed.text.dropna() for line in set(text.split("\n")) if len(line.strip()) >= 20)
+    lines = (line for text in trimmed.text.dropna() for line in set(text.split("\n")))
+    holders = Counter(line for line in lines if len(line.strip()) >= 20)
     assert max(holders.values()) == 2
     assert 5000 in set(distinct.doc_id) and 5001 in set(trimmed.doc_id) - set(distinct.doc_id)
     assert set(zip(mixed.doc_id, mixed.text)) < set(zip(distinct.doc_id, distinct.text))

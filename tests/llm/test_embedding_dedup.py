@@ -48,7 +48,8 @@ def test_links_across_shards_agree_with_brute_force(spark):
     for _ in range(10):
         roots = np.where(linked, roots, len(points)).min(axis=1)
 
-    found = find_near_duplicates(embeddings(spark, points.tolist(), labels.tolist()), settings=GraphSettings(shard_size=200))
+    vectors = embeddings(spark, points.tolist(), labels.tolist())
+    found = find_near_duplicates(vectors, settings=GraphSettings(shard_size=200))
     classes = to_pandas(found.classes).sort_values("vec_id")
     true_links = linked.sum(axis=1) - 1
     assert (classes.n_links <= true_links).all() and classes.n_links.sum() >= 0.99 * true_links.sum()
@@ -62,7 +63,8 @@ def test_unusable_vectors_and_other_labels_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]] * 2
     rows = embeddings(spark, usable + unusable + [[1.0, 0.0]] * 2, [1, 1, 1, 1, 2, 1] + [1] * 12 + [None] * 2)
     linked = [(0, 2, 0, True), (1, 2, 0, False), (2, 3, 0, False), (3, 1, 0, False)]
-    assert tuples(find_near_duplicates(untidy(rows, "vec_id")).classes) == linked + [(i, 0, i, True) for i in range(4, 20)]
+    alone = [(vec_id, 0, vec_id, True) for vec_id in range(4, 20)]
+    assert tuples(find_near_duplicates(untidy(rows, "vec_id")).classes) == linked + alone
 
 
 def test_vectors_that_no_centre_can_part_still_end_in_bounded_shards(spark, monkeypatch):

@@ -42,7 +42,7 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     words, other = TEXTS[0].split(), TEXTS[1].split()
     prints = lexicon.fingerprints(corpus(spark, [" ".join(other[:edit] + words[edit:]) for edit in (0, 6, 30, 122)]))
     original = F.lit(prints.where("doc_id = 0").first().signatures)
-    alike = [value for _, value in tuples(prints.select("doc_id", likeness(F.col("signatures"), original).alias("alike")))]
+    alike = [value for _, value in sorted(prints.select("doc_id", likeness(F.col("signatures"), original)).collect())]
     assert 1 == alike[0] > alike[1] > 0.6 > alike[2] > 0.2 > alike[3]
 
 
@@ -55,7 +55,7 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same_without_python(spark, l
 
 
 def test_odd_texts_and_repeated_rows_have_one_fingerprint_each(spark, lexicon):
-    prints = [signatures for _, signatures in tuples(lexicon.fingerprints(untidy(corpus(spark, ODD_TEXTS))), "doc_id", "signatures")]
+    prints = [signatures for *_, signatures in tuples(lexicon.fingerprints(untidy(corpus(spark, ODD_TEXTS))))]
     assert list(map(prints.index, prints)) == [0, 0, 0, 3, 3, 0, 6, 7, 8]
 
 

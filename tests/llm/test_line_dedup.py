@@ -14,9 +14,10 @@ FOOTER = "All rights reserved, everywhere"
 
 def test_a_shared_line_stays_only_in_the_last_document_that_holds_it(spark):
     texts = [f"{FOOTER}\na\nb\n {FOOTER.upper()}\t\n{FOOTER}\r\nc", FOOTER, f"{FOOTER}\nown\n{FOOTER}", "other"]
-    assert tuples(line_keep_bitmaps(corpus(spark, texts))) == [(0, 3, [0, 1, 2, 2]), (1, 1, [0, 1]), (2, 0, []), (3, 0, [])]
-    kept = drop_repeated_lines(corpus(spark, texts))
-    assert tuples(kept, "doc_id", "text", "n_chars") == [(0, "a\nb\nc", 5), (1, "", 0), (2, texts[2], 67), (3, "other", 5)]
+    bitmaps = tuples(line_keep_bitmaps(corpus(spark, texts)))
+    assert bitmaps == [(0, 3, [0, 1, 2, 2]), (1, 1, [0, 1]), (2, 0, []), (3, 0, [])]
+    kept = tuples(drop_repeated_lines(corpus(spark, texts)), "doc_id", "text", "n_chars")
+    assert kept == [(0, "a\nb\nc", 5), (1, "", 0), (2, texts[2], 67), (3, "other", 5)]
     first = line_keep_bitmaps(corpus(spark, texts), keep_in_largest_id=False)
     assert tuples(first, "doc_id", "n_dropped") == [(0, 0), (1, 1), (2, 2), (3, 0)]
 
@@ -27,12 +28,13 @@ def test_short_lines_lines_of_two_documents_and_other_alphabets_in_another_case_
 
 
 @pytest.mark.parametrize("lines_per_slice, sliced_hashes", [(200, 20_000), (1, 20_000), (2, 3)])
-def test_slicing_crowded_lines_changes_nothing(spark, as_if_large, tmp_path, monkeypatch, lines_per_slice, sliced_hashes):
+def test_slicing_changes_nothing(spark, as_if_large, tmp_path, monkeypatch, lines_per_slice, sliced_hashes):
     monkeypatch.setattr(line_dedup, "LINES_PER_SLICE", lines_per_slice)
     monkeypatch.setattr(line_dedup, "MAX_SLICED_HASHES", sliced_hashes)
     draw = random.Random(1)
     pool = [FOOTER] * 40 + ["", "short"] * 5 + [prose(6, seed) for seed in range(120)]
-    folder = write_corpus(tmp_path, ["\n".join(draw.choices(pool, k=draw.randrange(9))) for _ in range(90)] + ODD_TEXTS * 3)
+    texts = ["\n".join(draw.choices(pool, k=draw.randrange(9))) for _ in range(90)]
+    folder = write_corpus(tmp_path, texts + ODD_TEXTS * 3)
     assert_same_rows(queries.deduplicated_lines(spark, folder), run_corpus_sql(folder, queries.DEDUPLICATED_LINES_SQL))
 
 

@@ -73,7 +73,8 @@ def test_training_learns_what_only_the_state_can_remember():
     tokens = np.array([[opener, 1, 1, opener + 2, END] for opener in openers]).ravel()
     model = GruModel(np.bincount(tokens) / len(tokens), hidden=8)
     Trainer(model, learning_rate=0.05, window=16).train(tokens, fewest_updates=300)
-    matching, crossed = np.exp(model.log_likelihoods(np.array([2, 1, 1, 4, END, 2, 1, 1, 5, END]), np.array([0, 5, 10])))
+    probes = np.array([2, 1, 1, 4, END, 2, 1, 1, 5, END])
+    matching, crossed = np.exp(model.log_likelihoods(probes, np.array([0, 5, 10])))
     assert matching > 0.3 and crossed < 0.02
 
 
@@ -90,7 +91,8 @@ def test_the_network_beats_the_unigrams_on_held_out_sample_documents(spark, medi
 def test_infrequent_words_odd_texts_and_other_documents_are_counted_exactly(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(lm_scoring, "MAX_FREQUENT_WORDS", 3000)
     texts = dict(enumerate(ODD_TEXTS + [prose(50, seed) for seed in range(20)]))
-    model = LanguageModel(untidy(corpus(spark, list(texts.items()))), F.col("doc_id") % 4 != 3, vocabulary_size=200, rounds=1)
+    documents = untidy(corpus(spark, list(texts.items())))
+    model = LanguageModel(documents, F.col("doc_id") % 4 != 3, vocabulary_size=200, rounds=1)
     scores = to_pandas(model.score())
     assert_unigrams_match(scores, texts, {doc_id for doc_id in texts if doc_id % 4 != 3})
     assert (scores.score < 0).all() and np.isfinite(scores.score).all()
@@ -99,4 +101,5 @@ def test_infrequent_words_odd_texts_and_other_documents_are_counted_exactly(spar
 
 @pytest.mark.parametrize("texts", [[], ["two words"]])
 def test_without_training_documents_scores_are_zero(spark, texts):
-    assert tuples(LanguageModel(corpus(spark, texts), F.lit(False), rounds=1).score()) == [(0, 3, 0, 0, 0, 0)] * len(texts)
+    model = LanguageModel(corpus(spark, texts), F.lit(False), rounds=1)
+    assert tuples(model.score()) == [(0, 3, 0, 0, 0, 0)] * len(texts)

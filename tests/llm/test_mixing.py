@@ -88,5 +88,6 @@ def test_without_words_nothing_is_taken(spark, texts):
 
 
 def test_the_sample_corpus_meets_its_targets(spark, medium_tables):
-    sources = to_pandas(queries.source_mix(spark, medium_tables)).groupby("source").agg({"target": "first", "taken": "sum"})
+    plan = to_pandas(queries.source_mix(spark, medium_tables))
+    sources = plan.groupby("source").agg({"target": "first", "taken": "sum"})
     np.testing.assert_allclose(sources.taken, sources.target, rtol=0.005)

@@ -53,7 +53,9 @@ def test_each_placement_leaves_the_least_sum_of_squares():
     for _ in range(500):
         size, counts = draw.randint(1, 12), Counter(dict(enumerate(packer.counts.tolist())))
         outcomes = [
-            counts + Counter([level + size]) - Counter([level]) for level in range(13 - size) if not level or counts[level]
+            counts + Counter([level + size]) - Counter([level])
+            for level in range(13 - size)
+            if not level or counts[level]
         ]
         list(packer.place(Piece((), 0, np.zeros(size))))
         assert (packer.counts**2).sum() == min(sum(after[level] ** 2 for level in range(1, 12)) for after in outcomes)
@@ -71,7 +73,8 @@ def assert_gapless(pieces, group: str, place: str) -> None:
 
 def test_the_sample_corpus_round_trips_with_hardly_any_padding(spark, small_tables, ids_of):
     pieces = to_pandas(queries.packed_sequences(spark, small_tables))
-    ids = {row["doc_id"]: [*ids_of(row["text"]), 0] for row in pq.read_table(f"{small_tables}/documents.parquet").to_pylist()}
+    documents = pq.read_table(f"{small_tables}/documents.parquet").to_pylist()
+    ids = {row["doc_id"]: [*ids_of(row["text"]), 0] for row in documents}
     assert_gapless(pieces, "doc_id", "start")
     assert_gapless(pieces, "sequence_id", "offset")
     assert pieces.groupby("doc_id").length.sum().to_dict() == {doc_id: len(found) for doc_id, found in ids.items()}

@@ -24,7 +24,8 @@ def test_branching_and_cyclic_passages_match_the_definition(
     monkeypatch.setattr(substring_dedup, "MAX_PATH_EDGES", path_edges)
     draw, passage = random.Random(4), prose(80, seed=0).split()
     tangled = [prose(draw.randrange(150), seed, vocabulary=2) for seed in range(40)]
-    quoting = [f"{prose(9, seed)}\n{' '.join(passage[draw.randrange(40) : draw.randrange(40, 81)])}" for seed in range(40)]
+    quotes = (" ".join(passage[draw.randrange(40) : draw.randrange(40, 81)]) for _ in range(40))
+    quoting = [f"{prose(9, seed)}\n{quote}" for seed, quote in enumerate(quotes)]
     texts = tangled + quoting + ["same " * 40, "same\t" * 13, "same " * 12] + ODD_TEXTS * 2
     ids = draw.sample(range(-(2**62), 2**62, 2**40), len(texts))
     folder = write_corpus(tmp_path, list(zip(ids, texts)))
