@@ -10,7 +10,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +18,9 @@ from riskloom.operators.cleaning import clean_transactions
 from riskloom.operators.customers import customer_features, features_at
 from riskloom.operators.kmeans import KMeans
 from riskloom.operators.risk_ranks import Rule
-from riskloom.plans import feature_table, ingest, profile, scoring, segmentation, training, upkeep
+from riskloom.plans import feature_table, forecast, ingest, profile, rescoring, scoring, segmentation, training, upkeep
 from riskloom.schema import SNAPSHOT, InputError
+from riskloom.sources.csv_exports import ExportFormat
 from riskloom.sources.inputs import read_input
 from riskloom.sources.tables import Table
 from riskloom.streaming.base import StreamJob
@@ -49,6 +50,11 @@ _OPTIONS = {
     "scores": {"required": True, "metavar": "FOLDER", "help": "the scores table of the scorecard job"},
     "every": {"metavar": "INTERVAL", "help": "keep running, such as '1 minute'; by default, catch up and stop"},
     "snapshot": {"type": datetime.fromisoformat, "default": SNAPSHOT, "help": "when Recency is measured"},
+    "earlier": {"type": datetime.fromisoformat, "required": True, "help": "the snapshot of the run to compare with"},
+    "snapshots": {"type": date.fromisoformat, "nargs": "+", "required": True, "help": "days to train, test and score"},
+    "id-type": {"choices": ["string", "bigint"], "default": "string", "help": "of TransactionId and CustomerId"},
+    "time-layouts": {"nargs": "*", "default": [], "metavar": "LAYOUT", "help": "such as 'DD/MM/YYYY hh:mm'"},
+    "text-columns": {"nargs": "*", "default": [], "metavar": "NAME", "help": "more attributes of the latest payment"},
     "test-start": {"type": datetime.fromisoformat, "default": training.FRAUD_TEST_START, "help": "end of training"},
     "clusters": {"type": int, "default": KMeans.k},
     "seed": {"type": int, "default": KMeans.seed},
@@ -120,6 +126,17 @@ def _features_from_csv(spark: SparkSession, args: Namespace) -> None:
     feature_table.exports_to_feature_table(spark, args.exports, args.output, _feature_settings(args))
 
 
+@_job(
+    "features-from-partner",
+    *("exports", "id-type", "time-layouts", "text-columns", "snapshot", "clusters", "seed", "rule", "strict"),
+)
+def _features_from_partner(spark: SparkSession, args: Namespace) -> None:
+    """Publish the customer table of CSV exports with text ids, other time layouts or further columns."""
+    export_format = ExportFormat(args.id_type, args.time_layouts, args.text_columns, lossless=True)
+    settings = _feature_settings(args)
+    feature_table.partner_exports_to_feature_table(spark, args.exports, args.output, export_format, settings)
+
+
 @_job("risk-target", "rfm", "clusters", "seed", "rule", "strict")
 def _risk_target(spark: SparkSession, args: Namespace) -> None:
     """Add the proxy risk label to any RFM table."""
@@ -168,6 +185,24 @@ def _scorecard(spark: SparkSession, args: Namespace) -> None:
     scoring.publish_scores(args.customers, args.terms, args.output)
 
 
+@_job("rescore", "transactions", "feed", "terms", "earlier", "snapshot")
+def _rescore(spark: SparkSession, args: Namespace) -> None:
+    """Apply the feed, publish new scores and log why each one moved."""
+    rescoring.rescore(args.transactions, args.feed, args.terms, args.output, args.earlier, args.snapshot)
+
+
+@_job("test-inputs", "customers", "labels")
+def _test_inputs(spark: SparkSession, args: Namespace) -> None:
+    """Show whether each weight-of-evidence input earns its place."""
+    scoring.publish_input_significance(args.customers, args.labels, args.output).show()
+
+
+@_job("forecast-silence", "transactions", "snapshots")
+def _forecast_silence(spark: SparkSession, args: Namespace) -> None:
+    """Give every customer their chance of making no payment in the next 30 days."""
+    forecast.forecast_silence(args.transactions, args.snapshots, args.output)
+
+
 @_job("train-proxy", "transactions", "snapshot")
 def _train_proxy(spark: SparkSession, args: Namespace) -> None:
     """Derive the proxy label, train on it and score every customer."""

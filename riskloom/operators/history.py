@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,26 +18,48 @@ from riskloom.schema import AMOUNT, CUSTOMER, RFM, TIME, TRANSACTION
 from riskloom.sources.workspace import checkpoint
 
 
-def _activity_before(day: date) -> str:
-    seen = f"FILTER (WHERE {TIME} < TIMESTAMP_NTZ '{day} 00:00:00')"
-    return f"""struct(
-        DATE '{day}' AS snapshot_date,
-        max({TIME}) {seen} AS last_paid,
-        count(TransactionId) {seen} AS Frequency,
-        coalesce(sum(abs(Amount)) {seen}, 0D) AS Monetary)"""
+def _before(day: date) -> str:
+    return f"{TIME} < TIMESTAMP_NTZ '{day} 00:00:00'"
 
 
-def rfm_at_snapshots(transactions: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Each customer's RFM at the start of each given day, in one scan and one shuffle."""
-    snapshots = F.expr(f"array({', '.join(map(_activity_before, sorted(set(days))))}) AS snapshots")
+def _at_snapshots(transactions: DataFrame, days: Sequence[date], further: Callable[[date], Sequence[str]]) -> DataFrame:
+    def activity(day: date) -> str:
+        seen = f"FILTER (WHERE {_before(day)})"
+        figures = (
+            f"DATE '{day}' AS snapshot_date",
+            f"max({TIME}) {seen} AS last_paid",
+            f"count(TransactionId) {seen} AS Frequency",
+            f"coalesce(sum(abs(Amount)) {seen}, 0D) AS Monetary",
+            *further(day),
+        )
+        return f"struct({', '.join(figures)})"
+
+    snapshots = F.expr(f"array({', '.join(map(activity, sorted(set(days))))}) AS snapshots")
     per_customer = timed_transactions(transactions).where(f"{CUSTOMER} IS NOT NULL").groupBy(CUSTOMER).agg(snapshots)
     recency = days_between(F.col("last_paid"), F.col("snapshot_date").cast("timestamp_ntz"))
-    return (
-        per_customer.select(CUSTOMER, F.inline("snapshots"))
-        .where("last_paid IS NOT NULL")
-        .withColumn("Recency", recency)
-        .select("snapshot_date", CUSTOMER, *RFM)
-    )
+    active = per_customer.select(CUSTOMER, F.inline("snapshots")).where("last_paid IS NOT NULL")
+    return active.withColumn("Recency", recency)
+
+
+def rfm_at_snapshots(transactions: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Each customer's RFM at the start of each given day, in one scan and one shuffle."""
+    return _at_snapshots(transactions, days, lambda day: ()).select("snapshot_date", CUSTOMER, *RFM)
+
+
+def outcomes_at_snapshots(transactions: DataFrame, days: Sequence[date], horizon: timedelta) -> DataFrame:
+    """``rfm_at_snapshots`` with a look one ``horizon`` back and one ahead, still in one scan and one shuffle.
+
+    ``recent_payments`` counts the rows of the span before the snapshot. ``went_silent`` is 1 if the span
+    from the snapshot on has none.
+    """
+
+    def around(day: date) -> list[str]:
+        return [
+            f"count_if({_before(day)} AND NOT {_before(day - horizon)}) AS recent_payments",
+            f"bigint(NOT bool_or({_before(day + horizon)} AND NOT {_before(day)})) AS went_silent",
+        ]
+
+    return _at_snapshots(transactions, days, around).drop("last_paid")
 
 
 def _activity_totals() -> list[Column]:

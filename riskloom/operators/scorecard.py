@@ -44,13 +44,51 @@ def _matching_terms(customers: DataFrame, terms: DataFrame, categorical: Sequenc
     return values.join(terms.hint("merge"), matches & F.expr("salt = term_salt"), "left")
 
 
-def scores(customers: DataFrame, terms: DataFrame, categorical: Sequence[str] = SCORED_CATEGORIES) -> DataFrame:
-    """Each customer's ``total_points`` over all matching terms, and the probability they stand for."""
+def _totals(customers: DataFrame, terms: DataFrame, categorical: Sequence[str], *further: str) -> DataFrame:
     totals = _matching_terms(customers, terms, categorical).groupBy(CUSTOMER)
-    totals = totals.agg(F.expr("coalesce(sum(points), 0) AS total_points"))
+    totals = totals.agg(*map(F.expr, ("coalesce(sum(points), 0) AS total_points", *further)))
     return totals.withColumn("risk_probability", sigmoid(F.col("total_points") / POINTS_PER_LOG_ODDS))
 
 
+def scores(customers: DataFrame, terms: DataFrame, categorical: Sequence[str] = SCORED_CATEGORIES) -> DataFrame:
+    """Each customer's ``total_points`` over all matching terms, and the probability they stand for."""
+    return _totals(customers, terms, categorical)
+
+
+def points_by_feature(
+    customers: DataFrame, terms: DataFrame, categorical: Sequence[str] = SCORED_CATEGORIES
+) -> DataFrame:
+    """``scores``, with each feature's summed points in the struct ``feature_points``."""
+    parts = (f"coalesce(sum(points) FILTER (WHERE feature = '{name}'), 0) AS {name}" for name in (*RFM, *categorical))
+    return _totals(customers, terms, categorical, f"struct({', '.join(parts)}) AS feature_points")
+
+
+def score_changes(old: DataFrame, aged: DataFrame, new: DataFrame) -> DataFrame:
+    """Why each customer's score moved between two ``points_by_feature``.
+
+    ``aged`` scores the old payments at the new snapshot, which splits the move into ``ageing_points``,
+    from time alone, and ``feed_points``. ``main_feature`` is the feature whose points moved most; ties
+    go to the first name. All three are null for customers who are new or gone.
+    """
+    before = old.selectExpr(CUSTOMER, "total_points AS old_points", "feature_points AS before")
+    between = aged.selectExpr(CUSTOMER, "total_points AS aged_points")
+    after = new.selectExpr(CUSTOMER, "total_points AS new_points", "risk_probability", "feature_points AS after")
+    features = old.schema["feature_points"].dataType.names
+    moves = ", ".join(f"struct(-abs(after.{name} - before.{name}) AS size, '{name}' AS feature)" for name in features)
+    both = before.join(between, CUSTOMER).join(after, CUSTOMER, "full").withColumn("largest", F.expr(f"least({moves})"))
+    return both.selectExpr(
+        CUSTOMER,
+        """CASE WHEN old_points IS NULL THEN 'new' WHEN new_points IS NULL THEN 'gone'
+            WHEN old_points = new_points THEN 'same' ELSE 'changed' END AS status""",
+        "old_points",
+        "new_points",
+        "risk_probability",
+        "if(new_points IS NULL, NULL, aged_points - old_points) AS ageing_points",
+        "new_points - aged_points AS feed_points",
+        "if(largest.size < 0, largest.feature, NULL) AS main_feature",
+    )
+
+
 def reasons(
     customers: DataFrame, terms: DataFrame, top: int = 3, categorical: Sequence[str] = SCORED_CATEGORIES
 ) -> DataFrame:

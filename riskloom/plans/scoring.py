@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from riskloom.concurrency import concurrently
+from riskloom.models.significance import input_significance
 from riskloom.operators import evidence, scorecard
 from riskloom.operators.customers import round_monetary
 from riskloom.operators.labels import LABEL, with_labels
@@ -35,6 +36,17 @@ def publish_encoded_customers(customers: DataFrame, labels: DataFrame, output: s
     return Table(spark, f"{output}/encoded_customers").replace(encode_with_saved_weights(customers, output))
 
 
+def publish_input_significance(customers: DataFrame, labels: DataFrame, output: str) -> DataFrame:
+    """``publish_encoded_customers``, then write and return the ``input_significance`` of the encoded inputs."""
+    labelled = with_labels(publish_encoded_customers(customers, labels, output), labels)
+    significance = input_significance(labelled, {name: f"woe_{name}" for name in (*RFM, *ATTRIBUTES)}, LABEL)
+    return Table(customers.sparkSession, f"{output}/input_significance").replace(significance)
+
+
 def publish_scores(customers: DataFrame, terms: DataFrame, output: str) -> DataFrame:
-    """Write every customer's scorecard points and risk probability to ``scores``, and return them."""
-    return Table(customers.sparkSession, f"{output}/scores").replace(scorecard.scores(customers, terms))
+    """Write every customer's scorecard points and risk probability to ``scores``, and return them.
+
+    The table is sorted by customer, so that answering a few requests reads only a little of it.
+    """
+    table = Table(customers.sparkSession, f"{output}/scores", sorted_by=[CUSTOMER])
+    return table.replace(checkpoint(scorecard.scores(customers, terms)))

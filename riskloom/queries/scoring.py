@@ -8,8 +8,12 @@ from riskloom.operators import scorecard
 from riskloom.operators.evaluation import calibration, cutoff_errors
 from riskloom.operators.labels import LABEL, with_labels
 from riskloom.plans import training
-from riskloom.plans.scoring import publish_scores
-from riskloom.queries.common import CUSTOMERS, read_customers, read_transactions
+from riskloom.plans.forecast import forecast_silence
+from riskloom.plans.rescoring import rescore
+from riskloom.plans.scoring import publish_input_significance, publish_scores
+from riskloom.queries.common import CUSTOMERS, FEED_SNAPSHOT, customers_sql, read_customers, read_transactions
+from riskloom.queries.history import MONTHLY_SNAPSHOTS, REFRESH_CUSTOMER_FEATURES_SQL
+from riskloom.schema import SNAPSHOT
 from riskloom.sources.inputs import read_table
 from riskloom.sources.workspace import scratch_folder
 
@@ -97,6 +101,50 @@ SELECT band::INT AS band, min(p) AS min_probability, max(p) AS max_probability,
 FROM banded GROUP BY band"""
 
 
+def rescore_with_change_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every customer's score before and after the feed, the move split into ageing and payments."""
+    history, feed = read_transactions(spark, sf_dir), read_table(spark, sf_dir, "transaction_feed")
+    output = scratch_folder(spark, "rescoring")
+    return rescore(history, feed, _read_terms(spark, sf_dir), output, SNAPSHOT, FEED_SNAPSHOT)
+
+
+RESCORE_WITH_CHANGE_LOG_SQL = f"""
+WITH {CUSTOMERS}, runs AS (
+    SELECT 'old' AS run, * FROM customers
+    UNION ALL SELECT 'aged', * FROM ({customers_sql("clean", FEED_SNAPSHOT)})
+    UNION ALL SELECT 'new', * FROM ({REFRESH_CUSTOMER_FEATURES_SQL})),
+probes AS (
+    SELECT run, CustomerId,
+        unnest(['base', 'Recency', 'Frequency', 'Monetary', 'ProductCategory', 'ChannelId']) AS probed,
+        unnest([NULL, Recency, Frequency, round(Monetary, 2)]) AS x,
+        unnest([NULL, NULL, NULL, NULL, ProductCategory, ChannelId]) AS label
+    FROM runs),
+parts AS (
+    SELECT CustomerId, probed, sum(coalesce(points, 0)) FILTER (run = 'old') AS earlier,
+        sum(coalesce(points, 0)) FILTER (run = 'aged') AS aged, sum(coalesce(points, 0)) FILTER (run = 'new') AS later
+    FROM probes LEFT JOIN scorecard_terms ON probed = feature AND (feature = 'base' OR label = category
+        OR (x >= coalesce(lower_bound, '-inf') AND x < coalesce(upper_bound, 'inf')))
+    GROUP BY CustomerId, probed)
+SELECT CustomerId, CASE WHEN sum(earlier) IS NULL THEN 'new' WHEN sum(later) IS NULL THEN 'gone'
+        WHEN sum(earlier) = sum(later) THEN 'same' ELSE 'changed' END AS status,
+    sum(earlier)::BIGINT AS old_points, sum(later)::BIGINT AS new_points,
+    1 / (1 + exp(-new_points / 100)) AS risk_probability,
+    sum(aged - earlier) FILTER (later IS NOT NULL)::BIGINT AS ageing_points, sum(later - aged)::BIGINT AS feed_points,
+    first(probed ORDER BY abs(later - earlier) DESC, probed) FILTER (later <> earlier) AS main_feature
+FROM parts GROUP BY CustomerId"""
+
+
+def woe_input_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each weight-of-evidence input: its coefficient, that one's uncertainty, and the fit lost without it."""
+    output = scratch_folder(spark, "significance")
+    return publish_input_significance(read_customers(spark, sf_dir), _read_labels(spark, sf_dir), output)
+
+
+def disengagement_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every customer's chance of no payment in the next 30 days, at five monthly snapshots, tested out of time."""
+    return forecast_silence(read_transactions(spark, sf_dir), MONTHLY_SNAPSHOTS, scratch_folder(spark, "forecast"))
+
+
 def proxy_risk_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A risk probability with no outside label: derive the proxy label, train on it, score everyone."""
     return training.train_on_proxy(read_customers(spark, sf_dir), scratch_folder(spark, "proxy_model"))

@@ -7,7 +7,7 @@ import pytest
 from riskloom.cli import main
 from riskloom.operators.cleaning import clean_transactions
 from riskloom.operators.customers import customer_features
-from riskloom.plans import ingest, upkeep
+from riskloom.plans import ingest, rescoring, upkeep
 from riskloom.plans.feature_table import FeatureSettings, build_feature_table, exports_to_feature_table
 from riskloom.plans.profile import profile_exports
 from riskloom.plans.reports import load_report
@@ -19,7 +19,16 @@ from riskloom.queries.segments import risk_share
 from riskloom.schema import InputError
 from riskloom.sources.inputs import read_table
 from riskloom.sources.tables import Table
-from tests.support import assert_same_rows, delivery, frame, payment, run_sql, stop_before_writing, tuples
+from tests.support import (
+    assert_same_rows,
+    delivery,
+    frame,
+    payment,
+    run_sql,
+    shuffled_columns,
+    stop_before_writing,
+    tuples,
+)
 
 # Made-up exports; the second has a deliberately broken quote, an extra field and a junk time.
 EXPORTS = {
@@ -151,7 +160,6 @@ def merged(history, feed, output, **options):
 def test_merging_again_in_other_batches_changes_nothing(spark, history, feed, output):
     store = upkeep.PaymentStore(spark, f"{output}/payments")
     assert merged(history, feed, output, span=timedelta(days=1)) == MERGED
-    store.compact(keep_since=datetime(2019, 2, 11))
     assert tuples(store.history(), "TransactionId", "CustomerId", "Amount") == MERGED
     assert merged(history, feed.where("delivery_id = 3"), output) == MERGED
     assert merged(history, feed, output, span=timedelta(days=1000)) == MERGED
@@ -185,3 +193,67 @@ def test_a_stopped_refresh_ends_like_a_full_rebuild(history, feed, output):
     assert tuples(refreshed, "CustomerId", "Recency", "Monetary") == [(11, 68, 105), (12, 68, 300), (16, 2, 0)]
     rebuilt = customer_features(clean_transactions(upkeep.merge_feed(history, feed, output)), NEW_SNAPSHOT)
     assert_same_rows(upkeep.refresh_features(history, feed, output, NEW_SNAPSHOT), rebuilt)
+
+
+def test_a_stopped_fold_loses_nothing_and_a_finished_store_is_a_plain_scan(spark, history, feed, output, as_if_large):
+    with stop_before_writing("/deliveries/", skip=1):
+        upkeep.merge_feed(history, feed, output, timedelta(days=1000))
+    store = upkeep.PaymentStore(spark, f"{output}/payments")
+    assert tuples(store.read(), "TransactionId", "CustomerId", "Amount") == MERGED
+    assert merged(history, feed, output, span=timedelta(days=1000)) == MERGED
+    assert shuffled_columns(store.read()) == []
+
+
+def test_a_delivery_that_changes_nothing_recounts_nobody(spark, history, output):
+    # Payment 2 is stored once, so its redelivery changes nothing; that of payment 3 replaces two copies by one.
+    feed = [delivery(1, "2019-02-11", payment(2, 11)), delivery(2, "2019-02-11", payment(3, 12))]
+    refreshed = upkeep.refresh_features(history, frame(spark, "transaction_feed", feed), output, NEW_SNAPSHOT)
+    assert tuples(refreshed, "CustomerId", "Monetary") == [(10, 200), (11, 100), (12, 200)]
+    assert set(tuples(spark.read.parquet(Table(spark, f"{output}/customers").folders()[-1]), "CustomerId")) == {(12,)}
+
+
+def test_partner_exports_with_text_ids_other_times_and_any_column_names(spark, tmp_path, output):
+    # A made-up export with one junk amount and one impossible date.
+    (tmp_path / "partner.csv").write_text(
+        "TransactionId,CustomerId,TransactionStartTime,Amount,Memo,MEMO,amount,a.b `c`,file\n"
+        "T-1,C-4406,2019-02-01,10,older,x,x,x,x\n"
+        "T-2,C-4406,03/02/2019 23:59,20,apples\n"
+        "T-2,C-4406, 2019-02-03 23:59:00 ,20,pears\n"
+        "T-3,07,2018-01-01,1O\n"
+        "T-4,7,2019-01-01T10:00:00+03:00,500\n"
+        "NA,7,31/02/2019 10:00,NA\n"
+    )
+    layouts = ["--time-layouts", "YYYY-MM-DD", "DD/MM/YYYY hh:mm", "--text-columns", "Memo"]
+    main(["features-from-partner", "--exports", str(tmp_path / "partner.csv"), "--output", output, *layouts])
+    customers = Table(spark, f"{output}/customers").read()
+    assert tuples(customers, "CustomerId", "Recency", "Frequency", "Monetary", "Memo", "untimed_rows") == [
+        ("07", 400, 1, 0, None, 0),
+        ("7", 34, 1, 500, None, 1),
+        ("C-4406", 1, 3, 50, "pears", 0),
+    ]
+    assert Table(spark, f"{output}/transactions").read().columns[-4:] == ["MEMO_2", "a.b `c`", "amount_2", "file"]
+    report = load_report(spark, output)
+    assert report["values_nulled_by_typing"] == {"Amount": 1, "TransactionStartTime": 1}
+    assert {row["CustomerId"]: row["is_high_risk"] for row in report["preview"]} == {"07": 1, "7": 0, "C-4406": 0}
+
+
+def test_rescoring_explains_each_move_and_leaves_the_earlier_scores_alone(spark, history, feed, output):
+    terms = [
+        (1, "base", None, None, None, -50),
+        (2, "Recency", 60.0, None, None, 40),
+        (3, "Frequency", 2.0, None, None, -40),
+    ]
+    inputs = history, feed, frame(spark, "scorecard_terms", terms), output, datetime(2019, 2, 5), NEW_SNAPSHOT
+    with stop_before_writing("/change_log/"):
+        rescoring.rescore(*inputs)
+    earlier = Table(spark, f"{rescoring.run_folder(output, datetime(2019, 2, 5))}/scores")
+    published = earlier.folders()
+    assert tuples(rescoring.rescore(*inputs).drop("risk_probability")) == [
+        (10, "gone", -90, None, None, None, None),
+        (11, "same", -50, -50, 40, -40, "Frequency"),
+        (12, "changed", -90, -50, 40, 0, "Recency"),
+        (16, "new", None, -50, None, None, None),
+    ]
+    assert earlier.folders() == published
+    report = load_report(spark, rescoring.run_folder(output, NEW_SNAPSHOT))
+    assert report["snapshot"] == "2019-03-11 00:00:00" and tuples(spark.read.parquet(report["scorecard"])) == terms

@@ -9,18 +9,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.models.boosted import BoostedModel, Boosting, saved_nodes
-from riskloom.models.encoding import MAX_CATEGORIES, Encoding, Inputs
+from riskloom.models.encoding import Encoding, Inputs
 from riskloom.models.explanations import explain
 from riskloom.models.logistic import LogisticModel
+from riskloom.models.significance import input_significance
 from riskloom.models.splits import add_folds
 from riskloom.plans import training
+from riskloom.plans.forecast import forecast_silence
 from riskloom.plans.reports import load_report
 from riskloom.queries import scoring
-from riskloom.queries.common import read_customers, read_transactions
+from riskloom.queries.common import CLEAN, read_customers, read_transactions
+from riskloom.queries.evidence import woe_encoded_customers
+from riskloom.queries.history import MONTHLY_SNAPSHOTS, RFM_SNAPSHOT_BACKFILL_SQL
 from riskloom.queries.segments import auditable_segments
-from riskloom.schema import InputError
 from riskloom.sources.tables import Table
-from tests.support import area_under_curve, assert_same_rows, to_pandas, tuples
+from tests.support import AS_IF_LARGE, area_under_curve, assert_same_rows, run_sql, session_settings, to_pandas, tuples
 
 FEW_TREES = Boosting(trees=3)
 
@@ -112,14 +115,24 @@ def test_cross_validation_holds_each_fold_out(spark, medium_tables, output):
     assert len(fold[1::2].merge(again)) == len(fold[1::2])
 
 
-def test_an_encoding_stays_small_however_many_categories(spark):
-    rows = spark.range(20_000).selectExpr("id AS x", "id % 300 AS code", "int(id % 7 = 0) AS label")
-    encoding = Encoding.fit(rows, "label", Inputs(["x"], ["code"]))
-    own = [level for level in encoding.bins if level.feature == "code"]
-    assert len(own) == MAX_CATEGORIES + 1
-    assert sum(level.bads + level.goods for level in own) == 20_000
-    with pytest.raises(InputError, match="no training rows"):
-        Encoding.fit(rows.where("x < 0"), "label", Inputs(["x"], ["code"]))
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_a_risky_category_keeps_its_own_weight_however_many_are_larger(spark, output, settings):
+    codes = spark.range(300, numPartitions=2).selectExpr("id AS code", "explode(sequence(1, 400 - id)) AS x")
+    rows = codes.selectExpr("x % 2 AS x", "code", "int(x % 7 = 0 OR (code = 199 AND x % 3 > 0)) AS label")
+    probes = spark.sql("SELECT 0L AS x, explode(array(198L, 199L, 999L)) AS code")
+    with session_settings(spark, settings):
+        LogisticModel.fit(rows, "label", Encoding.fit(rows, "label", Inputs(["x"], ["code"]))).save(spark, output)
+        model = LogisticModel.load(spark, output)
+        usual, risky, unseen = (p for _, p in tuples(model.score(probes, "p"), "code", "p"))
+    assert model.encoding.category_weights().count() == 300
+    assert risky > 0.5 > 0.2 > max(usual, unseen)
+
+
+def test_without_training_rows_everyone_scores_even_odds(spark, small_tables, output):
+    customers, labels = read_customers(spark, small_tables), read_labels(spark, small_tables).limit(0)
+    for train in (training.train_logistic, training.train_boosted):
+        assert tuples(train(customers, labels, output), "risk_probability") == [(0.5,)] * customers.count()
+    assert set(tuples(training.explain_boosted(customers, output), "contribution")) == {(0.0,)}
 
 
 def test_contributions_are_the_shapley_values_of_the_trees(spark, output):
@@ -145,7 +158,7 @@ def test_contributions_are_the_shapley_values_of_the_trees(spark, output):
 
     grid = spark.createDataFrame([(i, *abc) for i, abc in enumerate(product(range(3), repeat=3))], train.columns[:4])
     found = to_pandas(explain(model, saved, grid, "CustomerId")).set_index(["CustomerId", "feature"]).contribution
-    for customer, *point in grid.select("CustomerId", *encoding.ordinals()).collect():
+    for customer, *point in encoding.joined(grid).select("CustomerId", *encoding.ordinals()).collect():
         for feature, name in enumerate("abc"):
             earlier = [order[: order.index(feature)] for order in permutations(range(3))]
             gains = [log_odds(point, (*known, feature)) - log_odds(point, known) for known in earlier]
@@ -186,3 +199,61 @@ def test_fraud_model_scores_awkward_payments(spark, awkward_tables):
 def test_fraud_model_without_any_fraud(spark, small_tables, output):
     honest = read_transactions(spark, small_tables).where("FraudResult = 0")
     assert to_pandas(training.train_fraud_model(honest, output)).fraud_probability.between(0, 0.001).all()
+
+
+def test_with_many_customers_both_cross_validated_models_beat_recency(spark, large_tables):
+    found = to_pandas(scoring.risk_model_cross_validation(spark, large_tables))
+    found = found.merge(to_pandas(read_customers(spark, large_tables).select("CustomerId", "Recency"))).fillna(-999)
+    assert len(found) >= 20_000
+    # The area under the ROC curve rises with the mean rank of the bad customers.
+    ranks = found.rank()[found.risk_label == 1].mean()
+    assert min(ranks.logistic_probability, ranks.boosted_probability) > ranks.Recency
+
+
+def test_input_significance_equals_separate_plain_fits(spark, medium_tables):
+    labels = to_pandas(read_labels(spark, medium_tables)).dropna()
+    rows = to_pandas(woe_encoded_customers(spark, medium_tables)).merge(labels)
+    design = rows.filter(like="woe_").rename(columns=lambda name: name.removeprefix("woe_")).assign(intercept=1.0)
+
+    def fit(columns):
+        x, y, ridge = design[columns].to_numpy(), rows.risk_label.to_numpy(), np.diag(columns != "intercept")
+        weights = np.zeros(len(columns))
+        for _ in range(25):
+            p = 1 / (1 + np.exp(-x @ weights))
+            covariance = np.linalg.inv(x.T * (p * (1 - p)) @ x + ridge)
+            weights -= covariance @ (x.T @ (p - y) + ridge @ weights)
+        loss = -np.log(np.where(y == 1, p, 1 - p)).sum() + weights @ ridge @ weights / 2
+        return loss, weights, np.sqrt(np.diag(covariance))
+
+    loss, weights, errors = fit(design.columns)
+    found = to_pandas(scoring.woe_input_significance(spark, medium_tables)).set_index("feature").loc[design.columns]
+    assert len(found) == 11 and (found.customers == len(rows)).all()
+    figures = found[["coefficient", "std_error", "z_value"]].T
+    np.testing.assert_allclose(figures, [weights, errors, weights / errors], atol=2e-4)
+    increases = [fit(design.columns.drop(name))[0] - loss for name in design.columns[:-1]]
+    np.testing.assert_allclose(found.loss_increase, [*increases, np.nan], atol=1e-6)
+
+
+def test_input_significance_needs_both_labels(spark):
+    assert input_significance(spark.range(9).selectExpr("id / 2 AS x", "0 AS label"), {"x": "x"}, "label").count() == 0
+
+
+def test_the_silence_forecast_is_calibrated_and_blind_to_later_payments(spark, medium_tables, output):
+    forecast = scoring.disengagement_forecast(spark, medium_tables)
+    outcomes = f"""WITH {CLEAN}
+        SELECT snapshot_date, CustomerId, Recency, if(snapshot_date < DATE '2019-02-05', (NOT EXISTS (
+            FROM clean WHERE clean.CustomerId = s.CustomerId AND TransactionStartTime >= snapshot_date
+                AND TransactionStartTime < snapshot_date + 30))::BIGINT, NULL) AS went_silent
+        FROM ({RFM_SNAPSHOT_BACKFILL_SQL}) s"""
+    assert_same_rows(forecast.drop("split", "silence_probability"), run_sql(medium_tables, outcomes))
+    found = to_pandas(forecast)
+    train, test = found[found.split == "train"], found[found.split == "test"]
+    assert train.silence_probability.mean() == pytest.approx(train.went_silent.mean(), abs=0.01)
+    by_recency = area_under_curve(test.Recency, test.went_silent)
+    assert area_under_curve(test.silence_probability, test.went_silent) > by_recency
+
+    until_test = read_transactions(spark, medium_tables).where("trim(TransactionStartTime) < '2019-01-05'")
+    blind = forecast_silence(until_test, MONTHLY_SNAPSHOTS, output)
+    assert_same_rows(*(rows.where("split != 'current'").drop("went_silent") for rows in (blind, forecast)))
+    assert set(load_report(spark, output)["test_quality"]) == {"silence_probability", "Recency"}
+    assert Table(spark, f"{output}/scores").read().count() == len(test)

@@ -89,11 +89,12 @@ def test_redeliveries_are_dropped_however_late(spark, inbox, output):
 
 def test_state_settings_reach_the_stream_and_leave_the_session_alone(spark, inbox, output):
     before = spark.conf.getAll
-    inbox.land(delivery(1, "2019-02-11", payment(1, 1)))
+    inbox.land(delivery(1, "2019-02-11", payment(1, 1)), delivery(2, "2019-02-11", payment(None, 1)))
     running = DropRedeliveries(spark, inbox.path, output, partitions=3).start(availableNow=True)
     running.awaitTermination()
     (state,) = running.lastProgress["stateOperators"]
     assert state["numShufflePartitions"] == 3 and "rocksdbGetCount" in state["customMetrics"]
+    assert state["numRowsTotal"] == 1
     assert spark.conf.getAll == before
 
 
