@@ -11,8 +11,8 @@ from riskloom.plans import training
 from riskloom.plans.forecast import forecast_silence
 from riskloom.plans.rescoring import rescore
 from riskloom.plans.scoring import publish_input_significance, publish_scores
+from riskloom.queries import history
 from riskloom.queries.common import CUSTOMERS, FEED_SNAPSHOT, customers_sql, read_customers, read_transactions
-from riskloom.queries.history import MONTHLY_SNAPSHOTS, REFRESH_CUSTOMER_FEATURES_SQL
 from riskloom.schema import SNAPSHOT
 from riskloom.sources.inputs import read_table
 from riskloom.sources.workspace import scratch_folder
@@ -103,16 +103,16 @@ FROM banded GROUP BY band"""
 
 def rescore_with_change_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every customer's score before and after the feed, the move split into ageing and payments."""
-    history, feed = read_transactions(spark, sf_dir), read_table(spark, sf_dir, "transaction_feed")
+    payments, feed = read_transactions(spark, sf_dir), read_table(spark, sf_dir, "transaction_feed")
     output = scratch_folder(spark, "rescoring")
-    return rescore(history, feed, _read_terms(spark, sf_dir), output, SNAPSHOT, FEED_SNAPSHOT)
+    return rescore(payments, feed, _read_terms(spark, sf_dir), output, SNAPSHOT, FEED_SNAPSHOT)
 
 
 RESCORE_WITH_CHANGE_LOG_SQL = f"""
 WITH {CUSTOMERS}, runs AS (
     SELECT 'old' AS run, * FROM customers
     UNION ALL SELECT 'aged', * FROM ({customers_sql("clean", FEED_SNAPSHOT)})
-    UNION ALL SELECT 'new', * FROM ({REFRESH_CUSTOMER_FEATURES_SQL})),
+    UNION ALL SELECT 'new', * FROM ({history.REFRESH_CUSTOMER_FEATURES_SQL})),
 probes AS (
     SELECT run, CustomerId,
         unnest(['base', 'Recency', 'Frequency', 'Monetary', 'ProductCategory', 'ChannelId']) AS probed,
@@ -142,7 +142,8 @@ def woe_input_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def disengagement_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every customer's chance of no payment in the next 30 days, at five monthly snapshots, tested out of time."""
-    return forecast_silence(read_transactions(spark, sf_dir), MONTHLY_SNAPSHOTS, scratch_folder(spark, "forecast"))
+    output = scratch_folder(spark, "forecast")
+    return forecast_silence(read_transactions(spark, sf_dir), history.MONTHLY_SNAPSHOTS, output)
 
 
 def proxy_risk_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
