@@ -2,15 +2,20 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pandas as pd
-import pytest
 
 import corpus_pipeline
 from riskloom.llm.corpus import stage
+from riskloom.llm.mixing import capped_targets
 from tests.llm.support import ODD_TEXTS, corpus, untidy, words_of, write_corpus
 from tests.support import to_pandas
 
 
+def word_counts_by_source(documents: pd.DataFrame):
+    return documents.text.map(lambda text: len(words_of(text))).groupby(documents.source.fillna("~last"))
+
+
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, medium_tables):
     sample = pd.merge(*(pd.read_parquet(f"{medium_tables}/{name}.parquet") for name in ("documents", "labels")))
     # A text on one line and a near copy of it, which only the join can tell from each other.
@@ -33,8 +38,10 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, medium_tables):
     assert 5000 in set(distinct.doc_id) and 5001 in set(trimmed.doc_id) - set(distinct.doc_id)
     assert set(zip(mixed.doc_id, mixed.text)) < set(zip(distinct.doc_id, distinct.text))
     assert mixed.doc_id.value_counts().max() == 3
-    before, after = (sum(len(words_of(text)) for text in rows.text) for rows in (distinct, mixed))
-    assert after == pytest.approx(before, rel=0.1)
+    before, after = (word_counts_by_source(rows) for rows in (distinct, mixed))
+    sizes = before.sum()
+    targets = capped_targets(np.resize([1.0, 2.0, 3.0], len(sizes)), 3 * sizes.to_numpy(), sizes.sum())
+    assert ((after.sum().reindex(sizes.index, fill_value=0) - targets).abs() <= before.max() / 2 + targets / 100).all()
     assert Counter(pieces.drop_duplicates("copy_id").doc_id) == Counter(mixed.doc_id)
 
 

@@ -6,7 +6,6 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
-import pytest
 
 from riskloom.llm import jaccard_join, queries, tally
 from riskloom.llm.jaccard_join import JaccardJoin, choose_prefixes, drop_near_duplicates
