@@ -14,7 +14,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm.corpus import stage
+from riskloom.llm.corpus import releasing_shuffles
 from riskloom.llm.jaccard_join import drop_near_duplicates
 from riskloom.llm.line_dedup import drop_repeated_lines
 from riskloom.llm.mixing import apply_mix, plan_mix
@@ -22,6 +22,7 @@ from riskloom.llm.packing import pack_documents
 from riskloom.llm.quality import fit_quality
 from riskloom.llm.queries import MIN_QUALITY, cycling_weights, default_tokenizer_file, training_labels
 from riskloom.sources.inputs import read_table
+from riskloom.sources.workspace import scratch_folder, transient_checkpoints
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +63,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents; each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES[:-1]:
-        docs = stage(apply_stage(spark, docs, sf_dir))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    for name, apply_stage in STAGES:
+        path = f"{scratch_folder(spark, name)}/result"
+        with transient_checkpoints():
+            result = apply_stage(spark, docs, sf_dir)
+            with releasing_shuffles(spark):
+                result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
+    return docs
 
 
 if __name__ == "__main__":
