@@ -1,8 +1,8 @@
 """Customer totals after each pending batch of the feed, with one look at the history for all of them.
 
-Payments are open if a pending batch brings other values for them, and settled otherwise. A customer's
-settled totals are simply their stored ones, unless they have held an open payment: no running
-total can give back a latest payment, so the rows of these holders are counted again. Every
+Payments are open if a pending batch brings other values for them, and settled otherwise. A
+customer's settled totals are simply their stored ones, unless they have held an open payment: no
+running total can give back a latest payment, so the rows of these holders are counted again. Every
 version of an open payment gets the batches ``since`` and ``until`` which it stands. A batch then
 only has to add the versions that stand to the settled totals.
 """
@@ -31,6 +31,22 @@ def _with_content(payments: DataFrame) -> DataFrame:
     return without_nan(payments).select(TRANSACTION, CUSTOMER, "since", content.alias("content"))
 
 
+def _without_repeats(arriving: DataFrame, history: DataFrame, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The deliveries of ids that change, and the customers who have held these ids, with each id's first ``batch``.
+
+    An id is unchanged if its only stored row is in the history and every delivery of it repeats that row.
+    """
+    offers = _with_content(arriving).groupBy(TRANSACTION).agg(
+        F.expr("min(since) AS batch"), F.expr("if(min(content) = max(content), min(content), NULL) AS offer")
+    )
+    stored = _with_content(history).union(applied.selectExpr(TRANSACTION, CUSTOMER, "since", "NULL AS content"))
+    held = Lookup(offers, [TRANSACTION]).join(stored).groupBy(TRANSACTION, CUSTOMER, "batch")
+    held = checkpoint(held.agg(F.expr("count(*) = 1 AND count_if(content = offer) = 1 AS repeated")))
+    verdicts = held.groupBy(TRANSACTION).agg(F.expr("count(*) = 1 AND every(repeated) AS unchanged"))
+    unchanged = Lookup(verdicts.where("unchanged").select(TRANSACTION), [TRANSACTION])
+    return unchanged.join(arriving, "left_anti"), unchanged.join(held, "left_anti")
+
+
 def _standing_versions(deliveries: DataFrame) -> DataFrame:
     """Each id's last delivery per batch ``since``, ``until`` the batch that brings a later one."""
     in_order = f"OVER (PARTITION BY {TRANSACTION} ORDER BY since)"
@@ -54,17 +70,7 @@ class Backlog:
         history, applied = (rows.withColumn("since", F.lit(_STORED)) for rows in (history, applied))
         numbered = (batch.withColumn("since", F.lit(number)) for number, batch in enumerate(pending))
         arriving = fresh_deliveries(reduce(DataFrame.union, numbered).select(*applied.columns), history)
-
-        # An id is unchanged if its one stored row is in the history and every delivery of it repeats that row.
-        offers = _with_content(arriving).groupBy(TRANSACTION)
-        offer = "if(min(content) = max(content), min(content), NULL) AS offer"
-        offers = offers.agg(F.expr("min(since) AS batch"), F.expr(offer))
-        stored = _with_content(history).union(applied.selectExpr(TRANSACTION, CUSTOMER, "since", "NULL AS content"))
-        matches = Lookup(offers, [TRANSACTION]).join(stored).groupBy(TRANSACTION, CUSTOMER, "batch")
-        matches = checkpoint(matches.agg(F.expr("count(*) = 1 AND count_if(content = offer) = 1 AS repeated")))
-        verdicts = matches.groupBy(TRANSACTION).agg(F.expr("count(*) = 1 AND every(repeated) AS unchanged"))
-        unchanged = Lookup(verdicts.where("unchanged").select(TRANSACTION), [TRANSACTION])
-        arriving, held = unchanged.join(arriving, "left_anti"), unchanged.join(matches, "left_anti")
+        arriving, held = _without_repeats(arriving, history, applied)
         holders = Lookup(held.select(CUSTOMER).distinct(), [CUSTOMER])
 
         replacements = held.select(TRANSACTION, "batch").union(applied.select(TRANSACTION, "since"))
