@@ -1,8 +1,11 @@
 """An exact Jaccard self-join on word shingles with adaptive multi-match prefixes (Wang, Li and Feng, 2012).
 
 Order all shingles from rare to common. Two sets that overlap in ``o`` shingles then share at least ``m``
-among the first ``size - o + m`` of each. A longer prefix costs more postings but, by asking for more
+among the first ``size - o + m`` of each. A longer prefix costs more to compare but, by asking for more
 matches, spares verifications; each document picks the ``m`` with the least estimated cost.
+
+The first of the ``m`` matches always lies in the shortest prefix, that for ``m = 1``. So only that part is
+indexed and proposes pairs, and the longer prefixes then count the matches of these pairs alone.
 """
 
 from __future__ import annotations
@@ -13,24 +16,24 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.times import computed_once
 from riskloom.llm.components import connected_components, with_component
 from riskloom.llm.corpus import stage, texts_of, whole_rows_of
 from riskloom.llm.skew import salted_join, with_group_totals
 from riskloom.llm.tally import Columns, shared_windows, take
-from riskloom.llm.words import bounds_of, lists
+from riskloom.llm.words import bounds_of, lists, members
 
 MAX_MATCHES = 8
-# Handling one posting costs about as much as comparing this many shingles.
-_SHINGLES_PER_POSTING = 16
-# Posting lists are joined in tiles of this many documents.
-TILE = 256
+# Posting lists are split into tiles of about this many documents.
+TILE = 64
 # Classes grow around leaders until no more than this many comparisons per posting are left.
 COMPARISONS_PER_POSTING = 2
 
-_PROFILES = "doc_id long, n_shingles long, matches int, prefix int, set_digest binary, shingles array<long>"
+_PROFILES = """doc_id long, n_shingles long, matches int, prefix int, set_digest binary,
+    shingles array<long>, holders array<int>"""
 
 
 class JaccardJoin:
@@ -42,7 +45,7 @@ class JaccardJoin:
     once, and no rows give no rows.
 
     Documents with equal sets are joined through one of them: ``members`` has every ``doc_id`` with its
-    ``n_shingles`` and that ``representative``, the smallest id.
+    ``n_shingles``, that ``representative``, the smallest id, and the number of these ``copies``.
     """
 
     def __init__(self, documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5):
@@ -52,10 +55,9 @@ class JaccardJoin:
         choose = partial(choose_prefixes, self._threshold)
         self._profiles = stage(shared_windows(texts_of(documents), shingle_words, choose, _PROFILES, as_sets=True))
         sets = self._profiles.select("doc_id", "n_shingles", "set_digest")
-        alone = sets.where("set_digest IS NULL").withColumn("representative", F.col("doc_id"))
-        alike = with_group_totals(
-            sets.where("set_digest IS NOT NULL"), "set_digest", "doc_id", representative=(F.min, "doc_id")
-        )
+        alone = sets.where("set_digest IS NULL").selectExpr("*", "doc_id AS representative", "1L AS copies")
+        totals = {"representative": (F.min, "doc_id"), "copies": (F.sum, F.lit(1))}
+        alike = with_group_totals(sets.where("set_digest IS NOT NULL"), "set_digest", "doc_id", **totals)
         self.members = stage(alone.unionByName(alike).drop("set_digest"))
 
     def classes(self) -> DataFrame:
@@ -65,18 +67,18 @@ class JaccardJoin:
         by pair. Documents first try the leaders of their posting lists, for as long as that pays. Then
         all candidates that still lie in different classes are verified, which makes the result exact.
         """
-        components = self.members.sparkSession.createDataFrame([], "node long, root long")
+        components = self.members.selectExpr("doc_id AS node", "doc_id AS root").limit(0)
         postings = _contested(self._postings(), leader_by=F.col("own_share"))
-        n_postings, comparisons = _work(postings)
+        n_postings, comparisons = self._work(postings)
         before = float("inf")
         while COMPARISONS_PER_POSTING * n_postings < comparisons < 0.75 * before:
-            to_leaders = _outsiders(postings).select("posting", F.col("leader").alias("partner"))
-            components = connected_components(components.union(self._links(to_leaders).select("doc_id", "other_id")))
-            regrouped = with_component(postings.select("shingle", "posting.*").drop("component_id"), components, "doc_id")
-            postings = _contested(regrouped, leader_by=F.xxhash64("doc_id", F.lit(comparisons)))
-            before, comparisons = comparisons, _work(postings)[1]
+            to_leaders = postings.where(self._probes()).select("posting", F.col("leader").alias("partner"))
+            components = connected_components(components.union(self._links(to_leaders).drop("similarity")))
+            regrouped = with_component(postings.select("shingle", "length", "posting.*"), components, "doc_id")
+            postings = _contested(regrouped, leader_by=F.hash("doc_id", F.lit(comparisons)))
+            before, comparisons = comparisons, self._work(postings)[1]
         if comparisons:
-            links = self._links(_across_classes(postings)).select("doc_id", "other_id")
+            links = self._links(self._across_classes(postings)).drop("similarity")
             components = connected_components(components.union(links))
         roots = components.withColumnRenamed("node", "representative")
         rooted = salted_join(self.members, roots, "representative", "doc_id", "left")
@@ -87,11 +89,11 @@ class JaccardJoin:
 
         These grow with the square of a group of near copies; ``classes`` does not.
         """
-        return self._links(_across_classes(_contested(self._postings(), leader_by=F.col("doc_id"))))
+        return self._links(self._across_classes(_contested(self._postings(), leader_by=F.col("doc_id"))))
 
     def link_counts(self) -> DataFrame:
         """Per document: ``doc_id`` and ``n_links``, the other documents linked directly, copies included."""
-        copies = self.members.groupBy("representative").agg(F.count("*").alias("copies"))
+        copies = self.members.where("doc_id = representative").select("representative", "copies")
         ends = stage(self.pairs().selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (own, representative)"))
         near = salted_join(ends, copies, "representative", "own").selectExpr("own AS representative", "copies")
         links = near.union(copies.withColumn("copies", F.col("copies") - 1))
@@ -99,16 +101,20 @@ class JaccardJoin:
         return salted_join(self.members, counts, "representative", "doc_id").select("doc_id", "n_links")
 
     def _postings(self) -> DataFrame:
-        """A row per shingle of each representative's prefix; ``remaining`` counts it and all that follow it."""
-        representatives = self.members.where("doc_id = representative")
-        prefixes = self._profiles.where("prefix > 0").selectExpr(
-            "doc_id", "n_shingles", "matches", "size(shingles) AS shared", "slice(shingles, 1, prefix) AS prefix"
-        )
+        """A row per indexed shingle of each representative, unless only its own copies hold that shingle.
+
+        ``remaining`` counts the shingle and all that follow it, and ``length`` bounds its posting list.
+        """
+        representatives = self.members.where("doc_id = representative").select("doc_id", "copies")
+        indexed = "transform(holders, (length, i) -> struct(shingles[i] AS shingle, length)) AS indexed"
         return (
-            prefixes.join(representatives, "doc_id", "left_semi")
-            .select("doc_id", "n_shingles", "matches", "shared", F.posexplode("prefix").alias("place", "shingle"))
+            self._profiles.where("prefix > 0")
+            .selectExpr("doc_id", "n_shingles", "size(shingles) AS shared", indexed)
+            .join(representatives, "doc_id")
+            .selectExpr("doc_id", "n_shingles", "shared", "copies", "posexplode(indexed) AS (place, entry)")
+            .where("entry.length > copies")
             .selectExpr(
-                *("shingle", "doc_id", "doc_id AS component_id", "n_shingles", "matches"),
+                *("entry.*", "doc_id", "doc_id AS component_id", "n_shingles"),
                 "shared - place AS remaining",
                 "float(1 - shared / n_shingles) AS own_share",
             )
@@ -119,30 +125,60 @@ class JaccardJoin:
         part, whole = self._threshold.numerator, self._threshold.numerator + self._threshold.denominator
         return F.call_function("div", part * sizes + whole - 1, F.lit(whole))
 
+    def _probes(self) -> Column:
+        """Whether a posting lies outside its leader's class, and early enough to be a first match with anyone."""
+        early = F.col("posting.remaining") >= self._overlap_needed(F.col("posting.n_shingles") + F.col("smallest"))
+        return F.expr("posting.component_id != leader.component_id") & early
+
+    def _work(self, postings: DataFrame) -> tuple[int, float]:
+        """The number of postings, and of comparisons that ``_across_classes`` would make."""
+        met = F.when(self._probes(), F.col("length").cast("double"))
+        n_postings, comparisons = postings.select(F.count("*"), F.sum(met)).first()
+        return n_postings, comparisons or 0.0
+
+    def _across_classes(self, postings: DataFrame) -> DataFrame:
+        """The meetings of two classes in a posting list. One of the two always lies outside the leader's class."""
+        every_tile = F.explode(F.sequence(F.lit(0), F.ceil(F.col("length") / TILE) - 1))
+        probes = postings.where(self._probes()).select("shingle", "posting", every_tile.alias("tile"))
+        inside = F.expr("posting.component_id = leader.component_id AS inside")
+        tiled = postings.select("shingle", _tile().alias("tile"), F.col("posting").alias("partner"), inside)
+        return probes.join(tiled, ["shingle", "tile"]).where(
+            "inside OR (posting.component_id != partner.component_id AND posting.doc_id < partner.doc_id)"
+        )
+
     def _links(self, meetings: DataFrame) -> DataFrame:
-        """Verify the pairs of a ``posting`` and a ``partner`` that meet often enough early in both sets."""
+        """Of the meetings of a ``posting`` and a ``partner``: the pairs with enough matches whose sets are similar."""
         sizes = F.col("posting.n_shingles") + F.col("partner.n_shingles")
-        needed, matches = self._overlap_needed(sizes), F.least("posting.matches", "partner.matches")
-        candidates = stage(
-            meetings.where(F.least("posting.n_shingles", "partner.n_shingles") >= needed)
-            .where(F.least("posting.remaining", "partner.remaining") > needed - matches)
-            .groupBy(
+        proposed = stage(
+            meetings.where(F.least("posting.remaining", "partner.remaining") >= self._overlap_needed(sizes))
+            .select(
                 F.least("posting.doc_id", "partner.doc_id").alias("doc_id"),
                 F.greatest("posting.doc_id", "partner.doc_id").alias("other_id"),
+                sizes.alias("sizes"),
+                self._overlap_needed(sizes).alias("needed"),
             )
-            .agg(F.max(sizes).alias("sizes"), (F.count("*") >= F.max(matches)).alias("enough"))
-            .where("enough")
+            .distinct()
+        )
+        prefix = "struct(matches, size(shingles) AS shared, slice(shingles, 1, prefix) AS prefix)"
+        prefixes = self._with_both(proposed, prefix)
+        ours, theirs = (f"slice({side}.prefix, 1, int({side}.shared - needed + matches))" for side in ("one", "other"))
+        candidates = stage(
+            prefixes.withColumn("matches", F.least("one.matches", "other.matches"))
+            .where(f"size(array_intersect({ours}, {theirs})) >= matches")
+            .select(*proposed.columns)
         )
         # Shingles that no other document has count in the sizes, but cannot be in an intersection.
-        sets = self._profiles.where("prefix > 0")
-        halves = [
-            salted_join(candidates, sets.selectExpr(f"doc_id AS {end}", f"shingles AS of_{end}"), end, other)
-            for end, other in (("doc_id", "other_id"), ("other_id", "doc_id"))
-        ]
-        overlap = F.explode(F.array(F.size(F.array_intersect("of_doc_id", "of_other_id")))).alias("overlap")
-        compared = halves[0].join(halves[1], ["doc_id", "other_id", "sizes"]).select("doc_id", "other_id", "sizes", overlap)
-        linked = compared.where(F.col("overlap") >= self._overlap_needed(F.col("sizes")))
-        return linked.selectExpr("doc_id", "other_id", "overlap / (sizes - overlap) AS similarity")
+        overlap = computed_once(F.size(F.array_intersect("one", "other")))
+        verified = self._with_both(candidates, "shingles").withColumn("overlap", overlap).where("overlap >= needed")
+        return verified.selectExpr("doc_id", "other_id", "overlap / (sizes - overlap) AS similarity")
+
+    def _with_both(self, pairs: DataFrame, value: str) -> DataFrame:
+        """The pairs with a ``value`` of the profile of ``one`` and of the ``other`` document, in either order."""
+        ends = pairs.selectExpr("*", "stack(2, doc_id, other_id, other_id, doc_id) AS (own_id, partner_id)")
+        values = self._profiles.where("prefix > 0").selectExpr("doc_id AS own_id", f"{value} AS value")
+        fetched = salted_join(ends, values, "own_id", "partner_id")
+        both = fetched.groupBy(*pairs.columns).agg(F.collect_list("value").alias("both"))
+        return both.select(*pairs.columns, F.col("both")[0].alias("one"), F.col("both")[1].alias("other"))
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
@@ -152,11 +188,12 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, shingle_
 
 
 def choose_prefixes(threshold: Fraction, documents: Columns, shared: Columns) -> pa.Table:
-    """Each document's shared shingles from rare to common, and how many of them are its prefix.
+    """Each document's shared shingles from rare to common, its prefix, and the ``holders`` of the indexed ones.
 
-    A prefix for ``m`` matches meets ``P`` postings of other documents, so it has at most ``P / m``
-    candidates. Its cost is ``P`` plus the verification of these. A document that shares too few
-    shingles to reach the threshold with anyone gets no prefix.
+    If other documents hold the shingles of the prefix for ``m`` matches ``P(m)`` times, then at most
+    ``P(1)`` pairs are proposed, which each cost a comparison of prefixes, and at most ``P(m) / m`` of
+    them pass and cost a comparison of whole sets. A document that shares too few shingles to reach the
+    threshold with anyone gets no prefix.
     """
     shared = take(shared, np.lexsort((shared["hash"], shared["n_documents"], shared["doc_id"])))
     sizes = documents["n_windows"].astype(np.int64)
@@ -169,9 +206,11 @@ def choose_prefixes(threshold: Fraction, documents: Columns, shared: Columns) ->
     lengths = np.clip((n_shared - least_overlap)[:, None] + matches, 0, n_shared[:, None])
     others = bounds_of(shared["n_documents"] - 1)
     postings = others[starts[:, None] + lengths] - others[starts, None]
-    costs = postings * (1 + sizes[:, None] / (_SHINGLES_PER_POSTING * matches))
+    costs = postings[:, :1] * lengths + np.minimum(postings[:, :1], postings / matches) * sizes[:, None]
     best = np.where(matches <= least_overlap[:, None], costs, np.inf).argmin(axis=1)
 
+    n_indexed = lengths[:, 0] * can_link
+    document, place = members(n_indexed)
     digests = [
         blake2b(shared["hash"][start:end], digest_size=16).digest() if 0 < size == end - start else None
         for start, end, size in zip(starts, bounds[1:], sizes)
@@ -184,45 +223,29 @@ def choose_prefixes(threshold: Fraction, documents: Columns, shared: Columns) ->
             "prefix": (lengths[np.arange(len(best)), best] * can_link).astype(np.int32),
             "set_digest": pa.array(digests, pa.binary()),
             "shingles": lists(bounds_of(n_shared * can_link), shared["hash"][np.repeat(can_link, n_shared)]),
+            "holders": lists(bounds_of(n_indexed), shared["n_documents"][starts[document] + place]),
         }
     )
 
 
-def _contested(postings: DataFrame, leader_by: Column) -> DataFrame:
-    """The postings of shingles that span several classes, each with its list's ``length`` and ``leader``."""
-    posting = F.struct(leader_by.alias("rank"), "doc_id", "component_id", "n_shingles", "matches", "remaining")
-    totals = with_group_totals(
-        postings.select("shingle", posting.alias("posting")),
-        "shingle",
-        "posting.doc_id",
-        leader=(F.min, "posting"),
-        length=(F.sum, F.lit(1)),
-        lowest=(F.min, "posting.component_id"),
-        highest=(F.max, "posting.component_id"),
-    )
-    return stage(totals.where("lowest < highest").drop("lowest", "highest"))
-
-
-def _outsiders(postings: DataFrame) -> DataFrame:
-    return postings.where("posting.component_id != leader.component_id")
+def _tile() -> Column:
+    return F.pmod(F.xxhash64("posting.doc_id"), F.ceil(F.col("length") / TILE))
 
 
-def _work(postings: DataFrame) -> tuple[int, float]:
-    """The number of postings, and of comparisons that ``_across_classes`` would make."""
-    comparisons = "coalesce(sum(double(length)) FILTER (WHERE posting.component_id != leader.component_id), 0)"
-    return tuple(postings.selectExpr("count(*)", comparisons).first())
-
-
-def _across_classes(postings: DataFrame) -> DataFrame:
-    """Each meeting of two classes in a posting list, once. One of the two lies outside the leader's class."""
-    tiles = F.ceil(F.col("length") / TILE)
-    probes = _outsiders(postings).select("shingle", "posting", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
-    tiled = postings.select(
-        "shingle",
-        F.pmod(F.xxhash64("posting.doc_id"), tiles).alias("tile"),
-        F.col("posting").alias("partner"),
-        F.expr("posting.component_id = leader.component_id AS inside"),
-    )
-    return probes.join(tiled, ["shingle", "tile"]).where(
-        "inside OR (posting.component_id != partner.component_id AND posting.doc_id < partner.doc_id)"
-    )
+def _contested(postings: DataFrame, leader_by: Column) -> DataFrame:
+    """The postings of lists that span several classes, with the ``length``, ``leader`` and ``smallest`` set."""
+    posting = F.struct(leader_by.alias("rank"), "doc_id", "component_id", "n_shingles", "remaining")
+    rows = postings.select("shingle", "length", posting.alias("posting"))
+    totals = {
+        "leader": (F.min, "posting"),
+        "length": (F.sum, F.lit(1)),
+        "smallest": (F.min, "posting.n_shingles"),
+        "lowest": (F.min, "posting.component_id"),
+        "highest": (F.max, "posting.component_id"),
+    }
+    whole = Window.partitionBy("shingle")
+    windowed = {name: total(of).over(whole) for name, (total, of) in totals.items()}
+    short = rows.where(F.col("length") <= TILE).withColumns(windowed)
+    tiled = rows.where(F.col("length") > TILE).select("shingle", "posting", _tile().alias("tile"))
+    long = with_group_totals(tiled, "shingle", "tile", **totals).drop("tile")
+    return stage(short.unionByName(long).where("lowest < highest").drop("lowest", "highest"))
