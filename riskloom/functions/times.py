@@ -69,11 +69,6 @@ def utc_clock(text: Column) -> Column:
     return wall_clock(text) - F.coalesce(offset, F.expr("INTERVAL '0:00' HOUR TO MINUTE"))
 
 
-def computed_once(parsed: Column) -> Column:
-    """The same value, for a column that is filtered on: a pushed-down filter would parse it again."""
-    return F.explode(F.array(parsed))
-
-
 def days_between(start: Column, end: Column) -> Column:
     """Elapsed 24-hour days, rounded down: one hour gives 0 and minus one hour gives -1."""
     seconds = F.floor((end - start).cast("decimal(18,6)")).cast("bigint")

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import nan_as_null
-from riskloom.functions.times import computed_once, utc_clock, wall_clock
+from riskloom.functions.columns import computed_once
+from riskloom.functions.times import utc_clock, wall_clock
 from riskloom.schema import AMOUNT, TIME, VALUE, require_columns
 
 # Integer columns that name a category rather than a quantity.

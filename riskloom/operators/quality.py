@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import nan_as_null
-from riskloom.functions.times import computed_once, moment, wall_clock
+from riskloom.functions.columns import computed_once
+from riskloom.functions.times import moment, wall_clock
 from riskloom.operators.joins import Lookup
 from riskloom.operators.reshape import listing, small_table
 from riskloom.schema import (

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from riskloom.concurrency import concurrently
 from riskloom.functions import csv_fields
-from riskloom.functions.times import computed_once, in_any_layout
+from riskloom.functions.columns import computed_once
+from riskloom.functions.times import in_any_layout
 from riskloom.operators.joins import Lookup
 from riskloom.schema import CUSTOMER, TIME, TRANSACTION, TRANSACTION_TYPES, VALUE, InputError
 from riskloom.sources.files import Folder
