@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import computed_once
 from riskloom.llm.corpus import BLANKS, ascii_lower, stage, texts_of, whole_rows_of, with_text
 
 # The commonest hashes are cut into slices. Any other holds at most one in this many of all lines.
@@ -42,8 +43,7 @@ def line_keep_bitmaps(
     """
     texts = texts_of(documents)
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    # Trimming in a generator's input keeps the filter below from trimming each line a second time.
-    keys = lines.select("doc_id", "position", F.explode(F.array(F.btrim("line", F.lit(BLANKS)))).alias("key"))
+    keys = lines.select("doc_id", "position", computed_once(F.btrim("line", F.lit(BLANKS))).alias("key"))
     hashes = keys.where(F.length("key") >= min_length).select(
         F.unhex(F.md5(ascii_lower(F.col("key")))).alias("hash"), "doc_id", "position"
     )
