@@ -15,6 +15,9 @@ from riskloom.sources.workspace import columnar_checkpoint
 BLANKS = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Up to this many rows of a few numbers are sent to the texts; beyond, the texts are shuffled to meet them.
+MAX_BROADCAST_VERDICTS = 2_000_000
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FEWEST_ROWS_PER_TASK = 250
 _SMALL_ROWS_PER_CORE = 2000
@@ -66,6 +69,17 @@ def whole_rows_of(documents: DataFrame) -> DataFrame:
     return one_per_id(documents.select(F.col("doc_id").cast("long"), "text", F.struct("*").alias("row")))
 
 
+def join_verdicts(documents: DataFrame, verdicts: DataFrame, how: str = "inner") -> DataFrame:
+    """``doc_id`` and ``row`` of the documents, joined with a table of a few numbers per ``doc_id``.
+
+    Verdicts are tiny beside the texts, so they are counted and, if they are few enough, broadcast.
+    """
+    verdicts = stage(verdicts)
+    if verdicts.count() <= MAX_BROADCAST_VERDICTS:
+        verdicts = F.broadcast(verdicts)
+    return whole_rows_of(documents).drop("text").join(verdicts, "doc_id", how)
+
+
 def with_text(whole_rows: DataFrame, text: Column) -> DataFrame:
     """The input columns again, with a new ``text`` and, if the input has one, a matching ``n_chars``."""
     documents = whole_rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")

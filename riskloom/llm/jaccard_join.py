@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import computed_once
 from riskloom.llm.components import connected_components, with_component
-from riskloom.llm.corpus import stage, texts_of, whole_rows_of
+from riskloom.llm.corpus import join_verdicts, stage, texts_of
 from riskloom.llm.skew import salted_join, with_group_totals
 from riskloom.llm.tally import Columns, shared_windows, take
 from riskloom.llm.words import bounds_of, lists, members
@@ -183,8 +183,8 @@ class JaccardJoin:
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
     """The document with the smallest id of each class of ``JaccardJoin``, with all its columns."""
-    first = stage(JaccardJoin(documents, threshold, shingle_words).classes().where("doc_id = component_id"))
-    return whole_rows_of(documents).join(first, "doc_id", "left_semi").select("row.*")
+    later = JaccardJoin(documents, threshold, shingle_words).classes().where("doc_id != component_id")
+    return join_verdicts(documents, later.select("doc_id"), "left_anti").select("row.*")
 
 
 def choose_prefixes(threshold: Fraction, documents: Columns, shared: Columns) -> pa.Table:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import BLANKS, one_per_id, stage, whole_rows_of, with_text, word_count
+from riskloom.llm.corpus import BLANKS, join_verdicts, one_per_id, stage, with_text, word_count
 
 # The mix is planned from one row per source; a column with more values than this names no sources.
 MAX_SOURCES = 1_000_000
@@ -156,8 +156,7 @@ def apply_mix(documents: DataFrame, plan: DataFrame, cut: bool = False) -> DataF
         rounded_up = (middle <= F.sum("rest").over(source)).cast("long")
         rounded = counts.where("rest > 0").withColumn("copies", F.col("copies") + rounded_up)
         counts = counts.where("rest = 0").unionByName(rounded.withColumn("rest", F.lit(0)))
-    counts = stage(counts.where("copies + rest > 0").select("doc_id", "copies", "rest"))
-    copies = whole_rows_of(documents).drop("text").join(counts, "doc_id")
+    copies = join_verdicts(documents, counts.where("copies + rest > 0").select("doc_id", "copies", "rest"))
     copies = copies.withColumn("copy", F.expr("explode(sequence(1L, copies + if(rest > 0, 1, 0)))"))
     spaced_words = F.split(F.btrim("row.text", F.lit(BLANKS)), r"(?<=\S)(?=\s)")
     first_words = F.array_join(F.slice(spaced_words, 1, F.col("rest").cast("int")), "")

@@ -11,10 +11,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
+from riskloom.llm.corpus import join_verdicts
 from riskloom.llm.skew import salted_join, with_group_totals
 from riskloom.llm.words import Words, slices
-from tests.llm.support import words_of
-from tests.support import assert_same_rows, session_settings, tuples
+from tests.llm.support import corpus, words_of
+from tests.support import assert_same_rows, session_settings, shuffled_columns, tuples
 
 _TEXTS = st.lists(st.sampled_from([*"ab\x00é字 \t\n\v\x1c\xa0", "abcdefgh", " a b "]), max_size=20).map("".join)
 
@@ -61,3 +62,11 @@ def test_a_key_with_a_third_of_the_rows_stays_spread(spark, as_if_large, how):
             found = salted_join(rows, rows.groupBy("key").agg(F.sum("id").alias("total")), "key", "id")
         assert_same_rows(found, expected)
         assert max(size for _, size in found.groupBy(F.spark_partition_id()).count().collect()) < 0.12 * 30_000
+
+
+@pytest.mark.parametrize("most, texts_move", [(2, False), (1, True)])
+def test_texts_are_shuffled_only_for_too_many_verdicts(spark, as_if_large, monkeypatch, most, texts_move):
+    monkeypatch.setattr("riskloom.llm.corpus.MAX_BROADCAST_VERDICTS", most)
+    kept = join_verdicts(corpus(spark, ["a", "b", "c"]), spark.range(2).toDF("doc_id"), "left_anti")
+    assert bool(shuffled_columns(kept)) == texts_move
+    assert tuples(kept, "doc_id", "row.text") == [(2, "c")]
