@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.numbers import nan_as_null
 from riskloom.functions.times import start_of_hour, wall_clock
@@ -73,6 +73,10 @@ class AmountOutliers(StreamJob):
     moves them. A null category, or one without history, uses those of all amounts.
     """
 
+    _category_fences: Lookup
+    # One row, or none if the history has no amounts.
+    _overall_fences: list[Row]
+
     @property
     def table(self) -> Table:
         return Table(self.spark, f"{self.output}/alerts")
@@ -92,6 +96,13 @@ class AmountOutliers(StreamJob):
         category = "if(scope = 'all', NULL, substr(scope, 2)) AS ProductCategory"
         self.fences.replace(fences.selectExpr(category, *_FENCES))
 
+    def start(self, **trigger) -> StreamingQuery:
+        # Prepared before the first batch, because a batch frees the checkpoints that it makes.
+        fences = self.fences.read()
+        self._category_fences = Lookup(fences, ["ProductCategory"])
+        self._overall_fences = fences.where("ProductCategory IS NULL").select(*_FENCES).collect()
+        return super().start(**trigger)
+
     def stream(self) -> DataFrame:
         measured = self.read_rows(FEED_TYPES).where(f"{AMOUNT} IS NOT NULL AND NOT isnan({AMOUNT})")
         return measured.select("delivery_id", TRANSACTION, CUSTOMER, AMOUNT, "ProductCategory")
@@ -102,12 +113,3 @@ class AmountOutliers(StreamJob):
             fenced = fenced.fillna(overall.asDict())
         alerts = fenced.where(f"{AMOUNT} < lower_fence OR {AMOUNT} > upper_fence")
         self.table.append(alerts.drop("ProductCategory"), batch)
-
-    @cached_property
-    def _category_fences(self) -> Lookup:
-        return Lookup(self.fences.read(), ["ProductCategory"])
-
-    @cached_property
-    def _overall_fences(self) -> list[Row]:
-        """One row, or none if the history has no amounts."""
-        return self.fences.read().where("ProductCategory IS NULL").select(*_FENCES).collect()
