@@ -38,7 +38,7 @@ def density_curve(
         F.expr("max(value) - min(value) AS span"),
         F.expr("stddev_samp(value) * pow(count(*), -0.2D) AS bandwidth"),
     )
-    shapes = Lookup(shapes.where("span > 0"), ["group"], single_row=not by)
+    shapes = Lookup(shapes.where("span > 0"), ["group"], few_rows=not by)
     if exact:
         masses = shapes.join(values.groupBy("group", "value").agg(F.expr("count(*) AS mass")))
     else:

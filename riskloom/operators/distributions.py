@@ -26,6 +26,7 @@ BOX_COLUMNS = (
     "high_outliers",
 )
 HISTOGRAM_BINS = 50
+_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def present_values(rows: DataFrame, column: str, by: str | None = None) -> DataFrame:
@@ -66,7 +67,7 @@ class Distribution:
         counts = self._counts.rows.selectExpr("`group`", "value", "n AS copies")
         carried = [name for name in statistics.columns if name not in ("group", "n")]
         box = (
-            Lookup(statistics, ["group"], single_row=not self._by)
+            Lookup(statistics, ["group"], few_rows=not self._by)
             .join(counts)
             .groupBy(["group"] if self._by else [])
             .agg(
@@ -81,17 +82,16 @@ class Distribution:
         return self._named(box)
 
     def _statistics(self, keys: Sequence[str]) -> DataFrame:
-        running = self._counts.running_totals("n", "mass").selectExpr("*", "value - mass_total / n_total AS centred")
-        moments = running.groupBy(*keys).agg(
+        running = self._counts.around_quantiles(list(_QUARTILES.values()), "n", "mass", one_group=not self._by)
+        centred = running.selectExpr("*", "value - mass_total / n_total AS centred")
+        moments = centred.groupBy(*keys).agg(
             F.expr("coalesce(sum(n), 0) AS n"),
             F.expr("max(mass_total / n_total) AS mean"),
             F.expr("sum(n * centred * centred) AS squares"),
             F.expr("sum(n * centred * centred * centred) AS cubes"),
             F.expr("min(value) AS minimum"),
             F.expr("max(value) AS maximum"),
-            _quantile(0.25).alias("q1"),
-            _quantile(0.5).alias("median"),
-            _quantile(0.75).alias("q3"),
+            *(_quantile(share).alias(name) for name, share in _QUARTILES.items()),
         )
         return moments.selectExpr(
             "*",

@@ -44,13 +44,13 @@ class Lookup:
     which adaptive skew handling alone does not ensure. The split reads the rows three times, so
     pass stored or checkpointed rows.
 
-    ``limit`` replaces the session's limit in bytes. A table known to have a ``single_row`` at most is
-    fetched at once instead of being stored and measured.
+    ``limit`` replaces the session's limit in bytes. A table known to have ``few_rows``, however large
+    the data, is fetched at once instead of being stored and measured.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str], limit: int | None = None, single_row: bool = False):
-        self.table = table.sparkSession.createDataFrame(table.toArrow()) if single_row else checkpoint(table)
-        self.is_broadcast = single_row or fits_broadcast(self.table, limit)
+    def __init__(self, table: DataFrame, on: Sequence[str], limit: int | None = None, few_rows: bool = False):
+        self.table = table.sparkSession.createDataFrame(table.toArrow()) if few_rows else checkpoint(table)
+        self.is_broadcast = few_rows or fits_broadcast(self.table, limit)
         self._on = list(on)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:

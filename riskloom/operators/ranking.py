@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.joins import Lookup
 from riskloom.sources.workspace import checkpoint
 
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 class Ordered:
     """Rows cut into consecutive, evenly filled ranges of ``(keys, order)``.
@@ -20,27 +23,43 @@ class Ordered:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
-        self._order = list(order)
+        self._group = "PARTITION BY " + ", ".join(f"`{key}`" for key in keys)
+        self._order = ", ".join(f"`{name}`" for name in order)
         # Range bounds come from a sample; the checkpoint makes every later pass see the same ones.
         self.rows = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
 
     def running_totals(self, *weights: str) -> DataFrame:
         """The rows with ``<weight>_before``, over the group's earlier rows, and ``<weight>_total``."""
-        group = "PARTITION BY " + ", ".join(f"`{key}`" for key in self.keys)
-        order = ", ".join(f"`{name}`" for name in self._order)
-        earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        offsets = (
-            self.rows.groupBy(*self.keys, "_range")
-            .agg(*(F.expr(f"sum({w}) AS {w}") for w in weights))
-            .selectExpr(
-                *(f"`{key}`" for key in self.keys),
-                "_range",
-                *(f"coalesce(sum({w}) OVER ({group} ORDER BY _range {earlier}), 0) AS {w}_offset" for w in weights),
-                *(f"sum({w}) OVER ({group}) AS {w}_total" for w in weights),
-            )
+        return self._accumulated(self.rows.join(self._offsets(weights), [*self.keys, "_range"]), weights)
+
+    def around_quantiles(self, shares: Sequence[float], count: str, *others: str, one_group: bool = False) -> DataFrame:
+        """Like ``running_totals``, with ``<weight>_before`` null outside the ranges that hold the quantiles.
+
+        A quantile lies at position ``share * (total - 1)`` by the weight ``count``. Only these few ranges
+        are shuffled and sorted. With ``one_group``, the offsets are known to be a row per partition at most.
+        """
+        weights = (count, *others)
+        positions = (f"{share!r}D * ({count}_total - 1)" for share in shares)
+        holds = (f"({count}_offset <= ceil({at}) AND floor({at}) < {count}_offset + {count}_sum)" for at in positions)
+        ranges = self._offsets(weights).withColumn("_wanted", F.expr(" OR ".join(holds)))
+        rows = Lookup(ranges, [*self.keys, "_range"], few_rows=one_group).join(self.rows)
+        near = self._accumulated(rows.where("_wanted"), weights)
+        every_row = near.unionByName(rows.where("NOT _wanted"), allowMissingColumns=True)
+        return every_row.select(*(f"`{name}`" for name in near.columns))
+
+    def _offsets(self, weights: Sequence[str]) -> DataFrame:
+        """Per group and range: each weight's ``_sum`` there, its ``_offset`` from earlier ranges and its ``_total``."""
+        earlier_ranges = f"{self._group} ORDER BY _range {_EARLIER}"
+        sums = self.rows.groupBy(*self.keys, "_range").agg(*(F.expr(f"sum({w}) AS {w}_sum") for w in weights))
+        return sums.selectExpr(
+            "*",
+            *(f"coalesce(sum({w}_sum) OVER ({earlier_ranges}), 0) AS {w}_offset" for w in weights),
+            *(f"sum({w}_sum) OVER ({self._group}) AS {w}_total" for w in weights),
         )
-        within_range = f"{group}, _range ORDER BY {order} {earlier}"
-        return self.rows.join(offsets, [*self.keys, "_range"]).selectExpr(
+
+    def _accumulated(self, with_offsets: DataFrame, weights: Sequence[str]) -> DataFrame:
+        within_range = f"{self._group}, _range ORDER BY {self._order} {_EARLIER}"
+        return with_offsets.selectExpr(
             *(f"`{name}`" for name in self.rows.columns if name != "_range"),
             *(f"{w}_offset + coalesce(sum({w}) OVER ({within_range}), 0) AS {w}_before" for w in weights),
             *(f"{w}_total" for w in weights),

@@ -85,3 +85,14 @@ def test_running_totals_equal_a_window_without_gathering_a_group(skewed, as_if_l
     ordered = Ordered(rows, ["key"], ["id"])
     assert_same_rows(ordered.running_totals("n"), expected.withColumn("n_total", F.sum("n").over(group)))
     assert largest_share(ordered.rows) < 0.35
+
+
+@pytest.mark.parametrize("one_group", [True, False])
+def test_only_the_ranges_that_hold_a_quantile_are_accumulated(spark, as_if_large, one_group):
+    rows = spark.range(10_000).selectExpr("0 AS key", "id", "1 AS n")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        running = Ordered(rows, ["key"], ["id"]).around_quantiles([0.0, 0.5], "n", one_group=one_group).collect()
+    assert sorted((row.id, row.n_total) for row in running) == [(number, 10_000) for number in range(10_000)]
+    placed = {row.id: row.n_before for row in running if row.n_before is not None}
+    assert all(number == before for number, before in placed.items())
+    assert {0, 4999, 5000} <= placed.keys() and len(placed) < 2500
