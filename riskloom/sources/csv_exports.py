@@ -105,13 +105,8 @@ class CsvExports:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, export_format: ExportFormat = ExportFormat()) -> CsvExports:
-        """One file, or all files in and below a folder.
-
-        Spark cannot read a file whose name starts with an underscore. Such CSV files are listed in ``skipped``.
-        """
-        skipped = Folder(spark, path).find("_*.[cC][sS][vV]*")
-        if skipped:
-            log.warning("%d export(s) cannot be read until they are renamed, such as %s", len(skipped), skipped[0])
+        """One file, or all files in and below a folder; its ``unreadable_exports`` are listed in ``skipped``."""
+        skipped = unreadable_exports(spark, path)
         return cls(spark.read.text(path, lineSep=LINE_BREAK, recursiveFileLookup=True), export_format, skipped)
 
     def files(self) -> DataFrame:
@@ -199,6 +194,14 @@ class CsvExports:
         return found
 
 
+def unreadable_exports(spark: SparkSession, path: str) -> list[str]:
+    """The CSV files below a folder that Spark passes over, since their name starts with an underscore; warns of any."""
+    skipped = Folder(spark, path).find("_*.[cC][sS][vV]*")
+    if skipped:
+        log.warning("%d export(s) cannot be read until they are renamed, such as %s", len(skipped), skipped[0])
+    return skipped
+
+
 def _free_name(name: str, taken: Iterable[str]) -> str:
     """The name, numbered if need be: a table cannot hold two columns that differ only in case."""
     name, lowered = name or "unnamed", {other.lower() for other in taken}

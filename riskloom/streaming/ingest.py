@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.concurrency import concurrently
 from riskloom.operators.cleaning import add_time_features
 from riskloom.schema import AMOUNT, TIME
-from riskloom.sources.csv_exports import LINE_BREAK, CsvExports
+from riskloom.sources.csv_exports import LINE_BREAK, CsvExports, unreadable_exports
 from riskloom.sources.tables import Table
 from riskloom.streaming.base import StreamJob
 
@@ -22,7 +23,7 @@ def ledger_totals(entries: DataFrame, by: Column | str) -> DataFrame:
 
 class CsvIngest(StreamJob):
     """Appends each new file's records to ``transactions``, its malformed lines to ``quarantine``
-    and one row to ``ledger``. Files must land whole.
+    and one row to ``ledger``. Files must land whole. Every start warns of exports that Spark cannot read.
     """
 
     @property
@@ -37,6 +38,10 @@ class CsvIngest(StreamJob):
     def quarantine(self) -> Table:
         return Table(self.spark, f"{self.output}/quarantine")
 
+    def start(self, **trigger) -> StreamingQuery:
+        unreadable_exports(self.spark, self.inbox)
+        return super().start(**trigger)
+
     def stream(self) -> DataFrame:
         return self.reader().text(self.inbox, lineSep=LINE_BREAK).select("value", "_metadata")
 

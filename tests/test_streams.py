@@ -169,3 +169,14 @@ def test_a_running_ingest_picks_up_new_exports(spark, inbox, output, tmp_path):
     assert tuples(job.result().drop("file")) == [(1, 1, 1, 0, 5)]
     assert tuples(job.transactions.read(), "Amount", "TransactionHour", "TransactionDay") == [(-5, 3, 2)]
     assert tuples(job.quarantine.read(), "reason") == [("broken_quoting",)]
+
+
+def test_csv_ingest_warns_of_an_export_that_spark_cannot_read(spark, tmp_path, output, caplog):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name in ("seen.csv", "_unseen.csv"):
+        (inbox / name).write_text("TransactionId,CustomerId,Amount\n1,1,5\n")
+    job = CsvIngest(spark, str(inbox), output)
+    job.catch_up()
+    assert job.transactions.read().count() == 1
+    assert "_unseen.csv" in caplog.text
