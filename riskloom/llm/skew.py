@@ -28,7 +28,8 @@ def with_group_totals(
     salted = _salted(rows, spread_by)
     cells = salted.groupBy(key, "_salt").agg(*(total(of).alias(name) for name, (total, of) in totals.items()))
     merged = cells.withColumns({name: total(name).over(Window.partitionBy(key)) for name, (total, _) in totals.items()})
-    return salted.join(merged, [key, "_salt"]).drop("_salt")
+    # Broadcast totals would leave a hot key's rows bunched as they lie in the input, instead of dealt to their cells.
+    return salted.join(merged.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

@@ -64,6 +64,14 @@ def test_a_key_with_a_third_of_the_rows_stays_spread(spark, as_if_large, how):
         assert max(size for _, size in found.groupBy(F.spark_partition_id()).count().collect()) < 0.12 * 30_000
 
 
+def test_a_key_that_lies_bunched_in_the_input_is_dealt_out_although_its_totals_are_tiny(spark):
+    rows = spark.range(0, 10_000, 1, 2).selectExpr("id DIV 9000 AS key", "id")
+    apart = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, apart):
+        found = with_group_totals(rows, "key", "id", total=(F.sum, "id"))
+        assert max(size for _, size in found.groupBy(F.spark_partition_id()).count().collect()) < 2500
+
+
 @pytest.mark.parametrize("most, texts_move", [(2, False), (1, True)])
 def test_texts_are_shuffled_only_for_too_many_verdicts(spark, as_if_large, monkeypatch, most, texts_move):
     monkeypatch.setattr("riskloom.llm.corpus.MAX_BROADCAST_VERDICTS", most)
