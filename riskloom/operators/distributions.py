@@ -83,10 +83,10 @@ class Distribution:
 
     def _statistics(self, keys: Sequence[str]) -> DataFrame:
         running = self._counts.around_quantiles(list(_QUARTILES.values()), "n", "mass", one_group=not self._by)
-        centred = running.selectExpr("*", "value - mass_total / n_total AS centred")
+        centred = running.selectExpr("*", "value - try_divide(mass_total, n_total) AS centred")
         moments = centred.groupBy(*keys).agg(
             F.expr("coalesce(sum(n), 0) AS n"),
-            F.expr("max(mass_total / n_total) AS mean"),
+            F.expr("max(try_divide(mass_total, n_total)) AS mean"),
             F.expr("sum(n * centred * centred) AS squares"),
             F.expr("sum(n * centred * centred * centred) AS cubes"),
             F.expr("min(value) AS minimum"),

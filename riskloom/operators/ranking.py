@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,22 +15,35 @@ from riskloom.operators.joins import Lookup
 from riskloom.sources.workspace import checkpoint
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# Ranges reach their tasks by a hash, which deals several small ones out more evenly than one large one each.
+_RANGES_PER_TASK = 2
+
+
+def _with_range(rows: DataFrame, column: str) -> DataFrame:
+    """The rows, where they are, with the number of their ``_range`` between the column's approximate quantiles."""
+    n_ranges = _RANGES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    quantiles = rows.approxQuantile(column, [number / n_ranges for number in range(1, n_ranges)], 0.5 / n_ranges)
+    # Zero is among the bounds because there must be two ranges at least.
+    bounds = sorted({-math.inf, 0.0, math.inf, *quantiles})
+    ranges = Bucketizer(splits=bounds, inputCol=column, outputCol="_range", handleInvalid="keep")
+    # Null sorts first, and NaN, which gets a range of its own, last.
+    return ranges.transform(rows).withColumn("_range", F.expr("coalesce(int(_range), 0)"))
 
 
 class Ordered:
-    """Rows cut into consecutive, evenly filled ranges of ``(keys, order)``.
+    """Rows cut into consecutive, evenly filled ranges of the first ``order`` column, which is numeric.
 
-    A window over a whole group would send it through one task. Here each range is summed on its
-    own, and only the ranges' totals meet. The rows must be distinct in ``(keys, order)``, so count
-    equal values first; that also defuses a hot value. Keys are never null.
+    A window over a whole group would send it through one task. Here each range of a group is summed
+    on its own, and only the ranges' totals meet, so a row is shuffled once at most. The rows must be
+    distinct in ``(keys, order)``, so count equal values first; that also defuses a hot value. Further
+    ``order`` columns only break rare ties, and keys are never null.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self._group = "PARTITION BY " + ", ".join(f"`{key}`" for key in keys)
         self._order = ", ".join(f"`{name}`" for name in order)
-        # Range bounds come from a sample; the checkpoint makes every later pass see the same ones.
-        self.rows = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+        self.rows = _with_range(checkpoint(rows), order[0])
 
     def running_totals(self, *weights: str) -> DataFrame:
         """The rows with ``<weight>_before``, over the group's earlier rows, and ``<weight>_total``."""
@@ -36,17 +53,35 @@ class Ordered:
         """Like ``running_totals``, with ``<weight>_before`` null outside the ranges that hold the quantiles.
 
         A quantile lies at position ``share * (total - 1)`` by the weight ``count``. Only these few ranges
-        are shuffled and sorted. With ``one_group``, the offsets are known to be a row per partition at most.
+        are shuffled and sorted. With ``one_group`` there is one total per range, and they are fetched.
         """
         weights = (count, *others)
-        positions = (f"{share!r}D * ({count}_total - 1)" for share in shares)
-        holds = (f"({count}_offset <= ceil({at}) AND floor({at}) < {count}_offset + {count}_sum)" for at in positions)
-        ranges = self._offsets(weights).withColumn("_wanted", F.expr(" OR ".join(holds)))
-        rows = Lookup(ranges, [*self.keys, "_range"], few_rows=one_group).join(self.rows)
+        rows = (self._located_in_one_group if one_group else self._located)(shares, weights)
         near = self._accumulated(rows.where("_wanted"), weights)
         every_row = near.unionByName(rows.where("NOT _wanted"), allowMissingColumns=True)
         return every_row.select(*(f"`{name}`" for name in near.columns))
 
+    def _located(self, shares: Sequence[float], weights: Sequence[str]) -> DataFrame:
+        """The rows with their range's offsets and totals, and whether it is ``_wanted`` for a quantile."""
+        count = weights[0]
+        positions = (f"{share!r}D * ({count}_total - 1)" for share in shares)
+        holds = (f"({count}_offset <= ceil({at}) AND floor({at}) < {count}_offset + {count}_sum)" for at in positions)
+        ranges = self._offsets(weights).withColumn("_wanted", F.expr(" OR ".join(holds)))
+        return Lookup(ranges, [*self.keys, "_range"]).join(self.rows)
+
+    def _located_in_one_group(self, shares: Sequence[float], weights: Sequence[str]) -> DataFrame:
+        """Like ``_located``, by constants instead of a join."""
+        ranges = sorted(self.rows.groupBy("_range").sum(*weights).collect())
+        numbers, *sums = zip(*(ranges or [[0] * (1 + len(weights))]))
+        starts = [list(accumulate(of_weight, initial=0)) for of_weight in sums]
+        positions = (side(share * (starts[0][-1] - 1)) for share in shares for side in (math.floor, math.ceil))
+        wanted = sorted({bisect_right(starts[0], at, 1, len(numbers)) - 1 for at in positions})
+        columns = {"_wanted": F.col("_range").isin([numbers[place] for place in wanted])}
+        for weight, before in zip(weights, starts):
+            offsets = F.create_map(*(F.lit(entry[place]) for place in wanted for entry in (numbers, before)))
+            columns |= {f"{weight}_offset": offsets[F.col("_range")], f"{weight}_total": F.lit(before[-1])}
+        return self.rows.withColumns(columns)
+
     def _offsets(self, weights: Sequence[str]) -> DataFrame:
         """Per group and range: each weight's ``_sum`` there, its ``_offset`` from earlier ranges and its ``_total``."""
         earlier_ranges = f"{self._group} ORDER BY _range {_EARLIER}"

@@ -1,5 +1,6 @@
 """The plan shapes and the spread of hot keys that large inputs depend on."""
 
+import math
 import re
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.joins import Lookup, broadcast_limit, fits_broadcast
 from riskloom.operators.ranking import Ordered
 from riskloom.queries import customers, history, ingest, profiling, scoring, segments
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows, session_settings, shuffled_columns, tuples
 
 
 @pytest.fixture
@@ -85,6 +86,23 @@ def test_running_totals_equal_a_window_without_gathering_a_group(skewed, as_if_l
     ordered = Ordered(rows, ["key"], ["id"])
     assert_same_rows(ordered.running_totals("n"), expected.withColumn("n_total", F.sum("n").over(group)))
     assert largest_share(ordered.rows) < 0.35
+    assert ordered.rows.groupBy("_range").count().agg(F.max("count")).first()[0] < 0.25 * rows.count()
+
+
+def test_running_totals_shuffle_their_rows_once(spark, as_if_large):
+    rows = spark.range(1000).selectExpr("0 AS key", "id", "1 AS n", "spark_partition_id() AS home")
+    ordered = Ordered(rows, ["key"], ["id"])
+    assert ordered.rows.where("home != spark_partition_id()").isEmpty()
+    assert sum("id" in columns for columns in shuffled_columns(ordered.running_totals("n"))) == 1
+
+
+@pytest.mark.parametrize(
+    "ascending", [[None, -math.inf, -1.0, 0.0, 5e-324, 7.0, math.inf, math.nan], [None, math.nan], [math.inf], []]
+)
+def test_running_totals_place_nulls_infinities_and_nan_as_a_sort_does(spark, ascending):
+    rows = spark.createDataFrame(list(enumerate(ascending)), "place int, value double")
+    running = Ordered(rows.selectExpr("*", "0 AS key", "1 AS n"), ["key"], ["value"]).running_totals("n")
+    assert tuples(running, "place", "n_before") == [(place, place) for place in range(len(ascending))]
 
 
 @pytest.mark.parametrize("one_group", [True, False])
