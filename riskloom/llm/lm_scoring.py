@@ -30,8 +30,9 @@ RARE, _FIRST_WORD = END + 1, END + 2
 # Tasks are sent the counts of the words that make up one in this many tokens, and so of at most this many
 # words. The others are looked up by a join, in which none of them is frequent enough to be a hot key.
 MAX_FREQUENT_WORDS = 2_000_000
-# Tasks' models are averaged in this many groups first.
+# Tasks' models are averaged piece by piece, and each piece in this many groups first.
 _AVERAGING_GROUPS = 64
+_WEIGHTS_PER_PIECE = 1024
 
 
 class LanguageModel:
@@ -121,12 +122,18 @@ class LanguageModel:
 
     def _train_round(self, encoded: DataFrame, learning_rate: float, window: int) -> None:
         train = partial(_train, self.network, learning_rate, window)
-        copies = encoded.select("tokens").mapInArrow(train, "weights array<float>, tokens double")
-        average = [Summarizer.mean(F.col("weights"), F.col("tokens")).alias("weights"), F.sum("tokens").alias("tokens")]
-        vectors = copies.withColumn("weights", array_to_vector("weights"))
-        groups = vectors.withColumn("group", F.spark_partition_id() % _AVERAGING_GROUPS).groupBy("group").agg(*average)
-        for averaged in groups.groupBy(F.lit("all")).agg(*average).collect():
-            self.network.flat = averaged.weights.toArray().astype(np.float32)
+        copies = encoded.select("tokens").mapInArrow(train, "piece long, weights array<float>, tokens double")
+        if pieces := average_pieces(copies):
+            self.network.flat = np.concatenate(pieces, dtype=np.float32)
+
+
+def average_pieces(copies: DataFrame) -> list[np.ndarray]:
+    """The mean ``weights`` of each ``piece`` of a model, in order, with every copy counted by its ``tokens``."""
+    average = [Summarizer.mean(F.col("weights"), F.col("tokens")).alias("weights"), F.sum("tokens").alias("tokens")]
+    group = F.spark_partition_id() % _AVERAGING_GROUPS
+    groups = copies.withColumns({"weights": array_to_vector("weights"), "group": group}).groupBy("piece", "group")
+    averaged = groups.agg(*average).groupBy("piece").agg(*average).collect()
+    return [row.weights.toArray() for row in sorted(averaged, key=lambda row: row.piece)]
 
 
 def _hashed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -179,8 +186,9 @@ def _train(
         trainer.train(tokens)
         seen += len(tokens)
     if seen:
-        weights = lists(np.array([0, len(network.flat)]), network.flat)
-        yield pa.record_batch({"weights": weights, "tokens": [float(seen)]})
+        starts = np.arange(0, len(network.flat), _WEIGHTS_PER_PIECE)
+        weights = lists(np.append(starts, len(network.flat)), network.flat)
+        yield pa.record_batch({"piece": starts, "weights": weights, "tokens": np.full(len(starts), float(seen))})
 
 
 def _gains(network: GruModel, log_prior: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

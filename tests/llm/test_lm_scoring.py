@@ -78,6 +78,12 @@ def test_training_learns_what_only_the_state_can_remember():
     assert matching > 0.3 and crossed < 0.02
 
 
+def test_copies_of_a_model_are_averaged_by_their_tokens(spark):
+    copies = [(2, [8.0], 1.0), (0, [0.0, 4.0], 1.0), (0, [4.0, 0.0], 3.0), (2, [0.0], 3.0)]
+    pieces = lm_scoring.average_pieces(spark.createDataFrame(copies, "piece long, weights array<float>, tokens double"))
+    assert np.concatenate(pieces) == pytest.approx([3, 1, 2])
+
+
 def test_the_network_beats_the_unigrams_on_held_out_sample_documents(spark, medium_tables):
     scores = to_pandas(queries.language_model_scores(spark, medium_tables))
     texts = {row["doc_id"]: row["text"] for row in pq.read_table(f"{medium_tables}/documents.parquet").to_pylist()}
