@@ -5,6 +5,9 @@ nothing, nor so rare that they may be typing errors. A document's signature is t
 distinct lexicon terms. One changed term changes it, so further signatures are taken over random subsets
 of the lexicon, of which an edit touches only some. The subsets shrink geometrically, so that for short
 and long documents alike some hold just a few of the document's terms.
+
+The lexicon says little about some documents, such as near copies so numerous that their terms count as
+common. These are signed over subsets of all their terms as well.
 """
 
 from __future__ import annotations
@@ -14,19 +17,14 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import stage, texts_of
+from riskloom.llm.corpus import join_verdicts, stage, texts_of
 
 # Terms are 8-byte hashes. A larger lexicon is joined by a shuffle.
 MAX_BROADCAST_TERMS = 2_000_000
 # The largest subset is e to this power times the smallest.
 _SUBSET_SPREAD = 4
-
-# Where each subset's run of the sorted terms ends, and from that the signatures of the whole and of the runs.
-_RUN_ENDS = "array_compact(transform(subsets, (subset, i) -> if(subset = get(subsets, i + 1), NULL, i + 1)))"
-_RUN = "slice(terms, coalesce(get(ends, i - 1), 0) + 1, last - coalesce(get(ends, i - 1), 0))"
-_SIGNATURES = f"""array_prepend(
-    transform(ends, (last, i) -> shiftleft(bigint(subsets[last - 1]), 32) + shiftrightunsigned(xxhash64({_RUN}), 32)),
-    if(size(terms) > 0, xxhash64(terms), all_terms))"""
+# A document with less than this share of its terms in the lexicon is also signed by all its terms.
+_THIN_SHARE = 1 / 3
 
 
 def _terms() -> Column:
@@ -34,14 +32,38 @@ def _terms() -> Column:
     return F.array_remove(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")), "")
 
 
+def _subset_signatures(terms: Column, n_subsets: int) -> Column:
+    """A signature per subset that the sorted terms meet. A subset is a range of hashes, and so a run of the terms."""
+    scale = (1 - math.exp(-_SUBSET_SPREAD)) / 2**63
+
+    def subset(term: Column) -> Column:
+        return (-n_subsets / _SUBSET_SPREAD * F.log(1 - scale * term)).cast("long")
+
+    def run_ends(subsets: Column) -> Column:
+        return F.array_compact(F.transform(subsets, lambda own, i: F.when(~own.eqNullSafe(F.get(subsets, i + 1)), i)))
+
+    def signatures(ends: Column) -> Column:
+        def signature(last: Column, place: Column) -> Column:
+            before = F.coalesce(F.get(ends, place - 1), F.lit(-1))
+            digest = F.xxhash64(F.slice(terms, before + 2, last - before))
+            return F.shiftleft(subset(terms[last]), 32) + F.shiftrightunsigned(digest, 32)
+
+        return F.transform(ends, signature)
+
+    # Passed on as the one element of an array, each step is computed once.
+    return F.transform(F.transform(F.array(F.transform(terms, subset)), run_ends), signatures)[0]
+
+
 class Lexicon:
     """The terms whose ``ln(documents / documents with the term)`` lies in ``idf_band``, counted over all documents.
 
-    A term of a single document is left out, since it cannot make two documents alike.
+    Equal texts count once. A term of a single text is left out, since it cannot make two texts alike.
     """
 
     def __init__(self, documents: DataFrame, idf_band: tuple[float, float] = (2.0, 7.0), seed: int = 0):
         texts = texts_of(documents)
+        firsts = texts.groupBy(F.md5("text")).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+        texts = join_verdicts(texts, firsts).select("row.text")
         self._seed = seed
         self._n_documents = texts.count()
         terms = texts.select(F.explode(_terms()).alias("term")).select(self._hashed("term").alias("term"))
@@ -54,27 +76,28 @@ class Lexicon:
         """Per document: ``doc_id``, ``n_terms`` in the lexicon, and ``signatures``.
 
         The first signature covers the whole lexicon. One follows for each subset that holds any of the
-        document's terms, with the subset's number in its upper half. A document without lexicon terms
-        is signed by all its terms instead, so that such documents do not all look alike. Null and empty
-        texts share one fingerprint, as all equal texts do. Rows without an id are left out, rows that
-        share an id count once, and no rows give no rows.
+        document's terms, with the subset's number in its upper half. If under a third of its terms are in
+        the lexicon, the signatures of subsets of all its terms come last, inverted and so negative; if none
+        is, the first covers all its terms too. Null and empty texts share one fingerprint, as all equal
+        texts do. Rows without an id are left out, rows that share an id count once, and no rows give no rows.
         """
-        # A leading entry for all terms together gives every document a row, whatever the lexicon keeps.
-        entries = F.transform(F.array(_terms()), lambda own: F.array_prepend(own, F.array_join(own, " ")))[0]
-        terms = texts_of(documents).select("doc_id", F.posexplode(entries).alias("place", "term"))
-        terms = terms.select("doc_id", (F.col("place") == 0).alias("leading"), self._hashed("term").alias("term"))
-        kept = self._looked_up(terms).where("leading OR holders IS NOT NULL")
-        sorted_terms = kept.groupBy("doc_id").agg(
-            F.expr("max(term) FILTER (WHERE leading) AS all_terms"),
-            F.expr("sort_array(collect_list(term) FILTER (WHERE NOT leading)) AS terms"),
+        # A text without terms gets one null term, which is hashed like any other.
+        terms = texts_of(documents).select("doc_id", F.explode_outer(_terms()).alias("term"))
+        looked_up = self._looked_up(terms.withColumn("term", self._hashed("term")))
+        collected = looked_up.groupBy("doc_id").agg(
+            F.expr("sort_array(collect_list(term) FILTER (WHERE holders IS NOT NULL)) AS known"),
+            F.expr("collect_list(term) FILTER (WHERE holders IS NULL) AS others"),
+        )
+        known, all_terms = F.col("known"), F.col("all_terms")
+        thin = F.size(known) < _THIN_SHARE * (F.size(known) + F.size("others"))
+        if_thin = F.when(thin, F.sort_array(F.concat(known, "others"))).otherwise(F.array())
+        signatures = F.concat(
+            F.array(F.xxhash64(F.when(F.size(known) > 0, known).otherwise(all_terms))),
+            _subset_signatures(known, n_subsets),
+            F.transform(_subset_signatures(all_terms, n_subsets), F.bitwise_not),
         )
-        # A subset is a range of the seeded hashes, and so a run of the sorted terms.
-        smallest = math.exp(-_SUBSET_SPREAD)
-        subset = f"int({-n_subsets / _SUBSET_SPREAD}D * ln(1 - {(1 - smallest) / 2**63:e} * term))"
-        return (
-            sorted_terms.withColumn("subsets", F.expr(f"transform(terms, term -> {subset})"))
-            .withColumn("ends", F.expr(_RUN_ENDS))
-            .select("doc_id", F.size("terms").cast("long").alias("n_terms"), F.expr(_SIGNATURES).alias("signatures"))
+        return collected.withColumn("all_terms", if_thin).select(
+            "doc_id", F.size(known).cast("long").alias("n_terms"), signatures.alias("signatures")
         )
 
     def _hashed(self, term: str) -> Column:
@@ -96,9 +119,19 @@ def as_text(signatures: Column | str) -> Column:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """From 0 to 1: the share of equal signatures, over the lexicon and the subsets that either document meets."""
+    """From 0 to 1: the share of equal signatures, over the lexicon and the subsets that either document meets.
+
+    Two documents that are both signed by all their terms are compared over the subsets of these instead.
+    """
+    by_all_terms = (F.least(F.size(left), F.size(right)) > 1) & (
+        F.greatest(F.element_at(left, -1), F.element_at(right, -1)) < 0
+    )
+
+    def compared(signatures: Column) -> Column:
+        return F.filter(signatures, lambda value, place: ((place > 0) & (value < 0)) == by_all_terms)
 
     def subsets(signatures: Column) -> Column:
-        return F.transform(signatures, lambda value, place: F.when(place > 0, F.shiftright(value, 32)).otherwise(-1))
+        return F.transform(signatures, lambda value, place: F.when((place > 0) | by_all_terms, F.shiftright(value, 32)))
 
-    return F.size(F.array_intersect(left, right)) / F.size(F.array_union(subsets(left), subsets(right)))
+    ours, theirs = compared(left), compared(right)
+    return F.size(F.array_intersect(ours, theirs)) / F.size(F.array_union(subsets(ours), subsets(theirs)))

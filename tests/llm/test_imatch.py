@@ -19,6 +19,12 @@ def terms_of(text: str | None) -> set[str]:
     return set(re.findall(r"[^\W_]+", (text or "").lower()))
 
 
+def likeness_to_first(spark, lexicon: Lexicon, texts: list[str]) -> list[float]:
+    prints = lexicon.fingerprints(corpus(spark, texts))
+    first = F.lit(prints.where("doc_id = 0").first().signatures)
+    return [value for _, value in sorted(prints.select("doc_id", likeness(F.col("signatures"), first)).collect())]
+
+
 @pytest.fixture(scope="module")
 def lexicon(spark):
     return Lexicon(corpus(spark, TEXTS), idf_band=(2.5, 4.0))
@@ -46,6 +52,26 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     assert 1 == alike[0] > alike[1] > 0.6 > alike[2] > 0.2 > alike[3]
 
 
+def test_equal_texts_count_once_in_the_lexicon(spark, lexicon):
+    with_copies = Lexicon(corpus(spark, TEXTS + [TEXTS[0]] * 50), idf_band=(2.5, 4.0))
+    assert tuples(with_copies.terms) == tuples(lexicon.terms)
+
+
+def test_near_copies_stay_alike_when_their_group_holds_a_third_of_the_rows(spark):
+    words, other = TEXTS[0].split(), TEXTS[1].split()
+    near = [" ".join([*words[:place], other[place], *words[place + 1 :]]) for place in range(1, 26)]
+    crowded = Lexicon(corpus(spark, TEXTS + near + [TEXTS[0]] * 24))
+    texts = [TEXTS[0], " ".join(words[:92] + other[:30]), TEXTS[2], prose(120, 0, vocabulary=10**9), *near]
+    same, quarter, unrelated, unknown, *one_word = likeness_to_first(spark, crowded, texts)
+    assert same == 1 and min(one_word) > 0.9 > quarter > 0.2 > max(unrelated, unknown)
+
+
+def test_texts_on_either_side_of_a_third_of_lexicon_terms_stay_alike(spark, lexicon):
+    spare = 3 * lexicon.fingerprints(corpus(spark, TEXTS[:1])).first().n_terms - len(terms_of(TEXTS[0]))
+    texts = [" ".join([TEXTS[0], *(f"new{n}" for n in range(spare + more))]) for more in (-1, 1)]
+    assert likeness_to_first(spark, lexicon, texts) == [1, 1]
+
+
 def test_a_lexicon_too_large_to_broadcast_gives_the_same_without_python(spark, lexicon, as_if_large, monkeypatch):
     broadcast = lexicon.fingerprints(corpus(spark, TEXTS))
     monkeypatch.setattr(imatch, "MAX_BROADCAST_TERMS", 0)
