@@ -21,7 +21,7 @@ from riskloom.llm.corpus import join_verdicts, stage, texts_of
 
 # Terms are 8-byte hashes. A larger lexicon is joined by a shuffle.
 MAX_BROADCAST_TERMS = 2_000_000
-# The largest subset is e to this power times the smallest.
+# Subsets shrink by e to this power over every ``n_subsets`` of them, and go on down to a single hash.
 _SUBSET_SPREAD = 4
 # A document with less than this share of its terms in the lexicon is also signed by all its terms.
 _THIN_SHARE = 1 / 3
@@ -34,10 +34,10 @@ def _terms() -> Column:
 
 def _subset_signatures(terms: Column, n_subsets: int) -> Column:
     """A signature per subset that the sorted terms meet. A subset is a range of hashes, and so a run of the terms."""
-    scale = (1 - math.exp(-_SUBSET_SPREAD)) / 2**63
 
     def subset(term: Column) -> Column:
-        return (-n_subsets / _SUBSET_SPREAD * F.log(1 - scale * term)).cast("long")
+        share_above = (2**63 - 1 - term + 1.0) / 2.0**63
+        return (-n_subsets / _SUBSET_SPREAD * F.log(share_above)).cast("long")
 
     def run_ends(subsets: Column) -> Column:
         return F.array_compact(F.transform(subsets, lambda own, i: F.when(~own.eqNullSafe(F.get(subsets, i + 1)), i)))

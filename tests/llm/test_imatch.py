@@ -72,6 +72,15 @@ def test_texts_on_either_side_of_a_third_of_lexicon_terms_stay_alike(spark, lexi
     assert likeness_to_first(spark, lexicon, texts) == [1, 1]
 
 
+def test_a_quarter_edit_of_a_very_long_text_stays_alike(spark):
+    vocabulary = " ".join(f"w{n}" for n in range(200_000))
+    wide = Lexicon(corpus(spark, [vocabulary, f"{vocabulary} again", *(f"short{n}" for n in range(20))]))
+    text, other = (prose(100_000, seed, vocabulary=200_000) for seed in (0, 1))
+    edited = text[: -len(text) // 4] + other[: len(text) // 4]
+    _, quarter, unrelated = likeness_to_first(spark, wide, [text, edited, other])
+    assert quarter > 0.05 > unrelated
+
+
 def test_a_lexicon_too_large_to_broadcast_gives_the_same_without_python(spark, lexicon, as_if_large, monkeypatch):
     broadcast = lexicon.fingerprints(corpus(spark, TEXTS))
     monkeypatch.setattr(imatch, "MAX_BROADCAST_TERMS", 0)
