@@ -28,6 +28,9 @@ from riskloom.llm.skew import salted_join, with_group_totals
 from riskloom.llm.vector_shards import in_parts, matrix, overlapping_shards
 
 _ATTEMPTS = 3
+_LEAST_RECALL = 0.9
+# The audit's draws grow fourfold up to this many probes each, which bounds what the tasks are sent at a time.
+_PROBES_AT_ONCE = 16_000
 # Searches run in single precision, so they reach a little further than the threshold.
 _SLACK = 1e-4
 _FINDINGS = "vec_id long, n_links long, linked_to long, shard long, known long"
@@ -46,10 +49,13 @@ class GraphSettings:
 
 
 class NearDuplicates(NamedTuple):
-    """``classes`` has ``vec_id``, ``n_links``, ``component_id`` and ``kept``; ``recall`` is the audit's."""
+    """``classes`` has ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
+
+    ``recall`` is the audit's, and None if no two distinct vectors link, so that there is nothing to measure.
+    """
 
     classes: DataFrame
-    recall: float
+    recall: float | None
 
 
 def find_near_duplicates(
@@ -59,28 +65,32 @@ def find_near_duplicates(
     settings: GraphSettings = GraphSettings(),
     audit_size: int = 1000,
     min_recall: float = 0.95,
+    audit_groups: int = 100,
 ) -> NearDuplicates:
     """Link vectors (``vec_id``, ``embedding``) of equal, non-null ``within`` whose cosine reaches ``min_cosine``.
 
     ``n_links`` counts a vector's direct links, ``component_id`` is the smallest id that links reach, and
     that vector is ``kept``. No link is below the threshold. For the audit, ``audit_size`` vectors are
-    compared with all; below ``min_recall`` the graph is built again, wider, at most twice.
+    compared with all, and then more, until they have links in ``audit_groups`` distinct groups or none is
+    left. Recall is the lesser of the means over probes and over groups. Below ``min_recall`` the graph is
+    built again, wider, at most twice; if the last attempt is below 0.9 too, a ``RuntimeError`` is raised.
 
     Equal vectors always link. A vector that is null, zero or holds a null or non-finite number links
     with nothing, nor do vectors of different lengths. Rows without an id are left out, rows that share
     an id count once, and no rows give no rows.
     """
     members, vectors = _distinct_vectors(embeddings, within)
-    audited = stage(_exact_link_counts(vectors, min_cosine, audit_size))
+    audited = _audit(vectors, min_cosine, audit_size, audit_groups)
     for _ in range(_ATTEMPTS):
         findings = _search(_graph(vectors, min_cosine, settings), min_cosine, settings)
         counts = stage(findings.where("n_links > 0").groupBy("vec_id").agg(F.sum("n_links").alias("n_links")))
-        compared = audited.join(counts, "vec_id", "left")
-        (recall,) = compared.selectExpr("coalesce(avg(coalesce(n_links, 0) / exact), 1)").first()
-        if recall >= min_recall:
+        recall = _recall(audited, counts)
+        if recall is None or recall >= min_recall:
             break
         settings = replace(settings, overlap=settings.overlap + 1, degree=2 * settings.degree, beam=2 * settings.beam)
     else:
+        if recall < _LEAST_RECALL:
+            raise RuntimeError(f"the audit finds a recall of only {recall:.3f} after {_ATTEMPTS} attempts")
         logging.getLogger(__name__).warning("the audit finds a recall of only %.3f", recall)
 
     components = connected_components(findings.where("linked_to IS NOT NULL").select("vec_id", "linked_to"))
@@ -193,20 +203,46 @@ def _visit(min_cosine: float, beam: int, visitors: pa.Table, shard: pa.Table) ->
     return pa.concat_tables(findings, promote_options="default")
 
 
-def _exact_link_counts(vectors: DataFrame, min_cosine: float, audit_size: int) -> DataFrame:
-    """``vec_id`` and ``exact`` number of links of those of a sample that have any, against all vectors in blocks."""
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(audit_size).toArrow()
+def _recall(audited: DataFrame, counts: DataFrame) -> float | None:
+    """The share of links found. A large group can neither hide the losses of small ones nor be hidden by them."""
+    shares = audited.join(counts, "vec_id", "left").selectExpr("component_id", "coalesce(n_links, 0) / exact AS share")
+    groups = shares.groupBy("component_id").agg(F.avg("share").alias("share"), F.count("*").alias("probes"))
+    return groups.selectExpr("least(avg(share), sum(share * probes) / sum(probes))").first()[0]
+
+
+def _audit(vectors: DataFrame, min_cosine: float, size: int, n_groups: int) -> DataFrame:
+    """``vec_id``, ``exact`` number of links and group as ``component_id`` of the probes that have links."""
+    draw, undrawn, linked = F.xxhash64("vec_id"), vectors, None
+    while True:
+        sample = undrawn.withColumn("draw", draw).orderBy("draw").limit(size).toArrow()
+        found = stage(_exact_link_counts(vectors, min_cosine, sample))
+        linked = found if linked is None else linked.union(found)
+        exhausted = len(sample) < max(size, 1)
+        # Groups are never more than the distinct least ids, which are cheaper to count.
+        if exhausted or linked.select("least").distinct().count() >= n_groups:
+            audited = with_component(linked, connected_components(linked.select("vec_id", "least")), "vec_id")
+            if exhausted or audited.select("component_id").distinct().count() >= n_groups:
+                return audited
+        undrawn, size = vectors.where(draw > pc.max(sample["draw"]).as_py()), min(4 * size, _PROBES_AT_ONCE)
+
+
+def _exact_link_counts(vectors: DataFrame, min_cosine: float, sample: pa.Table) -> DataFrame:
+    """For those of the sample that have links: ``vec_id``, their ``exact`` number, and their ``least`` end."""
     by_shard = [sample.filter(pc.equal(sample["shard"], shard)) for shard in pc.unique(sample["shard"])]
-    probes = [(own["shard"][0].as_py(), own["vec_id"].to_numpy(), matrix(own["vector"])) for own in by_shard]
+    parts = [own.slice(start, 1024) for own in by_shard for start in range(0, len(own), 1024)]
+    probes = [(own["shard"][0].as_py(), own["vec_id"].to_numpy(), matrix(own["vector"])) for own in parts]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, ids, queries in probes:
                 alike = batch.filter(pc.equal(batch["shard"], shard))
                 for block in (alike.slice(start, 2048) for start in range(0, len(alike), 2048)):
-                    links = queries @ matrix(block["vector"]).T >= min_cosine
-                    links &= ids[:, None] != block["vec_id"].to_numpy()
-                    yield pa.record_batch({"vec_id": ids, "exact": links @ block["copies"].to_numpy()})
-
-    counts = vectors.mapInArrow(count, "vec_id long, exact long").where("exact > 0")
-    return counts.groupBy("vec_id").agg(F.sum("exact").alias("exact"))
+                    others = block["vec_id"].to_numpy()
+                    links = (queries @ matrix(block["vector"]).T >= min_cosine) & (ids[:, None] != others)
+                    found = links.any(axis=1)
+                    own, links = ids[found], links[found]
+                    least = np.minimum(own, np.where(links, others, own[:, None]).min(axis=1))
+                    yield pa.record_batch({"vec_id": own, "exact": links @ block["copies"].to_numpy(), "least": least})
+
+    counts = vectors.mapInArrow(count, "vec_id long, exact long, least long")
+    return counts.groupBy("vec_id").agg(F.sum("exact").alias("exact"), F.min("least").alias("least"))

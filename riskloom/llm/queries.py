@@ -82,7 +82,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per vector: its links of cosine 0.98 or more within its label, its class, and the audited recall."""
     found = find_near_duplicates(read_table(spark, sf_dir, "embeddings"), min_cosine=0.98, within="label")
-    return found.classes.withColumn("audited_recall", F.lit(found.recall))
+    return found.classes.withColumn("audited_recall", F.lit(found.recall).cast("double"))
 
 
 def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from riskloom.llm import embedding_dedup
 from riskloom.llm.embedding_dedup import GraphSettings, find_near_duplicates
 from riskloom.llm.pruned_graph import build_graph, greedy_search, robust_prune
 from riskloom.llm.vector_shards import overlapping_shards
@@ -75,5 +76,18 @@ def test_vectors_that_no_centre_can_part_still_end_in_bounded_shards(spark, monk
     assert sorted(placed.vec_id[placed.home]) == list(range(60))
 
 
+def test_recall_is_unknown_without_links(spark):
+    assert find_near_duplicates(embeddings(spark, np.eye(3).tolist(), [0] * 3)).recall is None
+
+
+def test_pairs_lost_beside_a_hot_group_fail_the_audit(spark, monkeypatch):
+    origins = np.concatenate([np.zeros(200, int), [1, 1, 2, 2]])
+    points = np.eye(8)[origins] + np.random.default_rng(0).normal(0, 0.01, (len(origins), 8))
+    search = embedding_dedup._search
+    monkeypatch.setattr(embedding_dedup, "_search", lambda *given: search(*given).where("vec_id < 200"))
+    with pytest.raises(RuntimeError, match="0.333"):
+        find_near_duplicates(embeddings(spark, points.tolist(), [0] * len(points)), audit_size=20)
+
+
 def test_no_vectors_give_no_classes(spark):
     assert find_near_duplicates(embeddings(spark, [], [])).classes.count() == 0
