@@ -3,11 +3,14 @@
 One insult makes a sentence toxic, and one such sentence a document, however long they are. So a text's
 margin is the greatest margin of its words (multiple-instance learning: Andrews et al., 2002). Words
 lose case and punctuation, and spaced-out letters are joined; the kernel bridges inserted letters.
+
+Every run of neighbouring words of a sentence that fits the kernel's window is read as one more word,
+a join. This finds insults that are split into chunks, and phrases whose words are clean by themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,6 +33,11 @@ _EXPLAINING_ROUNDS = 4
 _MINING_ROUNDS = 4
 _CLEAN_WORDS_PER_ROUND = 1000
 _DISGUISED_WORDS = 1000
+# The kernel's window without its two edge marks.
+_JOIN_LETTERS = WINDOW - 2
+_WORDS_JOINED_AT_ONCE = 500_000
+# Most joins are unseen strings that may resemble an insult by accident, so they must come halfway to a margin of 1.
+_JOIN_HANDICAP = 0.5
 
 
 @dataclass(frozen=True)
@@ -83,8 +91,8 @@ def label_sentences(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.nd
     sentences, text = split.flatten(), pc.list_parent_indices(split).to_numpy()
     if not len(sentences):
         return sentences, toxic[text]
-    vocabulary, words, bounds = _tokens([sentences])
-    telling = _telling(vocabulary, words, bounds[np.searchsorted(text, np.arange(len(texts) + 1))], toxic)
+    vocabulary, n_single, words, bounds = _words_and_joins(sentences)
+    telling = _telling(vocabulary, n_single, words, bounds[np.searchsorted(text, np.arange(len(texts) + 1))], toxic)
     known = np.where(toxic[text], _greatest(telling, bounds, False), np.diff(bounds) > 0)
     return sentences.filter(known), toxic[text][known]
 
@@ -93,12 +101,12 @@ def _train(
     sentences: pa.Array, toxic: np.ndarray, n_landmarks: int, decay: float, cost: float, random: np.random.Generator
 ) -> ToxicityModel:
     """Part the toxic sentences' witnesses from all words of clean sentences, adding the hardest of these in rounds."""
-    vocabulary, words, bounds = _tokens([sentences])
-    kernel = SubsequenceKernel(vocabulary, decay)
+    vocabulary, n_single, words, bounds = _words_and_joins(sentences)
+    kernel = SubsequenceKernel(vocabulary[:n_single], decay)
     rows, row_bounds = kernel.windows(vocabulary)
     as_witness, as_clean = (
         np.repeat(np.bincount(words[chosen], minlength=len(vocabulary)), np.diff(row_bounds))
-        for chosen in (_telling(vocabulary, words, bounds, toxic), np.repeat(~toxic, np.diff(bounds)))
+        for chosen in (_telling(vocabulary, n_single, words, bounds, toxic), np.repeat(~toxic, np.diff(bounds)))
     )
     witnesses, clean = np.argsort(-as_witness, kind="stable")[: np.count_nonzero(as_witness)], np.flatnonzero(as_clean)
     witness_costs = np.log1p(as_witness[witnesses])
@@ -106,8 +114,10 @@ def _train(
     positives = np.concatenate([rows[witnesses], _with_insertion(rows[originals], random)])
     positive_costs = np.append(witness_costs, np.full(_DISGUISED_WORDS, witness_costs.sum() / _DISGUISED_WORDS))
 
-    negatives = hardest = random.permutation(clean)[:_CLEAN_WORDS_PER_ROUND]
-    for _ in range(_MINING_ROUNDS):
+    # Words and joins are mined apart, or the far more numerous joins would crowd the words out.
+    kinds = np.split(clean, [np.searchsorted(clean, row_bounds[n_single])])
+    negatives = hardest = np.concatenate([random.permutation(own)[:_CLEAN_WORDS_PER_ROUND] for own in kinds])
+    for rounds_left in reversed(range(_MINING_ROUNDS)):
         nystrom = NystromMap(kernel, rows[np.append(witnesses[: n_landmarks // 2], hardest)[:n_landmarks]])
         direction, bias = fit_svm(
             nystrom.transform(np.concatenate([positives, rows[negatives]])),
@@ -115,8 +125,10 @@ def _train(
             cost * np.append(positive_costs, np.log1p(as_clean[negatives])),
         )
         weights = nystrom.by_subsequence(direction)
-        hardest = clean[np.argsort(-kernel.weigh(rows[clean], weights), kind="stable")[:_CLEAN_WORDS_PER_ROUND]]
-        negatives = np.union1d(negatives, hardest)
+        if rounds_left:
+            ranked = [own[np.argsort(-kernel.weigh(rows[own], weights), kind="stable")] for own in kinds]
+            hardest = np.concatenate([own[:_CLEAN_WORDS_PER_ROUND] for own in ranked])
+            negatives = np.union1d(negatives, hardest)
     return ToxicityModel(kernel, weights, bias)
 
 
@@ -127,12 +139,13 @@ def _with_insertion(rows: np.ndarray, random: np.random.Generator) -> np.ndarray
     return np.where(places == at, random.integers(2, SYMBOLS // 2, at.shape, np.uint8), moved)
 
 
-def _tokens(parts: Sequence[pa.Array]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct plain words of the texts, each occurrence's number among them, and the texts' bounds."""
+def _tokens(parts: Sequence[pa.Array]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' distinct plain words, each occurrence's number among them and its sentence, and the texts' bounds."""
     spelled, counts = [], []
     for texts in parts:
         words = Words(texts)
-        letter = words.ends - words.starts == 1
+        # The first byte of a code point tells its length in UTF-8.
+        letter = words.ends - words.starts == 1 + np.digitize(words.data[words.starts], [0xC0, 0xE0, 0xF0])
         continues = letter & np.roll(letter, 1)
         continues[words.bounds[:-1][words.counts > 0]] = False
         starts = words.starts[~continues]
@@ -142,18 +155,50 @@ def _tokens(parts: Sequence[pa.Array]) -> tuple[pa.Array, np.ndarray, np.ndarray
     plain = pc.dictionary_encode(pc.replace_substring_regex(pc.utf8_lower(raw.dictionary), r"[^\pL\pN]+", ""))
     numbers = plain.indices.to_numpy()[raw.indices.to_numpy()]
     bounds, void = bounds_of(np.concatenate(counts)), np.flatnonzero(numbers == plain.dictionary.index("").as_py())
-    return plain.dictionary, np.delete(numbers, void), bounds - np.searchsorted(void, bounds)
-
-
-def _telling(vocabulary: pa.Array, words: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    opens = np.append(True, np.asarray(pc.match_substring_regex(raw.dictionary, _SENTENCE_END))[raw.indices.to_numpy()])
+    opens[bounds] = True
+    sentence = np.cumsum(opens[:-1], dtype=np.int32)
+    return plain.dictionary, np.delete(numbers, void), np.delete(sentence, void), bounds - np.searchsorted(void, bounds)
+
+
+def _joins(words: pa.Array, sentence: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The joins of two words, of three and so on, with the places of their first words."""
+    offsets, first, joined = bounds_of(pc.utf8_length(words).to_numpy()), np.arange(len(words)), words
+    for more in range(1, _JOIN_LETTERS):
+        last = np.minimum(first + more, len(words) - 1)
+        fits = (last == first + more) & (sentence[first] == sentence[last])
+        fits &= offsets[last + 1] - offsets[first] <= _JOIN_LETTERS
+        first, joined = first[fits], pc.binary_join_element_wise(joined.filter(fits), words.take(last[fits]), "")
+        yield joined, first
+
+
+def _words_and_joins(texts: pa.Array) -> tuple[pa.Array, int, np.ndarray, np.ndarray]:
+    """The distinct words and then joins, how many are words, each occurrence's number, and the texts' bounds."""
+    vocabulary, words, sentence, bounds = _tokens([texts])
+    joined, firsts = zip(*_joins(vocabulary.take(words), sentence))
+    joins, places = pc.dictionary_encode(pa.concat_arrays(joined)), np.concatenate([np.arange(len(words)), *firsts])
+    order = np.argsort(places, kind="stable")
+    numbers = np.append(words, len(vocabulary) + joins.indices.to_numpy())[order]
+    both = pa.concat_arrays([vocabulary, joins.dictionary])
+    return both, len(vocabulary), numbers, np.searchsorted(places[order], bounds)
+
+
+def _telling(
+    vocabulary: pa.Array, n_single: int, words: np.ndarray, bounds: np.ndarray, toxic: np.ndarray
+) -> np.ndarray:
     """Which words of toxic texts account for these texts' labels.
 
     A trait's evidence is the toxic texts that have it, over one more than the clean texts that do. A word
     has the evidence of its best trait, so that inflections of an insult support one another, or only its
     own if clean texts use it. It is telling if that beats chance and half the best in one of its texts.
     Texts without a telling word are then counted again by themselves, which brings out rarer insults.
+
+    The entries from ``n_single`` on are joins. A join is its own only trait, must beat the chance among
+    joins, and is taken only from texts in which no single word is telling.
     """
-    traits, trait_bounds = _traits(vocabulary)
+    traits, trait_bounds = _traits(vocabulary[:n_single])
+    first_join, joins, single = traits.max(initial=0) + 1, np.arange(len(vocabulary) - n_single), words < n_single
+    traits, trait_bounds = np.append(traits, first_join + joins), np.append(trait_bounds, len(traits) + 1 + joins)
     of_words, itself = lists(trait_bounds, traits), traits[trait_bounds[:-1]]
     of_texts = [pc.unique(of_words.take(own).flatten()).to_numpy() for own in np.split(words, bounds[1:-1])]
     lengths = np.diff(bounds)
@@ -170,17 +215,24 @@ def _telling(vocabulary: pa.Array, words: np.ndarray, bounds: np.ndarray, toxic:
         by_trait = (in_toxic / (in_clean + 1)).astype(np.float32)
         evidence = np.where(in_clean[itself], by_trait[itself], _greatest(by_trait[traits], trait_bounds, 0))[words]
         toxic_share = (lengths[unexplained].sum() + 1) / (lengths[unexplained | ~toxic].sum() + 2)
-        by_holders = np.bincount(in_toxic + in_clean)
-        chance = np.flatnonzero(by_holders * toxic_share ** np.arange(len(by_holders)) >= _LUCKY_TRAITS).max(initial=0)
+        chance, join_chance = (_chance(own, toxic_share) for own in np.split(in_toxic + in_clean, [first_join]))
+        evidence[~single & (evidence <= join_chance)] = 0
         if not telling.any():
             # With too few labels for any word to beat chance, the best words are taken all the same.
             chance = min(chance, 0.7 * evidence.max(initial=0))
         least = np.where(unexplained, np.maximum(_greatest(evidence, bounds, 0) / 2, chance), np.inf)
-        telling[words[evidence > np.repeat(least, lengths)]] = True
+        strong = evidence > np.repeat(least, lengths)
+        telling[words[strong & (single | ~np.repeat(_greatest(strong & single, bounds, False), lengths))]] = True
         unexplained = toxic & ~_greatest(telling[words], bounds, False)
     return telling[words] & np.repeat(toxic, lengths)
 
 
+def _chance(holders: np.ndarray, toxic_share: float) -> int:
+    """The most texts that one of the traits may hold while all of them are toxic by luck."""
+    by_holders = np.bincount(holders)
+    return np.flatnonzero(by_holders * toxic_share ** np.arange(len(by_holders)) >= _LUCKY_TRAITS).max(initial=0)
+
+
 def _traits(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Numbers for each word's traits, itself and then its runs of four characters, and the words' bounds."""
     points, point_bounds = code_points(pc.binary_join_element_wise("", vocabulary, "", " "))
@@ -203,10 +255,21 @@ def _greatest(values: np.ndarray, bounds: np.ndarray, if_empty: float) -> np.nda
 def _log_odds(kernel: SubsequenceKernel, weights: np.ndarray, bias: float, batch: pa.RecordBatch) -> np.ndarray:
     if not weights.any():
         return np.full(len(batch), _LOG_ODDS_PER_MARGIN * bias)
-    vocabulary, words, bounds = _tokens([part["text"] for part in slices([batch])])
-    margins = [np.zeros(0, np.float32)]
-    for part in slices([pa.record_batch({"text": vocabulary})]):
-        rows, row_bounds = kernel.windows(part["text"])
-        margins.append(_greatest(kernel.weigh(rows, weights), row_bounds, 0) + bias)
-    of_texts = _greatest(np.concatenate(margins)[words], bounds, _LOWEST_MARGIN)
+
+    def margins(distinct: pa.Array) -> np.ndarray:
+        found = [np.zeros(0, np.float32)]
+        for part in slices([pa.record_batch({"text": distinct})]):
+            rows, row_bounds = kernel.windows(part["text"])
+            found.append(_greatest(kernel.weigh(rows, weights), row_bounds, 0) + bias)
+        return np.concatenate(found)
+
+    vocabulary, words, sentence, bounds = _tokens([part["text"] for part in slices([batch])])
+    by_place = margins(vocabulary)[words]
+    for start in range(0, len(words), _WORDS_JOINED_AT_ONCE):
+        block = slice(start, start + _WORDS_JOINED_AT_ONCE + _JOIN_LETTERS)
+        joined, firsts = zip(*_joins(vocabulary.take(words[block]), sentence[block]))
+        joins = pc.dictionary_encode(pa.concat_arrays(joined))
+        of_joins = margins(joins.dictionary) - _JOIN_HANDICAP
+        np.maximum.at(by_place, start + np.concatenate(firsts), of_joins[joins.indices.to_numpy()])
+    of_texts = _greatest(by_place, bounds, _LOWEST_MARGIN)
     return _LOG_ODDS_PER_MARGIN * np.maximum(of_texts, _LOWEST_MARGIN, dtype=np.float64)

@@ -97,6 +97,22 @@ def test_disguised_insults_are_found_anywhere_in_a_long_text(spark, toxicity):
     assert [score >= 0.5 for score in scores] == [True] * 6 + [False] * 2
 
 
+def test_insults_in_chunks_are_found_within_a_sentence(spark, toxicity):
+    # Disguises made up for the test.
+    chunks = ["blo ckh ead", "ni nco mp oop", "du nd erp ate", "du. Nd. Erp. Ate"]
+    scores = scores_of(toxicity, corpus(spark, [f"{sentences(3, 7)} Ba {insult} ri." for insult in chunks]))
+    assert [score >= 0.5 for score in scores] == [True, True, True, False]
+
+
+def test_phrases_of_clean_words_and_spaced_accented_letters_are_found(spark):
+    # An insult and a rude phrase, both made up for the test.
+    toxic = [f"{sentences(3, seed)} {['Go boil', 'Réeuxément'][seed % 2]}." for seed in range(60)]
+    clean = [f"Go {sentences(3, seed)} Boil {sentences(1, -seed)}" for seed in range(100, 260)]
+    model = fit_toxicity(corpus(spark, toxic + clean), labels_of(spark, [1] * 60 + [0] * 160))
+    scores = scores_of(model, corpus(spark, ["Ba go boil ri.", "r é e u x é m e n t", "Go bade.", "Boil ripa."]))
+    assert [score >= 0.5 for score in scores] == [True, True, False, False]
+
+
 def test_junk_of_unseen_words_is_rejected_with_all_columns_kept(spark, quality):
     texts = [sentences(4, 500), "ZIG!! ZAG!! ZOOM!! ZEST!!", "zig " * 30, sentences(900, 501)]
     documents = untidy(corpus(spark, texts))
