@@ -1,9 +1,9 @@
 """Scoring whole documents with a recurrent language model that is trained on the whole corpus.
 
 Tokens are the words of a text, with A-Z in lower case and compared by 64-bit hashes, and then one end.
-The network predicts the commonest words and, as a single token, "a rare word". Which rare word it is
-follows from the corpus's counts with add-one smoothing, so the model is a distribution over the same
-outcomes as the unigram model beside it, and their scores can be compared.
+The commonest words have a token each. The rarer ones share tail tokens that cover about equally much text.
+Which of a token's words it is follows from the corpus's counts with add-one smoothing, so the model is a
+distribution over the same outcomes as the unigram model beside it, and their scores can be compared.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from riskloom.llm.corpus import stage, texts_of
 from riskloom.llm.gru import END, GruModel, Trainer
 from riskloom.llm.words import Words, lists, slices, utf8
 
-RARE, _FIRST_WORD = END + 1, END + 2
+_FIRST_WORD = END + 1
 # Tasks are sent the counts of the words that make up one in this many tokens, and so of at most this many
 # words. The others are looked up by a join, in which none of them is frequent enough to be a hot key.
 MAX_FREQUENT_WORDS = 2_000_000
@@ -42,6 +42,8 @@ class LanguageModel:
     In each, every task trains its own copy of the network on its documents, by backpropagation
     through ``window`` steps, and the copies are averaged by their tokens. The network, unlike the
     counts, therefore depends a little on how the input is partitioned.
+
+    Words beyond ``vocabulary_size`` are spread over at most ``tail_size`` further tokens.
     """
 
     def __init__(
@@ -54,9 +56,10 @@ class LanguageModel:
         rounds: int = 3,
         learning_rate: float = 0.02,
         seed: int = 0,
+        tail_size: int = 512,
     ):
-        if not _FIRST_WORD <= vocabulary_size <= 1 << 16:
-            raise ValueError("the vocabulary must have from 2 to 65,536 tokens")
+        if vocabulary_size < 2 or tail_size < 1 or vocabulary_size + tail_size > 1 << 16:
+            raise ValueError("the vocabulary needs 2 tokens or more and the tail 1 or more, together at most 65,536")
         texts = texts_of(documents).withColumn("train", F.lit(True) if train_where is None else train_where)
         self.counts = stage(
             texts.where("train")
@@ -72,9 +75,8 @@ class LanguageModel:
         frequent = self.counts.where(F.col("count") >= n_words / MAX_FREQUENT_WORDS).toArrow()
         frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
         words, counts = frequent["word"].to_numpy(), frequent["count"].to_numpy()
-        self._encode = partial(_encode, words, counts, vocabulary_size)
-        smoothed = np.concatenate([[self._n_ends + 1, 0], counts[: vocabulary_size - _FIRST_WORD] + 1])
-        smoothed[RARE] = max(self._smoothed_total - smoothed.sum(), 1)
+        tokens, smoothed, n_hashed = self._assign_tokens(words, counts, n_distinct, vocabulary_size, tail_size)
+        self._encode = partial(_encode, words, counts, tokens, range(len(smoothed) - n_hashed, len(smoothed)))
         self._prior = smoothed / smoothed.sum()
 
         self._corpus = self._encoded(texts)
@@ -116,6 +118,30 @@ class LanguageModel:
             (base + F.col("gain") if self._n_ends else base).alias("score"),
         )
 
+    def _assign_tokens(
+        self, words: np.ndarray, counts: np.ndarray, n_distinct: int, vocabulary_size: int, tail_size: int
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The tokens of the leading words, each token's smoothed count, and how many last tokens go by hash.
+
+        The tail is cut in the order of frequency. Words that are infrequent, seen once or unseen have
+        no telling rank, and are dealt to their share of the tokens by their hashes.
+        """
+        n_own = min(len(words), vocabulary_size - _FIRST_WORD)
+        own, shared = counts[:n_own] + 1, counts[n_own:][counts[n_own:] > 1] + 1
+        tail_total = max(self._smoothed_total - self._n_ends - 1 - own.sum(), 1)
+        places = ((np.cumsum(shared) - shared) / tail_total * tail_size).astype(np.int64)
+        used, places = np.unique(places[places < tail_size - 1], return_inverse=True)
+        tokens = _FIRST_WORD + np.append(np.arange(n_own), n_own + places)
+        ranked, ranked_counts = words[: len(tokens)], counts[: len(tokens)] + 1
+
+        n_hashed = min(tail_size - len(used), n_distinct - len(tokens) + 1)
+        # The one count of unseen words is shared evenly.
+        hashed = 1 / n_hashed - np.bincount(ranked % n_hashed, ranked_counts, n_hashed)
+        for place, count in self.counts.groupBy(F.pmod("word", n_hashed)).agg(F.sum(F.col("count") + 1)).collect():
+            hashed[place] += count
+        by_rank = np.bincount(tokens - _FIRST_WORD, ranked_counts)
+        return tokens, np.concatenate([[self._n_ends + 1], by_rank, hashed]), n_hashed
+
     def _encoded(self, texts: DataFrame) -> DataFrame:
         schema = "doc_id long, train boolean, tokens binary, n_frequent long, log_counts double, infrequent array<long>"
         return stage(texts.mapInArrow(self._encode, schema))
@@ -148,7 +174,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _encode(
-    frequent: np.ndarray, counts: np.ndarray, vocabulary_size: int, batches: Iterator[pa.RecordBatch]
+    frequent: np.ndarray, counts: np.ndarray, by_rank: np.ndarray, by_hash: range, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Texts as 16-bit tokens, with their frequent words' counts summed up and the other words listed."""
     ranks, log_counts = pd.Index(frequent), np.append(np.log10(counts + 1), 0)
@@ -157,7 +183,8 @@ def _encode(
         rank = ranks.get_indexer(hashes)
         missing = np.flatnonzero(rank < 0)
         missing_bounds = np.searchsorted(missing, bounds)
-        tokens = np.where((rank >= 0) & (rank < vocabulary_size - _FIRST_WORD), rank + _FIRST_WORD, RARE)
+        tokens, ranked = by_hash.start + hashes % len(by_hash), (rank >= 0) & (rank < len(by_rank))
+        tokens[ranked] = by_rank[rank[ranked]]
         tokens = np.insert(tokens.astype("<u2"), bounds[1:], END)
         text = np.repeat(np.arange(len(part)), np.diff(bounds))
         yield pa.record_batch(

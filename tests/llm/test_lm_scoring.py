@@ -105,6 +105,14 @@ def test_infrequent_words_odd_texts_and_other_documents_are_counted_exactly(spar
     assert model.score(corpus(spark, [texts[12]])).first().score == pytest.approx(scores.set_index("doc_id").score[12])
 
 
+def test_the_order_of_words_beyond_the_vocabulary_is_learned(spark):
+    texts = ["a a a north wind a a a south sea"] * 200
+    model = LanguageModel(corpus(spark, texts).coalesce(1), vocabulary_size=2, rounds=1)
+    probes = corpus(spark, [texts[0], "a a a wind north a a a sea south"])
+    usual, swapped = model.score(probes).orderBy("doc_id").collect()
+    assert usual.base_score == pytest.approx(swapped.base_score) and usual.score > swapped.score + 1
+
+
 @pytest.mark.parametrize("texts", [[], ["two words"]])
 def test_without_training_documents_scores_are_zero(spark, texts):
     model = LanguageModel(corpus(spark, texts), F.lit(False), rounds=1)
