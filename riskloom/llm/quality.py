@@ -6,6 +6,7 @@ vectors, and a softmax over that gives its class. Both layers learn by stochasti
 
 from __future__ import annotations
 
+import mmap
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -28,6 +29,8 @@ _NOTHING = 1 << HASH_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Few labels are gone through more often, until this many steps are made.
 _FEWEST_STEPS = 6000
+# The sample is hashed in slices of this much text, which keeps the driver's working arrays small.
+_TRAINING_SLICE_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -77,7 +80,11 @@ def fit_quality(
     both classes occur, every document scores the smoothed share of label 1.
     """
     sample = labelled_sample(documents, labels, max_documents, max_characters, seed)
-    return _train(sample, dimensions, epochs, learning_rate, np.random.default_rng(seed))
+    model = _train(sample, dimensions, epochs, learning_rate, np.random.default_rng(seed))
+    # Arrow would keep the sample's memory for as long as the application runs.
+    del sample
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def _train(
@@ -88,7 +95,7 @@ def _train(
     if not sample.has_both_classes:
         return QualityModel(vectors, output, sample.base_log_odds)
 
-    bags = [bag for part in slices([pa.record_batch({"text": sample.texts})]) for bag in _bags(part["text"])]
+    bags = _stored_bags(sample.texts)
     order = np.concatenate([random.permutation(len(bags)) for _ in range(max(epochs, _FEWEST_STEPS // len(bags)))])
     # Scaled so that a typical document's average moves as fast as the output layer.
     vector_gain = 1 / float(np.median([shares @ shares for _, shares in bags]))
@@ -134,6 +141,26 @@ def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield distinct, (counts / counts.sum()).astype(np.float32)
 
 
+def _stored_bags(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The ``_bags`` of all texts in one anonymous mapping, of which only the written pages take memory.
+
+    A mapping goes back to the system with its last bag. Thousands of separate arrays would stay in
+    the driver's heap after training, and be missed by the steps that follow.
+    """
+    characters = int(pc.utf8_length(texts).to_numpy().sum()) + 2 * len(texts)
+    # Words and pairs together are no more than the characters.
+    room = characters * (1 + len(CHARACTER_NGRAMS))
+    store = np.frombuffer(mmap.mmap(-1, 2 * room * np.dtype(np.uint32).itemsize), np.uint32)
+    bags, start = [], 0
+    for part in slices([pa.record_batch({"text": texts})], _TRAINING_SLICE_BYTES):
+        for buckets, shares in _bags(part["text"]):
+            own = store[start : start + 2 * len(buckets)].reshape(2, -1)
+            own[0], own[1] = buckets, shares.view(np.uint32)
+            bags.append((own[0], own[1].view(np.float32)))
+            start += own.size
+    return bags
+
+
 def _log_odds(weights: np.ndarray, shift: float, batch: pa.RecordBatch) -> np.ndarray:
     averages = [np.zeros(0)]
     for part in slices([batch]):
