@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.times import HOUR_SECONDS, days_between, moment, period_number
 from riskloom.operators.cleaning import timed_transactions
+from riskloom.operators.sieve import sift
 from riskloom.schema import (
     AMOUNT,
     AMOUNT_STATISTICS,
@@ -67,7 +68,13 @@ def rfm(clean: DataFrame, snapshot: datetime = SNAPSHOT) -> DataFrame:
 
 
 def latest_transactions(clean: DataFrame) -> DataFrame:
-    """Each customer's most recent row; ties go to the greatest id, then the greatest attributes."""
+    """Each customer's most recent row; ties go to the greatest id, then the greatest attributes.
+
+    Comparing whole rows makes a task sort all that it reads. So the last times are found first, which
+    takes no sort, and only the rows that may have them are compared. A stream is read just once.
+    """
+    if not clean.isStreaming:
+        clean = sift(clean, _by_customer(clean).agg(F.max(TIME).alias(TIME)))
     latest = _by_customer(clean).agg(F.expr(_latest()))
     return latest.select(CUSTOMER, *(f"latest.{name}" for name in (TRANSACTION, TIME, *ATTRIBUTES)))
 
