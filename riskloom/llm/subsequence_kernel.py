@@ -19,6 +19,8 @@ SYMBOLS = 64
 WINDOW = 18
 _PADDING, _EDGE, _FIRST_LETTER = 0, 1, 2
 _ROWS_AT_ONCE = 1024
+# Two single-precision sums over a window's subsequences differ by less than this share of their greatest possible size.
+_ROUNDING = 1e-4
 
 
 class SubsequenceKernel:
@@ -78,6 +80,33 @@ class SubsequenceKernel:
             products[which] = weights @ by_subsequence.take(subsequences) / norms
         return products
 
+    def ceilings(self, rows: np.ndarray, by_subsequence: np.ndarray) -> np.ndarray:
+        """For each row a number that ``weigh`` does not exceed, at a fraction of its cost.
+
+        All subsequences are summed, but the norm is only bounded: it is least if they all differ, and
+        greatest if they are all equal.
+        """
+        ceilings, lengths = np.zeros(len(rows), np.float32), np.count_nonzero(rows, axis=1)
+        largest = np.abs(by_subsequence).max()
+        for length in range(3, WINDOW + 1):
+            alike = np.flatnonzero(lengths == length)
+            if not len(alike):
+                continue
+            second, third = np.triu_indices(length, 1)
+            by_first = [(self.decay ** (third[second > at] - at)).astype(np.float32) for at in range(length - 2)]
+            every = np.concatenate(by_first)
+            for which in np.array_split(alike, -(-len(alike) // _ROWS_AT_ONCE)):
+                symbols = np.ascontiguousarray(rows[which, :length].T, np.intp)
+                endings = (symbols * SYMBOLS)[second] + symbols[third]
+                sums = np.full(len(which), _ROUNDING * largest * every.sum(), np.float32)
+                # The endings after a place are a tail of those after the place before, so they are updated in place.
+                for weights, step in zip(by_first, np.diff(symbols, axis=0, prepend=0) * SYMBOLS**2):
+                    subsequences = endings[-len(weights) :]
+                    subsequences += step
+                    sums += weights @ by_subsequence.take(subsequences, mode="wrap")
+                ceilings[which] = sums / np.where(sums > 0, np.linalg.norm(every), every.sum())
+        return ceilings
+
 
 class NystromMap:
     """Coordinates in which inner products approximate the normalised kernel, and equal it for the landmarks."""

@@ -10,7 +10,7 @@ a join. This finds insults that are split into chunks, and phrases whose words a
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -256,20 +256,23 @@ def _log_odds(kernel: SubsequenceKernel, weights: np.ndarray, bias: float, batch
     if not weights.any():
         return np.full(len(batch), _LOG_ODDS_PER_MARGIN * bias)
 
-    def margins(distinct: pa.Array) -> np.ndarray:
+    def margins(distinct: pa.Array, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
         found = [np.zeros(0, np.float32)]
         for part in slices([pa.record_batch({"text": distinct})]):
             rows, row_bounds = kernel.windows(part["text"])
-            found.append(_greatest(kernel.weigh(rows, weights), row_bounds, 0) + bias)
+            found.append(_greatest(measure(rows, weights), row_bounds, 0) + bias)
         return np.concatenate(found)
 
     vocabulary, words, sentence, bounds = _tokens([part["text"] for part in slices([batch])])
-    by_place = margins(vocabulary)[words]
+    of_texts = np.maximum(_greatest(margins(vocabulary, kernel.weigh)[words], bounds, _LOWEST_MARGIN), _LOWEST_MARGIN)
     for start in range(0, len(words), _WORDS_JOINED_AT_ONCE):
         block = slice(start, start + _WORDS_JOINED_AT_ONCE + _JOIN_LETTERS)
         joined, firsts = zip(*_joins(vocabulary.take(words[block]), sentence[block]))
         joins = pc.dictionary_encode(pa.concat_arrays(joined))
-        of_joins = margins(joins.dictionary) - _JOIN_HANDICAP
-        np.maximum.at(by_place, start + np.concatenate(firsts), of_joins[joins.indices.to_numpy()])
-    of_texts = _greatest(by_place, bounds, _LOWEST_MARGIN)
-    return _LOG_ODDS_PER_MARGIN * np.maximum(of_texts, _LOWEST_MARGIN, dtype=np.float64)
+        join, text = joins.indices.to_numpy(), np.searchsorted(bounds, start + np.concatenate(firsts), "right") - 1
+        # Only a text's greatest margin counts, so a join needs its exact one only if it may exceed the best so far.
+        contends = (margins(joins.dictionary, kernel.ceilings) - _JOIN_HANDICAP)[join] >= of_texts[text]
+        contenders, contender = np.unique(join[contends], return_inverse=True)
+        exact = margins(joins.dictionary.take(contenders), kernel.weigh) - _JOIN_HANDICAP
+        np.maximum.at(of_texts, text[contends], exact[contender])
+    return _LOG_ODDS_PER_MARGIN * of_texts.astype(np.float64)
