@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.cleaning import clean_transactions
 from riskloom.operators.customers import FEATURE_INPUTS, combine_totals, customer_totals
-from riskloom.operators.deliveries import fresh_deliveries, last_deliveries, without_nan
-from riskloom.operators.joins import Lookup
+from riskloom.operators.deliveries import fresh_deliveries, known_ids, last_deliveries, split_redelivered, without_nan
+from riskloom.operators.joins import narrow_lookup
 from riskloom.schema import ARRIVAL, CUSTOMER, TRANSACTION
 from riskloom.sources.workspace import checkpoint, columnar_checkpoint
 
@@ -36,14 +36,15 @@ def _without_repeats(arriving: DataFrame, history: DataFrame, applied: DataFrame
 
     An id is unchanged if its only stored row is in the history and every delivery of it repeats that row.
     """
-    offers = _with_content(arriving).groupBy(TRANSACTION).agg(
+    stored = _with_content(history).union(applied.selectExpr(TRANSACTION, CUSTOMER, "since", "NULL AS content"))
+    offered = known_ids(stored, arriving).join(_with_content(arriving), "left_semi")
+    offers = offered.groupBy(TRANSACTION).agg(
         F.expr("min(since) AS batch"), F.expr("if(min(content) = max(content), min(content), NULL) AS offer")
     )
-    stored = _with_content(history).union(applied.selectExpr(TRANSACTION, CUSTOMER, "since", "NULL AS content"))
-    held = Lookup(offers, [TRANSACTION]).join(stored).groupBy(TRANSACTION, CUSTOMER, "batch")
+    held = narrow_lookup(offers, TRANSACTION).join(stored).groupBy(TRANSACTION, CUSTOMER, "batch")
     held = checkpoint(held.agg(F.expr("count(*) = 1 AND count_if(content = offer) = 1 AS repeated")))
     verdicts = held.groupBy(TRANSACTION).agg(F.expr("count(*) = 1 AND every(repeated) AS unchanged"))
-    unchanged = Lookup(verdicts.where("unchanged").select(TRANSACTION), [TRANSACTION])
+    unchanged = narrow_lookup(verdicts.where("unchanged").select(TRANSACTION), TRANSACTION)
     return unchanged.join(arriving, "left_anti"), unchanged.join(held, "left_anti")
 
 
@@ -51,13 +52,14 @@ def _standing_versions(deliveries: DataFrame) -> DataFrame:
     """Each id's last delivery per batch ``since``, ``until`` the batch that brings a later one."""
     in_order = f"OVER (PARTITION BY {TRANSACTION} ORDER BY since)"
     arrival = f"struct({', '.join(ARRIVAL)})"
-    return (
-        last_deliveries(deliveries, per=["since"])
+    single, others = split_redelivered(deliveries)
+    in_turn = (
+        last_deliveries(others, per=["since"])
         .withColumn("newest", F.expr(f"{arrival} = max({arrival}) {in_order}"))
         .where("newest")
         .withColumn("until", F.expr(f"lead(since) {in_order}"))
-        .drop("newest", *ARRIVAL)
     )
+    return in_turn.unionByName(single, allowMissingColumns=True).drop("newest", *ARRIVAL)
 
 
 class Backlog:
@@ -71,10 +73,10 @@ class Backlog:
         numbered = (batch.withColumn("since", F.lit(number)) for number, batch in enumerate(pending))
         arriving = fresh_deliveries(reduce(DataFrame.union, numbered).select(*applied.columns), history)
         arriving, held = _without_repeats(arriving, history, applied)
-        holders = Lookup(held.select(CUSTOMER).distinct(), [CUSTOMER])
+        holders = narrow_lookup(held.select(CUSTOMER).distinct(), CUSTOMER)
 
         replacements = held.select(TRANSACTION, "batch").union(applied.select(TRANSACTION, "since"))
-        replaced = Lookup(replacements.groupBy(TRANSACTION).agg(F.expr("min(batch) AS until")), [TRANSACTION])
+        replaced = narrow_lookup(replacements.groupBy(TRANSACTION).agg(F.expr("min(batch) AS until")), TRANSACTION)
         of_holders = clean_transactions(holders.join(history.drop(*ARRIVAL), "left_semi"))
         recounted = replaced.join(columnar_checkpoint(of_holders), "left")
         delivered = checkpoint(clean_transactions(_standing_versions(applied.unionByName(arriving))))

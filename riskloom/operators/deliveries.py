@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import nan_as_null
 from riskloom.functions.times import moment, period_number
-from riskloom.operators.joins import Lookup
+from riskloom.operators.joins import Lookup, narrow_lookup
 from riskloom.schema import AMOUNT, ARRIVAL, TRANSACTION, VALUE
 
 
@@ -28,10 +28,35 @@ def last_deliveries(deliveries: DataFrame, per: Sequence[str] = ()) -> DataFrame
     return last.select(*(name if name in keys else f"last.{name}" for name in deliveries.columns))
 
 
+def split_redelivered(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The identified deliveries in two parts: those known to be their id's only one, and the others.
+
+    Only ids are shuffled to tell them apart. If too many repeat for a broadcast, all count as the others.
+    """
+    identified = deliveries.where(f"{TRANSACTION} IS NOT NULL")
+    repeated = narrow_lookup(identified.groupBy(TRANSACTION).count().where("count > 1").drop("count"), TRANSACTION)
+    if not repeated.is_broadcast:
+        return identified.limit(0), identified
+    single, others = (repeated.join(identified, how).select(*deliveries.columns) for how in ("left_anti", "left_semi"))
+    return single, others
+
+
+def current_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The ``last_deliveries`` of stored rows, without a shuffle of the payments that were delivered once."""
+    single, others = split_redelivered(deliveries)
+    return single.unionByName(last_deliveries(others))
+
+
+def known_ids(stored: DataFrame, deliveries: DataFrame) -> Lookup:
+    """The delivered ids that have a stored row, found from the ids alone; new payments are not among them."""
+    delivered = Lookup(deliveries.select(TRANSACTION).distinct(), [TRANSACTION])
+    return narrow_lookup(delivered.join(stored.select(TRANSACTION), "left_semi").distinct(), TRANSACTION)
+
+
 def apply_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The stored rows after an upsert: an id's last delivery replaces all rows with that id, or is added."""
-    kept = Lookup(deliveries.select(TRANSACTION).distinct(), [TRANSACTION]).join(stored, "left_anti")
-    return last_deliveries(deliveries).select(*stored.columns).unionByName(kept)
+    kept = known_ids(stored, deliveries).join(stored, "left_anti")
+    return current_deliveries(deliveries).select(*stored.columns).unionByName(kept)
 
 
 def fresh_deliveries(deliveries: DataFrame, stored: DataFrame) -> DataFrame:

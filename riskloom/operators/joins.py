@@ -16,6 +16,8 @@ from riskloom.sources.workspace import checkpoint
 # A key is hot if it holds about one in this many rows, and a hundred at least.
 MAX_HOT_KEYS = 20_000
 MIN_HOT_ROWS = 100
+# A table of a few numbers per key is broadcast up to this size, since that spares far larger rows a shuffle.
+MAX_NARROW_BYTES = 64 << 20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -70,3 +72,9 @@ class Lookup:
         counts = rows.select(*self._on).sample(fraction, seed=0).groupBy(*self._on).agg(F.expr("count(*) AS _rows"))
         hot = counts.where(f"_rows >= {MIN_HOT_ROWS}").limit(MAX_HOT_KEYS)
         return checkpoint(hot.select(*(F.col(key).alias(f"_hot_{key}") for key in self._on)))
+
+
+def narrow_lookup(table: DataFrame, key: str) -> Lookup:
+    """A ``Lookup`` that is broadcast up to ``MAX_NARROW_BYTES`` at least, unless broadcasts are switched off."""
+    limit = broadcast_limit(table.sparkSession)
+    return Lookup(table, [key], limit if limit < 0 else max(limit, MAX_NARROW_BYTES))

@@ -14,8 +14,8 @@ from riskloom.operators.customers import customer_totals, features_at
 from riskloom.operators.deliveries import (
     apply_deliveries,
     arrival_batches,
+    current_deliveries,
     fresh_deliveries,
-    last_deliveries,
     without_nan,
 )
 from riskloom.operators.reshape import small_table
@@ -56,7 +56,7 @@ class PaymentStore:
         concurrently(
             self._spark,
             lambda: self._quarantine.append(unidentified, batch),
-            lambda: self._deliveries.append(last_deliveries(without_nan(deliveries)), batch),
+            lambda: self._deliveries.append(current_deliveries(without_nan(deliveries)), batch),
         )
 
     def history(self) -> DataFrame:
