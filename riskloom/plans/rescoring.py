@@ -12,7 +12,7 @@ from riskloom.operators.cleaning import clean_transactions
 from riskloom.operators.customers import customer_totals, features_at
 from riskloom.plans.reports import save_report
 from riskloom.plans.upkeep import refresh_features
-from riskloom.schema import InputError
+from riskloom.schema import TRANSACTION_TYPES, InputError, require_types
 from riskloom.sources.tables import Table
 from riskloom.sources.workspace import checkpoint
 
@@ -42,17 +42,18 @@ def rescore(
     """
     if snapshot <= earlier:
         raise InputError("the new snapshot must be later than the earlier one")
+    require_types(history, TRANSACTION_TYPES)
     spark = history.sparkSession
+    totals = checkpoint(customer_totals(clean_transactions(history)))
 
     def without_feed() -> tuple[DataFrame, DataFrame]:
-        totals = checkpoint(customer_totals(clean_transactions(history)))
         published = Table(spark, f"{run_folder(output, earlier)}/scores")
         if not published.exists():
             _publish_run(features_at(totals, earlier), terms, output, earlier)
         return published.read(), scorecard.scores(features_at(totals, snapshot), terms)
 
     def with_feed() -> DataFrame:
-        return _publish_run(refresh_features(history, feed, output, snapshot), terms, output, snapshot)
+        return _publish_run(refresh_features(history, feed, output, snapshot, totals=totals), terms, output, snapshot)
 
     (old, aged), new = concurrently(spark, without_feed, with_feed)
     return Table(spark, f"{run_folder(output, snapshot)}/change_log").replace(scorecard.score_changes(old, aged, new))

@@ -41,10 +41,13 @@ class PaymentStore:
         self._deliveries = Table(spark, f"{path}/deliveries")
         self._quarantine = Table(spark, f"{path}/quarantine")
 
+    def exists(self) -> bool:
+        return self._history.exists()
+
     def initialize(self, history: DataFrame) -> None:
         """Store the raw history, unless an earlier run did."""
         require_types(history, TRANSACTION_TYPES)
-        if not self._history.exists():
+        if not self.exists():
             never_delivered = (F.lit(None).cast(FEED_TYPES[name]).alias(name) for name in ARRIVAL)
             self._history.replace(without_nan(history.select(*TRANSACTION_TYPES, *never_delivered)))
 
@@ -99,22 +102,33 @@ def merge_feed(history: DataFrame, feed: DataFrame, output: str, span: timedelta
 
 
 def refresh_features(
-    history: DataFrame, feed: DataFrame, output: str, snapshot: datetime, span: timedelta = BATCH_SPAN
+    history: DataFrame,
+    feed: DataFrame,
+    output: str,
+    snapshot: datetime,
+    span: timedelta = BATCH_SPAN,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Like ``merge_feed``, also keeping ``customers`` current; returns their features at the snapshot.
 
     A batch writes only the customers it changes. Recency is derived on reading, so a new snapshot
-    rewrites nobody.
+    rewrites nobody. ``totals`` are the history's ``customer_totals``, for a caller who has them already;
+    they are not used if an earlier run stored the payments, which may have changed since.
     """
+    reusable = totals is not None and not _payments(history, output).exists()
     payments, customers = _open(history, output)
     if not customers.exists():
-        customers.replace(customer_totals(clean_transactions(payments.read())))
+        customers.replace(totals if reusable else customer_totals(clean_transactions(payments.read())))
     _apply_feed(payments, customers, feed, span)
     return features_at(customers.read(), snapshot)
 
 
+def _payments(history: DataFrame, output: str) -> PaymentStore:
+    return PaymentStore(history.sparkSession, f"{output}/payments")
+
+
 def _open(history: DataFrame, output: str) -> tuple[PaymentStore, KeyedTable]:
-    payments = PaymentStore(history.sparkSession, f"{output}/payments")
+    payments = _payments(history, output)
     payments.initialize(history)
     return payments, KeyedTable(history.sparkSession, f"{output}/customers", [CUSTOMER])
 
