@@ -16,6 +16,8 @@ from riskloom.sources.versions import Versions
 from riskloom.sources.workspace import checkpoint
 
 _ROWS_PER_TASK = 100_000
+# This many waiting tasks keep a core busy while some fits are between two passes.
+_TASKS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,11 @@ class Boosting:
     seed: int = 42
 
 
+def fits_at_once(spark: SparkSession, rows: int) -> int:
+    """How many fits on this many rows it takes to fill the cores. Each caches its rows, so more only cost memory."""
+    return math.ceil(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism * _ROWS_PER_TASK / max(rows, 1))
+
+
 def _features(encoding: Encoding) -> Column:
     # Stating the width spares MLlib a job to find it.
     width = {"ml_attr": {"num_attrs": len(encoding.inputs.features)}}

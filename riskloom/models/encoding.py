@@ -79,10 +79,17 @@ class Encoding:
     goods: int
 
     @classmethod
-    def fit(cls, train: DataFrame, label: str, inputs: Inputs, counts: DataFrame | None = None) -> Encoding:
+    def fit(
+        cls,
+        train: DataFrame,
+        label: str,
+        inputs: Inputs,
+        counts: DataFrame | None = None,
+        binned: Sequence[Row] | None = None,
+    ) -> Encoding:
         """Learn from rows labelled 0 or 1, of which there may be none. There must be a numeric input.
 
-        ``counts`` are the rows' ``category_counts``, for a caller who has them already.
+        ``counts`` and ``binned`` are the rows' ``category_counts`` and ``bin_counts``, for a caller who has them.
         """
 
         def count_categories() -> tuple[Lookup | None, dict[str, tuple[int, int]]]:
@@ -95,7 +102,7 @@ class Encoding:
 
         numeric, (categories, covered) = concurrently(
             train.sparkSession,
-            lambda: bin_counts(train, inputs.numeric, label, inputs.bins).collect(),
+            lambda: bin_counts(train, inputs.numeric, label, inputs.bins).collect() if binned is None else binned,
             count_categories,
         )
         bads, goods = (sum(row[side] for row in numeric) // len(inputs.numeric) for side in ("bads", "goods"))
@@ -125,9 +132,11 @@ class Encoding:
             # A lookup that is too large to broadcast reads its rows several times.
             rows = rows if self.categories.is_broadcast else checkpoint(rows)
             category = f"coalesce(string(`{feature}`), '{MISSING_CATEGORY}') AS _category"
-            found = self.categories.join(rows.selectExpr("*", f"'{feature}' AS _feature", category), "left")
-            weight = F.coalesce(self._joined_woe(), F.lit(self.woe(other)))
-            rows = found.withColumn(f"_woe_{feature}", weight).drop(*self.categories.table.columns)
+            # Weighing after the join would make the stage's generated method too long for the JIT.
+            weighed = self.categories.with_values(self._joined_woe().alias("_weight"))
+            found = weighed.join(rows.selectExpr("*", f"'{feature}' AS _feature", category), "left")
+            weight = F.coalesce("_weight", F.lit(self.woe(other)))
+            rows = found.withColumn(f"_woe_{feature}", weight).drop(*weighed.table.columns)
         return rows
 
     def weights(self) -> list[Column]:

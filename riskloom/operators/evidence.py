@@ -61,13 +61,26 @@ def bin_counts(labelled: DataFrame, features: Sequence[str], label: str, bins: i
     """
     counts = stack_numbers(labelled, features, keep=[label]).groupBy("feature", "value")
     counts = counts.agg(*class_counts(label), F.expr("count(value) AS n"))
+    return _binned(Ordered(counts, ["feature"], ["value"]).running_totals("n"), bins)
+
+
+def bin_counts_outside_folds(
+    labelled: DataFrame, features: Sequence[str], label: str, folds: int, bins: int = 10
+) -> DataFrame:
+    """For each ``fold``, the ``bin_counts`` of the rows of all other folds. The values are ranked just once."""
+    tests = {"bads": f"{label} = 1", "goods": f"{label} = 0", "n": "value IS NOT NULL"}
+    sums = (f"count_if(fold != {k} AND {test}) AS {name}{k}" for k in range(folds) for name, test in tests.items())
+    counts = stack_numbers(labelled, features, keep=[label, "fold"]).groupBy("feature", "value").agg(*map(F.expr, sums))
+    running = Ordered(counts, ["feature"], ["value"]).running_totals(*(f"n{k}" for k in range(folds)))
+    parts = ", ".join(f"{k}, bads{k}, goods{k}, n{k}_before, n{k}_total" for k in range(folds))
+    stacked = f"stack({folds}, {parts}) AS (fold, bads, goods, n_before, n_total)"
+    return _binned(running.selectExpr("feature", "value", stacked).where("bads + goods > 0"), bins, by=["fold"])
+
+
+def _binned(running: DataFrame, bins: int, by: Sequence[str] = ()) -> DataFrame:
     number = f"int(if(value IS NULL, {MISSING_BIN}, {bins} * n_before DIV n_total)) AS bin"
-    return (
-        Ordered(counts, ["feature"], ["value"])
-        .running_totals("n")
-        .groupBy("feature", F.expr(number))
-        .agg(F.expr("min(value) AS min_value"), F.expr("max(value) AS max_value"), *_summed_counts())
-    )
+    extremes = F.expr("min(value) AS min_value"), F.expr("max(value) AS max_value")
+    return running.groupBy(*by, "feature", F.expr(number)).agg(*extremes, *_summed_counts())
 
 
 def bin_weights(labelled: DataFrame, features: Sequence[str], label: str, bins: int = 10) -> DataFrame:

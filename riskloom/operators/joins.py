@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import copy
 import operator
 import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
@@ -55,6 +56,12 @@ class Lookup:
         self.is_broadcast = few_rows or fits_broadcast(self.table, limit)
         self._on = list(on)
 
+    def with_values(self, *values: Column) -> Lookup:
+        """The same keys with these values in place of the stored ones, than which they should be no larger."""
+        derived = copy.copy(self)
+        derived.table = self.table.select(*self._on, *values)
+        return derived
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(table, on, how)`` for an inner, left, left_semi or left_anti join."""
         if self.is_broadcast:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
+from threading import Semaphore
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,14 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import concurrently
 from riskloom.functions.numbers import in_cents
 from riskloom.functions.times import moment
-from riskloom.models.boosted import BoostedModel, Boosting, saved_nodes
+from riskloom.models.boosted import BoostedModel, Boosting, fits_at_once, saved_nodes
 from riskloom.models.encoding import Encoding, Inputs
 from riskloom.models.explanations import explain
 from riskloom.models.logistic import LogisticModel
 from riskloom.models.splits import FOLDS, add_folds, add_split
 from riskloom.operators.cleaning import add_time_features, clean_transactions
 from riskloom.operators.evaluation import precision_and_recall, probability_quality
-from riskloom.operators.evidence import category_counts
+from riskloom.operators.evidence import bin_counts_outside_folds, category_counts
 from riskloom.operators.labels import LABEL, with_labels
 from riskloom.plans.reports import as_records, save_report
 from riskloom.plans.segmentation import fit_on_record
@@ -125,18 +126,27 @@ def cross_validate(
     the model with the greater mean area under the ROC curve.
     """
     spark = customers.sparkSession
-    labelled = checkpoint(add_folds(_in_cents(with_labels(customers, labels)), LABEL, folds))
+    labelled = columnar_checkpoint(add_folds(_in_cents(with_labels(customers, labels)), LABEL, folds))
     probabilities = ["logistic_probability", "boosted_probability"]
-    by_fold = checkpoint(category_counts(labelled, inputs.categorical, LABEL, by=["fold"]))
+    by_fold, bins, n_labelled = concurrently(
+        spark,
+        lambda: checkpoint(category_counts(labelled, inputs.categorical, LABEL, by=["fold"])),
+        lambda: bin_counts_outside_folds(labelled, inputs.numeric, LABEL, folds, inputs.bins).collect(),
+        labelled.count,
+    )
+    boosting_turn = Semaphore(fits_at_once(spark, n_labelled * (folds - 1) // folds))
 
     def predict(fold: int) -> DataFrame:
         train, held_out = labelled.where(f"fold != {fold}"), labelled.where(f"fold = {fold}")
         counts = by_fold.where(f"fold != {fold}").groupBy("feature", "category").sum("bads", "goods")
-        encoding = Encoding.fit(train, LABEL, inputs, counts.toDF("feature", "category", "bads", "goods"))
-        models = LogisticModel.fit(train, LABEL, encoding), BoostedModel.fit(train, LABEL, encoding, settings)
-        for model, probability in zip(models, probabilities):
+        binned = [row for row in bins if row["fold"] == fold]
+        encoding = Encoding.fit(train, LABEL, inputs, counts.toDF("feature", "category", "bads", "goods"), binned)
+        logistic = LogisticModel.fit(train, LABEL, encoding)
+        with boosting_turn:
+            boosted = BoostedModel.fit(train, LABEL, encoding, settings)
+        for model, probability in zip((logistic, boosted), probabilities):
             # Both models' expressions in one stage would be too long a method for the JIT.
-            held_out = checkpoint(model.score(held_out, probability))
+            held_out = columnar_checkpoint(model.score(held_out, probability))
         return held_out.select(CUSTOMER, LABEL, "fold", *probabilities)
 
     per_fold = concurrently(spark, *(partial(predict, fold) for fold in range(folds)))
