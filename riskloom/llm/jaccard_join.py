@@ -53,7 +53,7 @@ class JaccardJoin:
             raise ValueError("the threshold must be above 0 and at most 1")
         self._threshold = Fraction(threshold).limit_denominator(10_000)
         choose = partial(choose_prefixes, self._threshold)
-        self._profiles = stage(shared_windows(texts_of(documents), shingle_words, choose, _PROFILES, as_sets=True))
+        self._profiles = shared_windows(texts_of(documents), shingle_words, choose, _PROFILES, as_sets=True)
         sets = self._profiles.select("doc_id", "n_shingles", "set_digest")
         alone = sets.where("set_digest IS NULL").selectExpr("*", "doc_id AS representative", "1L AS copies")
         totals = {"representative": (F.min, "doc_id"), "copies": (F.sum, F.lit(1))}

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import spread
+from riskloom.llm.memory import releasing_memory
 from riskloom.llm.tokenizing import BatchEncoder
 from riskloom.llm.words import slices
 
@@ -135,6 +136,7 @@ def pack_documents(
                 yield *document, start, len(ids), sequence_id, offset, ids.astype("<u4", copy=False).tobytes()
                 offset += len(ids)
 
+    @releasing_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << 33
         pieces = rows(pack_stream(tokenized(batches, itertools.count(first_id)), window, max_open), first_id)

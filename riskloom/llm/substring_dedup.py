@@ -63,7 +63,7 @@ def _words() -> Column:
 
 
 def _repeated_spans(texts: DataFrame, k: int) -> DataFrame:
-    walks = stage(shared_windows(texts, k, _walks, "doc_id long, start int, source_id long, enters int, leaves int"))
+    walks = shared_windows(texts, k, _walks, "doc_id long, start int, source_id long, enters int, leaves int")
     return _merged(_verified(_compacted(walks, k), texts))
 
 

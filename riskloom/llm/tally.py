@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.corpus import batches_of, stage
+from riskloom.llm.memory import release_freed, releasing_memory
 from riskloom.llm.words import Words, bounds_of, mix, run_bounds, slices
 
 # Blocks and groups each stand for this much text, about a million words.
@@ -34,6 +36,8 @@ _ANSWER = {**_QUESTION, "first_id": "i8", "first_position": "i4"}
 _PARCELS = "address int, entries long, payload binary"
 # In place of a count: a further occurrence of a window in its block, and a document's number of windows.
 _FURTHER, _SIZE = 0, -1
+# Parcels are encoded and decoded in runs of about this many entries, which keeps the working arrays small.
+_RUN_ENTRIES = 1 << 16
 
 
 def shared_windows(
@@ -43,7 +47,7 @@ def shared_windows(
     schema: str,
     as_sets: bool = False,
 ) -> DataFrame:
-    """The rows that ``finish(documents, shared)`` makes of each home group of whole documents.
+    """The rows that ``finish(documents, shared)`` makes of each home group of whole documents, as a ``stage``.
 
     ``documents`` has ascending ``doc_id`` and ``n_windows``. ``shared`` has their windows that two or
     more documents hold: ``hash``, ``doc_id``, ``position``, ``n_documents`` in the corpus, and the
@@ -58,6 +62,7 @@ def shared_windows(
     while spans[0] * FAN_OUT < n_groups:
         spans.insert(0, spans[0] * FAN_OUT)
 
+    @releasing_memory
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in slices(batches, BLOCK_BYTES):
             yield from _pack(_questions(block, size, as_sets, n_groups), _QUESTION, spans[0]).to_batches()
@@ -66,12 +71,15 @@ def shared_windows(
         return _pack(_answers(_unpack(parcels, _QUESTION)), _ANSWER, spans[0])
 
     def arrive(parcels: pa.Table) -> pa.Table:
-        return finish(*_at_home(_unpack(parcels, _ANSWER)))
+        rows = finish(*_at_home(_unpack(parcels, _ANSWER)))
+        release_freed()
+        return rows
 
     # Sorted, a repeated task forms the very blocks whose parcels other tasks may already have read.
     questions = texts.sortWithinPartitions("doc_id").mapInArrow(ask, _PARCELS)
     answers = _relayed(questions, _QUESTION, spans).groupBy("address").applyInArrow(answer, _PARCELS)
-    return _relayed(answers, _ANSWER, spans).groupBy("address").applyInArrow(arrive, schema)
+    with batches_of(texts.sparkSession, BLOCK_BYTES):
+        return stage(_relayed(answers, _ANSWER, spans).groupBy("address").applyInArrow(arrive, schema))
 
 
 def take(columns: Columns, which: np.ndarray) -> Columns:
@@ -88,9 +96,19 @@ def _repeats(hashes: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return order, run_bounds(hashes[order])
 
 
+def _windows(block: pa.RecordBatch, size: int, as_sets: bool) -> list[np.ndarray]:
+    """``Words.windows`` of a block, slice by slice, because hashing takes many times the room of its text."""
+    found, first = [], 0
+    for part in slices([block]):
+        hashes, text, position = Words(pc.ascii_lower(part["text"]) if as_sets else part["text"]).windows(size, as_sets)
+        found.append((hashes, (first + text).astype(np.int32), position.astype(np.int32)))
+        first += len(part)
+    return [np.concatenate(parts) for parts in zip(*found)]
+
+
 def _questions(block: pa.RecordBatch, size: int, as_sets: bool, n_groups: int) -> Columns:
     ids = block["doc_id"].to_numpy()
-    hashes, text, position = Words(pc.ascii_lower(block["text"]) if as_sets else block["text"]).windows(size, as_sets)
+    hashes, text, position = _windows(block, size, as_sets)
     repeats, bounds = _repeats(hashes, np.arange(len(hashes)))
     first_in_text = run_bounds(hashes[repeats], text[repeats])
     counts = np.ones(len(hashes), np.int32)
@@ -101,11 +119,12 @@ def _questions(block: pa.RecordBatch, size: int, as_sets: bool, n_groups: int) -
         hashes, text, counts = (np.delete(values, again) for values in (hashes, text, counts))
         position = np.zeros_like(counts)
 
-    home = int(mix(ids[:1].view(np.uint64))[0]) % n_groups
+    # Blocks that share a home are in memory together, so homes use every address that needs no further hop.
+    home = int(mix(ids[:1].view(np.uint64))[0]) % max(n_groups, FAN_OUT)
     hashes = np.append(hashes, np.zeros(len(ids), np.int64))
     counts = np.append(counts, np.full(len(ids), _SIZE, np.int32))
     return {
-        "to": np.where(counts > 0, hashes % n_groups, home).astype(np.int32),
+        "to": (np.where(counts > 0, hashes, home) % n_groups).astype(np.int32),
         "home": np.full(len(hashes), home, np.int32),
         "hash": hashes,
         "doc_id": np.append(ids[text], ids),
@@ -164,28 +183,49 @@ def _pack(entries: Columns, fields: dict[str, str], span: int) -> pa.Table:
     address = entries["to"] // span
     order = np.argsort((address % FAN_OUT).astype(np.uint16), kind="stable")
     bounds = run_bounds(address[order])
-    planes = np.empty((sum(np.dtype(kind).itemsize for kind in fields.values()), len(order)), np.uint8)
+    payloads = []
+    for _, run in _runs(bounds):
+        payloads += _encode(take(entries, order[run[0] : run[-1]]), fields, run - run[0])
+    return pa.table(
+        {"address": address[order[bounds[:-1]]], "entries": np.diff(bounds), "payload": pa.array(payloads, pa.binary())}
+    )
+
+
+def _unpack(parcels: pa.Table, fields: dict[str, str]) -> Columns:
+    # Parcels arrive in any order; sorted, they give a repeated task the same result.
+    order = pc.sort_indices(parcels["payload"]).to_pylist()
+    payloads = [parcels["payload"][place].as_buffer() for place in order]
+    bounds = bounds_of(parcels["entries"].to_numpy()[order])
+    entries = {name: np.empty(bounds[-1], kind) for name, kind in fields.items()}
+    for which, run in _runs(bounds):
+        for name, values in _decode(payloads[which], fields, run - run[0]).items():
+            entries[name][run[0] : run[-1]] = values
+    return entries
+
+
+def _runs(bounds: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Runs of whole parcels, each with its part of the parcels' bounds."""
+    cuts = run_bounds(bounds[:-1] // _RUN_ENTRIES)
+    return ((slice(start, end), bounds[start : end + 1]) for start, end in zip(cuts, cuts[1:]))
+
+
+def _encode(entries: Columns, fields: dict[str, str], bounds: np.ndarray) -> list[bytes]:
+    planes = np.empty((sum(np.dtype(kind).itemsize for kind in fields.values()), bounds[-1]), np.uint8)
     for name, kind, rows in _layout(fields):
-        steps = entries[name][order].astype(kind, copy=False)
+        steps = entries[name].astype(kind)
         firsts = steps[bounds[:-1]]
         steps[1:] = np.diff(steps)
         steps[bounds[:-1]] = firsts
         planes[rows] = steps.view(np.uint8).reshape(-1, steps.itemsize).T
     codec = pa.Codec("zstd", 1)
-    payloads = [codec.compress(planes[:, start:end].tobytes(), asbytes=True) for start, end in zip(bounds, bounds[1:])]
-    return pa.table(
-        {"address": address[order[bounds[:-1]]], "entries": np.diff(bounds), "payload": pa.array(payloads, pa.binary())}
-    )
+    return [codec.compress(planes[:, start:end].tobytes(), asbytes=True) for start, end in zip(bounds, bounds[1:])]
 
 
-def _unpack(parcels: pa.Table, fields: dict[str, str]) -> Columns:
-    # Parcels arrive in any order; sorted, they give a repeated task the same result.
-    parcels = parcels.sort_by("payload")
-    lengths = parcels["entries"].to_numpy()
-    bounds, width = bounds_of(lengths), sum(np.dtype(kind).itemsize for kind in fields.values())
+def _decode(payloads: list[pa.Buffer], fields: dict[str, str], bounds: np.ndarray) -> Columns:
+    lengths, width = np.diff(bounds), sum(np.dtype(kind).itemsize for kind in fields.values())
     codec, planes = pa.Codec("zstd"), np.empty((width, bounds[-1]), np.uint8)
-    for payload, start, end in zip(parcels["payload"], bounds, bounds[1:]):
-        unpacked = codec.decompress(payload.as_buffer(), width * (end - start))
+    for payload, start, end in zip(payloads, bounds, bounds[1:]):
+        unpacked = codec.decompress(payload, width * (end - start))
         planes[:, start:end] = np.frombuffer(unpacked, np.uint8).reshape(width, -1)
     entries = {}
     for name, kind, rows in _layout(fields):

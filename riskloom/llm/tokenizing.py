@@ -7,13 +7,16 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
+from riskloom.llm.memory import release_freed
 from riskloom.llm.words import bounds_of, is_blank, lists, strings, utf8
 
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _WORDS_PER_CALL = 256
+# Distinct words are encoded in runs of this many, which keeps the working arrays small.
+_WORDS_PER_RUN = 1 << 15
 
 
 class BatchEncoder:
@@ -28,6 +31,9 @@ class BatchEncoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # A BPE model's word cache outlives the model, so a reused worker would keep one for every task it ran.
+        if isinstance(tokenizer.model, models.BPE) and hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         splitter, added = tokenizer.pre_tokenizer, list(tokenizer.get_added_tokens_decoder().values())
         self._splits_at_words = (
             tokenizer.normalizer is None
@@ -48,10 +54,11 @@ class BatchEncoder:
         if not self._splits_at_words:
             yield from (self._ids(text) for texts in parts for text in texts.to_pylist())
             return
-        words, text_bounds = zip(*map(self._cut, parts))
-        coded = pc.dictionary_encode(pa.chunked_array(words)).combine_chunks()
-        ids_of_word = self._encode_words(coded.dictionary)
-        for first, bounds in zip(bounds_of([len(part) for part in words]), text_bounds):
+        coded, text_bounds = self._coded_words(parts)
+        release_freed()
+        runs = range(0, max(len(coded.dictionary), 1), _WORDS_PER_RUN)
+        ids_of_word = pa.concat_arrays([self._encode_words(coded.dictionary.slice(at, _WORDS_PER_RUN)) for at in runs])
+        for first, bounds in zip(bounds_of([bounds[-1] for bounds in text_bounds]), text_bounds):
             ids = ids_of_word.take(coded.indices[first : first + bounds[-1]])
             yield from np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[bounds[1:-1]])
 
@@ -72,6 +79,13 @@ class BatchEncoder:
         cuts = np.flatnonzero(cuts)
         return strings(data, cuts), np.searchsorted(cuts, bounds)
 
+    def _coded_words(self, parts: Sequence[pa.Array]) -> tuple[pa.DictionaryArray, Sequence[np.ndarray]]:
+        """The words of all parts end to end, and for each part its texts' bounds in its own words."""
+        words, text_bounds = zip(*map(self._cut, parts))
+        # Arrow's hash table is the largest thing in a task, and cannot reuse what NumPy or the tokenizer freed.
+        release_freed()
+        return pc.dictionary_encode(pa.chunked_array(words)).combine_chunks(), text_bounds
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Words that meet at safe cuts are encoded in one call, and told apart again by their bytes."""
         data, bounds = utf8(words)
