rescore_with_change_log: sort only likely latest payments

Symptom: Rescoring spills to disk once a task's share of the payments outgrows its memory.
Evidence: Picking each customer's latest payment made the totals sort every row they read: 4,000,000 rows and 101 MB in a task on 0.09 GB of input.
Fix: The numbers are summed without a sort, and a second scan sorts only rows that pass a size-capped Bloom filter of last times. Customers recounted after a correction go the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1423 -> 1262 s, shuffle 3.44 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 6.41 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 671 -> 312 MB; at 6 GB of input CPU 6114 -> 5166 s, shuffle 21.65 -> 19.50 GB, spill 2.79 -> 0.00 GB, read 59.77 -> 38.56 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 940 -> 738 MB; with hot keys, at 1 GB of input CPU 1354 -> 1336 s, shuffle 3.27 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 10.02 -> 6.57 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 671 -> 236 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.cleaning import clean_transactions
-from riskloom.operators.customers import FEATURE_INPUTS, combine_totals, customer_totals
+from riskloom.operators.customers import FEATURE_INPUTS, combine_totals, customer_totals, without_full_sort
 from riskloom.operators.deliveries import fresh_deliveries, known_ids, last_deliveries, split_redelivered, without_nan
 from riskloom.operators.joins import narrow_lookup
 from riskloom.schema import ARRIVAL, CUSTOMER, TRANSACTION
@@ -87,7 +87,8 @@ class Backlog:
         changes = arrived.selectExpr(CUSTOMER, "explode(array(since, until)) AS batch")
         self._touched = checkpoint(held.select(CUSTOMER, "batch").union(changes).dropna().distinct())
         others = totals.join(self._touched, CUSTOMER, "left_semi").join(holders.table, CUSTOMER, "left_anti")
-        self._settled = checkpoint(customer_totals(recounted.where("until IS NULL")).unionByName(others))
+        settled = recounted.where("until IS NULL")
+        self._settled = checkpoint(without_full_sort(customer_totals(settled), settled).unionByName(others))
 
     def touched(self, batch: int) -> DataFrame:
         """The customers whom the pending batch of this number may change."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.times import HOUR_SECONDS, days_between, moment, period_number
 from riskloom.operators.cleaning import timed_transactions
-from riskloom.operators.sieve import sift
+from riskloom.operators.sieve import sift, words_for
 from riskloom.schema import (
     AMOUNT,
     AMOUNT_STATISTICS,
@@ -27,6 +27,7 @@ from riskloom.schema import (
     TRANSACTION,
     require_columns,
 )
+from riskloom.sources.workspace import checkpoint
 
 FEATURE_INPUTS = (TRANSACTION, CUSTOMER, TIME, AMOUNT, *ATTRIBUTES)
 
@@ -94,6 +95,19 @@ def customer_totals(clean: DataFrame, attributes: Sequence[str] = ATTRIBUTES, fu
     return _unpack_latest(_by_customer(clean).agg(*map(F.expr, aggregates)))
 
 
+def without_full_sort(totals: DataFrame, clean: DataFrame) -> DataFrame:
+    """The same rows as ``totals = customer_totals(clean)``, from two scans that hold far less in a task.
+
+    Only the latest payment makes that aggregate sort all that a task reads. Without it, Spark keeps one
+    row of numbers per customer. These include the last time, so the second scan sorts only the rows that
+    may have it. Pass stored rows, and totals that are not computed yet.
+    """
+    figures = checkpoint(totals.drop(TRANSACTION, *ATTRIBUTES))
+    last_times = figures.select(CUSTOMER, F.col("LastTransactionDate").alias(TIME))
+    latest = _by_customer(sift(clean, last_times, words_for(last_times))).agg(F.expr(_latest()))
+    return _unpack_latest(figures.join(latest, CUSTOMER))
+
+
 def combine_totals(some: DataFrame, others: DataFrame) -> DataFrame:
     """The ``customer_totals`` of two disjoint sets of payments, from those of each set."""
     # The pairwise update of Chan, Golub and LeVeque (1979), which subtracts no large squares.

@@ -9,10 +9,17 @@ from riskloom.sources.workspace import checkpoint
 
 # The filter has at most this many 64-bit words, however many keys there are.
 SIEVE_WORDS = 1 << 21
+# With a byte of the filter per key, about one in twenty-five other rows passes.
+_KEYS_PER_WORD = 8
 
 _BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (40, 48, 56))
 
 
+def words_for(keys: DataFrame) -> int:
+    """The size of a filter that suits so many keys."""
+    return min(SIEVE_WORDS, keys.count() // _KEYS_PER_WORD + 1)
+
+
 def sift(rows: DataFrame, keys: DataFrame, words: int = SIEVE_WORDS) -> DataFrame:
     """Every row that equals one of the ``keys`` in all their columns, null matching null, and some others.
 
@@ -20,7 +27,8 @@ def sift(rows: DataFrame, keys: DataFrame, words: int = SIEVE_WORDS) -> DataFram
     more other rows pass, so an exact step must follow. The columns must have the same types on both sides.
     """
     hashed = F.xxhash64(*keys.columns).alias("_hash")
-    place = (f"pmod(_hash, {words}) AS _word", f"{_BITS} AS _bits")
+    # For a join key that may be null, Spark adds a filter that computes the hashed columns a second time.
+    place = (f"coalesce(pmod(_hash, {words}), 0) AS _word", f"{_BITS} AS _bits")
     marked = keys.select(hashed).selectExpr(*place).groupBy("_word").agg(F.bit_or("_bits").alias("_marked"))
     probes = rows.select("*", hashed).selectExpr("*", *place)
     passed = probes.join(F.broadcast(checkpoint(marked)), "_word").where("(_marked & _bits) = _bits")

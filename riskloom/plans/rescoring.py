@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from riskloom.concurrency import concurrently
 from riskloom.operators import scorecard
 from riskloom.operators.cleaning import clean_transactions
-from riskloom.operators.customers import customer_totals, features_at
+from riskloom.operators.customers import customer_totals, features_at, without_full_sort
 from riskloom.plans.reports import save_report
 from riskloom.plans.upkeep import refresh_features
 from riskloom.schema import TRANSACTION_TYPES, InputError, require_types
@@ -43,8 +43,8 @@ def rescore(
     if snapshot <= earlier:
         raise InputError("the new snapshot must be later than the earlier one")
     require_types(history, TRANSACTION_TYPES)
-    spark = history.sparkSession
-    totals = checkpoint(customer_totals(clean_transactions(history)))
+    spark, clean = history.sparkSession, clean_transactions(history)
+    totals = checkpoint(without_full_sort(customer_totals(clean), clean))
 
     def without_feed() -> tuple[DataFrame, DataFrame]:
         published = Table(spark, f"{run_folder(output, earlier)}/scores")

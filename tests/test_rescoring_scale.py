@@ -1,11 +1,15 @@
-"""A scoring run sums up the history once."""
+"""A scoring run sums up the history once, and without sorting it."""
 
 from datetime import datetime
 
+import pytest
+
+from riskloom.operators import customers
 from riskloom.operators.cleaning import clean_transactions
 from riskloom.operators.customers import customer_totals
 from riskloom.plans import rescoring, upkeep
-from tests.support import delivery, frame, payment, tuples
+from riskloom.queries.common import read_clean
+from tests.support import assert_same_rows, delivery, frame, payment, tuples
 
 EARLIER, LATER = datetime(2019, 2, 5), datetime(2019, 3, 11)
 
@@ -31,3 +35,42 @@ def test_given_totals_are_ignored_once_the_stored_payments_have_moved_on(spark,
     outdated = customer_totals(clean_transactions(history))
     features = upkeep.refresh_features(history, feed, output, LATER, totals=outdated)
     assert tuples(features, "CustomerId") == [(10,), (20,)]
+
+
+def test_the_history_and_the_recounted_payments_are_sifted_before_they_are_sorted(spark, output, monkeypatch):
+    history, feed = history_and_feed(spark)
+    stored, checkpoint = [], type(history).checkpoint
+    monkeypatch.setattr(type(history), "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    terms = frame(spark, "scorecard_terms", [(1, "base", None, None, None, 5)])
+    rescoring.rescore(history, feed, terms, output, EARLIER, LATER)
+    plans = [rows._jdf.queryExecution().optimizedPlan().toString() for rows in stored]
+    assert ["_marked" in plan for plan in plans if "max(struct(TransactionStartTime" in plan] == [True, True]
+
+
+def test_totals_sort_little_more_than_one_payment_per_customer(spark, medium_tables, monkeypatch):
+    clean = read_clean(spark, medium_tables)
+    grouped, by_customer = [], customers._by_customer
+    monkeypatch.setattr(customers, "_by_customer", lambda rows: grouped.append(rows) or by_customer(rows))
+    totals = customers.without_full_sort(customer_totals(clean), clean)
+    assert grouped[-1].count() < totals.count() + 0.1 * clean.count()
+    assert_same_rows(totals, customer_totals(clean))
+
+
+# Made-up payments with ties, copies, missing values and a deliberately unreadable time.
+ODD_PAYMENTS = [
+    *[payment(1, 10)] * 2,
+    payment(1, 10, "2019-01-01 10:00:00+03:00", ChannelId="zone"),
+    payment(None, 10, ChannelId="zzz"),
+    payment(2, 11, None, None, ProductId=None),
+    payment(2, 11, "soon", float("nan")),
+    payment(9, 12, None),
+    payment(3, 12, ProductCategory=None),
+    payment(None, 13, None, None),
+    payment(4, None),
+]
+
+
+@pytest.mark.parametrize("payments", [ODD_PAYMENTS, ODD_PAYMENTS[-1:], []])
+def test_totals_without_a_full_sort_treat_odd_payments_alike(spark, as_if_large, payments):
+    clean = clean_transactions(frame(spark, "transactions", payments))
+    assert_same_rows(customers.without_full_sort(customer_totals(clean), clean), customer_totals(clean))
