refresh_customer_features: stop rescanning history and feed

Symptom: A refresh read 66.8 million rows for 4.6 million rows of input.
Evidence: The history was scanned 11 times, mostly to find the same delivered ids again, and the feed 28 times, once for every use of a batch.
Fix: The rows that several steps need are picked out once and kept until the run ends: each batch, and the stored ids that a delivery may replace, found with a size-capped Bloom filter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1302 -> 1210 s, shuffle 3.26 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 10.23 -> 6.26 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 6569 -> 4691 s, shuffle 21.65 -> 19.77 GB, spill 2.88 -> 0.10 GB, read 61.44 -> 37.65 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 940 -> 872 MB; with hot keys, at 1 GB of input CPU 1364 -> 1311 s, shuffle 3.09 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 10.29 -> 6.42 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.cleaning import clean_transactions
 from riskloom.operators.customers import FEATURE_INPUTS, combine_totals, customer_totals, without_full_sort
-from riskloom.operators.deliveries import fresh_deliveries, known_ids, last_deliveries, split_redelivered, without_nan
+from riskloom.operators.deliveries import (
+    contested_rows,
+    fresh_deliveries,
+    known_ids,
+    last_deliveries,
+    split_redelivered,
+    without_nan,
+)
 from riskloom.operators.joins import narrow_lookup
 from riskloom.schema import ARRIVAL, CUSTOMER, TRANSACTION
 from riskloom.sources.workspace import checkpoint, columnar_checkpoint
@@ -31,12 +38,12 @@ def _with_content(payments: DataFrame) -> DataFrame:
     return without_nan(payments).select(TRANSACTION, CUSTOMER, "since", content.alias("content"))
 
 
-def _without_repeats(arriving: DataFrame, history: DataFrame, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _without_repeats(arriving: DataFrame, contested: DataFrame, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The deliveries of ids that change, and the customers who have held these ids, with each id's first ``batch``.
 
     An id is unchanged if its only stored row is in the history and every delivery of it repeats that row.
     """
-    stored = _with_content(history).union(applied.selectExpr(TRANSACTION, CUSTOMER, "since", "NULL AS content"))
+    stored = contested.union(applied.selectExpr(TRANSACTION, CUSTOMER, "since", "NULL AS content"))
     offered = known_ids(stored, arriving).join(_with_content(arriving), "left_semi")
     offers = offered.groupBy(TRANSACTION).agg(
         F.expr("min(since) AS batch"), F.expr("if(min(content) = max(content), min(content), NULL) AS offer")
@@ -65,14 +72,16 @@ def _standing_versions(deliveries: DataFrame) -> DataFrame:
 class Backlog:
     """The ``pending`` batches on top of a history, the deliveries ``applied`` to it and its stored ``totals``.
 
-    A pending batch may have been applied to the payments before, in whole or in part.
+    A pending batch may have been applied to the payments before, in whole or in part. The history is searched
+    for the ids of all these deliveries once; ``contested`` has the id of every row that they may replace.
     """
 
     def __init__(self, history: DataFrame, applied: DataFrame, totals: DataFrame, pending: Sequence[DataFrame]):
         history, applied = (rows.withColumn("since", F.lit(_STORED)) for rows in (history, applied))
         numbered = (batch.withColumn("since", F.lit(number)) for number, batch in enumerate(pending))
         arriving = fresh_deliveries(reduce(DataFrame.union, numbered).select(*applied.columns), history)
-        arriving, held = _without_repeats(arriving, history, applied)
+        self.contested = checkpoint(_with_content(contested_rows(history, applied.unionByName(arriving))))
+        arriving, held = _without_repeats(arriving, self.contested, applied)
         holders = narrow_lookup(held.select(CUSTOMER).distinct(), CUSTOMER)
 
         replacements = held.select(TRANSACTION, "batch").union(applied.select(TRANSACTION, "since"))

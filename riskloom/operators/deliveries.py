@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import nan_as_null
 from riskloom.functions.times import moment, period_number
 from riskloom.operators.joins import Lookup, narrow_lookup
+from riskloom.operators.sieve import sift, words_for
 from riskloom.schema import AMOUNT, ARRIVAL, TRANSACTION, VALUE
 
 
@@ -47,15 +48,30 @@ def current_deliveries(deliveries: DataFrame) -> DataFrame:
     return single.unionByName(last_deliveries(others))
 
 
+def contested_rows(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every stored row that has a delivered id, and some others, picked out where they lie."""
+    ids = deliveries.select(F.col(TRANSACTION).try_cast(stored.schema[TRANSACTION].dataType))
+    return sift(stored.where(f"{TRANSACTION} IS NOT NULL"), ids, words_for(ids))
+
+
 def known_ids(stored: DataFrame, deliveries: DataFrame) -> Lookup:
-    """The delivered ids that have a stored row, found from the ids alone; new payments are not among them."""
-    delivered = Lookup(deliveries.select(TRANSACTION).distinct(), [TRANSACTION])
-    return narrow_lookup(delivered.join(stored.select(TRANSACTION), "left_semi").distinct(), TRANSACTION)
+    """The delivered ids that have a stored row, found from the ids alone; new payments are not among them.
+
+    Unlike a join, an aggregate sorts nothing, and shrinks an id's copies to one row per task before the shuffle.
+    """
+    ids = stored.selectExpr(TRANSACTION, "true AS held").union(deliveries.selectExpr(TRANSACTION, "false AS held"))
+    sides = ids.dropna().groupBy(TRANSACTION).agg(F.expr("bool_or(held) AND bool_or(NOT held) AS known"))
+    return narrow_lookup(sides.where("known").select(TRANSACTION), TRANSACTION)
+
 
+def apply_deliveries(stored: DataFrame, deliveries: DataFrame, contested: DataFrame | None = None) -> DataFrame:
+    """The stored rows after an upsert: an id's last delivery replaces all rows with that id, or is added.
 
-def apply_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The stored rows after an upsert: an id's last delivery replaces all rows with that id, or is added."""
-    kept = known_ids(stored, deliveries).join(stored, "left_anti")
+    A caller who has the ids of the ``contested_rows`` already can pass them, which spares a scan.
+    """
+    if contested is None:
+        contested = contested_rows(stored, deliveries)
+    kept = known_ids(contested, deliveries).join(stored, "left_anti")
     return current_deliveries(deliveries).select(*stored.columns).unionByName(kept)
 
 

@@ -21,7 +21,7 @@ from riskloom.operators.deliveries import (
 from riskloom.operators.reshape import small_table
 from riskloom.schema import ARRIVAL, CUSTOMER, FEED_TYPES, TRANSACTION, TRANSACTION_TYPES, ddl, require_types
 from riskloom.sources.tables import KeyedTable, Table
-from riskloom.sources.workspace import transient_checkpoints
+from riskloom.sources.workspace import checkpoint, transient_checkpoints
 
 BATCH_SPAN = timedelta(days=10)
 
@@ -80,14 +80,19 @@ class PaymentStore:
         """The deliveries that could not be applied, each once, with the reason."""
         return self._quarantine.read().distinct()
 
-    def fold(self) -> None:
-        """Rewrite the history with the deliveries in it. After a stop half way, they are simply no longer fresh."""
+    def fold(self, contested: DataFrame | None = None) -> None:
+        """Rewrite the history with the deliveries in it. After a stop half way, they are simply no longer fresh.
+
+        ``contested`` is as for ``apply_deliveries``, and must cover all ``deliveries``.
+        """
         if not self._deliveries.is_compact():
-            self._history.replace(self._merged())
+            self._history.replace(self._merged(contested))
             self._deliveries.replace(self._deliveries.read().limit(0))
 
-    def _merged(self) -> DataFrame:
-        return self.history() if self._deliveries.is_compact() else apply_deliveries(self.history(), self.deliveries())
+    def _merged(self, contested: DataFrame | None = None) -> DataFrame:
+        if self._deliveries.is_compact():
+            return self.history()
+        return apply_deliveries(self.history(), self.deliveries(), contested)
 
 
 def merge_feed(history: DataFrame, feed: DataFrame, output: str, span: timedelta = BATCH_SPAN) -> DataFrame:
@@ -135,8 +140,10 @@ def _open(history: DataFrame, output: str) -> tuple[PaymentStore, KeyedTable]:
 
 def _apply_feed(payments: PaymentStore, customers: KeyedTable, feed: DataFrame, span: timedelta) -> None:
     """The fold comes last: until the customers are up to date, they need the rows that the feed replaces."""
-    pending = {batch: rows for batch, rows in arrival_batches(feed, span) if not customers.has_batch(batch)}
+    batches = arrival_batches(feed.select(*(name for name in feed.columns if name in FEED_TYPES)), span)
     with transient_checkpoints():
+        # Many steps read a batch, and picking it out of the feed can take a scan of the whole feed.
+        pending = {batch: checkpoint(rows) for batch, rows in batches if not customers.has_batch(batch)}
         backlog = None
         if pending and customers.exists():
             backlog = Backlog(payments.history(), payments.deliveries(), customers.read(), list(pending.values()))
@@ -144,4 +151,4 @@ def _apply_feed(payments: PaymentStore, customers: KeyedTable, feed: DataFrame,
             payments.upsert(deliveries, batch)
             if backlog:
                 customers.upsert(backlog.totals_after(number), batch, cleared=backlog.touched(number))
-        payments.fold()
+        payments.fold(backlog.contested if backlog else None)

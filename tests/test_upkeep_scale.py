@@ -1,9 +1,36 @@
 """Applying the feed moves ids, and leaves the payments where they are."""
 
+from datetime import timedelta
+
 import pytest
+from pyspark.sql import functions as F
+
+from riskloom.operators import deliveries, joins, sieve
+from riskloom.plans import upkeep
+from riskloom.queries.common import FEED_SNAPSHOT
+from riskloom.queries.history import MERGE_FEED_INTO_TRANSACTIONS_SQL, REFRESH_CUSTOMER_FEATURES_SQL
+from tests.support import (
+    assert_same_rows,
+    delivery,
+    frame,
+    payment,
+    run_sql,
+    session_settings,
+    shuffled_columns,
+    stop_before_writing,
+    write_tables,
+)
 
-from riskloom.operators import deliveries, joins
-from tests.support import assert_same_rows, session_settings, shuffled_columns
+# Made-up payments with copies, a shared id and missing ids, and a feed that falls into three batches.
+HISTORY = [*[payment(1, 10)] * 2, payment(2, 11), payment(2, 12), payment(3, None), payment(None, 13), payment(4, 13)]
+FEED = [
+    delivery(1, "2019-02-06", payment(1, 11, amount=5.0)),
+    delivery(2, "2019-02-06", payment(None, 13)),
+    delivery(3, "2019-02-20", payment(2, None)),
+    delivery(4, "2019-02-20", payment(5, 14, None, None)),
+    delivery(5, "2019-03-06", payment(3, 14)),
+    delivery(6, "2019-03-06", payment(3, 14)),
+]
 
 
 @pytest.mark.parametrize("narrow_bytes", [joins.MAX_NARROW_BYTES, 0])
@@ -22,3 +49,39 @@ def test_a_large_feed_of_mostly_new_payments_is_applied_in_place(spark, monkeypa
         assert_same_rows(merged, expected)
         sizes = [part.count() for part in deliveries.split_redelivered(feed)]
         assert sizes == ([2005, 10] if narrow_bytes else [0, 2015])
+
+
+def counting(rows, counter):
+    """The same rows, each of which adds one to the accumulator whenever it is read."""
+    return rows.where(F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()())
+
+
+def test_a_refresh_scans_the_feed_once_per_batch_and_searches_the_history_once(spark, output, monkeypatch):
+    history_reads, feed_reads = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    stored = upkeep.PaymentStore.history
+    monkeypatch.setattr(upkeep.PaymentStore, "history", lambda store: counting(stored(store), history_reads))
+    feed = counting(frame(spark, "transaction_feed", FEED), feed_reads)
+    upkeep.refresh_features(frame(spark, "transactions", HISTORY), feed, output, FEED_SNAPSHOT, timedelta(days=10))
+    assert feed_reads.value == (1 + 3) * len(FEED)
+    # Totals, search, recount and fold, and two looks for folded rows that Parquet's statistics usually answer.
+    assert history_reads.value <= (4 + 2) * len(HISTORY)
+
+
+@pytest.mark.parametrize("stopped_at", ["/customers/", "/deliveries/"])
+def test_a_resumed_refresh_replaces_the_rows_of_earlier_and_pending_batches(spark, tmp_path, output, stopped_at):
+    tables = write_tables(tmp_path, transactions=HISTORY, transaction_feed=FEED)
+    inputs = frame(spark, "transactions", HISTORY), frame(spark, "transaction_feed", FEED), output, FEED_SNAPSHOT
+    with stop_before_writing(stopped_at, skip=2):
+        upkeep.refresh_features(*inputs)
+    assert_same_rows(upkeep.refresh_features(*inputs), run_sql(tables, REFRESH_CUSTOMER_FEATURES_SQL))
+    payments = upkeep.PaymentStore(spark, f"{output}/payments").read()
+    assert_same_rows(payments, run_sql(tables, MERGE_FEED_INTO_TRANSACTIONS_SQL))
+
+
+def test_rows_that_pass_an_overfull_sieve_are_not_replaced(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", 1)
+    stored = spark.range(1000).selectExpr("id AS TransactionId", "0 AS received_at", "id AS delivery_id")
+    feed = spark.range(990, 2000).selectExpr("id AS TransactionId", "1 AS received_at", "id AS delivery_id")
+    assert deliveries.contested_rows(stored, feed).count() == 1000
+    assert_same_rows(deliveries.apply_deliveries(stored, feed), stored.where("TransactionId < 990").union(feed))
+    assert_same_rows(deliveries.apply_deliveries(stored, feed.limit(0)), stored)
