@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import join_verdicts, stage, texts_of
 
+# Up to this many terms are listed in the plan, so that a document is signed where it lies. The band bounds
+# the lexicon however many documents there are: at e to its upper end times the terms of an average document.
+MAX_LISTED_TERMS = 100_000
 # Terms are 8-byte hashes. A larger lexicon is joined by a shuffle.
 MAX_BROADCAST_TERMS = 2_000_000
 # Subsets shrink by e to this power over every ``n_subsets`` of them, and go on down to a single hash.
@@ -72,8 +75,8 @@ class Lexicon:
         self.terms = stage(counts.where(in_band & (F.col("holders") > 1)))
         self.size = self.terms.count()
 
-    def fingerprints(self, documents: DataFrame, n_subsets: int = 64) -> DataFrame:
-        """Per document: ``doc_id``, ``n_terms`` in the lexicon, and ``signatures``.
+    def fingerprints(self, documents: DataFrame, n_subsets: int = 64, **further: Column) -> DataFrame:
+        """Per document: ``doc_id``, ``n_terms`` in the lexicon, ``signatures``, and ``further`` values of its ``text``.
 
         The first signature covers the whole lexicon. One follows for each subset that holds any of the
         document's terms, with the subset's number in its upper half. If under a third of its terms are in
@@ -81,28 +84,47 @@ class Lexicon:
         is, the first covers all its terms too. Null and empty texts share one fingerprint, as all equal
         texts do. Rows without an id are left out, rows that share an id count once, and no rows give no rows.
         """
-        # A text without terms gets one null term, which is hashed like any other.
-        terms = texts_of(documents).select("doc_id", F.explode_outer(_terms()).alias("term"))
-        looked_up = self._looked_up(terms.withColumn("term", self._hashed("term")))
-        collected = looked_up.groupBy("doc_id").agg(
-            F.expr("sort_array(collect_list(term) FILTER (WHERE holders IS NOT NULL)) AS known"),
-            F.expr("collect_list(term) FILTER (WHERE holders IS NULL) AS others"),
-        )
+        values = F.struct(*(value.alias(name) for name, value in further.items()))
+        texts = texts_of(documents).withColumn("further", values)
+        collected = self._matched_in_place(texts) if self.size <= MAX_LISTED_TERMS else self._matched_by_join(texts)
         known, all_terms = F.col("known"), F.col("all_terms")
-        thin = F.size(known) < _THIN_SHARE * (F.size(known) + F.size("others"))
-        if_thin = F.when(thin, F.sort_array(F.concat(known, "others"))).otherwise(F.array())
+        thin = F.size(known) < _THIN_SHARE * F.size("terms")
+        if_thin = F.when(thin, F.sort_array("terms")).otherwise(F.array())
         signatures = F.concat(
             F.array(F.xxhash64(F.when(F.size(known) > 0, known).otherwise(all_terms))),
             _subset_signatures(known, n_subsets),
             F.transform(_subset_signatures(all_terms, n_subsets), F.bitwise_not),
         )
         return collected.withColumn("all_terms", if_thin).select(
-            "doc_id", F.size(known).cast("long").alias("n_terms"), signatures.alias("signatures")
+            "doc_id", F.size(known).cast("long").alias("n_terms"), signatures.alias("signatures"), "further.*"
         )
 
-    def _hashed(self, term: str) -> Column:
+    def _hashed(self, term: Column | str) -> Column:
         return F.shiftrightunsigned(F.xxhash64(F.lit(self._seed), term), 1)
 
+    def _matched_in_place(self, texts: DataFrame) -> DataFrame:
+        """Per document, its hashed ``terms`` and, sorted, those ``known`` to the lexicon. Nothing is shuffled."""
+        listed = ", ".join(f"{term:d}L" for (term,) in self.terms.select("term").collect())
+        is_known = f"term IN ({listed})" if listed else "false"
+        terms = texts.withColumn("terms", _terms())
+        # A text without terms gets one null term, which is hashed like any other.
+        padded = F.when(F.size("terms") > 0, F.col("terms")).otherwise(F.array(F.lit(None)))
+        terms = terms.withColumn("terms", F.transform(padded, self._hashed))
+        known = F.expr(f"sort_array(filter(terms, term -> {is_known})) AS known")
+        return terms.select("doc_id", known, "terms", "further")
+
+    def _matched_by_join(self, texts: DataFrame) -> DataFrame:
+        """The same for a lexicon of any size. Only a document's first term carries the further values."""
+        terms = texts.select("doc_id", "further", F.posexplode_outer(_terms()).alias("place", "term"))
+        carried = F.expr("if(place > 0, NULL, further) AS further")
+        looked_up = self._looked_up(terms.select("doc_id", self._hashed("term").alias("term"), carried))
+        collected = looked_up.groupBy("doc_id").agg(
+            F.expr("sort_array(collect_list(term) FILTER (WHERE holders IS NOT NULL)) AS known"),
+            F.expr("collect_list(term) FILTER (WHERE holders IS NULL) AS others"),
+            F.expr("first(further) IGNORE NULLS AS further"),
+        )
+        return collected.select("doc_id", "known", F.concat("known", "others").alias("terms"), "further")
+
     def _looked_up(self, terms: DataFrame) -> DataFrame:
         """The terms with ``holders`` where the lexicon has them."""
         if self.size <= MAX_BROADCAST_TERMS:

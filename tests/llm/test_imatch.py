@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.llm import imatch
 from riskloom.llm.imatch import Lexicon, as_text, likeness
 from tests.llm.support import ODD_TEXTS, corpus, plan_of, prose, untidy
-from tests.support import by_key, tuples
+from tests.support import by_key, shuffled_columns, tuples
 
 TEXTS = [f"The {prose(120, seed, vocabulary=3000)}, rare{seed}." for seed in range(100)]
 
@@ -82,6 +82,7 @@ def test_a_quarter_edit_of_a_very_long_text_stays_alike(spark):
 
 
 def test_a_lexicon_too_large_to_broadcast_gives_the_same_without_python(spark, lexicon, as_if_large, monkeypatch):
+    monkeypatch.setattr(imatch, "MAX_LISTED_TERMS", 0)
     broadcast = lexicon.fingerprints(corpus(spark, TEXTS))
     monkeypatch.setattr(imatch, "MAX_BROADCAST_TERMS", 0)
     shuffled = lexicon.fingerprints(corpus(spark, TEXTS))
@@ -89,6 +90,24 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same_without_python(spark, l
     assert tuples(shuffled) == tuples(broadcast)
 
 
+def test_documents_are_signed_where_they_lie(spark, lexicon, as_if_large):
+    documents = corpus(spark, TEXTS)
+    prints = lexicon.fingerprints(documents)
+    assert len(shuffled_columns(prints)) == len(shuffled_columns(documents))
+    assert not re.search("Join|Aggregate|Python|Pandas|Arrow", plan_of(prints))
+
+
+@pytest.mark.parametrize("idf_band", [(2.5, 4.0), (8.0, 9.0)])
+def test_listed_and_joined_lexicons_agree_on_odd_texts_and_further_values(spark, monkeypatch, idf_band):
+    lexicon, texts = Lexicon(corpus(spark, TEXTS), idf_band), [*ODD_TEXTS, *TEXTS]
+    documents = untidy(corpus(spark, texts))
+    listed = tuples(lexicon.fingerprints(documents, terms=F.length("text")))
+    assert [length for *_, length in listed] == [len(text or "") for text in texts]
+    for limit in ("MAX_LISTED_TERMS", "MAX_BROADCAST_TERMS"):
+        monkeypatch.setattr(imatch, limit, -1)
+        assert tuples(lexicon.fingerprints(documents, terms=F.length("text"))) == listed
+
+
 def test_odd_texts_and_repeated_rows_have_one_fingerprint_each(spark, lexicon):
     prints = [signatures for *_, signatures in tuples(lexicon.fingerprints(untidy(corpus(spark, ODD_TEXTS))))]
     assert list(map(prints.index, prints)) == [0, 0, 0, 3, 3, 0, 6, 7, 8]
